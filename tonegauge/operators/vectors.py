@@ -1,0 +1,59 @@
+"""TF-IDF documents as MLlib vectors."""
+
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
+
+from tonegauge.operators.joins import TermIndex
+from tonegauge.operators.ordering import hash_slices, running
+from tonegauge.operators.tfidf import document_keys, tfidf_vectors
+from tonegauge.session import materialize
+
+_VECTORS = ArrayType(VectorUDT())
+
+
+class VectorSpace:
+    """A ``slot`` for every term of a vocabulary of ``term`` and ``idf``.
+
+    MLlib keeps a number per slot in every task, so the width is limited. Up to ``max_width``
+    terms each get a slot of their own; beyond that they share the slots evenly and none is lost.
+    """
+
+    def __init__(self, vocabulary: DataFrame, max_width: int):
+        numbered = running(
+            vocabulary.select("term", "idf", F.md5("term").alias("hash")),
+            order=["hash", "term"],
+            slices=hash_slices(vocabulary.sparkSession, "hash"),
+            sums={"number": F.lit(1)},
+            exclusive=True,
+        )
+        slot = (F.col("number") % max_width).cast("int").alias("slot")
+        self.index = TermIndex(materialize(numbered.select("term", "idf", slot)))
+        self.width = max(1, min(self.index.n_terms, max_width))
+
+    def embed(self, documents: DataFrame) -> DataFrame:
+        """Replace each bag by the sparse vector ``features`` and its number of entries."""
+        keys = document_keys(documents)
+        vectors = tfidf_vectors(documents, self.index, axis="slot")
+        if self.index.n_terms > self.width:
+            entry = F.when(F.col("slot").isNotNull(), F.struct("slot", "weight"))
+            vectors = (
+                vectors.select(*keys, F.inline_outer("vector"))
+                .groupBy(*keys, "slot")
+                .agg(F.sum("weight").alias("weight"))
+                .groupBy(*keys)
+                .agg(F.collect_list(entry).alias("vector"))
+            )
+        # No SQL function builds a sparse vector, but its stored form can be read from JSON.
+        stored_form = F.struct(
+            F.lit(0).alias("type"),
+            F.lit(self.width).alias("size"),
+            F.col("vector.slot").alias("indices"),
+            F.col("vector.weight").alias("values"),
+        )
+        return vectors.withColumn("vector", F.sort_array("vector")).select(
+            *keys,
+            F.size("vector").alias("n_entries"),
+            F.from_json(F.to_json(F.array(stored_form)), _VECTORS)[0].alias("features"),
+        )
