@@ -1,7 +1,9 @@
 """Comparing results and building small inputs."""
 
+import io
 import math
 import os
+from contextlib import redirect_stdout
 from datetime import datetime, timedelta, timezone
 from pathlib import Path
 
@@ -67,6 +69,13 @@ def assert_rows(actual: DataFrame | pa.Table, expected) -> None:
         assert len(left) == len(right) and all(map(_same, left, right)), f"{left} != {right}"
 
 
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan as text."""
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain()
+    return printed.getvalue()
+
+
 def run_sql(folder: str, statement: str) -> pa.Table:
     """A DuckDB statement over the tables of a data folder."""
     with duckdb.connect() as connection:

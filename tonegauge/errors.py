@@ -12,6 +12,9 @@ class ValidationFailed(TonegaugeError, ValueError):
 class SingleClassError(TonegaugeError):
     """The training data lacks toxic or non-toxic examples, so no classifier can be fitted."""
 
+    def __init__(self, message: str = "training needs both toxic and non-toxic comments"):
+        super().__init__(message)
+
 
 class NoWinningRun(TonegaugeError):
     """No training run found a single toxic comment on the validation split."""

@@ -1,7 +1,5 @@
 """How the classifier reads a text, the same in training and in serving."""
 
-from collections.abc import Callable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -51,30 +49,3 @@ def tokenize(cleaned: Column | str) -> Column:
 def terms(text: Column | str) -> Column:
     """``tokenize(clean_text(text))`` in fewer passes over the text."""
     return tokenize(F.regexp_replace(lowercase(text), f"[{_PUNCTUATION}{_DIGIT}]+", ""))
-
-
-def term_bag(text: Column | str) -> Column:
-    """The distinct terms of a text in order, with their counts: ``array<struct<term, tf>>``.
-
-    Counting runs in the sorted terms of the row saves a shuffle of every token in the corpus.
-    """
-
-    def count_runs(words: Column) -> Column:
-        marks = F.transform(words, lambda w, i: F.when(~w.eqNullSafe(F.get(words, i + 1)), i))
-        return _once(
-            F.array_compact(marks),
-            lambda ends: F.transform(
-                ends,
-                lambda end, run: F.struct(
-                    F.get(words, end).alias("term"),
-                    (end - F.coalesce(F.get(ends, run - 1), F.lit(-1))).alias("tf"),
-                ),
-            ),
-        )
-
-    return _once(F.sort_array(terms(text)), count_runs)
-
-
-def _once(value: Column, body: Callable[[Column], Column]) -> Column:
-    """Bind ``value`` to a variable; used directly in a lambda it is recomputed per element."""
-    return F.get(F.transform(F.array(value), body), 0)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 STORE_KEY_PREFIX = "comment:"
 
 # An event time is 'yyyy-MM-dd HH:mm:ss' in UTC, optionally with '.SSS'.
-_EVENT_TIME = r"\A\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d{3})?\z"
+_EVENT_TIME = r"\A(?!0000)\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d{3})?\z"
 _MEMBERS = "array<struct<id: string, user_id: string, message: string, ts: string>>"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 

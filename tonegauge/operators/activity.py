@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tonegauge.functions import text
 from tonegauge.functions.times import interval_start, plus_seconds
 from tonegauge.operators.frames import top_per_group
-from tonegauge.operators.ordering import range_slices, running
+from tonegauge.operators.ordering import hot_key_slices, running
 
 SESSION_GAP_SECONDS = 30 * 60
 SESSION_TOTALS = ("n_events", "total_length", "exclamation_count", "n_keyword_events")
@@ -47,20 +47,22 @@ def merge_sessions(fragments: DataFrame, gap: int = SESSION_GAP_SECONDS) -> Data
 
 
 def streak_heads(scored: DataFrame, length: int) -> DataFrame:
-    """The beginning of each run of flagged events, from ``user_id``, ``seq`` and ``prediction``.
+    """One row per run of flagged events, from stored rows of ``user_id``, ``seq``, ``prediction``.
 
-    There is one row per unflagged event, ``after_seq``, and one with null for an author who
-    begins flagged. ``head`` holds ``seq`` and ``arrived_at`` of up to ``length`` flagged events
-    that follow it in a row.
+    ``head`` holds ``seq`` and ``arrived_at`` of the run's first ``length`` events, and ``is_open``
+    says that no unflagged event has ended it yet.
     """
     flagged = F.col("prediction") == 1
+    unflagged_seq = F.when(~flagged, F.col("seq"))
     runs = running(
         scored,
         by=["user_id"],
-        order=["seq"],
-        slices=range_slices(scored, F.col("seq")),
-        maxima={"after_seq": F.when(~flagged, F.col("seq"))},
+        order=[F.desc("seq")],
+        slices=hot_key_slices(scored, ["user_id"], -F.col("seq")),
+        minima={"ended_by": unflagged_seq},
+    )
+    starts = top_per_group(runs.where(flagged), ["user_id", "ended_by"], ["seq"], length, "place")
+    return starts.groupBy("user_id", "ended_by").agg(
+        F.sort_array(F.collect_list(F.struct("seq", "arrived_at"))).alias("head"),
+        F.col("ended_by").isNull().alias("is_open"),
     )
-    starts = top_per_group(runs, ["user_id", "after_seq"], ["seq"], length + 1, "place")
-    in_order = F.sort_array(F.collect_list(F.when(flagged, F.struct("seq", "arrived_at"))))
-    return starts.groupBy("user_id", "after_seq").agg(F.slice(in_order, 1, length).alias("head"))

@@ -13,17 +13,11 @@ from pyspark.sql import functions as F
 
 from tonegauge.errors import SingleClassError
 from tonegauge.functions.metrics import total
+from tonegauge.operators.frames import numbered
 from tonegauge.operators.joins import TermIndex
 from tonegauge.operators.models import NaiveBayesModel
 from tonegauge.operators.scoring import Scorer
-from tonegauge.operators.tfidf import (
-    BAG,
-    smoothed_idf,
-    term_counts,
-    tfidf_vectors,
-    vector_length,
-    weight_rows,
-)
+from tonegauge.operators.tfidf import BAG, smoothed_idf, term_counts, with_lengths
 from tonegauge.session import materialize
 
 ALPHA = 1.0
@@ -34,43 +28,65 @@ CLASSES = (0, 1)
 class ClassStatistics:
     """All that a fit needs from the data.
 
-    ``terms`` has ``term``, ``idf`` and ``mass_0`` and ``mass_1``, the term's summed weight in each
-    class. ``masses`` totals those, and ``n_docs`` holds the class sizes.
+    ``table`` has ``term``, ``idf`` and ``mass_0`` and ``mass_1``, the term's summed weight in each
+    class. Training sets that were counted together share a table and tell their columns apart by
+    a ``suffix``. ``masses`` totals the two classes, and ``n_docs`` holds their sizes.
     """
 
-    terms: DataFrame
+    table: DataFrame
     n_terms: int
     masses: Sequence[float]
     n_docs: Sequence[float]
+    suffix: str = ""
 
     @classmethod
-    def measure(cls, terms: DataFrame, n_docs: Sequence[float]) -> "ClassStatistics":
+    def measure(cls, table: DataFrame, n_docs: Sequence[float]) -> "ClassStatistics":
         """Statistics of a stored or cached table of term masses."""
-        n_terms, *masses = terms.agg(F.count("*"), total("mass_0"), total("mass_1")).first()
-        return cls(terms, n_terms, masses, n_docs)
+        n_terms, *masses = table.agg(F.count("*"), total("mass_0"), total("mass_1")).first()
+        return cls(table, n_terms, masses, n_docs)
 
     @property
     def has_both_classes(self) -> bool:
         """Whether a model can be fitted."""
         return all(self.n_docs)
 
+    def column(self, name: str) -> Column:
+        """This training set's ``idf``, ``mass_0`` or ``mass_1``."""
+        return F.col(name + self.suffix)
+
+    def terms(self, *columns: Column) -> DataFrame:
+        """``term``, ``idf`` and ``columns`` for the vocabulary of this training set."""
+        idf = self.column("idf")
+        return self.table.where(idf.isNotNull()).select("term", idf.alias("idf"), *columns)
+
+    def log_priors(self) -> list[float]:
+        """The log of each class's share of the documents, unsmoothed."""
+        if not self.has_both_classes:
+            raise SingleClassError()
+        return [math.log(size / sum(self.n_docs)) for size in self.n_docs]
+
     def log_thetas(self, alpha: float = ALPHA) -> list[Column]:
-        """The log probability of each term in each class, with additive smoothing."""
-        return [
-            F.log((F.col(f"mass_{c}") + alpha) / (self.masses[c] + alpha * self.n_terms)).alias(
-                f"log_theta_{c}"
-            )
-            for c in CLASSES
-        ]
+        """The log probability of a term in each class, with additive smoothing."""
+        wholes = [mass + alpha * self.n_terms for mass in self.masses]
+        shares = [(self.column(f"mass_{c}") + alpha) / wholes[c] for c in CLASSES]
+        return [F.log(shares[c]).alias(f"log_theta_{c}") for c in CLASSES]
 
 
 def nb_fit(statistics: ClassStatistics, alpha: float = ALPHA) -> NaiveBayesModel:
     """The model for one smoothing strength. It takes no further pass over the documents."""
-    if not statistics.has_both_classes:
-        raise SingleClassError("the training split needs both toxic and non-toxic comments")
-    priors = (math.log(size / sum(statistics.n_docs)) for size in statistics.n_docs)
-    terms = statistics.terms.select("term", "idf", *statistics.log_thetas(alpha))
-    return NaiveBayesModel(terms, *priors)
+    return NaiveBayesModel(statistics.terms(*statistics.log_thetas(alpha)), *statistics.log_priors())
+
+
+def joint_scorer(fits: Sequence[tuple[ClassStatistics, float]]) -> Scorer:
+    """A scorer with one model per pair of statistics and smoothing, all from one shared table."""
+    columns, intercepts = [], []
+    for i, (statistics, alpha) in enumerate(fits):
+        harmless, toxic = statistics.log_thetas(alpha)
+        columns.append(statistics.column("idf").alias(f"idf_{i}"))
+        columns.append((toxic - harmless).alias(f"coefficient_{i}"))
+        log_priors = statistics.log_priors()
+        intercepts.append(log_priors[1] - log_priors[0])
+    return Scorer(fits[0][0].table.select("term", *columns), intercepts)
 
 
 def class_statistics(
@@ -79,8 +95,8 @@ def class_statistics(
     """Learn vocabulary, IDF and class masses for several training sets in the same passes.
 
     Each of ``labels`` defines one training set: 0 or 1 for its documents and null for the others.
-    A further set adds columns, not rows or shuffles. ``documents`` is read four times, and only
-    its vector lengths are joined back by ``key``; term rows are never shuffled unaggregated.
+    A further set adds columns, not rows or shuffles. ``documents`` should be stored, as it is read
+    four times; its term rows are never shuffled unaggregated.
     """
     sets = range(len(labels))
     label = [F.col(f"label_{i}") for i in sets]
@@ -91,37 +107,27 @@ def class_statistics(
     idfs = [smoothed_idf(F.count(label[i]), sum(sizes[i])).alias(f"idf_{i}") for i in sets]
     vocabulary = materialize(term_counts(tagged).groupBy("term").agg(*idfs))
     index = TermIndex(vocabulary, rarity=F.coalesce(*(f"idf_{i}" for i in sets)))
-    lengths = (
-        index.attach(term_counts(tagged.select(key, BAG)))
-        .groupBy(key)
-        .agg(*(vector_length(f"idf_{i}").alias(f"length_{i}") for i in sets))
-    )
+    measured = with_lengths(tagged, index, key, {f"length_{i}": f"idf_{i}" for i in sets})
 
     # A weight is tf * idf / length, and idf is the same in every summand of a term.
-    cells = [(i, c) for i in sets for c in CLASSES]
-    scales = [
-        F.when(label[i] == c, 1 / F.col(f"length_{i}")).otherwise(0.0).alias(f"scale_{i}_{c}")
-        for i, c in cells
-    ]
-    sums = [F.sum(F.col("tf") * F.col(f"scale_{i}_{c}")).alias(f"sum_{i}_{c}") for i, c in cells]
-    masses = [(F.col(f"sum_{i}_{c}") * F.col(f"idf_{i}")).alias(f"mass_{i}_{c}") for i, c in cells]
+    scales = {
+        f"mass_{c}_{i}": F.expr(f"if(label_{i} = {c}, 1 / length_{i}, 0)")
+        for i in sets
+        for c in CLASSES
+    }
+    sums = [F.expr(f"sum(tf * {name}) AS {name}") for name in scales]
+    masses = [f"mass_{c}_{i} * idf_{i} AS mass_{c}_{i}" for i in sets for c in CLASSES]
     table = materialize(
-        term_counts(tagged.join(lengths, key).select(BAG, *scales))
+        term_counts(measured.withColumns(scales))
         .groupBy("term")
-        .agg(*sums)
-        .join(vocabulary, "term")
-        .select(*vocabulary.columns, *masses)
+        .agg(*sums, *idfs)
+        .selectExpr(*vocabulary.columns, *masses)
     )
 
     totals = table.agg(
-        *(F.struct(F.count(f"idf_{i}"), *(total(f"mass_{i}_{c}") for c in CLASSES)) for i in sets)
+        *(F.struct(F.count(f"idf_{i}"), *(total(f"mass_{c}_{i}") for c in CLASSES)) for i in sets)
     ).first()
-
-    def terms_of(i: int) -> DataFrame:
-        own = [F.col(f"mass_{i}_{c}").alias(f"mass_{c}") for c in CLASSES]
-        return table.select("term", F.col(f"idf_{i}").alias("idf"), *own).dropna(subset="idf")
-
-    return [ClassStatistics(terms_of(i), totals[i][0], totals[i][1:], sizes[i]) for i in sets]
+    return [ClassStatistics(table, totals[i][0], totals[i][1:], sizes[i], f"_{i}") for i in sets]
 
 
 def fit_classifier(
@@ -131,24 +137,24 @@ def fit_classifier(
     return nb_fit(class_statistics(documents, [label], key)[0], alpha)
 
 
-def add_examples(terms: DataFrame, weights: DataFrame) -> DataFrame:
+def add_examples(table: DataFrame, documents: DataFrame) -> DataFrame:
     """Add documents to a table of term masses without changing its vocabulary.
 
-    ``weights`` has ``term``, ``weight`` and how much the document counts in each class,
-    ``count_0`` and ``count_1``.
+    Each document has its vector ``length`` and how much it counts in each class, ``count_0`` and
+    ``count_1``.
     """
-    added = weights.select(
-        "term", *((F.col("weight") * F.col(f"count_{c}")).alias(f"mass_{c}") for c in CLASSES)
-    )
-    return (
-        terms.unionByName(added, allowMissingColumns=True)
-        .groupBy("term")
-        .agg(F.max("idf").alias("idf"), *(F.sum(f"mass_{c}").alias(f"mass_{c}") for c in CLASSES))
+    added = term_counts(documents).selectExpr(
+        "term", *(f"tf * count_{c} / length AS added_{c}" for c in CLASSES)
     )
+    masses = [
+        (F.max(f"mass_{c}") + F.max("idf") * total(f"added_{c}")).alias(f"mass_{c}") for c in CLASSES
+    ]
+    merged = table.unionByName(added, allowMissingColumns=True).groupBy("term")
+    return merged.agg(F.max("idf").alias("idf"), *masses).where(F.col("idf").isNotNull())
 
 
 def self_train(
-    rated: ClassStatistics, unrated: DataFrame, key: str, passes: int = 3, weight: float = 0.1
+    rated: ClassStatistics, unrated: DataFrame, passes: int = 3, weight: float = 0.1
 ) -> NaiveBayesModel:
     """Adapt a model to unrated documents by expectation maximization (Nigam et al., 2000).
 
@@ -156,14 +162,14 @@ def self_train(
     the unrated ones, each counting ``weight``. The vocabulary and IDF stay as they are.
     """
     model = nb_fit(rated)
-    unrated = materialize(unrated)
-    vectors = materialize(tfidf_vectors(unrated, TermIndex(rated.terms.select("term", "idf"))))
+    rated_masses = rated.terms(*(rated.column(f"mass_{c}").alias(f"mass_{c}") for c in CLASSES))
+    unrated = numbered(unrated.select(BAG), "row_no")
     toxic = F.col("probability")
     counts = [(weight * (1 - toxic)).alias("count_0"), (weight * toxic).alias("count_1")]
     for _ in range(passes):
-        guesses = materialize(Scorer(model).score(unrated).select(key, *counts))
+        scored = Scorer.of(model).score(unrated, details=True)
+        guesses = materialize(scored.select("row_no", "length", *counts))
         added = guesses.agg(total("count_0"), total("count_1")).first()
-        terms = materialize(add_examples(rated.terms, weight_rows(vectors.join(guesses, key))))
-        n_docs = [rated.n_docs[c] + added[c] for c in CLASSES]
-        model = nb_fit(ClassStatistics.measure(terms, n_docs))
+        table = materialize(add_examples(rated_masses, unrated.join(guesses, "row_no")))
+        model = nb_fit(ClassStatistics.measure(table, [rated.n_docs[c] + added[c] for c in CLASSES]))
     return model

@@ -5,13 +5,17 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tonegauge.functions.binning import tenth
 from tonegauge.functions.cleaning import terms
-from tonegauge.functions.text import GOLD_FEATURES, gold_feature_columns
+from tonegauge.functions.text import GOLD_FEATURES, digest, gold_feature_columns
 from tonegauge.functions.times import arrival_date
 from tonegauge.operators.events import storable_events
+from tonegauge.operators.frames import for_sketching
 from tonegauge.operators.joins import TermIndex
 from tonegauge.operators.models import TextModel
 from tonegauge.operators.ordering import cumulative_counts, range_slices, running
+from tonegauge.operators.scoring import Scorer
+from tonegauge.operators.tfidf import as_documents
 from tonegauge.session import materialize
 
 # 2**14 registers give a standard error of 0.8%.
@@ -64,6 +68,31 @@ def feature_drift(events: DataFrame, corpus: DataFrame) -> DataFrame:
     )
 
 
+def score_drift(events: DataFrame, corpus: DataFrame, model: TextModel) -> DataFrame:
+    """Per day, the flagged share and the population stability index of the model's scores.
+
+    The index compares the day with the corpus over tenths of probability. Half a comment is added
+    to each tenth so that an empty one has a logarithm. Above 0.25 usually means a real shift.
+    """
+    scorer = Scorer.of(model)
+    n_tenths = 10
+    counts = [F.count_if(tenth("probability") == i) for i in range(n_tenths)]
+    shares = F.array(*((n + 0.5) / (F.count("*") + 0.5 * n_tenths) for n in counts))
+    rated = as_documents(corpus, "comment_text", digest("comment_text").alias("text"))
+    expected, flagged = scorer.score(rated).agg(shares, F.avg("prediction")).first()
+
+    live = scorer.score(as_documents(events, "message", "seq", arrival_date()))
+    days = live.groupBy("arrival_date").agg(
+        F.count("*").alias("n_events"),
+        F.avg("prediction").alias("flagged_share"),
+        F.lit(flagged).cast("double").alias("baseline_flagged_share"),
+        shares.alias("shares"),
+    )
+    gaps = F.zip_with("shares", F.lit(expected), lambda day, base: (day - base) * F.log(day / base))
+    index = F.aggregate(gaps, F.lit(0.0), lambda so_far, gap: so_far + gap)
+    return days.withColumn("stability_index", index).drop("shares")
+
+
 def vocabulary_coverage(events: DataFrame, model: TextModel) -> DataFrame:
     """Per day, how many tokens the model does not know and how many events it knows nothing of."""
     per_event = (
@@ -91,7 +120,7 @@ def frequent_unknown_terms(events: DataFrame, model: TextModel, share: float = 0
     reported_share = 0.9 * share
     k = math.ceil(1 / reported_share)
     top = F.call_function("approx_top_k", F.col("term"), F.lit(k), F.lit(max(TRACKED_TERMS, 40 * k)))
-    sketched = unknown.agg(top.alias("top"), F.count("*").alias("n_unknown"))
+    sketched = for_sketching(unknown).agg(top.alias("top"), F.count("*").alias("n_unknown"))
     candidates = sketched.select(F.inline("top").alias("term", "approx_count"), "n_unknown")
     return candidates.where(F.col("approx_count") >= reported_share * F.col("n_unknown"))
 
@@ -105,7 +134,7 @@ def daily_distincts(events: DataFrame) -> DataFrame:
         return F.hll_sketch_agg(hashed, DISTINCT_SKETCH_BITS)
 
     days = (
-        storable_events(events)
+        for_sketching(storable_events(events))
         .groupBy(arrival_date())
         .agg(
             F.count("*").alias("n_events"),

@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tonegauge.operators.evaluation import roc_auc
+from tonegauge.operators.frames import for_sketching
 from tonegauge.operators.splits import SEED
 
-SKETCH_ACCURACY = 10_000
+SKETCH_ACCURACY = 2_000
 
 
 def approx_roc_auc(scored: DataFrame, by: Sequence[str], points: int = 500) -> DataFrame:
@@ -18,10 +19,10 @@ def approx_roc_auc(scored: DataFrame, by: Sequence[str], points: int = 500) -> D
 
     Each class is replaced by ``points`` evenly spaced quantiles. That moves its distribution
     function by at most ``1 / (2 * points) + 1 / SKETCH_ACCURACY``, and the area by at most twice
-    as much: 0.0022 by default, however the scores are clustered or tied.
+    as much: 0.003 by default, however the scores are clustered or tied.
     """
     shares = F.expr(f"array({', '.join(f'{(i + 0.5) / points}D' for i in range(points))})")
-    sketches = scored.groupBy(*by, "label").agg(
+    sketches = for_sketching(scored).groupBy(*by, "label").agg(
         F.count("*").alias("n"),
         F.percentile_approx("probability", shares, SKETCH_ACCURACY).alias("quantiles"),
     )

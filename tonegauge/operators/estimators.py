@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from tonegauge.functions.cleaning import clean_text
 from tonegauge.operators.bayes import ALPHA, fit_classifier
+from tonegauge.operators.frames import numbered
 from tonegauge.operators.models import TextModel
 from tonegauge.operators.scoring import predict
 from tonegauge.operators.tfidf import as_documents
-from tonegauge.session import materialize
 
 _ROW = "_row_no"
 
@@ -45,7 +45,7 @@ class ToxicityClassifier(
 
     def _fit(self, dataset: DataFrame) -> "ToxicityClassifierModel":
         text, label = self.getInputCol(), self.getLabelCol()
-        documents = _numbered(as_documents(dataset, text, label))
+        documents = numbered(as_documents(dataset, text, label), _ROW)
         model = fit_classifier(documents, F.col(label), _ROW, self.getOrDefault(self.alpha))
         return ToxicityClassifierModel(model, text)
 
@@ -59,11 +59,6 @@ class ToxicityClassifierModel(Model, HasInputCol):
         self._set(inputCol=inputCol)
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        rows = _numbered(dataset)
+        rows = numbered(dataset, _ROW)
         scores = predict(rows, self.model, self.getInputCol(), _ROW)
-        return rows.join(scores.select(_ROW, "probability", "prediction"), _ROW).drop(_ROW)
-
-
-def _numbered(rows: DataFrame) -> DataFrame:
-    """Give rows that may have no key one; storing them keeps it the same in every later pass."""
-    return materialize(rows.withColumn(_ROW, F.monotonically_increasing_id()))
+        return rows.join(scores, _ROW).drop(_ROW)

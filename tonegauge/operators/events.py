@@ -12,7 +12,7 @@ from tonegauge.functions.events import (
     request_id,
 )
 from tonegauge.functions.times import MICROS_PER_SECOND
-from tonegauge.operators.ordering import range_slices, running
+from tonegauge.operators.ordering import hot_key_slices, range_slices, running
 
 ALLOWED_LATENESS_SECONDS = 5
 
@@ -39,13 +39,10 @@ def decode_records(records: DataFrame) -> DataFrame:
     return events.withColumn("reason", reason).drop("event")
 
 
-def accepted_events(decoded: DataFrame, strict: bool = False) -> DataFrame:
-    """The usable events among decoded records. With ``strict`` any other record fails the job."""
-    usable = F.col("reason").isNull()
-    if strict:
-        complaint = F.format_string("record %d is not a usable event: %s", "seq", "reason")
-        usable = F.assert_true(usable, complaint).isNull()
-    return decoded.where(usable).select("seq", "id", "user_id", "message", "ts")
+def accepted_events(decoded: DataFrame) -> DataFrame:
+    """The usable events among decoded records."""
+    usable = decoded.where(F.col("reason").isNull())
+    return usable.select("seq", "id", "user_id", "message", "ts", "arrived_at")
 
 
 def rejected_records(decoded: DataFrame) -> DataFrame:
@@ -101,7 +98,7 @@ def id_collisions(events: DataFrame) -> DataFrame:
         writes,
         by=["id"],
         order=["seq"],
-        slices=range_slices(events, F.col("seq")),
+        slices=hot_key_slices(events, ["id"], F.col("seq")),
         maxima={"previous": F.struct("seq", "text")},
         exclusive=True,
     )

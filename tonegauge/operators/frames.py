@@ -7,6 +7,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tonegauge.session import materialize
+
 
 def task_count(spark: SparkSession) -> int:
     """How many tasks a shuffle should have: the session's setting, and at least one per core."""
@@ -20,6 +22,16 @@ def spread(scan: DataFrame, key: str) -> DataFrame:
     return scan if scan.rdd.getNumPartitions() * 2 > cores else scan.repartition(cores, key)
 
 
+def for_sketching(rows: DataFrame) -> DataFrame:
+    """Limit the partitions, so that the sketches to merge grow with the cluster, not the data."""
+    return rows.coalesce(task_count(rows.sparkSession))
+
+
+def numbered(rows: DataFrame, key: str) -> DataFrame:
+    """Give each row a unique number; storing the rows keeps it the same in every later pass."""
+    return materialize(rows.withColumn(key, F.monotonically_increasing_id()))
+
+
 def literal_frame(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> DataFrame:
     """A few constant rows. Unlike ``createDataFrame``, reading them starts no Python worker."""
     if not rows:

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tonegauge.functions.metrics import total
 from tonegauge.operators.frames import task_count
 from tonegauge.session import materialize
 
@@ -20,13 +21,13 @@ def broadcast_budget(spark: SparkSession) -> int:
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """Materialize rows of fixed-width columns and mark them for broadcast if they fit the budget.
+    """Store flat rows, measure them, and mark them for broadcast if they fit the budget.
 
     Left to itself, Spark learns the size of an aggregate only after shuffling the other side.
     """
     stored = materialize(rows)
-    fits = stored.count() * _row_bytes(stored) <= broadcast_budget(rows.sparkSession)
-    return F.broadcast(stored) if fits else stored
+    _, n_bytes = _measure(stored)
+    return F.broadcast(stored) if n_bytes <= broadcast_budget(rows.sparkSession) else stored
 
 
 def salted_lookup(rows: DataFrame, table: DataFrame, key: str, spread_by: str) -> DataFrame:
@@ -52,10 +53,10 @@ class TermIndex:
     def __init__(self, table: DataFrame, rarity: Column | None = None, on: Sequence[str] = ()):
         self.table = table
         self.keys = [*on, "term"]
-        self.n_terms, term_bytes = table.agg(F.count("*"), F.sum(F.octet_length("term"))).first()
+        self.n_terms, n_bytes = _measure(table)
         budget = broadcast_budget(table.sparkSession)
         self._is_common = None
-        if self.n_terms * _row_bytes(table) + (term_bytes or 0) > budget:
+        if n_bytes > budget:
             rarity = F.col("idf") if rarity is None else rarity
             share = min(1.0, budget / (_row_bytes(table) + _COMMON_TERM_BYTES) / self.n_terms)
             rarities = table.select(rarity.alias("rarity"))
@@ -76,6 +77,13 @@ class TermIndex:
         return tried.where(settled).drop("_common").unionByName(rare)
 
 
+def _measure(rows: DataFrame) -> tuple[int, int]:
+    """The number of rows and the bytes they would take in a hash table."""
+    texts = [F.octet_length(name) for name, kind in rows.dtypes if kind in ("string", "binary")]
+    n_rows, *text_bytes = rows.agg(F.count("*"), *map(total, texts)).first()
+    return n_rows, n_rows * _row_bytes(rows) + sum(text_bytes)
+
+
 def _row_bytes(rows: DataFrame) -> int:
     """Eight bytes per field, plus the key and bookkeeping of a hash table entry."""
     return 8 * len(rows.columns) + 64

@@ -14,6 +14,7 @@ from tonegauge.functions.metrics import predict_proba, total
 from tonegauge.operators.models import LogisticTextModel
 from tonegauge.operators.tfidf import idf_fit
 from tonegauge.operators.vectors import VectorSpace
+from tonegauge.session import materialize
 
 MAX_TEXT_FEATURES = 1 << 20
 MAX_NEWTON_STEPS = 100
@@ -64,9 +65,9 @@ def fit_text_model(
 ) -> LogisticTextModel:
     """Learn vocabulary, IDF and a ridge-penalized logistic model from labelled documents."""
     n_documents = sum(_class_sizes(train))
-    space = VectorSpace(idf_fit(train), max_features)
+    space = VectorSpace(materialize(idf_fit(train)), max_features)
     learner = LogisticRegression(regParam=penalty / n_documents, standardization=False, tol=1e-4)
-    fitted = learner.fit(space.embed(train).select("label", "features"))
+    fitted = learner.fit(materialize(space.embed(train).select("label", "features")))
     slots = np.arange(space.width, dtype=np.int32)
     learned = train.sparkSession.createDataFrame(
         pa.table({"slot": slots, "coefficient": fitted.coefficients.toArray()})
@@ -79,7 +80,7 @@ def fit_text_model(
 def _class_sizes(train: DataFrame) -> tuple[int, int]:
     n_rows, n_toxic = train.agg(F.count("*"), total("label")).first()
     if n_toxic in (0, n_rows):
-        raise SingleClassError("the training split needs both toxic and non-toxic comments")
+        raise SingleClassError()
     return n_rows - n_toxic, n_toxic
 
 

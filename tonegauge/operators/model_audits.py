@@ -5,7 +5,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tonegauge.functions.metrics import f1, is_flagged, outcome_counts, precision, recall, total
+from tonegauge.functions.metrics import (
+    f1,
+    is_flagged,
+    outcome_counts,
+    precision,
+    predict_label,
+    recall,
+    total,
+)
 from tonegauge.functions.ratings import binarize_label
 from tonegauge.functions.text import digest
 from tonegauge.functions.times import arrival_date
@@ -28,14 +36,15 @@ def backtest(corpus: DataFrame, models: Sequence[NaiveBayesModel]) -> DataFrame:
         documents = materialize(documents)
     # A blank row per version keeps it in the report when the corpus is empty.
     blanks = [(model.version, None, None) for model in models]
-    schema = "model_version bigint, label int, prediction int"
-    decisions = [literal_frame(corpus.sparkSession, blanks, schema)]
+    schema = "model_version bigint, label int, probability double"
+    scores = [literal_frame(corpus.sparkSession, blanks, schema)]
     for first in range(0, len(models), MODELS_PER_PASS):
         group = models[first : first + MODELS_PER_PASS]
-        by_version = F.map_from_arrays(F.lit([m.version for m in group]), "scores.prediction")
-        decision = F.explode(by_version).alias("model_version", "prediction")
-        decisions.append(Scorer(*group).score_all(documents).select("label", decision))
-    counts = union_all(decisions).groupBy("model_version").agg(*outcome_counts())
+        by_version = F.map_from_arrays(F.lit([model.version for model in group]), "probabilities")
+        score = F.explode(by_version).alias("model_version", "probability")
+        scores.append(Scorer.of(*group).score_all(documents).select("label", score))
+    decisions = union_all(scores).withColumn("prediction", predict_label())
+    counts = decisions.groupBy("model_version").agg(*outcome_counts())
     return counts.select("*", precision(), recall(), f1())
 
 
@@ -64,9 +73,9 @@ def subtype_recall(corpus: DataFrame, model: TextModel) -> DataFrame:
 def shadow_comparison(events: DataFrame, production: TextModel, staging: TextModel) -> DataFrame:
     """Per day, how often two models agree and how far apart their probabilities are."""
     documents = as_documents(events, "message", "seq", arrival_date())
-    live, shadow = (F.col("scores")[i]["probability"] for i in (0, 1))
+    live, shadow = (F.col("probabilities")[i] for i in (0, 1))
     return (
-        Scorer(production, staging)
+        Scorer.of(production, staging)
         .score_all(documents)
         .groupBy("arrival_date")
         .agg(

@@ -4,6 +4,7 @@ Both kinds are linear in a text's unit-length TF-IDF weights, and so share one w
 the log odds are ``intercept`` plus the sum of weight times ``coefficient``.
 """
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -36,6 +37,11 @@ class NaiveBayesModel:
         """``term``, ``idf`` and ``coefficient``."""
         return self.terms.select("term", "idf", log_ratio())
 
+    def flagging_above(self, cutoff: float) -> "NaiveBayesModel":
+        """The same weights with priors that flag what this model scores above ``cutoff``."""
+        odds = math.exp(self.intercept) * (1 - cutoff) / max(cutoff, 1e-12)
+        return NaiveBayesModel(self.terms, -math.log1p(odds), -math.log1p(1 / odds))
+
     def version_column(self) -> Column:
         """``model_version``, to be stored with the model's predictions."""
         return F.lit(self.version).cast("bigint").alias("model_version")

@@ -7,6 +7,7 @@ starting from what the slices before it carry over.
 
 from collections.abc import Mapping, Sequence
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -15,27 +16,45 @@ from tonegauge.operators.frames import task_count
 
 # Slices reach tasks by hash, so several per task are needed for an even load.
 SLICES_PER_TASK = 8
+MAX_SLICES = 1 << 16
+SAMPLES_PER_SLICE = 32
+KEY_BUCKETS_PER_SLICE = 16
 
 _SLICE = "_slice"
 _CARRY = "_carry"
+_ALL_ROWS = (Window.unboundedPreceding, Window.unboundedFollowing)
 
 
 def slice_count(spark: SparkSession) -> int:
     """The number of slices. It grows with the cluster's settings, not with the data."""
-    return SLICES_PER_TASK * task_count(spark)
+    return min(SLICES_PER_TASK * task_count(spark), MAX_SLICES)
 
 
 def range_slices(rows: DataFrame, value: Column) -> Column:
     """Slice numbers that rise with a numeric ``value`` and split ``rows`` about evenly.
 
-    The cuts are constants in the plan, so a retried task slices its rows the same way. Equal
-    values share a slice: aggregate ties first where one value can be frequent.
+    The cuts come from a sample of fixed size, which affects the balance and never the result.
+    They are constants in the plan, so a retried task slices its rows the same way. Equal values
+    share a slice: aggregate ties first where one value can be frequent.
+    """
+    return _sampled_slices(rows, value, rows.count())
+
+
+def hot_key_slices(rows: DataFrame, keys: Sequence[Column | str], value: Column) -> Column:
+    """``range_slices`` for the groups that are larger than a slice, and null for all others.
+
+    Where nearly all groups are small, as with authors or ids, slicing them too would double the
+    work. Keys are counted by hash bucket: a hot key always makes its bucket hot.
     """
     n = slice_count(rows.sparkSession)
-    number = value.cast("double")
-    shares = [i / n for i in range(1, n)]
-    cuts = rows.select(number.alias("value")).approxQuantile("value", shares, 0.25 / n)
-    return search_sorted(sorted(set(cuts)), number)
+    bucket = F.pmod(F.xxhash64(*keys), n * KEY_BUCKETS_PER_SLICE)
+    counted = rows.groupBy(bucket.alias("bucket")).count().toArrow()
+    buckets, sizes = (column.to_numpy() for column in counted.columns)
+    too_large = sizes * n > sizes.sum()
+    if not too_large.any():
+        return F.lit(None).cast("int")
+    is_hot = bucket.isin(buckets[too_large].tolist())
+    return F.when(is_hot, _sampled_slices(rows.where(is_hot), value, int(sizes[too_large].sum())))
 
 
 def hash_slices(spark: SparkSession, hex_hash: str) -> Column:
@@ -58,8 +77,8 @@ def running(
     """Add named running sums, maxima and minima along ``order`` within each ``by`` group.
 
     They cover the row and its ties, or with ``exclusive`` only the rows before it. Each sum also
-    yields ``<name>_total`` for the whole group. ``slices`` must never fall along ``order``.
-    ``rows`` is read twice, so materialize it if it is costly.
+    yields ``<name>_total`` for the whole group. ``slices`` must never fall along ``order``; a
+    group whose slice is null stays whole. ``rows`` is read twice, so store it if it is costly.
     """
     sums = {name: F.coalesce(value, F.lit(0)) for name, value in (sums or {}).items()}
     kinds = ((F.sum, sums), (F.max, maxima or {}), (F.min, minima or {}))
@@ -69,9 +88,10 @@ def running(
 
     across = Window.partitionBy(*by).orderBy(_SLICE)
     earlier = across.rowsBetween(Window.unboundedPreceding, -1)
-    whole = across.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    whole = across.rowsBetween(*_ALL_ROWS)
     carries = (
-        sliced.groupBy(*by, _SLICE)
+        sliced.where(F.col(_SLICE).isNotNull())
+        .groupBy(*by, _SLICE)
         .agg(*(fold(name).alias(name) for name, fold in folds.items()))
         .select(
             *by,
@@ -87,8 +107,9 @@ def running(
         within = within.rowsBetween(Window.unboundedPreceding, -1)
     results = {name: fold(name).over(within) for name, fold in folds.items()}
     for name in sums:
+        unsliced_total = F.sum(name).over(within.rowsBetween(*_ALL_ROWS))
+        results[f"{name}_total"] = F.coalesce(F.max(f"{name}_total").over(within), unsliced_total)
         results[name] = F.coalesce(results[name], F.lit(0))
-        results[f"{name}_total"] = F.max(f"{name}_total").over(within)
     return (
         sliced.unionByName(carries, allowMissingColumns=True)
         .withColumns(results)
@@ -109,3 +130,13 @@ def cumulative_counts(counts: DataFrame, by: Sequence[str], slices: Column) -> D
         F.col("n_upto_total").alias("n_all"),
         F.try_divide("mass_total", "n_upto_total").alias("mean"),
     )
+
+
+def _sampled_slices(rows: DataFrame, value: Column, n_rows: int) -> Column:
+    n = slice_count(rows.sparkSession)
+    number = value.cast("double")
+    share = min(1.0, n * SAMPLES_PER_SLICE / max(n_rows, 1))
+    sample = rows.select(number.alias("value")).dropna().sample(share, seed=0).toArrow()
+    values = np.sort(sample["value"].to_numpy())
+    cuts = np.unique(values[np.arange(1, n) * len(values) // n]) if len(values) else values
+    return search_sorted(cuts.tolist(), number)

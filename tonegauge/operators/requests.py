@@ -3,7 +3,7 @@
 No step pairs every request with every event of its id: a reused id would make that quadratic.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tonegauge.functions.requests import DEFAULT_WAIT_SECONDS, wait_seconds
@@ -11,7 +11,7 @@ from tonegauge.functions.times import MICROS_PER_SECOND
 from tonegauge.operators.events import storable_events
 from tonegauge.operators.frames import union_all
 from tonegauge.operators.joins import salted_lookup
-from tonegauge.operators.ordering import range_slices, running
+from tonegauge.operators.ordering import hot_key_slices, running
 
 
 def distinct_requests(requests: DataFrame, *columns: Column | str) -> DataFrame:
@@ -44,12 +44,12 @@ def await_features(requests: DataFrame, events: DataFrame) -> DataFrame:
     arrivals = stored.groupBy(F.col("id").alias("comment_id"), arrival).agg(
         F.min("seq").alias("first_seq"), F.max("seq").alias("latest_seq")
     )
-    times = events.select(arrival).union(requests.select(start))
+    traffic = requests.select("comment_id", start.alias("at")).union(events.select("id", arrival))
     timeline = running(
         union_all([looks, arrivals]),
         by=["comment_id"],
         order=["at"],
-        slices=range_slices(times, F.col("at")),
+        slices=hot_key_slices(traffic, ["comment_id"], F.col("at")),
         maxima={"latest_seq": F.col("latest_seq")},
         minima={"first_seq": F.col("first_seq")},
     )
@@ -86,25 +86,30 @@ def first_arrivals(
     beginning of the next. A running minimum in each direction answers both halves.
     """
     width = seconds * MICROS_PER_SECOND
-    start = F.unix_micros("received_at")
-    looks = distinct_requests(requests, "comment_id", "received_at").select(
-        "request_id",
-        F.col("comment_id").alias("id"),
-        F.posexplode(F.array(start, start + width)).alias("look", "at"),
-    )
+    start, arrival = F.unix_micros("received_at"), F.unix_micros("arrived_at")
+
+    def both_directions(rows: DataFrame, backwards: Column, forwards: Column) -> DataFrame:
+        looks = rows.select("*", F.posexplode(F.array(backwards, forwards)).alias("forwards", "at"))
+        at = F.col("at")
+        return looks.withColumns(
+            {"block": at - F.pmod(at, width), "at": F.when(F.col("forwards") == 1, at).otherwise(-at)}
+        )
+
+    def timeline(asked: DataFrame, arrived: DataFrame) -> DataFrame:
+        looks = both_directions(asked.withColumnRenamed("comment_id", "id"), start, start + width)
+        return union_all([looks, both_directions(arrived, arrival, arrival)])
+
     stored = storable_events(events)
-    arrivals = stored.groupBy("id", F.unix_micros("arrived_at").alias("at"))
-    timeline = union_all([looks, arrivals.agg(F.min("seq").alias("seq"))])
-
-    block = Window.partitionBy("id", "block")
-    ahead = F.min("seq").over(block.orderBy(F.desc("at")))
-    behind = F.min("seq").over(block.orderBy("at"))
-    chosen = (
-        timeline.withColumn("block", F.col("at") - F.pmod("at", width))
-        .withColumn("event_seq", F.when(F.col("look") == 0, ahead).otherwise(behind))
-        .where(F.col("look").isNotNull())
-        .groupBy("request_id")
-        .agg(F.min("event_seq").alias("event_seq"))
+    arrivals = stored.groupBy("id", "arrived_at").agg(F.min("seq").alias("seq"))
+    scans = ["id", "block", "forwards"]
+    scanned = running(
+        timeline(distinct_requests(requests, "comment_id", "received_at"), arrivals),
+        by=scans,
+        order=["at"],
+        slices=hot_key_slices(timeline(requests, events), scans, F.col("at")),
+        minima={"event_seq": F.col("seq")},
     )
+    by_request = scanned.where(F.col("request_id").isNotNull()).groupBy("request_id")
+    chosen = by_request.agg(F.min("event_seq").alias("event_seq"))
     details = stored.select("seq", "message", "arrived_at")
     return chosen.join(details.toDF("event_seq", "comment_text", "ready_at"), "event_seq", "left")

@@ -4,6 +4,8 @@ A document's terms are looked up and summed in the task that read it, so the shu
 narrow row per document, and a text that occurs very often makes no task larger than the others.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,49 +19,51 @@ from tonegauge.session import materialize
 
 def evidence(idf: str = "idf", coefficient: str = "coefficient") -> Column:
     """Aggregate over a document's term rows: what its known terms add to the log odds."""
-    pull = F.sum(F.col("tf") * F.col(idf) * F.col(coefficient))
+    pull = F.expr(f"sum(tf * {idf} * {coefficient})")
     return F.coalesce(pull / vector_length(idf), F.lit(0.0))
 
 
 class Scorer:
-    """One or more models, ready to score any number of tables or micro-batches."""
+    """One or more models side by side, ready to score any number of tables or micro-batches.
+
+    ``weights`` has a row per ``term`` with ``idf_<i>`` and ``coefficient_<i>`` for each model,
+    null where that model lacks the term.
+    """
 
-    def __init__(self, *models: TextModel):
-        self.models = models
-        tables = [
+    def __init__(self, weights: DataFrame, intercepts: Sequence[float]):
+        self._intercepts = intercepts
+        self._index = TermIndex(weights, F.coalesce(*(f"idf_{i}" for i in range(len(intercepts)))))
+
+    @classmethod
+    def of(cls, *models: TextModel) -> "Scorer":
+        """The scorer of models that each have their own table."""
+        weights = union_all(
             model.coefficients.withColumnsRenamed(
                 {"idf": f"idf_{i}", "coefficient": f"coefficient_{i}"}
             )
             for i, model in enumerate(models)
-        ]
-        table = union_all(tables)
+        )
         if len(models) > 1:
-            merged = [F.max(name).alias(name) for name in table.columns if name != "term"]
-            table = materialize(table.groupBy("term").agg(*merged))
-        self._index = TermIndex(table, F.coalesce(*(f"idf_{i}" for i in range(len(models)))))
+            merged = [F.max(name).alias(name) for name in weights.columns if name != "term"]
+            weights = materialize(weights.groupBy("term").agg(*merged))
+        return cls(weights, [model.intercept for model in models])
 
     def score_all(self, documents: DataFrame) -> DataFrame:
-        """Replace each bag by ``scores``, an array with one struct per model.
+        """Replace each bag by ``probabilities``, an array with one element per model."""
+        probabilities = F.array(*map(self._probability, range(len(self._intercepts))))
+        return self._by_document(documents).agg(probabilities.alias("probabilities"))
 
-        A struct has ``n_known_terms``, ``probability`` and ``prediction``. A document without
-        known terms keeps its row and gets the prior.
-        """
-        scores = []
-        for i in range(len(self.models)):
-            probability = self._probability(i)
-            scores.append(
-                F.struct(
-                    F.count(f"idf_{i}").cast("int").alias("n_known_terms"),
-                    probability.alias("probability"),
-                    predict_label(probability).alias("prediction"),
-                )
-            )
-        return self._by_document(documents).agg(F.array(*scores).alias("scores"))
+    def score(self, documents: DataFrame, details: bool = False) -> DataFrame:
+        """Replace each bag by the first model's ``probability`` and ``prediction``.
 
-    def score(self, documents: DataFrame) -> DataFrame:
-        """Replace each bag by the three score columns of the first model."""
-        scored = self.score_all(documents).withColumn("scores", F.col("scores")[0])
-        return scored.select(*document_keys(documents), "scores.*")
+        A document without known terms keeps its row and gets the prior. ``details`` adds
+        ``n_known_terms`` and the ``length`` of the unscaled weights.
+        """
+        results = [self._probability(0).alias("probability")]
+        if details:
+            results.append(F.count("idf_0").cast("int").alias("n_known_terms"))
+            results.append(vector_length("idf_0").alias("length"))
+        return self._by_document(documents).agg(*results).withColumn("prediction", predict_label())
 
     def explain(self, documents: DataFrame, k: int = 3) -> DataFrame:
         """For each document that the first model flags, the ``k`` terms that pushed it most."""
@@ -86,9 +90,9 @@ class Scorer:
         return self._index.attach(term_rows(documents)).groupBy(*document_keys(documents))
 
     def _probability(self, i: int) -> Column:
-        return predict_proba(self.models[i].intercept + evidence(f"idf_{i}", f"coefficient_{i}"))
+        return predict_proba(self._intercepts[i] + evidence(f"idf_{i}", f"coefficient_{i}"))
 
 
 def predict(rows: DataFrame, model: TextModel, text: str, *keys: Column | str) -> DataFrame:
     """Score the ``text`` of each row. ``keys`` identify the row and are all that is kept of it."""
-    return Scorer(model).score(as_documents(rows, text, *keys))
+    return Scorer.of(model).score(as_documents(rows, text, *keys))

@@ -2,12 +2,20 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tonegauge.functions.metrics import total
 from tonegauge.functions.requests import success_latency_ms
-from tonegauge.functions.times import HOUR_SECONDS, interval_start, plus_seconds, utc_date
+from tonegauge.functions.times import (
+    HOUR_SECONDS,
+    MICROS_PER_SECOND,
+    interval_start,
+    plus_seconds,
+    utc_date,
+)
+from tonegauge.operators.events import storable_events
+from tonegauge.operators.joins import salted_lookup
 from tonegauge.operators.ordering import range_slices, running
 from tonegauge.operators.requests import distinct_requests
 
@@ -15,7 +23,9 @@ SCRAPE_SECONDS = 15
 # The default bucket bounds of a Prometheus histogram, in milliseconds.
 LATENCY_BOUNDS_MS = (5, 10, 25, 50, 75, 100, 250, 500, 750, 1000, 2500, 5000, 7500, 10000)
 LATENCY_GOAL_MS = 1000
-SKETCH_ACCURACY = 10_000
+CANDIDATE_WAITS = (1, 2, 5, 10, 30, 60)
+# A reported percentile is off by at most one in this many ranks.
+SKETCH_ACCURACY = 2_000
 
 
 def request_count(requests: DataFrame, every: int = SCRAPE_SECONDS) -> DataFrame:
@@ -87,6 +97,31 @@ def daily_latency_quantiles(
     return rows.select("request_date", "pct", "n", "latency_ms")
 
 
+def wait_tradeoff(
+    requests: DataFrame, events: DataFrame, waits: Sequence[int] = CANDIDATE_WAITS
+) -> DataFrame:
+    """How many requests would find their features, and how long all would block, per wait limit."""
+    first_stored = storable_events(events).groupBy(F.col("id").alias("comment_id"))
+    ready = first_stored.agg(F.min("arrived_at").alias("ready_at"))
+    asked = distinct_requests(requests, "comment_id", "received_at")
+    gap = (F.unix_micros("ready_at") - F.unix_micros("received_at")) / MICROS_PER_SECOND
+    delays = salted_lookup(asked, ready, "comment_id", spread_by="request_id").select(
+        F.when(gap < 0, 0.0).otherwise(gap).alias("delay")
+    )
+
+    def outcome(wait: int) -> Column:
+        n_served = F.count_if(F.col("delay") <= wait)
+        return F.struct(
+            F.lit(wait).alias("wait_seconds"),
+            F.count("*").alias("n_requests"),
+            n_served.alias("n_served"),
+            F.try_divide(n_served, F.count("*")).alias("served_share"),
+            F.avg(F.least("delay", F.lit(wait))).alias("mean_blocked_seconds"),
+        )
+
+    return delays.agg(F.array(*map(outcome, waits)).alias("limits")).select(F.inline("limits"))
+
+
 def _successes(requests: DataFrame) -> DataFrame:
     succeeded = requests.where(success_latency_ms().isNotNull())
     return distinct_requests(succeeded, "received_at", F.col("latency_ms").alias("latency"))

@@ -15,6 +15,7 @@ SEED = 42
 # Test takes a fifth of each class, then validation a fifth of the rest: 64/16/20 overall.
 TEST_SHARE = 0.2
 VALIDATION_SHARE = 0.2
+HELD_OUT_SHARE = TEST_SHARE + (1 - TEST_SHARE) * VALIDATION_SHARE
 
 
 def shuffle_key(key: str, seed: int = SEED) -> Column:
@@ -64,12 +65,18 @@ def split_name(
     """The split of a row with the given stratum. Quotas go to the nearest whole number."""
     held_out = test + (1 - test) * validation
     return (
-        F.when(ranked["place"] < F.floor(ranked["size"] * test + 0.5), TEST)
-        .when(ranked["place"] < F.floor(ranked["size"] * held_out + 0.5), VALIDATION)
+        F.when(ranked["place"] < _quota(ranked, test), TEST)
+        .when(ranked["place"] < _quota(ranked, held_out), VALIDATION)
         .otherwise(TRAIN)
     )
 
 
+def train_position(ranked: Column) -> Column:
+    """How far into its class's train split a row lies, above 0 and up to 1."""
+    n_train = ranked["size"] - _quota(ranked, HELD_OUT_SHARE)
+    return (ranked["size"] - ranked["place"]) / n_train
+
+
 def fold_no(ranked: Column, folds: int) -> Column:
     """The cross-validation fold of a row: each class is dealt out in turn."""
     return (ranked["place"] % folds).cast("int")
@@ -91,6 +98,15 @@ def stratified_split(
     )
 
 
-def always_held_out(key: str = "comment_id", share: float = TEST_SHARE) -> Column:
-    """True for about ``share`` of the keys. Unlike a quota, it never changes as data is added."""
-    return shuffle_key(key) < format(int(share * 16**8), "08x")
+def stable_split_name(key: str = "comment_id") -> Column:
+    """A split by hash alone. Its shares are approximate, but no row moves when data is added."""
+
+    def within(share: float) -> Column:
+        return shuffle_key(key) < format(int(share * 16**8), "08x")
+
+    held_out = F.when(within(TEST_SHARE), TEST).when(within(HELD_OUT_SHARE), VALIDATION)
+    return held_out.otherwise(TRAIN)
+
+
+def _quota(ranked: Column, share: float) -> Column:
+    return F.floor(ranked["size"] * share + 0.5)

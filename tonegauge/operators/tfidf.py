@@ -4,18 +4,30 @@
 the row, and should be narrow, because they accompany every term of it.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tonegauge.functions.cleaning import term_bag
+from tonegauge.functions.cleaning import terms
 from tonegauge.operators.joins import TermIndex
 
 BAG = "bag"
 
 
 def as_documents(rows: DataFrame, text: str, *keys: Column | str) -> DataFrame:
-    """The ``keys`` of each row with the bag of its ``text``."""
-    return rows.select(*keys, term_bag(text).alias(BAG))
+    """The ``keys`` of each row with the bag of its ``text``.
+
+    A bag is the sorted ``words`` with the position at which each run of equal ones ``ends``.
+    Counting within the row like this saves a shuffle of every token in the corpus.
+    """
+    words = F.col(BAG)
+    ends = F.filter(
+        F.sequence(F.lit(0), F.size(words)),
+        lambda i: F.get(words, i) != F.coalesce(F.get(words, i + 1), F.lit("")),
+    )
+    in_order = rows.select(*keys, F.sort_array(terms(text)).alias(BAG))
+    return in_order.withColumn(BAG, F.struct(words.alias("words"), ends.alias("ends")))
 
 
 def document_keys(documents: DataFrame) -> list[str]:
@@ -25,14 +37,18 @@ def document_keys(documents: DataFrame) -> list[str]:
 
 def term_rows(documents: DataFrame) -> DataFrame:
     """One row of ``term`` and ``tf`` per document and term; one of nulls if it has no terms."""
-    return documents.select(*document_keys(documents), F.inline_outer(BAG))
+    runs = documents.select("*", F.posexplode_outer(f"{BAG}.ends").alias("_run", "_end"))
+    return runs.select(
+        *document_keys(documents),
+        F.expr(f"get({BAG}.words, _end) AS term"),
+        F.expr(f"bigint(_end - coalesce(get({BAG}.ends, _run - 1), -1)) AS tf"),
+    )
 
 
 def term_counts(documents: DataFrame) -> DataFrame:
     """The sparse document-term matrix. A document without terms has no row."""
-    # A plain inline would have the optimizer add a filter that tokenizes each text again.
-    present = term_rows(documents).where(F.col("term").isNotNull())
-    return present.withColumn("tf", F.col("tf").cast("bigint"))
+    # A plain explode would have the optimizer add a filter that tokenizes each text again.
+    return term_rows(documents).where(F.col("tf").isNotNull())
 
 
 def smoothed_idf(doc_freq: Column, n_documents: int) -> Column:
@@ -48,36 +64,28 @@ def idf_fit(documents: DataFrame) -> DataFrame:
 
 def vector_length(idf: str = "idf") -> Column:
     """Aggregate over a document's term rows: the Euclidean length of its raw weights."""
-    weight = F.col("tf") * F.col(idf)
-    return F.sqrt(F.sum(weight * weight))
+    return F.expr(f"sqrt(sum((tf * {idf}) * (tf * {idf})))")
 
 
-def tfidf_vectors(documents: DataFrame, vocabulary: TermIndex, axis: str = "term") -> DataFrame:
-    """Replace each bag by ``vector``, its unit-length weights as ``array<struct<axis, weight>>``.
+def with_lengths(
+    documents: DataFrame, vocabulary: TermIndex, key: str, lengths: Mapping[str, str]
+) -> DataFrame:
+    """Add vector lengths to stored documents; ``lengths`` maps each new name to an IDF column.
 
-    Unknown terms are dropped before scaling; a document without known terms gets an empty
-    vector. ``axis`` is the vocabulary column that names a component.
+    Joining one number back by ``key`` shuffles a row per document instead of a row per term.
+    Documents without terms are left out.
     """
-    raw = F.struct(axis, (F.col("tf") * F.col("idf")).alias("weight"))
-    keys = document_keys(documents)
-    gathered = (
-        vocabulary.attach(term_rows(documents))
-        .groupBy(*keys)
-        .agg(
-            F.collect_list(F.when(F.col("idf").isNotNull(), raw)).alias("raw"),
-            vector_length().alias("length"),
-        )
-    )
-    scaled = F.transform("raw", lambda x: x.withField("weight", x["weight"] / F.col("length")))
-    return gathered.select(*keys, scaled.alias("vector"))
+    occurrences = vocabulary.attach(term_counts(documents.select(key, BAG)))
+    sums = [vector_length(idf).alias(name) for name, idf in lengths.items()]
+    return documents.join(occurrences.groupBy(key).agg(*sums), key)
 
 
-def weight_rows(vectors: DataFrame) -> DataFrame:
-    """One row per component of each ``vector``."""
-    components = vectors.select("*", F.inline_outer("vector")).drop("vector")
-    return components.where(F.col("weight").isNotNull())
+def tfidf(documents: DataFrame, vocabulary: TermIndex, key: str) -> DataFrame:
+    """One row of ``term`` and ``weight`` per stored document and known term.
 
-
-def tfidf(documents: DataFrame, vocabulary: TermIndex) -> DataFrame:
-    """One row of ``term`` and ``weight`` per document and known term."""
-    return weight_rows(tfidf_vectors(documents, vocabulary))
+    Unknown terms are dropped before the weights are scaled to unit length.
+    """
+    measured = with_lengths(documents, vocabulary, key, {"length": "idf"})
+    known = vocabulary.attach(term_counts(measured)).where(F.col("idf").isNotNull())
+    weight = F.col("tf") * F.col("idf") / F.col("length")
+    return known.select(*document_keys(documents), "term", weight.alias("weight"))

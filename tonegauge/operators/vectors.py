@@ -7,7 +7,7 @@ from pyspark.sql.types import ArrayType
 
 from tonegauge.operators.joins import TermIndex
 from tonegauge.operators.ordering import hash_slices, running
-from tonegauge.operators.tfidf import document_keys, tfidf_vectors
+from tonegauge.operators.tfidf import document_keys, term_rows
 from tonegauge.session import materialize
 
 _VECTORS = ArrayType(VectorUDT())
@@ -35,25 +35,27 @@ class VectorSpace:
     def embed(self, documents: DataFrame) -> DataFrame:
         """Replace each bag by the sparse vector ``features`` and its number of entries."""
         keys = document_keys(documents)
-        vectors = tfidf_vectors(documents, self.index, axis="slot")
+        weight = F.col("tf") * F.col("idf")
+        entries = self.index.attach(term_rows(documents)).select(
+            *keys, "slot", weight.alias("weight"), (weight * weight).alias("square")
+        )
         if self.index.n_terms > self.width:
-            entry = F.when(F.col("slot").isNotNull(), F.struct("slot", "weight"))
-            vectors = (
-                vectors.select(*keys, F.inline_outer("vector"))
-                .groupBy(*keys, "slot")
-                .agg(F.sum("weight").alias("weight"))
-                .groupBy(*keys)
-                .agg(F.collect_list(entry).alias("vector"))
-            )
+            sums = [F.sum(name).alias(name) for name in ("weight", "square")]
+            entries = entries.groupBy(*keys, "slot").agg(*sums)
+        entry = F.when(F.col("slot").isNotNull(), F.struct("slot", "weight"))
+        vectors = entries.groupBy(*keys).agg(
+            F.sort_array(F.collect_list(entry)).alias("entries"),
+            F.sqrt(F.sum("square")).alias("length"),
+        )
         # No SQL function builds a sparse vector, but its stored form can be read from JSON.
         stored_form = F.struct(
             F.lit(0).alias("type"),
             F.lit(self.width).alias("size"),
-            F.col("vector.slot").alias("indices"),
-            F.col("vector.weight").alias("values"),
+            F.col("entries.slot").alias("indices"),
+            F.transform("entries.weight", lambda raw: raw / F.col("length")).alias("values"),
         )
-        return vectors.withColumn("vector", F.sort_array("vector")).select(
+        return vectors.select(
             *keys,
-            F.size("vector").alias("n_entries"),
+            F.size("entries").alias("n_entries"),
             F.from_json(F.to_json(F.array(stored_form)), _VECTORS)[0].alias("features"),
         )

@@ -74,27 +74,31 @@ class IncrementalGold:
             self.table.upsert(0, gold_features(corpus).withColumns(origin))
 
     def apply(self, deliveries: DataFrame) -> list[date]:
-        """Upsert the loads after the last one applied, in date order, and return their dates."""
+        """Upsert the loads after the last one applied, in date order, and return their dates.
+
+        Loads up to that date count as applied, so the same deliveries can be offered again.
+        """
         last_applied = max(self.table.changes.batch_ids(), default=0)
         if last_applied:
             deliveries = deliveries.where(F.col("load_date") > date.fromordinal(last_applied))
-        pending = gold_features(rated_corpus(deliveries, by=["load_date"]), keep=["load_date"])
-        staging = scratch_folder(self.spark, "pending-loads")
-        pending.write.partitionBy("load_date").parquet(staging)
-        pending = self.spark.read.schema(pending.schema).parquet(staging)
-
-        days = sorted(row.load_date for row in pending.select("load_date").distinct().collect())
+        pending = self._stage(deliveries)
+        days = sorted(row[0] for row in pending.select("last_load_date").distinct().collect())
         for day in days:
-            self._upsert(day, pending.where(F.col("load_date") == day))
+            self.table.upsert(day.toordinal(), pending.where(F.col("last_load_date") == day))
         return days
 
     def read(self) -> DataFrame:
         """The current table."""
         return self.table.read()
 
-    def _upsert(self, day: date, load: DataFrame) -> None:
-        originals = self.table.read(before=1).select(
+    def _stage(self, deliveries: DataFrame) -> DataFrame:
+        """The upserts of all loads, found with one look at gold and stored by load."""
+        loads = gold_features(rated_corpus(deliveries, by=["load_date"]), keep=["load_date"])
+        originals = self.table.read(where=F.col("change_type") != "inserted").select(
             "comment_id", F.lit("updated").alias("change_type")
         )
-        rows = load.join(originals, "comment_id", "left").fillna("inserted", "change_type")
-        self.table.upsert(day.toordinal(), rows.withColumnRenamed("load_date", "last_load_date"))
+        upserts = loads.join(originals, "comment_id", "left").fillna("inserted", "change_type")
+        upserts = upserts.withColumnRenamed("load_date", "last_load_date")
+        staging = scratch_folder(self.spark, "pending-loads")
+        upserts.write.partitionBy("last_load_date").parquet(staging)
+        return self.spark.read.schema(upserts.schema).parquet(staging)

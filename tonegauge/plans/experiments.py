@@ -5,14 +5,24 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tonegauge.functions.metrics import settled_probability
 from tonegauge.functions.ratings import binarize_label
 from tonegauge.functions.text import GOLD_FEATURES, comment_id, gold_feature_columns
-from tonegauge.operators.bayes import class_statistics, self_train
-from tonegauge.operators.frames import literal_frame
+from tonegauge.operators.bayes import class_statistics, fit_classifier, self_train
+from tonegauge.operators.frames import literal_frame, top_per_group
+from tonegauge.operators.joins import broadcast_if_small
 from tonegauge.operators.logistic import fit_feature_model, fit_text_model
 from tonegauge.operators.models import LogisticTextModel
 from tonegauge.operators.scoring import Scorer
-from tonegauge.operators.splits import TEST, TRAIN, VALIDATION, fold_no, stratified_split, stratum
+from tonegauge.operators.splits import (
+    TEST,
+    TRAIN,
+    VALIDATION,
+    fold_no,
+    stratified_split,
+    stratum,
+    train_position,
+)
 from tonegauge.operators.tfidf import BAG, as_documents
 from tonegauge.plans.trials import (
     Trial,
@@ -32,6 +42,7 @@ from tonegauge.schemas import SUBTYPES
 from tonegauge.session import materialize
 
 SMOOTHING_GRID = (1.0, 0.3, 0.1, 0.03, 0.01)
+TRAIN_SHARES = (0.125, 0.25, 0.5, 1.0)
 
 
 def cross_validate(corpus: DataFrame, folds: int = 5) -> DataFrame:
@@ -53,6 +64,29 @@ def search_smoothing(corpus: DataFrame, alphas: Sequence[float] = SMOOTHING_GRID
     return metrics.withColumn("alpha", trial_setting([float(alpha) for alpha in alphas]))
 
 
+def trace_learning(corpus: DataFrame, shares: Sequence[float] = TRAIN_SHARES) -> DataFrame:
+    """Validation metrics after training on growing, nested shares of each class's train split."""
+    documents = prepare_documents(corpus)
+    labels = [F.when(train_position(stratum()) <= share, train_label()) for share in shares]
+    statistics = class_statistics(documents, labels)
+    trials = [Trial(fit, label_of(), split_if(VALIDATION)) for fit in statistics]
+    metrics = trial_metrics(trial_cutoffs(documents, trials), trials)
+    return metrics.withColumn("train_share", trial_setting([float(share) for share in shares]))
+
+
+def worst_mistakes(corpus: DataFrame, k: int = 25) -> DataFrame:
+    """The ``k`` most confident misses and false alarms on the validation split, with their texts."""
+    documents = prepare_documents(corpus)
+    model = fit_classifier(documents, train_label())
+    scored = Scorer.of(model).score(documents_in(documents, VALIDATION))
+    missed = F.col("label") == 1
+    mistake = F.when(missed, "miss").otherwise("false_alarm")
+    wrong = scored.where(F.col("label") != F.col("prediction")).withColumn("mistake", mistake)
+    surest_first = F.when(missed, settled_probability()).otherwise(-settled_probability())
+    worst = top_per_group(wrong, ["mistake"], [surest_first, "comment_id"], k, "mistake_rank")
+    return with_comment_id(corpus).join(broadcast_if_small(worst), "comment_id")
+
+
 def classify_subtypes(corpus: DataFrame) -> DataFrame:
     """Fit one classifier per kind of abuse on the same split and score the test comments."""
     documents = prepare_documents(corpus)
@@ -72,8 +106,8 @@ def adapt_to_events(corpus: DataFrame, events: DataFrame) -> DataFrame:
     unrated = messages.withColumn("comment_id", comment_id("message")).join(
         documents.select("comment_id"), "comment_id", "left_anti"
     )
-    model = self_train(statistics, as_documents(unrated, "message", "comment_id"), "comment_id")
-    return Scorer(model).score(documents_in(documents, VALIDATION, TEST))
+    model = self_train(statistics, as_documents(unrated, "message"))
+    return Scorer.of(model).score(documents_in(documents, VALIDATION, TEST))
 
 
 def regress_on_features(corpus: DataFrame, model_path: str) -> DataFrame:
@@ -101,4 +135,4 @@ def regress_on_text(corpus: DataFrame, model_path: str) -> DataFrame:
     train = documents.select("row_no", train_label().alias("label"), BAG).dropna(subset="label")
     fit_text_model(train).save(model_path)
     model = LogisticTextModel.load(corpus.sparkSession, model_path)
-    return Scorer(model).score(documents_in(documents, TEST))
+    return Scorer.of(model).score(documents_in(documents, TEST))

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from tonegauge.operators.frames import preview
 from tonegauge.operators.layers import gold_features, score_rejects, silver_comments
 from tonegauge.operators.quality import BRONZE_SUITE, SILVER_SUITE, raise_on_failure, validate_suite
-from tonegauge.schemas import RAW_COMMENTS
 from tonegauge.sources.csv_files import csv_scan
 from tonegauge.sources.lakehouse import GOLD, SILVER, Lakehouse
 from tonegauge.sources.tables import write_table
@@ -22,9 +21,9 @@ from tonegauge.sources.tables import write_table
 log = logging.getLogger(__name__)
 
 
-def ingest(lake: Lakehouse, csv_path: str, schema: str | None = RAW_COMMENTS) -> DataFrame:
-    """Replace bronze with the typed rows of CSV files and return it."""
-    return lake.bronze_write(csv_scan(lake.spark, csv_path, schema))
+def ingest(lake: Lakehouse, csv_path: str, **dialect: bool) -> DataFrame:
+    """Replace bronze with the typed rows of CSV files and return it; see ``csv_scan``."""
+    return lake.bronze_write(csv_scan(lake.spark, csv_path, **dialect))
 
 
 def validate_bronze(lake: Lakehouse, bronze: DataFrame) -> DataFrame:
@@ -55,13 +54,13 @@ def build_gold(lake: Lakehouse, as_of: datetime | None = None) -> DataFrame:
 
 
 def refine_comments(
-    lake: Lakehouse, csv_path: str, schema: str | None = RAW_COMMENTS, gate: bool = False
+    lake: Lakehouse, csv_path: str, gate: bool = False, **dialect: bool
 ) -> DataFrame:
     """Run all four stages and return gold with the verdict on silver as ``validated``.
 
     A failed validation is only reported, unless ``gate`` makes it stop the run before gold.
     """
-    build_silver(lake, ingest(lake, csv_path, schema))
+    build_silver(lake, ingest(lake, csv_path, **dialect))
     report = validate_silver(lake)
     if gate:
         raise_on_failure(report)

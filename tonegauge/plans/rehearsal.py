@@ -28,8 +28,8 @@ def rehearse_retraining(
     """Feed all archived deliveries and log records, period by period, to a retrainer and a scorer.
 
     They work on a copy of the registry below ``root``. The scorer runs throughout. A period's
-    events are scored before its deliveries are learned from, as in real time. Returns each
-    retraining decision with the number of events that its candidate went on to score and flag.
+    events are scored before its deliveries are learned from, as in real time. Returns one row per
+    period: which version scored its events, and what the retraining at its end decided.
     """
     spark = corpus.sparkSession
     registry = registry.copy_to(f"{root}/registry")
@@ -57,9 +57,9 @@ def rehearse_retraining(
 
     served = (
         scorer.result()
-        .groupBy(F.col("model_version").alias("candidate_version"))
+        .join(log_records.select("seq", event_period.alias("period")), "seq")
+        .groupBy("period", F.col("model_version").alias("serving_version"))
         .agg(F.count("*").alias("n_scored"), F.sum("prediction").alias("n_flagged"))
     )
-    decisions = retrainer.result()
-    report = decisions.join(served, "candidate_version", "left").fillna(0, ["n_scored", "n_flagged"])
-    return report.select(*decisions.columns, "n_scored", "n_flagged")
+    decisions = retrainer.result().withColumn("period", load_period)
+    return served.join(decisions, "period", "full").fillna(0, ["n_scored", "n_flagged"])

@@ -4,20 +4,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tonegauge.functions.binning import number_array, search_sorted
-from tonegauge.functions.metrics import predict_label, predict_proba
+from tonegauge.functions.metrics import is_flagged, predict_label, predict_proba
 from tonegauge.operators.events import latest_messages
 from tonegauge.operators.joins import TermIndex
 from tonegauge.operators.layers import distinct_texts
 from tonegauge.operators.models import NaiveBayesModel, TextModel, log_ratio
-from tonegauge.operators.requests import await_features, prediction_response
-from tonegauge.operators.scoring import evidence, predict
+from tonegauge.operators.requests import await_features, distinct_requests, prediction_response
+from tonegauge.operators.scoring import Scorer, evidence, predict
 from tonegauge.operators.tfidf import as_documents, term_rows
 from tonegauge.sources.registry import PRODUCTION, STAGING, ModelRegistry
 
 
 def score_comments(bronze: DataFrame, model: NaiveBayesModel) -> DataFrame:
     """The score of every distinct text."""
-    scored = predict(distinct_texts(bronze), model, "comment_text", "comment_id")
+    documents = as_documents(distinct_texts(bronze), "comment_text", "comment_id")
+    scored = Scorer.of(model).score(documents, details=True)
     return scored.select(
         "comment_id", model.version_column(), "n_known_terms", "probability", "prediction"
     )
@@ -38,6 +39,27 @@ def answer_requests(
     return prediction_response(scored, label_offset)
 
 
+def misdirected_answers(requests: DataFrame, events: DataFrame, model: TextModel) -> DataFrame:
+    """The requests that were answered from another text than their own, with the score of both."""
+    both = await_features(requests, events).join(distinct_requests(requests, "message"), "request_id")
+    crossed = both.where(F.col("comment_text") != F.col("message"))
+    keys = ["request_id", "comment_id", "seq"]
+    texts = crossed.unpivot(keys, ["message", "comment_text"], "side", "text")
+    own, served = (
+        F.max(F.when(F.col("side") == side, F.col("probability")))
+        for side in ("message", "comment_text")
+    )
+    return (
+        predict(texts, model, "text", *keys, "side")
+        .groupBy("request_id", "comment_id", F.col("seq").alias("served_seq"))
+        .agg(
+            own.alias("own_probability"),
+            served.alias("served_probability"),
+            (is_flagged(own) != is_flagged(served)).alias("label_changed"),
+        )
+    )
+
+
 def promote_staging(registry: ModelRegistry) -> int | None:
     """Move the staging model to production and return its version, if there is one."""
     staging = registry.find(STAGING)

@@ -1,5 +1,6 @@
 """Training the classifier: sweep the label thresholds, test the winner and register it."""
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Row
@@ -10,7 +11,7 @@ from tonegauge.functions.ratings import LABEL_THRESHOLD
 from tonegauge.operators import evaluation
 from tonegauge.operators.bayes import class_statistics, nb_fit
 from tonegauge.operators.layers import training_clean
-from tonegauge.operators.profiling import dataset_fingerprint
+from tonegauge.operators.profiling import dataset_fingerprint, dataset_shape
 from tonegauge.operators.splits import TEST, VALIDATION
 from tonegauge.plans import trials
 from tonegauge.session import materialize
@@ -20,6 +21,8 @@ from tonegauge.sources.run_log import RunLog
 
 REGISTRATION_RUN = "best_model_registration"
 
+log = logging.getLogger(__name__)
+
 
 class ThresholdSweep:
     """One run per label threshold, each with its own labels, split, vocabulary and model.
@@ -42,7 +45,8 @@ class ThresholdSweep:
             for i in numbers
         ]
         self._cutoffs = materialize(trials.trial_cutoffs(documents, self.trials))
-        metrics = trials.trial_metrics(self.validation_cutoffs(), self.trials)
+        validation = self._cutoffs.where(F.col("split_name") == VALIDATION)
+        metrics = trials.trial_metrics(validation, self.trials)
         self.runs = materialize(trials.mark_best(metrics)).withColumn(
             "label_threshold", trials.trial_setting(self.thresholds)
         )
@@ -50,8 +54,9 @@ class ThresholdSweep:
         self.winner = next((row for row in self._rows if row.is_best), None)
 
     def validation_cutoffs(self) -> DataFrame:
-        """The cutoff table of every run's validation split."""
-        return self._cutoffs.where(F.col("split_name") == VALIDATION)
+        """The cutoff table of the validation split, for every run that has a model."""
+        fitted = [i for i, trial in enumerate(self.trials) if trial.statistics.has_both_classes]
+        return self._cutoffs.where(F.col("trial").isin(fitted) & (F.col("split_name") == VALIDATION))
 
     def holdout_cutoffs(self) -> DataFrame:
         """The cutoff table of the winner's own test split; the model is not refitted."""
@@ -70,7 +75,10 @@ class ThresholdSweep:
 
 def training_scan(lake: Lakehouse) -> DataFrame:
     """The complete, distinct pairs of text and toxicity in the current gold table."""
-    return training_clean(lake.table_scan(GOLD))
+    gold = lake.table_scan(GOLD)
+    if log.isEnabledFor(logging.INFO):
+        log.info("gold has %d rows and %d columns", *dataset_shape(gold).first())
+    return training_clean(gold)
 
 
 def train_and_register(

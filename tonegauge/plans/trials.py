@@ -6,13 +6,12 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tonegauge.functions.metrics import settled_probability
+from tonegauge.functions.metrics import predict_label, settled_probability
 from tonegauge.functions.ratings import LABEL_THRESHOLD, binarize_label
 from tonegauge.functions.text import comment_id
-from tonegauge.operators.bayes import ALPHA, ClassStatistics, nb_fit
+from tonegauge.operators.bayes import ALPHA, ClassStatistics, joint_scorer
 from tonegauge.operators.evaluation import METRICS, cutoff_table, summarize
 from tonegauge.operators.frames import literal_frame
-from tonegauge.operators.scoring import Scorer
 from tonegauge.operators.splits import TRAIN, split_name, stratify, stratum
 from tonegauge.operators.tfidf import BAG, as_documents
 from tonegauge.session import materialize
@@ -80,22 +79,13 @@ def score_trials(documents: DataFrame, trials: Sequence[Trial], key: str = "row_
 
     fitted = [i for i in numbers if trials[i].statistics.has_both_classes]
     if fitted:
-        scorer = Scorer(*(nb_fit(trials[i].statistics, trials[i].alpha) for i in fitted))
+        scorer = joint_scorer([(trials[i].statistics, trials[i].alpha) for i in fitted])
         held_out = scorer.score_all(held_out)
-
-    def outcome(i: int) -> Column:
-        unscored = F.lit(None).cast("struct<probability: double, prediction: int>")
-        score = F.col("scores")[fitted.index(i)] if i in fitted else unscored
-        return F.struct(
-            F.lit(i).alias("trial"),
-            F.col(f"split_{i}").alias("split_name"),
-            F.col(f"label_{i}").alias("label"),
-            score["probability"].alias("probability"),
-            score["prediction"].alias("prediction"),
-        )
-
-    outcomes = held_out.select(key, F.inline(F.array(*map(outcome, numbers))))
-    return outcomes.where(F.col("split_name").isNotNull())
+    probabilities = {i: f"probabilities[{place}]" for place, i in enumerate(fitted)}
+    outcomes = [f"{i}, split_{i}, label_{i}, double({probabilities.get(i, 'NULL')})" for i in numbers]
+    stacked = f"stack({len(trials)}, {', '.join(outcomes)}) AS (trial, split_name, label, probability)"
+    scored = held_out.selectExpr(key, stacked).where(F.col("split_name").isNotNull())
+    return scored.withColumn("prediction", predict_label())
 
 
 def trial_cutoffs(documents: DataFrame, trials: Sequence[Trial]) -> DataFrame:

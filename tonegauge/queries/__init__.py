@@ -6,3 +6,19 @@ command line and ``tonegauge.plans`` run the same jobs on locations of your choi
 
 Each ``*_sql`` module states the results of its neighbour in DuckDB SQL, which the tests compare.
 """
+
+import importlib
+import pkgutil
+
+from tonegauge.queries.common import Query
+
+
+def all_queries() -> dict[str, Query]:
+    """Every query of this package by name."""
+    names = (module.name for module in pkgutil.iter_modules(__path__, f"{__name__}."))
+    return {
+        name: member
+        for module in map(importlib.import_module, names)
+        for name, member in vars(module).items()
+        if hasattr(member, "output_schema")
+    }

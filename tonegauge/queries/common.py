@@ -36,7 +36,7 @@ def returns(schema: str) -> Callable[[Query], Query]:
                 log.warning("%s has no rows: %s", query.__name__, cause)
                 return empty_frame(spark, schema)
 
-        run.schema = schema
+        run.output_schema = schema
         return run
 
     return declare

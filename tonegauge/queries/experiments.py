@@ -24,6 +24,18 @@ def smoothing_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
     return experiments.search_smoothing(corpus(spark, data_dir))
 
 
+@returns(f"train_share double, n_train bigint, n_terms bigint, {METRIC_FIELDS}")
+def learning_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how quality grows with the train split, and so whether more ratings would pay."""
+    return experiments.trace_learning(corpus(spark, data_dir))
+
+
+@returns("mistake string, mistake_rank int, comment_text string, toxicity double, probability double")
+def worst_holdout_mistakes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the validation texts on which the classifier and the annotators disagree most."""
+    return experiments.worst_mistakes(corpus(spark, data_dir))
+
+
 @returns("comment_id string, subtype string, label int, probability double, prediction int")
 def subtype_classifiers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train a classifier for each of the six kinds of abuse and apply them to the test texts."""

@@ -30,6 +30,28 @@ WITH {ranked()}, examples AS (
 SELECT trial AS alpha, {METRIC_LIST}, {is_best("trial DESC")} FROM runs
 """
 
+LEARNING_CURVE = f"""
+WITH {ranked()}, examples AS (
+    SELECT *, 1 AS alpha
+    FROM (SELECT *, unnest([0.125, 0.25, 0.5, 1])::DOUBLE AS trial FROM ranked)
+    WHERE split_name <> 'train' OR size - place + 1 <= trial * (size - round(0.36 * size))
+), {EVALUATED}
+SELECT trial AS train_share, n_train,
+       (SELECT count(*) FROM vocabulary WHERE trial = runs.trial) AS n_terms, {METRIC_LIST}
+FROM runs
+"""
+
+WORST_MISTAKES = f"""
+WITH {examples_by_threshold()}, {FITTED}
+SELECT if(label = 1, 'miss', 'false_alarm') AS mistake,
+       (row_number() OVER (
+           PARTITION BY label ORDER BY (2 * label - 1) * round(probability, 9), comment_id))::INT
+           AS mistake_rank,
+       comment_text, toxicity, probability
+FROM held_out JOIN corpus USING (comment_id, label)
+WHERE split_name = 'validation' AND label <> prediction QUALIFY mistake_rank <= 25
+"""
+
 SUBTYPE_PREDICTIONS = f"""
 WITH {ranked()}, examples AS (
     SELECT unnest({list(SUBTYPES)}) AS trial, 1 AS alpha, comment_id, split_name,

@@ -83,6 +83,16 @@ def feature_drift_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return drift.feature_drift(comments, corpus(spark, data_dir))
 
 
+@returns(
+    "arrival_date date, n_events bigint, flagged_share double, baseline_flagged_share double, "
+    "stability_index double"
+)
+def score_drift_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how far each day's scores are from those on the training data, without labels."""
+    model = production_model(spark, data_dir)
+    return drift.score_drift(live_comments(spark, data_dir), corpus(spark, data_dir), model)
+
+
 @returns(
     "arrival_date date, n_events bigint, approx_users bigint, approx_messages bigint, "
     "approx_store_keys bigint"

@@ -82,6 +82,26 @@ SELECT arrival_date, feature, sum(is_live)::BIGINT AS n_events,
 FROM gaps GROUP BY ALL
 """
 
+_TENTH_SHARES = ", ".join(
+    f"(count(*) FILTER (least(floor(probability * 10), 9) = {i}) + 0.5) / (count(*) + 5)"
+    for i in range(10)
+)
+
+SCORE_DRIFT = f"""
+WITH {LIVE}, {CORPUS}, {scored(f"SELECT message FROM live UNION {_CORPUS_TEXTS}")}, baseline AS (
+    SELECT avg(prediction) AS flagged_share, [{_TENTH_SHARES}] AS shares
+    FROM corpus JOIN scored ON text = comment_text
+), tenths AS (
+    SELECT arrival_date, count(*) AS n_events, avg(prediction) AS flagged_share,
+           unnest([{_TENTH_SHARES}]) AS share, unnest((SELECT shares FROM baseline)) AS expected
+    FROM live JOIN scored ON text = message GROUP BY arrival_date
+)
+SELECT arrival_date, n_events, flagged_share,
+       (SELECT flagged_share FROM baseline) AS baseline_flagged_share,
+       sum((share - expected) * ln(share / expected)) AS stability_index
+FROM tenths GROUP BY arrival_date, n_events, flagged_share
+"""
+
 DAILY_DISTINCTS = f"""
 WITH {LIVE}, stored AS (
     SELECT *, min(arrival_date) OVER (PARTITION BY id) AS first_date FROM live WHERE id IS NOT NULL

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tonegauge.operators import service_metrics
-from tonegauge.queries.common import requests, returns
+from tonegauge.queries.common import events, requests, returns
 
 
 @returns("scrape_at timestamp, n_requests bigint, requests_total bigint")
@@ -31,3 +31,12 @@ def request_health_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_latency_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate each day's median and tail latency of successful requests."""
     return service_metrics.daily_latency_quantiles(requests(spark, data_dir))
+
+
+@returns(
+    "wait_seconds int, n_requests bigint, n_served bigint, served_share double, "
+    "mean_blocked_seconds double"
+)
+def wait_limit_tradeoff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weigh timeouts against blocked time for several limits on the wait for features."""
+    return service_metrics.wait_tradeoff(requests(spark, data_dir), events(spark, data_dir))

@@ -36,3 +36,16 @@ WITH {CALLS}
 SELECT {utc_date("received_at")} AS request_date, list(latency_ms ORDER BY latency_ms) AS latencies
 FROM calls WHERE succeeded GROUP BY request_date
 """
+
+WAIT_LIMIT_TRADEOFF = f"""
+WITH {CALLS}, delays AS (
+    SELECT (SELECT min(greatest(epoch_us(arrived_at) - epoch_us(received_at), 0)) / 1000000
+            FROM comment_events e WHERE id = comment_id AND e.message IS NOT NULL) AS delay
+    FROM calls
+)
+""" + "\nUNION ALL ".join(
+    f"""SELECT {wait} AS wait_seconds, count(*) AS n_requests,
+    count(*) FILTER (delay <= {wait}) AS n_served, n_served / nullif(n_requests, 0) AS served_share,
+    avg(least(delay, {wait})) AS mean_blocked_seconds FROM delays"""
+    for wait in (1, 2, 5, 10, 30, 60)
+)

@@ -40,6 +40,16 @@ def answer_prediction_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return serving.answer_requests(asked, events(spark, data_dir), model, label_offset=1)
 
 
+@returns(
+    "request_id bigint, comment_id string, served_seq bigint, own_probability double, "
+    "served_probability double, label_changed boolean"
+)
+def wrong_text_answers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the requests that a reused id had answered from somebody else's comment."""
+    model = production_model(spark, data_dir)
+    return serving.misdirected_answers(requests(spark, data_dir), events(spark, data_dir), model)
+
+
 @returns("id string, model_version bigint, probability double, prediction int")
 def promote_model_version(spark: SparkSession, data_dir: str) -> DataFrame:
     """Promote the staging model in a copy of the stage log and rescore the online store."""
@@ -59,7 +69,7 @@ def point_in_time_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
 def prediction_explanations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Explain each flagged live comment by the three terms that pushed it most."""
     documents = as_documents(live_comments(spark, data_dir), "message", "seq")
-    return Scorer(production_model(spark, data_dir)).explain(documents)
+    return Scorer.of(production_model(spark, data_dir)).explain(documents)
 
 
 @returns(

@@ -10,10 +10,11 @@ WITH {scored("SELECT comment_text FROM raw_comments")}
 SELECT sha256(text) AS comment_id, model_version, n_known_terms, probability, prediction FROM scored
 """
 
-SERVED = f"""{CALLS}, served AS (
+_SERVED = f"""{CALLS}, served AS (
     SELECT request_id, comment_id, wait, calls.message AS sent_text,
            coalesce(arg_max(e.message, seq) FILTER (arrived_at <= received_at),
-                    arg_min(e.message, seq)) AS text
+                    arg_min(e.message, seq)) AS text,
+           coalesce(max(seq) FILTER (arrived_at <= received_at), min(seq)) AS served_seq
     FROM calls LEFT JOIN (FROM comment_events WHERE message IS NOT NULL) e
       ON id = comment_id AND epoch_us(arrived_at)
          <= if(wait > 0, epoch_us(received_at) + wait * 1000000, NULL)
@@ -21,13 +22,21 @@ SERVED = f"""{CALLS}, served AS (
 )"""
 
 REQUEST_ANSWERS = f"""
-WITH {SERVED}, {scored("SELECT text FROM served")}
+WITH {_SERVED}, {scored("SELECT text FROM served")}
 SELECT request_id, comment_id, prediction + 1 AS toxicity_label,
        probability AS toxicity_probability,
        if(text IS NULL, 'comment not processed after ' || wait || 's', NULL) AS error
 FROM served LEFT JOIN scored USING (text)
 """
 
+WRONG_TEXT_ANSWERS = f"""
+WITH {_SERVED}, {scored("SELECT unnest([text, sent_text]) FROM served")}
+SELECT request_id, comment_id, served_seq, own.probability AS own_probability,
+       other.probability AS served_probability, own.prediction <> other.prediction AS label_changed
+FROM served JOIN scored other USING (text) JOIN scored own ON own.text = sent_text
+WHERE served.text <> sent_text
+"""
+
 PROMOTED_STORE_SCORES = f"""
 WITH {STORE}, {scored("SELECT message FROM store", _AFTER_PROMOTION)}
 SELECT id, model_version, probability, prediction FROM store JOIN scored ON text = message

@@ -142,7 +142,7 @@ def train_promote_and_score(spark: SparkSession, data_dir: str) -> DataFrame:
     return release_and_score(lake, bronze(spark, data_dir), registry, log, name="first")
 
 
-@returns(f"{DECISIONS}, n_scored bigint, n_flagged bigint")
+@returns(f"period int, serving_version bigint, n_scored bigint, n_flagged bigint, {DECISIONS}")
 def continuous_retraining(spark: SparkSession, data_dir: str) -> DataFrame:
     """Retrain as deliveries arrive, promote better versions and switch the running scorer."""
     return rehearse_retraining(

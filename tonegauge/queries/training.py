@@ -64,7 +64,8 @@ def tfidf_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn every text into unit-length TF-IDF weights over the train vocabulary."""
     documents = prepare_documents(corpus(spark, data_dir))
     vocabulary = materialize(tfidf.idf_fit(documents_in(documents, TRAIN)))
-    return tfidf.tfidf(documents_in(documents, TRAIN, VALIDATION, TEST), TermIndex(vocabulary))
+    everything = documents.withColumn("split_name", splits.split_name(splits.stratum()))
+    return tfidf.tfidf(everything, TermIndex(vocabulary), "row_no")
 
 
 @returns(
@@ -84,7 +85,7 @@ def naive_bayes_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 def holdout_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the validation and test texts with the freshly fitted classifier."""
     documents = prepare_documents(corpus(spark, data_dir))
-    scorer = Scorer(fit_classifier(documents, train_label()))
+    scorer = Scorer.of(fit_classifier(documents, train_label()))
     return scorer.score(documents_in(documents, VALIDATION, TEST))
 
 

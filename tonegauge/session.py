@@ -12,16 +12,23 @@ from tonegauge.sources import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+SESSION_DEFAULTS = {
+    "spark.app.name": "tonegauge",
+    "spark.sql.session.timeZone": "UTC",
+    "spark.ui.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Text costs far more time per byte than Spark assumes when it merges small partitions.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # A micro-batch or training pass generates more classes than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the Python call site of every expression doubles the time to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """A UTC session. Master, memory and credentials come from ``spark-submit`` or ``settings``."""
-    defaults = {
-        "spark.app.name": "tonegauge",
-        "spark.sql.session.timeZone": "UTC",
-        "spark.ui.enabled": "false",
-        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    }
-    return SparkSession.builder.config(map={**defaults, **(settings or {})}).getOrCreate()
+    return SparkSession.builder.config(map={**SESSION_DEFAULTS, **(settings or {})}).getOrCreate()
 
 
 def shared_folder(spark: SparkSession) -> str:

@@ -3,10 +3,10 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tonegauge.operators.frames import empty_frame
+from tonegauge.operators.frames import empty_frame, top_per_group
 from tonegauge.session import cached
 from tonegauge.sources import files
 
@@ -28,7 +28,7 @@ class BatchTable:
 
     def has(self, batch_id: int) -> bool:
         """Whether the batch is completely written."""
-        return files.exists(self.spark, f"{self._folder(batch_id)}/_SUCCESS")
+        return files.exists(self.spark, f"{self.folder(batch_id)}/_SUCCESS")
 
     def batch_ids(self, before: int | None = None) -> list[int]:
         """The complete batches in ascending order."""
@@ -42,7 +42,7 @@ class BatchTable:
         """Store a batch unless it is stored already."""
         if not self.has(batch_id):
             writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-            writer.mode("overwrite").parquet(self._folder(batch_id))
+            writer.mode("overwrite").parquet(self.folder(batch_id))
 
     def scan(self, batch_ids: Sequence[int]) -> DataFrame:
         """The rows of the given batches, with their ``batch_id``."""
@@ -50,7 +50,7 @@ class BatchTable:
         if not batch_ids:
             return empty_frame(self.spark, schema)
         reader = self.spark.read.schema(schema).option("basePath", self.path)
-        return reader.parquet(*map(self._folder, batch_ids))
+        return reader.parquet(*map(self.folder, batch_ids))
 
     def read(self, before: int | None = None) -> DataFrame:
         """All rows, or those of the batches before the given one."""
@@ -60,12 +60,13 @@ class BatchTable:
         """The newest batch alone, for tables in which each batch supersedes the last."""
         return self.scan(self.batch_ids(before)[-1:]).drop("batch_id")
 
-    def _folder(self, batch_id: int) -> str:
+    def folder(self, batch_id: int) -> str:
+        """Where a batch is kept."""
         return f"{self.path}/{_PREFIX}{batch_id}"
 
 
 class KeyedTable:
-    """A table with one current row per key, for file systems that have no ``MERGE``.
+    """A table with one current row per non-null key, for file systems that have no ``MERGE``.
 
     An upsert writes only the rows that changed. Every ``compact_every`` batches the current rows
     are written as a snapshot, so a read combines one snapshot with a bounded number of changes.
@@ -114,17 +115,38 @@ class KeyedTable:
         the scan; once true for a key, it must stay true for that key's later rows.
         """
         snapshot, changes = self._live_batches(before)
-        rows = self.snapshots.scan(snapshot).unionByName(self.changes.scan(changes))
-        columns = rows.drop("batch_id", _REMOVED).columns
-        if where is not None:
-            rows = rows.where(where)
-        if among is not None:
-            rows = rows.join(among, among.columns, "left_semi")
-        if len(snapshot) + len(changes) > 1:
-            order = [column.desc_nulls_last() for column in (*self.precedence, F.col("batch_id"))]
-            place = F.row_number().over(Window.partitionBy(*self.keys).orderBy(*order))
-            rows = rows.withColumn("_place", place).where(F.col("_place") == 1)
-        return rows.where(~F.col(_REMOVED)).select(*columns)
+        oldest = self.snapshots.scan(snapshot) if snapshot else self.changes.scan(changes[:1])
+        later = changes if snapshot else changes[1:]
+
+        def narrowed(rows: DataFrame) -> DataFrame:
+            rows = rows if where is None else rows.where(where)
+            return rows if among is None else rows.join(among, among.columns, "left_semi")
+
+        rows = narrowed(oldest)
+        if later:
+            rows = self._overlay(rows, narrowed(self.changes.scan(later)))
+        return rows.where(~F.col(_REMOVED)).select(*oldest.drop("batch_id", _REMOVED).columns)
+
+    def superseded_folders(self) -> list[str]:
+        """What no read needs any more, for a retention job to remove; this class never deletes.
+
+        A replay of the newest batch reads the table as it stood before, so that state is kept.
+        """
+        newest = max(self.changes.batch_ids(), default=0)
+        (snapshot,) = self.snapshots.batch_ids(before=newest)[-1:] or (-1,)
+        snapshots = map(self.snapshots.folder, self.snapshots.batch_ids(before=snapshot))
+        return [*snapshots, *map(self.changes.folder, self.changes.batch_ids(before=snapshot + 1))]
+
+    def _overlay(self, oldest: DataFrame, later: DataFrame) -> DataFrame:
+        order = [column.desc_nulls_last() for column in (*self.precedence, F.col("batch_id"))]
+
+        def current(rows: DataFrame) -> DataFrame:
+            return top_per_group(rows, self.keys, order, 1, "_place").drop("_place")
+
+        if self.precedence:
+            return current(oldest.unionByName(later))
+        # While the changes are small enough to broadcast, this leaves the snapshot unshuffled.
+        return oldest.join(later, self.keys, "left_anti").unionByName(current(later))
 
     def _live_batches(self, before: int | None) -> tuple[list[int], list[int]]:
         snapshot = self.snapshots.batch_ids(before)[-1:]

@@ -20,31 +20,30 @@ MISSING_MARKERS = (
 )
 FILE_BYTES = 16 << 20
 
-_DIALECT = {"header": True, "multiLine": True, "escape": '"'}
+# Quotes are doubled; without the last option the parser drops a NUL that precedes a quote.
+_DIALECT = {"header": True, "multiLine": True, "escape": '"', "charToEscapeQuoteEscaping": '"'}
 # Spark's cast would also take '1d', '0x1p3' and 'infinity' for numbers.
 _NUMBER = r"\A\s*[+-]?(\d++\.?\d*+|\.\d++)([eE][+-]?\d++)?\s*\z"
 
 
 def csv_scan(
-    spark: SparkSession,
-    path: str,
-    schema: str | None = RAW_COMMENTS,
-    dated: bool = False,
-    **options: str,
+    spark: SparkSession, path: str, any_columns: bool = False, crlf: bool = False, dated: bool = False
 ) -> DataFrame:
     """Typed rows of CSV files. Markers, absent fields and unreadable numbers become null.
 
-    ``schema`` lists the fields in order, and a file whose header differs fails the job. With
-    ``None`` the first header decides: the known columns get their types and others stay text.
+    A file whose header is not that of ``RAW_COMMENTS`` fails the job. With ``any_columns`` the
+    first header decides instead: the known columns get their types and the others stay text.
+
+    Line ends are detected per file, which turns a CRLF inside a field of a CRLF file into LF.
+    Set ``crlf`` for a folder of such files to keep their fields exactly as they are.
     """
-    reader = spark.read.options(**{**_DIALECT, **options})
-    if schema is None:
-        known = {field.name: field for field in StructType.fromDDL(RAW_COMMENTS)}
-        names = [name for name in reader.csv(path).columns if name != "load_date"]
-        fields = StructType([known.get(name, StructField(name, StringType())) for name in names])
-    else:
-        fields = StructType.fromDDL(schema)
-    return _read(reader, path, fields, dated)
+    dialect = {**_DIALECT, "lineSep": "\r\n"} if crlf else _DIALECT
+    fields = StructType.fromDDL(RAW_COMMENTS)
+    if any_columns:
+        header = spark.read.options(**dialect).csv(path, recursiveFileLookup=True)
+        known = {field.name: field for field in fields}
+        fields = StructType([known.get(field.name, field) for field in header.schema])
+    return _read(spark.read.options(**dialect), path, fields, dated)
 
 
 def csv_stream(spark: SparkSession, path: str) -> DataFrame:

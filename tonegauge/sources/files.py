@@ -15,6 +15,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a single file."""
+    file_system, location = _resolve(spark, path)
+    return file_system.exists(location) and file_system.getFileStatus(location).isFile()
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder, which a stream needs before its first file arrives."""
     file_system, location = _resolve(spark, path)
@@ -26,7 +32,10 @@ def children(spark: SparkSession, folder: str) -> list[str]:
     file_system, location = _resolve(spark, folder)
     if not file_system.exists(location):
         return []
-    return [status.getPath().getName() for status in file_system.listStatus(location)]
+    # Fetched as one string, '{folder/a,folder/b}'; entry by entry it costs JVM calls for each.
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(file_system.listStatus(location))
+    listing = spark._jvm.org.apache.commons.lang3.ArrayUtils.toString(paths)
+    return f",{listing[1:-1]}".split(f",{file_system.makeQualified(location).toString()}/")[1:]
 
 
 def _resolve(spark: SparkSession, path: str):

@@ -100,7 +100,7 @@ class ModelRegistry:
         model.terms.write.mode("overwrite").parquet(f"{self.terms_path}/model_version={version}")
         priors = (model.log_prior_0, model.log_prior_1)
         row = (version, label_threshold, *priors, json.dumps(SIGNATURE), origin)
-        self._append(self.versions_path, row, _VERSION_FIELDS, "registered_at")
+        self._append(self.versions_path, [row], _VERSION_FIELDS, "registered_at")
         return version
 
     def load(self, version: int) -> NaiveBayesModel:
@@ -114,13 +114,16 @@ class ModelRegistry:
         """Whether a version has ever been given a stage."""
         return not self.stage_changes().where(F.col("model_version") == version).isEmpty()
 
-    def transition(self, version: int, stage: str) -> None:
-        """Move one version to a stage. History is kept and no other version changes."""
+    def transition(self, version: int, stage: str, archive: int | None = None) -> None:
+        """Move a version to a stage and, in the same write, ``archive`` another. History is kept."""
         if stage not in STAGES:
             raise ValueError(f"stage must be one of {STAGES}, not {stage!r}")
-        self.load(version)
-        change_id = (_greatest(self.stage_changes(), "change_id") or 0) + 1
-        self._append(self.changes_path, (change_id, version, stage), _CHANGE_FIELDS, "changed_at")
+        moves = [(version, stage)] if archive is None else [(version, stage), (archive, ARCHIVED)]
+        for moved, _ in moves:
+            self.load(moved)
+        first_id = (_greatest(self.stage_changes(), "change_id") or 0) + 1
+        changes = [(change_id, *move) for change_id, move in enumerate(moves, first_id)]
+        self._append(self.changes_path, changes, _CHANGE_FIELDS, "changed_at")
 
     def fork_stages(self, folder: str) -> "ModelRegistry":
         """The same versions with a copy of the stage log, to rehearse promotions."""
@@ -148,9 +151,9 @@ class ModelRegistry:
             for row in versions
         ]
 
-    def _append(self, path: str, row: tuple, fields: str, time_column: str) -> None:
-        entry = literal_frame(self.spark, [row], fields)
-        entry.withColumn(time_column, F.current_timestamp()).write.mode("append").parquet(path)
+    def _append(self, path: str, rows: list[tuple], fields: str, time_column: str) -> None:
+        entries = literal_frame(self.spark, rows, fields)
+        entries.withColumn(time_column, F.current_timestamp()).write.mode("append").parquet(path)
 
 
 def _greatest(rows: DataFrame, column: str) -> int | None:

@@ -53,9 +53,11 @@ def parquet_stream(
     if split_backlog:
         budget = BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
         reader = reader.option("maxBytesPerTrigger", budget)
-    # The file source accepts a single file only when it is named by a pattern.
-    parent, slash, name = path.rstrip("/").rpartition("/")
-    return reader.parquet(f"{parent}{slash}{{{name}}}")
+    if files.is_file(spark, path):
+        # The file source accepts a single file only when it is named by a pattern.
+        parent, slash, name = path.rpartition("/")
+        path = f"{parent}{slash}{{{name}}}"
+    return reader.parquet(path)
 
 
 def write_table(rows: DataFrame, path: str, mode: str = "errorifexists") -> DataFrame:

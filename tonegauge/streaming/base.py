@@ -7,6 +7,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tonegauge.errors import ValidationFailed
 from tonegauge.operators.events import accepted_events, decode_records, rejected_records
 from tonegauge.operators.frames import spread
 from tonegauge.session import cached
@@ -118,4 +119,6 @@ class EventLogJob(BatchJob):
         """Quarantine the bad records of a batch and yield the events of the others."""
         with cached(decode_records(spread(records, "seq"))) as decoded:
             self.rejects.write(batch_id, rejected_records(decoded))
-            yield accepted_events(decoded, self.strict)
+            if self.strict and (bad := self.rejects.scan([batch_id]).first()):
+                raise ValidationFailed(f"record {bad.seq} is not a usable event: {bad.reason}")
+            yield accepted_events(decoded)

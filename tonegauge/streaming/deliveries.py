@@ -10,7 +10,7 @@ from tonegauge.operators.bayes import CLASSES, ClassStatistics, add_examples
 from tonegauge.operators.joins import TermIndex
 from tonegauge.operators.layers import score_filter, usable_ratings
 from tonegauge.operators.models import TextModel
-from tonegauge.operators.tfidf import as_documents, tfidf
+from tonegauge.operators.tfidf import as_documents, with_lengths
 from tonegauge.schemas import SCORE_FIELDS, SCORES
 from tonegauge.session import cached
 from tonegauge.sources.batch_tables import BatchTable
@@ -71,11 +71,12 @@ class ModelUpdater(BatchJob):
         previous = self.models.read_newest(before=batch_id + 1)
         sizes = previous.select("n_docs_0", "n_docs_1").first() or (0, 0)
         counts = [F.count_if(F.col("label") == c).alias(f"count_{c}") for c in CLASSES]
-        with cached(batch.groupBy("comment_text").agg(*counts)) as texts:
-            added = texts.agg(total("count_0"), total("count_1")).first()
-            key = digest("comment_text").alias("text")
-            documents = as_documents(texts, "comment_text", key, "count_0", "count_1")
-            with cached(add_examples(previous, tfidf(documents, self._vocabulary))) as terms:
+        texts = batch.groupBy("comment_text").agg(*counts)
+        keys = (digest("comment_text").alias("text"), "count_0", "count_1")
+        with cached(as_documents(texts, "comment_text", *keys)) as documents:
+            added = documents.agg(total("count_0"), total("count_1")).first()
+            measured = with_lengths(documents, self._vocabulary, "text", {"length": "idf"})
+            with cached(add_examples(previous, measured)) as terms:
                 self._store(batch_id + 1, terms, [sizes[c] + added[c] for c in CLASSES])
 
     def result(self) -> DataFrame:

@@ -13,7 +13,7 @@ from tonegauge.operators.events import (
     latest_messages,
     storable_events,
 )
-from tonegauge.schemas import EVENTS
+from tonegauge.schemas import COMMENT_EVENTS, EVENTS
 from tonegauge.sources.batch_tables import BatchTable, KeyedTable
 from tonegauge.streaming.base import AppendJob, EventLogJob, StatefulJob
 
@@ -25,9 +25,9 @@ _FEATURES = f"seq bigint, id string, {ONLINE_FEATURES}"
 
 
 class EventReplay(AppendJob):
-    """Decodes log records into a typed event table."""
+    """Decodes log records into a typed event table, which the other jobs can read as a stream."""
 
-    schema = EVENTS
+    schema = COMMENT_EVENTS
 
     def transform(self, records: DataFrame) -> DataFrame:
         return accepted_events(decode_records(records))

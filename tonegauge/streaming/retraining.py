@@ -1,38 +1,53 @@
 """Retraining whenever rated deliveries arrive."""
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tonegauge.functions.metrics import DECISION_CUTOFF, settled_probability
 from tonegauge.functions.ratings import LABEL_THRESHOLD, binarize_label
 from tonegauge.functions.text import comment_id
 from tonegauge.operators.bayes import class_statistics, nb_fit
-from tonegauge.operators.evaluation import classification_metrics
+from tonegauge.operators.evaluation import classification_metrics, tune_cutoff
 from tonegauge.operators.frames import literal_frame
 from tonegauge.operators.layers import usable_ratings
 from tonegauge.operators.models import NaiveBayesModel
 from tonegauge.operators.scoring import Scorer
-from tonegauge.operators.splits import always_held_out
+from tonegauge.operators.splits import TEST, TRAIN, VALIDATION, stable_split_name
 from tonegauge.operators.tfidf import as_documents
-from tonegauge.session import cached
+from tonegauge.session import cached, materialize
 from tonegauge.sources.batch_tables import BatchTable, KeyedTable
-from tonegauge.sources.registry import ARCHIVED, PRODUCTION, ModelRegistry
+from tonegauge.sources.registry import PRODUCTION, ModelRegistry
 from tonegauge.streaming.base import BatchJob
 
-_DOCUMENTS = "comment_id string, label int, bag array<struct<term: string, tf: int>>"
+_DOCUMENTS = "comment_id string, label int, bag struct<words: array<string>, ends: array<int>>"
 DECISIONS = (
-    "load_date date, n_train bigint, candidate_version bigint, candidate_f1 double, "
-    "incumbent_version bigint, incumbent_f1 double, promoted boolean"
+    "load_date date, n_train bigint, incumbent_version bigint, incumbent_f1 double, "
+    "candidate_version bigint, candidate_f1 double, promoted boolean"
 )
 
 
+class Verdict(NamedTuple):
+    """The outcome of one challenge. There is no candidate while the corpus is too thin."""
+
+    n_train: int
+    incumbent_version: int | None
+    incumbent_f1: float | None = None
+    candidate_version: int | None = None
+    candidate_f1: float | None = None
+    promoted: bool = False
+
+
 class Retrainer(BatchJob):
     """Refits after each batch of deliveries and promotes the result if it beats production.
 
-    The corpus is kept tokenized, and a text takes the label of its latest load. Candidate and
-    incumbent are compared by F1 on a fifth of the texts that no candidate is ever trained on;
-    recall alone would reward flagging everything. A loser stays registered without a stage, and
-    a beaten incumbent is archived. Every decision is stored before it is carried out, so a
-    restart carries out the same one.
+    The corpus is kept tokenized, and a text takes the label of its latest load. A text never
+    changes split, so no candidate is tested on what an earlier one learned from. A candidate's
+    priors are shifted to the cut-off with the best validation F1; it then meets the incumbent,
+    as that is deployed, on test F1. A loser stays registered without a stage and a beaten
+    incumbent is archived. Each decision is stored before it is carried out, so a restart
+    carries out the same one.
     """
 
     def __init__(
@@ -59,29 +74,38 @@ class Retrainer(BatchJob):
             self.decisions.write(batch_id, literal_frame(self.spark, [decision], DECISIONS))
         decision = self.decisions.scan([batch_id]).first()
         if decision.promoted and not self.registry.was_staged(decision.candidate_version):
-            self.registry.transition(decision.candidate_version, PRODUCTION)
-            if decision.incumbent_version is not None:
-                self.registry.transition(decision.incumbent_version, ARCHIVED)
+            self.registry.transition(
+                decision.candidate_version, PRODUCTION, archive=decision.incumbent_version
+            )
 
     def result(self) -> DataFrame:
         return self.decisions.read()
 
-    def _challenge(self, batch_id: int) -> tuple:
-        """Fit and register a candidate; give the columns of the decision after ``load_date``."""
+    def _challenge(self, batch_id: int) -> Verdict:
         incumbent = self.registry.find()
-        incumbent_version = incumbent and incumbent.version
-        with cached(self.corpus.read(before=batch_id + 2)) as documents:
-            train_label = F.when(~always_held_out(), F.col("label"))
-            (statistics,) = class_statistics(documents, [train_label], key="comment_id")
-            n_train = sum(statistics.n_docs)
+        corpus = self.corpus.read(before=batch_id + 2).withColumn("split_name", stable_split_name())
+        in_train = F.col("split_name") == TRAIN
+        with cached(corpus):
+            (statistics,) = class_statistics(corpus, [F.when(in_train, F.col("label"))], "comment_id")
+            verdict = Verdict(sum(statistics.n_docs), incumbent and incumbent.version)
             if not statistics.has_both_classes:
-                return n_train, None, None, incumbent_version, None, False
+                return verdict
             candidate = nb_fit(statistics)
-            models = [candidate, incumbent] if incumbent else [candidate]
-            f1 = _f1_scores(documents.where(always_held_out()), models)
-        version = self.registry.model_write(candidate, LABEL_THRESHOLD, f"{self.root}#{batch_id}")
-        promoted = f1.get(0, 0.0) > f1.get(1, 0.0) + self.min_gain
-        return n_train, version, f1.get(0), incumbent_version, f1.get(1), promoted
+            scored = _score(corpus.where(~in_train), [candidate, *filter(None, [incumbent])])
+
+        cutoff = _best_cutoff(scored.where((F.col("model") == 0) & (F.col("split_name") == VALIDATION)))
+        if cutoff is None:
+            return verdict
+        candidate_f1, incumbent_f1 = _test_f1(scored, cutoff)
+        origin = f"{self.root}#{batch_id}"
+        return verdict._replace(
+            incumbent_f1=incumbent_f1,
+            candidate_version=self.registry.model_write(
+                candidate.flagging_above(cutoff), LABEL_THRESHOLD, origin
+            ),
+            candidate_f1=candidate_f1,
+            promoted=(candidate_f1 or 0) > (incumbent_f1 or 0) + self.min_gain,
+        )
 
 
 def _documents(rated: DataFrame) -> DataFrame:
@@ -89,7 +113,25 @@ def _documents(rated: DataFrame) -> DataFrame:
     return as_documents(rated, "comment_text", *keys)
 
 
-def _f1_scores(held_out: DataFrame, models: list[NaiveBayesModel]) -> dict[int, float]:
-    decision = F.posexplode("scores.prediction").alias("model", "prediction")
-    decisions = Scorer(*models).score_all(held_out).select("label", decision)
-    return dict(classification_metrics(decisions, ["model"]).select("model", "f1").collect())
+def _score(held_out: DataFrame, models: list[NaiveBayesModel]) -> DataFrame:
+    """One row per document and ``model``: 0 is the candidate and 1 the incumbent."""
+    score = F.posexplode("probabilities").alias("model", "probability")
+    scored = Scorer.of(*models).score_all(held_out).select("split_name", "label", score)
+    return materialize(scored.withColumn("probability", settled_probability()))
+
+
+def _best_cutoff(validation: DataFrame) -> float | None:
+    """Half way between the lowest score to flag for the best F1 and the next score below it."""
+    best = tune_cutoff(validation, ["model"]).first()
+    if best is None:
+        return None
+    below = validation.where(F.col("probability") < best.cutoff).agg(F.max("probability"))
+    return (best.cutoff + (below.first()[0] or 0)) / 2
+
+
+def _test_f1(scored: DataFrame, cutoff: float) -> tuple[float | None, float | None]:
+    """The F1 of the candidate at its new cut-off and of the incumbent as it is."""
+    flagged = F.col("probability") > F.when(F.col("model") == 0, cutoff).otherwise(DECISION_CUTOFF)
+    test = scored.where(F.col("split_name") == TEST).withColumn("prediction", flagged.cast("int"))
+    f1 = dict(classification_metrics(test, ["model"]).select("model", "f1").collect())
+    return f1.get(0), f1.get(1)

@@ -40,15 +40,15 @@ class LiveScorer(EventLogJob):
         self.follow = follow
         self.predictions = BatchTable(spark, f"{root}/predictions", PREDICTIONS)
         self.model = registry.model_read()
-        self._scorer = Scorer(self.model)
+        self._scorer = Scorer.of(self.model)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         current = self.registry.find() if self.follow else None
         if current is not None and current.version != self.model.version:
-            self.model, self._scorer = current, Scorer(current)
+            self.model, self._scorer = current, Scorer.of(current)
         with self.usable_events(batch, batch_id) as events:
             documents = as_documents(events, "message", "seq", F.col("id").alias("comment_id"))
-            scored = self._scorer.score(documents).drop("n_known_terms")
+            scored = self._scorer.score(documents)
             self.predictions.write(batch_id, scored.select("*", self.model.version_column()))
 
     def result(self) -> DataFrame:
@@ -70,7 +70,7 @@ class ToxicityWindows(BatchJob):
         slide: str = "5 minutes",
     ):
         super().__init__(spark, root)
-        self._scorer = Scorer(model)
+        self._scorer = Scorer.of(model)
         self._window = F.window("ts", length, slide)
         schema = "window_start timestamp, n_events bigint, n_flagged bigint, probability_sum double"
         self.windows = KeyedTable(spark, f"{root}/windows", schema, ["window_start"])
@@ -107,7 +107,7 @@ class RepeatOffenderAlerts(BatchJob):
 
     def __init__(self, spark: SparkSession, root: str, model: TextModel, length: int = 3):
         super().__init__(spark, root)
-        self._scorer = Scorer(model)
+        self._scorer = Scorer.of(model)
         self.length = length
         self.alerts = BatchTable(spark, f"{root}/alerts", ALERTS)
         schema = "user_id string, seqs array<bigint>"
@@ -127,7 +127,9 @@ class RepeatOffenderAlerts(BatchJob):
             events = scored.unionByName(carried, allowMissingColumns=True)
             with cached(streak_heads(events, self.length)) as streaks:
                 self._write_alerts(streaks, batch_id)
-                self._keep_open_streaks(streaks, batch_id)
+                ongoing = streaks.where("is_open").select("user_id", F.col("head.seq").alias("seqs"))
+                ended = earlier.join(ongoing, "user_id", "left_anti")
+                self.open_streaks.upsert(batch_id, ongoing, removed=ended)
 
     def result(self) -> DataFrame:
         return self.alerts.read()
@@ -142,9 +144,3 @@ class RepeatOffenderAlerts(BatchJob):
             trigger["arrived_at"].alias("alert_at"),
         )
         self.alerts.write(batch_id, alerts)
-
-    def _keep_open_streaks(self, streaks: DataFrame, batch_id: int) -> None:
-        newest = F.max_by("head.seq", F.struct("after_seq")).alias("seqs")
-        last = streaks.groupBy("user_id").agg(newest)
-        is_open = F.size("seqs") > 0
-        self.open_streaks.upsert(batch_id, last.where(is_open), removed=last.where(~is_open))
