@@ -126,7 +126,8 @@ def _payload(rng: random.Random, event: tuple) -> str | None:
     _, event_id, user, message, ts, _ = event
     time = ts and ts.strftime("%Y-%m-%d %H:%M:%S") + rng.choice(["", "", ".250"])
     numeric = int(event_id) if event_id in ("5000", "5001") else event_id
-    members = {"ts": time, "id": rng.choice([event_id, numeric]), "user_id": user, "message": message}
+    event_id = rng.choice([event_id, numeric])
+    members = {"ts": time, "id": event_id, "user_id": user, "message": message}
     if rng.random() < 0.15:
         name, value = rng.choice(
             [
@@ -155,7 +156,8 @@ def _requests(rng: random.Random, events: list[tuple]) -> list[tuple]:
         wait = rng.choice([None, None, 10, 1, 5, 30, 0, -1, 2**31 - 1])
         latency = rng.choice([None, 0, 5, 6, 75, 999, 1000, 10_000, 10_001, rng.randrange(3000)])
         comment_id = "never-sent" if rng.random() < 0.05 else event_id
-        requests.append((number, comment_id, "u_1", message or "", wait, arrived_at - lead, latency))
+        received_at = arrived_at - lead
+        requests.append((number, comment_id, "u_1", message or "", wait, received_at, latency))
     return _with_copies(rng, requests + requests[:1] * 100)
 
 
@@ -176,7 +178,13 @@ def _run_scores(rng: random.Random) -> list[tuple]:
 def _registry(rng: random.Random) -> dict[str, list[tuple]]:
     versions = [(v, 0.5, math.log(1 - v / 10), math.log(v / 10), at(-v)) for v in range(1, 6)]
     terms = [
-        (version, term, rng.uniform(1, 4), -rng.uniform(2, 3) - 2 * (term in RUDE), -rng.uniform(2, 3))
+        (
+            version,
+            term,
+            rng.uniform(1, 4),
+            -rng.uniform(2, 3) - 2 * (term in RUDE),
+            -rng.uniform(2, 3),
+        )
         for version in range(1, 5)
         for term in RUDE + POLITE + ["unused"]
         if term in HOT_TEXT or rng.random() < 0.8

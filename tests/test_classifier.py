@@ -53,7 +53,7 @@ def test_the_pipeline_stages_score_the_tiny_corpus_as_worked_by_hand(spark):
         ("work", 0.476175, 0),
     ]
     scored = fitted.transform(frame(spark, [row[:1] for row in expected], "comment_text string"))
-    assert tuples(scored.select("comment_text", F.round("probability", 6), "prediction")) == expected
+    assert_rows(scored.select("comment_text", F.round("probability", 6), "prediction"), expected)
 
 
 def test_term_probabilities_equal_those_of_mllib(spark, tiny_model):
@@ -78,8 +78,8 @@ def test_terms_share_slots_without_losing_weight(spark):
 
 def test_shifted_priors_flag_above_the_cutoff(spark, tiny_model):
     texts = frame(spark, [("good day",), ("unseen",), ("work",)], "text string")
-    flagged = predict(texts, tiny_model.flagging_above(0.399999), "text", "text").drop("probability")
-    assert tuples(flagged) == [("good day", 0), ("unseen", 1), ("work", 1)]
+    flagged = predict(texts, tiny_model.flagging_above(0.399999), "text", "text")
+    assert tuples(flagged.drop("probability")) == [("good day", 0), ("unseen", 1), ("work", 1)]
 
 
 def test_one_class_cannot_be_fitted(spark):
@@ -126,8 +126,11 @@ def test_the_registered_winner_scores_like_the_fitted_model(spark, workbench, aw
         ]
 
 
-def test_without_a_winner_the_runs_are_logged_and_nothing_is_registered(spark, workbench, awkward_dir):
-    wordless = common.bronze(spark, awkward_dir).withColumn("comment_text", F.expr("string(row_id)"))
+def test_without_a_winner_the_runs_are_logged_and_nothing_is_registered(
+    spark, workbench, awkward_dir
+):
+    digits = F.col("row_id").cast("string")
+    wordless = common.bronze(spark, awkward_dir).withColumn("comment_text", digits)
     lake, registry, run_log = workbench(wordless)
     with pytest.raises(NoWinningRun):
         train_and_register(lake, registry, run_log, thresholds=[1.5])
@@ -164,7 +167,11 @@ def test_feature_regression_matches_a_dense_fit(spark, awkward_dir):
         p = 1 / (1 + np.exp(-x @ weights))
         weights -= np.linalg.solve(bound, x[train].T @ (p - y)[train] + ridge @ weights)
 
-    expected = [(r.comment_id, r.split_name, r.label, v) for r, v, t in zip(rows, p, train) if not t]
+    expected = [
+        (row.comment_id, row.split_name, row.label, probability)
+        for row, probability in zip(rows, p)
+        if row.split_name != "train"
+    ]
     assert_rows(experiments.feature_logistic_regression(spark, awkward_dir), expected)
 
 

@@ -36,10 +36,12 @@ def test_stage_by_stage_from_csv_to_scores(spark, run, tmp_path, capsys):
     assert run("validate --lake {tmp}/lake") == 1
     assert "not_null(comment_text)" in capsys.readouterr().err
     assert run("gold --lake {tmp}/lake") == 0
-    assert run("sql --lake {tmp}/lake --statement", "SELECT max(toxicity) FROM silver.comments") == 0
+    worst = "SELECT max(toxicity) FROM silver.comments"
+    assert run("sql --lake {tmp}/lake --statement", worst) == 0
     assert "1.5" in capsys.readouterr().out
 
-    assert run("train --lake {tmp}/lake --registry {tmp}/m --runs {tmp}/r --thresholds 0.3 0.5") == 0
+    training = "train --lake {tmp}/lake --registry {tmp}/m --runs {tmp}/runs --thresholds 0.3 0.5"
+    assert run(training) == 0
     scoring = "score --bronze {tmp}/lake/bronze/comments --registry {tmp}/m --output {tmp}/scores"
     assert run(scoring) == 1
     assert "no model version is in stage 'Production'" in capsys.readouterr().err

@@ -30,7 +30,8 @@ def folder(request, awkward_dir):
 @pytest.fixture(scope="module")
 def seven(spark):
     rows = [(1, 0.9), (0, 0.8), (1, 0.8), (1, 0.5), (0, 0.3), (0, 0.2), (0, 0.1)]
-    return frame(spark, rows, "label int, probability double").withColumn("prediction", predict_label())
+    scored = frame(spark, rows, "label int, probability double")
+    return scored.withColumn("prediction", predict_label())
 
 
 def test_metrics_of_seven_examples(seven):
@@ -57,14 +58,16 @@ def test_exact_and_approximate_auc_on_crowded_scores(spark):
         "if(id % 3 = 0, 1e-9, 1e-9 * (pmod(xxhash64(id), 9973) / 9973 + label / 4)) AS probability",
         "0 AS prediction",
     )
-    truth = BinaryClassificationEvaluator(rawPredictionCol="probability", numBins=0).evaluate(scored)
+    mllib = BinaryClassificationEvaluator(rawPredictionCol="probability", numBins=0)
+    truth = mllib.evaluate(scored)
     assert measures.evaluate(scored).first().roc_auc == pytest.approx(truth, abs=1e-12)
     assert abs(estimates.approx_roc_auc(scored, ["run"]).first().approx_auc - truth) <= 0.003
 
 
 def test_approximate_auc_is_within_its_bound(spark, folder):
     exact = tuples(run_sql(folder, evaluation_sql.RANKING_METRICS))
-    for estimate, truth in zip(tuples(evaluation.approx_roc_auc(spark, folder)), exact, strict=True):
+    estimated = tuples(evaluation.approx_roc_auc(spark, folder))
+    for estimate, truth in zip(estimated, exact, strict=True):
         assert estimate == pytest.approx(truth[:5], abs=0.003)
 
 
@@ -97,7 +100,9 @@ def isotonic_by_definition(examples):
 
 
 @pytest.mark.parametrize("partitions", ["8", "40"])
-def test_isotonic_calibration_equals_its_definition(spark, configure, awkward, awkward_dir, partitions):
+def test_isotonic_calibration_equals_its_definition(
+    spark, configure, awkward, awkward_dir, partitions
+):
     configure({"spark.sql.shuffle.partitions": partitions})
     scores = [row for row in awkward["run_scores"] if row[4] is not None]
     validation = defaultdict(list)
@@ -126,7 +131,8 @@ def test_latency_quantiles_are_within_their_rank_error(spark, folder):
 
 def test_daily_distincts_are_within_three_percent(spark, folder):
     exact = tuples(run_sql(folder, monitoring_sql.DAILY_DISTINCTS))
-    for estimate, truth in zip(tuples(monitoring.approx_daily_distincts(spark, folder)), exact, strict=True):
+    estimated = tuples(monitoring.approx_daily_distincts(spark, folder))
+    for estimate, truth in zip(estimated, exact, strict=True):
         assert estimate[:2] == truth[:2]
         assert estimate[2:] == pytest.approx([int(n) for n in truth[2:]], rel=0.03)
 

@@ -124,7 +124,8 @@ def test_refining_twice_equals_refining_once(lake, tmp_path, caplog):
 
     assert "Hi THERE!" in caplog.text
     assert gold.first().feature_timestamp is not None
-    assert_rows(gold.drop("comment_id", "feature_timestamp"), [("Hi THERE!", 9, 2, 6 / 9, 1, 0.0, True)])
+    features = gold.drop("comment_id", "feature_timestamp")
+    assert_rows(features, [("Hi THERE!", 9, 2, 6 / 9, 1, 0.0, True)])
     assert (lake.bronze_scan().count(), lake.table_scan(SILVER).count()) == (2, 1)
     assert lake.validation_history("silver").count() == 18
 
@@ -144,7 +145,7 @@ def test_sql_sees_the_layers_of_its_own_lakehouse(spark, lake, tmp_path):
         refinery.build_silver(layer, frame(spark, [rating(text)], RAW_COMMENTS))
         refinery.build_gold(layer, as_of=at(0))
     spark.sql(f"DROP TABLE {GOLD}")
-    joined = f"SELECT comment_text, feature_timestamp FROM {SILVER} JOIN {GOLD} USING (comment_text)"
+    joined = f"SELECT comment_text, feature_timestamp FROM {SILVER} NATURAL JOIN {GOLD}"
     assert tuples(lake.layer_sql(joined)) == [("mine", at(0))]
     assert tuples(other.layer_sql(joined)) == [("theirs", at(0))]
 
@@ -164,13 +165,15 @@ def test_rerunning_a_load_replaces_its_output_and_no_other(spark, lake):
 
 
 def test_merging_continues_with_the_first_load_not_yet_applied(spark, tmp_path):
-    corpus = frame(spark, [("old", 0.9), ("untouched", 0.1)], "comment_text string, toxicity double")
-    loads = [(MONDAY, "old", 0.5), (MONDAY, "new", 0.7), (TUESDAY, "new", 0.3), (TUESDAY, "old", 0.2)]
+    corpus = frame(spark, [rating("old", 0.9), rating("untouched", 0.1)], RAW_COMMENTS)
+    loads = [(MONDAY, "old", 0.5), (MONDAY, "new", 0.7)]
+    loads += [(TUESDAY, "new", 0.3), (TUESDAY, "old", 0.2)]
     for offered, applied in ((loads[:2], [MONDAY]), (loads, [TUESDAY]), (loads, [])):
         gold = IncrementalGold(spark, str(tmp_path))
         gold.start(corpus)
         assert gold.apply(dated(spark, *offered)) == applied
-    assert tuples(gold.read().select("comment_text", "toxicity", "last_load_date", "change_type")) == [
+    merged = gold.read().select("comment_text", "toxicity", "last_load_date", "change_type")
+    assert tuples(merged) == [
         ("new", 0.3, TUESDAY, "inserted"),
         ("old", 0.2, TUESDAY, "updated"),
         ("untouched", 0.1, None, "kept"),

@@ -21,7 +21,7 @@ def skewed(spark):
     """A third of the rows share one key, a tenth have none, and positions crowd near zero."""
     return spark.range(N_ROWS).selectExpr(
         "id",
-        "CASE WHEN id % 3 = 0 THEN 'hot' WHEN id % 10 = 1 THEN NULL ELSE string(id % 701) END AS key",
+        "if(id % 3 = 0, 'hot', if(id % 10 = 1, NULL, string(id % 701))) AS key",
         "exp(-id / 10) AS position",
         "nullif(pmod(xxhash64(id), 7), 0) AS value",
     )
@@ -59,7 +59,8 @@ def test_running_equals_a_plain_window(skewed, by, only_hot, exclusive):
 
 def test_ties_enter_a_running_sum_together(spark):
     rows = frame(spark, [(1,), (2,), (2,), (3,)], "x int")
-    counted = running(rows, order=["x"], slices=range_slices(rows, F.col("x")), sums={"n": F.lit(1)})
+    slices = range_slices(rows, F.col("x"))
+    counted = running(rows, order=["x"], slices=slices, sums={"n": F.lit(1)})
     assert_rows(counted, [(1, 1, 4), (2, 3, 4), (2, 3, 4), (3, 4, 4)])
 
 
@@ -94,6 +95,24 @@ def test_a_vocabulary_is_broadcast_only_within_the_budget(skewed, configure, bud
     assert_rows(attached, tokens.join(vocabulary, "term", "left"))
 
 
+def test_a_hot_unknown_term_is_split_when_the_vocabulary_is_shuffled(spark, configure):
+    configure(
+        {
+            BROADCAST_SETTING: "0",
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+            "spark.sql.shuffle.partitions": "64",
+        }
+    )
+    tokens = spark.range(60_000, numPartitions=8).selectExpr(
+        "xxhash64(id) AS id", "if(id % 3 = 0, 'spam', string(id % 997)) AS term"
+    )
+    vocabulary = spark.range(997).selectExpr("string(id) AS term", "id AS idf")
+    attached = TermIndex(vocabulary).attach(tokens)
+    attached.collect()
+    assert "skew=true" in plan_of(attached)
+
+
 @pytest.mark.parametrize("text_length, broadcasts", [(10, True), (10_000, False)])
 def test_text_counts_towards_the_broadcast_budget(spark, configure, text_length, broadcasts):
     configure({BROADCAST_SETTING: "5000", "spark.sql.autoBroadcastJoinThreshold": "-1"})

@@ -35,9 +35,9 @@ def test_a_keyed_table_follows_a_dictionary_through_compactions(spark, tmp_path)
     states = [{}]
     for batch in range(8):
         changed = {f"k{batch % 5}": batch, f"k{batch * 2 % 5 + 5}": batch}
-        removed = f"k{(batch + 3) % 5}"
-        table.upsert(batch, frame(spark, changed.items(), PAIRS), frame(spark, [(removed, 0)], PAIRS))
-        states.append({key: value for key, value in (states[-1] | changed).items() if key != removed})
+        removed = {f"k{(batch + 3) % 5}": 0}
+        table.upsert(batch, *(frame(spark, rows.items(), PAIRS) for rows in (changed, removed)))
+        states.append({k: v for k, v in (states[-1] | changed).items() if k not in removed})
         assert dict(tuples(table.read())) == states[-1]
     assert dict(tuples(table.read(before=5))) == states[5]
     assert len(table.read().inputFiles()) < len(list(tmp_path.glob("changes/*/*.parquet")))

@@ -198,7 +198,8 @@ def test_a_better_model_is_promoted_once_and_the_running_scorer_switches(spark,
     registry.transition(registry.model_write(clueless, 0.5), PRODUCTION)
 
     def delivery(day):
-        ratings = [(i, f"{['nice day', 'zorp you'][i % 2]} {i}", i % 2, *[0] * 7) for i in range(120)]
+        texts = ["nice day", "zorp you"]
+        ratings = [(i, f"{texts[i % 2]} {i}", i % 2, *[0] * 7) for i in range(120)]
         return [(i, date(2025, 2, day), csv_line(fields)) for i, fields in enumerate(ratings)]
 
     def retrainer():
@@ -218,7 +219,8 @@ def test_a_better_model_is_promoted_once_and_the_running_scorer_switches(spark,
 
     outcomes = decisions.select("candidate_version", "candidate_f1", "incumbent_f1", "promoted")
     assert tuples(outcomes) == [(2, 1.0, 0.0, True), (3, 1.0, 1.0, False)]
-    assert tuples(scorer.result().select("seq", "model_version", "prediction")) == [(1, 1, 0), (2, 2, 1)]
+    served = scorer.result().select("seq", "model_version", "prediction")
+    assert tuples(served) == [(1, 1, 0), (2, 2, 1)]
     stages = tuples(registry.stage_changes().drop("changed_at"))
     assert stages == [(1, 1, "Production"), (2, 2, "Production"), (3, 1, "Archived")]
 
@@ -226,7 +228,8 @@ def test_a_better_model_is_promoted_once_and_the_running_scorer_switches(spark,
 def test_the_rehearsal_scores_every_event_with_the_version_then_in_production(spark):
     folder = data_dir("sf0.001")
     periods = streams.continuous_retraining(spark, folder).orderBy("period").collect()
-    assert sum(period.n_scored for period in periods) == streams.replay_event_log(spark, folder).count()
+    n_events = streams.replay_event_log(spark, folder).count()
+    assert sum(period.n_scored for period in periods) == n_events
     serving = common.production_model(spark, folder).version
     for period in periods:
         assert period.serving_version == period.incumbent_version == serving

@@ -30,7 +30,8 @@ ROWS_WITHOUT_DATA = {
 
 @pytest.fixture(scope="module")
 def only_models(awkward, tmp_path_factory):
-    return write_folder(tmp_path_factory.mktemp("empty"), {name: awkward[name] for name in REGISTRY})
+    tables = {name: awkward[name] for name in REGISTRY}
+    return write_folder(tmp_path_factory.mktemp("empty"), tables)
 
 
 @pytest.fixture(scope="module")

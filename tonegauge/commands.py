@@ -64,7 +64,9 @@ def inspect_bronze(spark: SparkSession, *, lake: str, bronze: str | None = None)
 
 
 @command
-def silver(spark: SparkSession, *, lake: str, bronze: str | None = None, catalog: str | None = None):
+def silver(
+    spark: SparkSession, *, lake: str, bronze: str | None = None, catalog: str | None = None
+):
     """Replace silver.comments with the validly scored comments, one row per text."""
     layers = Lakehouse(spark, lake, catalog)
     refinery.build_silver(layers, _bronze(layers, bronze))
@@ -312,7 +314,13 @@ def update_model(
 
 @command
 def retrain(
-    spark: SparkSession, *, csv: str, bronze: str, registry: str, root: str, every: str | None = None
+    spark: SparkSession,
+    *,
+    csv: str,
+    bronze: str,
+    registry: str,
+    root: str,
+    every: str | None = None,
 ):
     """Stream: retrain on dated deliveries and promote what beats production."""
     job = Retrainer(spark, root, ModelRegistry.at(spark, registry))

@@ -34,8 +34,3 @@ def plus_seconds(instant: Column | str, seconds: int) -> Column:
 def feature_timestamp(as_of: datetime | None = None) -> Column:
     """One processing time for all rows of a run: ``as_of``, or else the time the run starts."""
     return F.current_timestamp() if as_of is None else F.lit(as_of)
-
-
-def from_micros(epoch_micros: int | None) -> Column:
-    """A constant instant. A Python ``datetime`` would pass through the machine's time zone."""
-    return F.timestamp_micros(F.lit(epoch_micros).cast("bigint"))

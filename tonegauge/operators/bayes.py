@@ -74,7 +74,8 @@ class ClassStatistics:
 
 def nb_fit(statistics: ClassStatistics, alpha: float = ALPHA) -> NaiveBayesModel:
     """The model for one smoothing strength. It takes no further pass over the documents."""
-    return NaiveBayesModel(statistics.terms(*statistics.log_thetas(alpha)), *statistics.log_priors())
+    terms = statistics.terms(*statistics.log_thetas(alpha))
+    return NaiveBayesModel(terms, *statistics.log_priors())
 
 
 def joint_scorer(fits: Sequence[tuple[ClassStatistics, float]]) -> Scorer:
@@ -147,7 +148,8 @@ def add_examples(table: DataFrame, documents: DataFrame) -> DataFrame:
         "term", *(f"tf * count_{c} / length AS added_{c}" for c in CLASSES)
     )
     masses = [
-        (F.max(f"mass_{c}") + F.max("idf") * total(f"added_{c}")).alias(f"mass_{c}") for c in CLASSES
+        (F.max(f"mass_{c}") + F.max("idf") * total(f"added_{c}")).alias(f"mass_{c}")
+        for c in CLASSES
     ]
     merged = table.unionByName(added, allowMissingColumns=True).groupBy("term")
     return merged.agg(F.max("idf").alias("idf"), *masses).where(F.col("idf").isNotNull())
@@ -171,5 +173,6 @@ def self_train(
         guesses = materialize(scored.select("row_no", "length", *counts))
         added = guesses.agg(total("count_0"), total("count_1")).first()
         table = materialize(add_examples(rated_masses, unrated.join(guesses, "row_no")))
-        model = nb_fit(ClassStatistics.measure(table, [rated.n_docs[c] + added[c] for c in CLASSES]))
+        n_docs = [rated.n_docs[c] + added[c] for c in CLASSES]
+        model = nb_fit(ClassStatistics.measure(table, n_docs))
     return model

@@ -20,8 +20,8 @@ from tonegauge.session import materialize
 
 # 2**14 registers give a standard error of 0.8%.
 DISTINCT_SKETCH_BITS = 14
-# Tracking this many terms keeps each count within 0.03% of all occurrences.
-TRACKED_TERMS = 10_000
+# With this many counters per reported term, a count is off by under a tenth of the least share.
+TRACKED_PER_REPORTED = 40
 
 
 def feature_drift(events: DataFrame, corpus: DataFrame) -> DataFrame:
@@ -119,7 +119,7 @@ def frequent_unknown_terms(events: DataFrame, model: TextModel, share: float = 0
     unknown = _tokens(events, model).where(F.col("term").isNotNull() & F.col("idf").isNull())
     reported_share = 0.9 * share
     k = math.ceil(1 / reported_share)
-    top = F.call_function("approx_top_k", F.col("term"), F.lit(k), F.lit(max(TRACKED_TERMS, 40 * k)))
+    top = F.expr(f"approx_top_k(term, {k}, {TRACKED_PER_REPORTED * k})")
     sketched = for_sketching(unknown).agg(top.alias("top"), F.count("*").alias("n_unknown"))
     candidates = sketched.select(F.inline("top").alias("term", "approx_count"), "n_unknown")
     return candidates.where(F.col("approx_count") >= reported_share * F.col("n_unknown"))

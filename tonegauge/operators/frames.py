@@ -12,8 +12,9 @@ from tonegauge.session import materialize
 
 def task_count(spark: SparkSession) -> int:
     """How many tasks a shuffle should have: the session's setting, and at least one per core."""
-    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(configured, spark.sparkContext.defaultParallelism)
+    adaptive = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    configured = adaptive or spark.conf.get("spark.sql.shuffle.partitions")
+    return max(int(configured), spark.sparkContext.defaultParallelism)
 
 
 def spread(scan: DataFrame, key: str) -> DataFrame:

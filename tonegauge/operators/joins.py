@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tonegauge.functions.metrics import total
-from tonegauge.operators.frames import task_count
+from tonegauge.operators.skew import HotKeys
 from tonegauge.session import materialize
 
 BROADCAST_SETTING = "spark.tonegauge.broadcastBytes"
@@ -33,12 +33,16 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
 def salted_lookup(rows: DataFrame, table: DataFrame, key: str, spread_by: str) -> DataFrame:
     """Left join ``rows`` to a ``table`` with one row per key, however often ``rows`` repeat a key.
 
-    Rows are salted by ``spread_by``. A table row is copied only for the salts that ask for it:
-    once for an ordinary key, at most once per task for a hot one.
+    The rows of a hot key, null included, are salted by ``spread_by``, and only that key's table
+    row is copied. Unlike adaptive skew handling, this also works when ``table`` is an aggregate.
+    ``rows`` is read twice, so store it if it is costly.
     """
-    salt = F.pmod(F.xxhash64(spread_by), task_count(rows.sparkSession))
-    salted = rows.withColumn("_salt", salt)
-    copies = salted.select(key, "_salt").distinct().join(table, key)
+    hot = HotKeys(rows, [key])
+    if not hot.n_rows:
+        return rows.join(table, key, "left")
+    n_salts = hot.slices_needed()
+    salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), n_salts))
+    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
     return salted.join(copies, [key, "_salt"], "left").drop("_salt")
 
 

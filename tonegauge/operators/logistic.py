@@ -67,7 +67,9 @@ def fit_text_model(
     n_documents = sum(_class_sizes(train))
     space = VectorSpace(materialize(idf_fit(train)), max_features)
     learner = LogisticRegression(regParam=penalty / n_documents, standardization=False, tol=1e-4)
-    fitted = learner.fit(materialize(space.embed(train).select("label", "features")))
+    points = materialize(space.embed(train).select("label", "features"))
+    # Every partition sends a dense gradient in every iteration, so one per core is enough.
+    fitted = learner.fit(points.coalesce(train.sparkSession.sparkContext.defaultParallelism))
     slots = np.arange(space.width, dtype=np.int32)
     learned = train.sparkSession.createDataFrame(
         pa.table({"slot": slots, "coefficient": fitted.coefficients.toArray()})

@@ -12,24 +12,15 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tonegauge.functions.binning import search_sorted
-from tonegauge.operators.frames import task_count
+from tonegauge.operators.skew import HotKeys, slice_count
 
-# Slices reach tasks by hash, so several per task are needed for an even load.
-SLICES_PER_TASK = 8
-MAX_SLICES = 1 << 16
 SAMPLES_PER_SLICE = 32
-KEY_BUCKETS_PER_SLICE = 16
 
 _SLICE = "_slice"
 _CARRY = "_carry"
 _ALL_ROWS = (Window.unboundedPreceding, Window.unboundedFollowing)
 
 
-def slice_count(spark: SparkSession) -> int:
-    """The number of slices. It grows with the cluster's settings, not with the data."""
-    return min(SLICES_PER_TASK * task_count(spark), MAX_SLICES)
-
-
 def range_slices(rows: DataFrame, value: Column) -> Column:
     """Slice numbers that rise with a numeric ``value`` and split ``rows`` about evenly.
 
@@ -43,18 +34,12 @@ def range_slices(rows: DataFrame, value: Column) -> Column:
 def hot_key_slices(rows: DataFrame, keys: Sequence[Column | str], value: Column) -> Column:
     """``range_slices`` for the groups that are larger than a slice, and null for all others.
 
-    Where nearly all groups are small, as with authors or ids, slicing them too would double the
-    work. Keys are counted by hash bucket: a hot key always makes its bucket hot.
+    Where nearly all groups are small, as with authors or ids, slicing them would double the work.
     """
-    n = slice_count(rows.sparkSession)
-    bucket = F.pmod(F.xxhash64(*keys), n * KEY_BUCKETS_PER_SLICE)
-    counted = rows.groupBy(bucket.alias("bucket")).count().toArrow()
-    buckets, sizes = (column.to_numpy() for column in counted.columns)
-    too_large = sizes * n > sizes.sum()
-    if not too_large.any():
+    hot = HotKeys(rows, keys)
+    if not hot.n_rows:
         return F.lit(None).cast("int")
-    is_hot = bucket.isin(buckets[too_large].tolist())
-    return F.when(is_hot, _sampled_slices(rows.where(is_hot), value, int(sizes[too_large].sum())))
+    return F.when(hot.is_hot(), _sampled_slices(rows.where(hot.is_hot()), value, hot.n_rows))
 
 
 def hash_slices(spark: SparkSession, hex_hash: str) -> Column:

@@ -12,6 +12,7 @@ from tonegauge.operators.events import storable_events
 from tonegauge.operators.frames import union_all
 from tonegauge.operators.joins import salted_lookup
 from tonegauge.operators.ordering import hot_key_slices, running
+from tonegauge.session import materialize
 
 
 def distinct_requests(requests: DataFrame, *columns: Column | str) -> DataFrame:
@@ -59,7 +60,8 @@ def await_features(requests: DataFrame, events: DataFrame) -> DataFrame:
         .groupBy("request_id", "comment_id", "wait")
         .agg(F.when(F.col("wait") > 0, found).alias("seq"))
     )
-    return served.join(stored.select("seq", F.col("message").alias("comment_text")), "seq", "left")
+    texts = stored.select("seq", F.col("message").alias("comment_text"))
+    return salted_lookup(materialize(served), texts, "seq", spread_by="request_id")
 
 
 def prediction_response(scored: DataFrame, label_offset: int = 0) -> DataFrame:
@@ -80,36 +82,34 @@ def prediction_response(scored: DataFrame, label_offset: int = 0) -> DataFrame:
 def first_arrivals(
     requests: DataFrame, events: DataFrame, seconds: int = DEFAULT_WAIT_SECONDS
 ) -> DataFrame:
-    """For each request, the least-``seq`` event of its id in the ``seconds`` after it, if any.
+    """Per request, the least ``event_seq`` of its id in the ``seconds`` after it; null if none.
 
     Time is cut into blocks as long as the wait, so a wait covers the end of one block and the
-    beginning of the next. A running minimum in each direction answers both halves.
+    beginning of the next. A running minimum backwards and one forwards answer the two halves.
     """
     width = seconds * MICROS_PER_SECOND
-    start, arrival = F.unix_micros("received_at"), F.unix_micros("arrived_at")
-
-    def both_directions(rows: DataFrame, backwards: Column, forwards: Column) -> DataFrame:
-        looks = rows.select("*", F.posexplode(F.array(backwards, forwards)).alias("forwards", "at"))
-        at = F.col("at")
-        return looks.withColumns(
-            {"block": at - F.pmod(at, width), "at": F.when(F.col("forwards") == 1, at).otherwise(-at)}
-        )
-
-    def timeline(asked: DataFrame, arrived: DataFrame) -> DataFrame:
-        looks = both_directions(asked.withColumnRenamed("comment_id", "id"), start, start + width)
-        return union_all([looks, both_directions(arrived, arrival, arrival)])
-
-    stored = storable_events(events)
-    arrivals = stored.groupBy("id", "arrived_at").agg(F.min("seq").alias("seq"))
+    asked = distinct_requests(requests, "comment_id", "received_at")
+    arrivals = storable_events(events).groupBy("id", "arrived_at").agg(F.min("seq").alias("seq"))
     scans = ["id", "block", "forwards"]
     scanned = running(
-        timeline(distinct_requests(requests, "comment_id", "received_at"), arrivals),
+        _block_scans(asked, arrivals, width),
         by=scans,
-        order=["at"],
-        slices=hot_key_slices(timeline(requests, events), scans, F.col("at")),
+        order=["step"],
+        slices=hot_key_slices(_block_scans(requests, events, width), scans, F.col("step")),
         minima={"event_seq": F.col("seq")},
     )
     by_request = scanned.where(F.col("request_id").isNotNull()).groupBy("request_id")
-    chosen = by_request.agg(F.min("event_seq").alias("event_seq"))
-    details = stored.select("seq", "message", "arrived_at")
-    return chosen.join(details.toDF("event_seq", "comment_text", "ready_at"), "event_seq", "left")
+    return by_request.agg(F.min("event_seq").alias("event_seq"))
+
+
+def _block_scans(requests: DataFrame, events: DataFrame, width: int) -> DataFrame:
+    """Every request and event twice, with its ``step`` in the backward and the forward scan."""
+
+    def at_moments(rows: DataFrame, *moments: Column) -> DataFrame:
+        return rows.select("*", F.posexplode(F.array(*moments)).alias("forwards", "at"))
+
+    start, arrival, at = F.unix_micros("received_at"), F.unix_micros("arrived_at"), F.col("at")
+    looks = at_moments(requests.withColumnRenamed("comment_id", "id"), start, start + width)
+    return union_all([looks, at_moments(events, arrival, arrival)]).withColumns(
+        {"block": at - F.pmod(at, width), "step": F.when(F.col("forwards") == 1, at).otherwise(-at)}
+    )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from tonegauge.functions.metrics import is_flagged
 from tonegauge.functions.text import digest
 from tonegauge.operators.frames import task_count, top_per_group
-from tonegauge.operators.joins import broadcast_if_small
+from tonegauge.operators.joins import broadcast_if_small, salted_lookup
 from tonegauge.operators.models import TextModel
 from tonegauge.operators.scoring import predict
 from tonegauge.operators.splits import SEED
@@ -31,10 +31,9 @@ def comment_themes(
     holds the messages that have no such term.
     """
     scored = predict(events.dropna(subset="message"), model, "message", "seq")
+    flagged = events.join(scored.where(is_flagged()), "seq").withColumn("text", digest("message"))
     flagged = materialize(
-        events.join(scored.where(is_flagged()), "seq").select(
-            digest("message").alias("text"), "message", "user_id", "arrived_at", "probability"
-        )
+        flagged.select("seq", "text", "message", "user_id", "arrived_at", "probability")
     )
     messages = materialize(flagged.groupBy("text", "message").agg(F.count("*").alias("copies")))
     documents = materialize(as_documents(messages, "message", "text"))
@@ -45,7 +44,7 @@ def comment_themes(
     members = materialize(_cluster(documents, vocabulary, n_themes))
 
     activity = (
-        flagged.join(members, "text")
+        salted_lookup(flagged, members, "text", spread_by="seq")
         .groupBy("cluster")
         .agg(
             F.count("*").alias("n_events"),

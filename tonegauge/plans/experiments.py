@@ -75,7 +75,7 @@ def trace_learning(corpus: DataFrame, shares: Sequence[float] = TRAIN_SHARES) ->
 
 
 def worst_mistakes(corpus: DataFrame, k: int = 25) -> DataFrame:
-    """The ``k`` most confident misses and false alarms on the validation split, with their texts."""
+    """The ``k`` most confident misses and false alarms in validation, with their texts."""
     documents = prepare_documents(corpus)
     model = fit_classifier(documents, train_label())
     scored = Scorer.of(model).score(documents_in(documents, VALIDATION))

@@ -41,7 +41,8 @@ def answer_requests(
 
 def misdirected_answers(requests: DataFrame, events: DataFrame, model: TextModel) -> DataFrame:
     """The requests that were answered from another text than their own, with the score of both."""
-    both = await_features(requests, events).join(distinct_requests(requests, "message"), "request_id")
+    sent = distinct_requests(requests, "message")
+    both = await_features(requests, events).join(sent, "request_id")
     crossed = both.where(F.col("comment_text") != F.col("message"))
     keys = ["request_id", "comment_id", "seq"]
     texts = crossed.unpivot(keys, ["message", "comment_text"], "side", "text")
@@ -99,7 +100,8 @@ def score_as_of_arrival(events: DataFrame, registry: ModelRegistry) -> DataFrame
     documents = as_documents(dated, "message", "seq", "model_version", "period")
 
     served = registry.terms().where(F.col("model_version").isin(*set(versions)))
-    index = TermIndex(served.select("model_version", "term", "idf", log_ratio()), on=["model_version"])
+    weights = served.select("model_version", "term", "idf", log_ratio())
+    index = TermIndex(weights, on=["model_version"])
     intercept = number_array([intercepts.get(v) for v in versions], "double")[F.col("period")]
     return (
         index.attach(term_rows(documents))

@@ -56,7 +56,8 @@ class ThresholdSweep:
     def validation_cutoffs(self) -> DataFrame:
         """The cutoff table of the validation split, for every run that has a model."""
         fitted = [i for i, trial in enumerate(self.trials) if trial.statistics.has_both_classes]
-        return self._cutoffs.where(F.col("trial").isin(fitted) & (F.col("split_name") == VALIDATION))
+        has_model = F.col("trial").isin(fitted)
+        return self._cutoffs.where(has_model & (F.col("split_name") == VALIDATION))
 
     def holdout_cutoffs(self) -> DataFrame:
         """The cutoff table of the winner's own test split; the model is not refitted."""

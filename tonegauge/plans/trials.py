@@ -19,7 +19,7 @@ from tonegauge.session import materialize
 
 @dataclass(frozen=True)
 class Trial:
-    """One fit and how to judge it: ``label`` is the truth for the rows whose ``split`` is set."""
+    """One fit and how to test it: ``label`` is the truth for the rows whose ``split`` is set."""
 
     statistics: ClassStatistics
     label: Column
@@ -82,21 +82,23 @@ def score_trials(documents: DataFrame, trials: Sequence[Trial], key: str = "row_
         scorer = joint_scorer([(trials[i].statistics, trials[i].alpha) for i in fitted])
         held_out = scorer.score_all(held_out)
     probabilities = {i: f"probabilities[{place}]" for place, i in enumerate(fitted)}
-    outcomes = [f"{i}, split_{i}, label_{i}, double({probabilities.get(i, 'NULL')})" for i in numbers]
-    stacked = f"stack({len(trials)}, {', '.join(outcomes)}) AS (trial, split_name, label, probability)"
+    outcomes = ", ".join(
+        f"{i}, split_{i}, label_{i}, double({probabilities.get(i, 'NULL')})" for i in numbers
+    )
+    stacked = f"stack({len(trials)}, {outcomes}) AS (trial, split_name, label, probability)"
     scored = held_out.selectExpr(key, stacked).where(F.col("split_name").isNotNull())
     return scored.withColumn("prediction", predict_label())
 
 
 def trial_cutoffs(documents: DataFrame, trials: Sequence[Trial]) -> DataFrame:
-    """The ``cutoff_table`` per trial and split. A trial without a model only has its rows counted."""
+    """The ``cutoff_table`` per trial and split. Without a model only the counts are valid."""
     scored = score_trials(documents, trials).drop("row_no")
     scored = scored.withColumn("probability", settled_probability())
     return cutoff_table(materialize(scored.fillna(0)), ["trial", "split_name"])
 
 
 def trial_metrics(cutoffs: DataFrame, trials: Sequence[Trial]) -> DataFrame:
-    """One row per trial from the cutoffs of one split: sizes and ``METRICS``, null without a model."""
+    """One row per trial from one split's cutoffs: sizes, and ``METRICS`` if fitted."""
     facts = literal_frame(
         cutoffs.sparkSession,
         [

@@ -1,4 +1,4 @@
-"""Judging past training runs from their stored held-out scores."""
+"""Evaluating past training runs from their stored held-out scores."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

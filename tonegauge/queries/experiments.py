@@ -30,7 +30,9 @@ def learning_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     return experiments.trace_learning(corpus(spark, data_dir))
 
 
-@returns("mistake string, mistake_rank int, comment_text string, toxicity double, probability double")
+@returns(
+    "mistake string, mistake_rank int, comment_text string, toxicity double, probability double"
+)
 def worst_holdout_mistakes(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the validation texts on which the classifier and the annotators disagree most."""
     return experiments.worst_mistakes(corpus(spark, data_dir))

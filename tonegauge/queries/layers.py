@@ -90,7 +90,9 @@ def gated_load_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish_valid_loads(fresh_lakehouse(spark), deliveries)
 
 
-@returns(f"comment_id string, {_FEATURES}, toxicity double, last_load_date date, change_type string")
+@returns(
+    f"comment_id string, {_FEATURES}, toxicity double, last_load_date date, change_type string"
+)
 def gold_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Start gold from the corpus and upsert the deliveries into it, load by load."""
     gold = IncrementalGold(spark, scratch_folder(spark, "gold"))

@@ -25,7 +25,8 @@ def ranked(thresholds: str = "[0.5]") -> str:
 
 def examples_by_threshold(thresholds: str = "[0.5]") -> str:
     """CTEs that end in ``examples`` with one trial per label threshold."""
-    return f"{ranked(thresholds)}, examples AS (SELECT *, threshold AS trial, 1 AS alpha FROM ranked)"
+    examples = "SELECT *, threshold AS trial, 1 AS alpha FROM ranked"
+    return f"{ranked(thresholds)}, examples AS ({examples})"
 
 
 COUNTS = f"""counts AS (

@@ -18,7 +18,8 @@ MISSING_MARKERS = (
     "", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN",
     "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null",
 )
-FILE_BYTES = 16 << 20
+MIN_FILE_BYTES = 1 << 20
+MAX_FILE_BYTES = 128 << 20
 
 # Quotes are doubled; without the last option the parser drops a NUL that precedes a quote.
 _DIALECT = {"header": True, "multiLine": True, "escape": '"', "charToEscapeQuoteEscaping": '"'}
@@ -27,7 +28,11 @@ _NUMBER = r"\A\s*[+-]?(\d++\.?\d*+|\.\d++)([eE][+-]?\d++)?\s*\z"
 
 
 def csv_scan(
-    spark: SparkSession, path: str, any_columns: bool = False, crlf: bool = False, dated: bool = False
+    spark: SparkSession,
+    path: str,
+    any_columns: bool = False,
+    crlf: bool = False,
+    dated: bool = False,
 ) -> DataFrame:
     """Typed rows of CSV files. Markers, absent fields and unreadable numbers become null.
 
@@ -52,10 +57,17 @@ def csv_stream(spark: SparkSession, path: str) -> DataFrame:
     return _read(reader, path, StructType.fromDDL(RAW_COMMENTS), dated=True)
 
 
-def unpack_deliveries(records: DataFrame, folder: str, file_bytes: int = FILE_BYTES) -> None:
-    """Add archived ``(record_no, load_date, csv_text)`` records to a folder as dated CSV files."""
+def unpack_deliveries(records: DataFrame, folder: str, file_bytes: int = MAX_FILE_BYTES) -> None:
+    """Add archived ``(record_no, load_date, csv_text)`` records to a folder as dated CSV files.
+
+    A load is cut into a file per task where its size is worth it, and into more where a file
+    would exceed ``file_bytes``.
+    """
     header = ",".join(StructType.fromDDL(RAW_COMMENTS).names)
-    n_files = F.floor(F.sum(F.octet_length("csv_text")) / file_bytes) + 1
+    tasks = task_count(records.sparkSession)
+    size = F.sum(F.octet_length("csv_text") + 1)
+    worthwhile = F.least(F.ceil(size / MIN_FILE_BYTES), F.lit(tasks))
+    n_files = F.greatest(worthwhile, F.ceil(size / file_bytes))
     loads = broadcast_if_small(records.groupBy("load_date").agg(n_files.alias("n_files")))
     headers = loads.select(
         "load_date",
@@ -71,7 +83,7 @@ def unpack_deliveries(records: DataFrame, folder: str, file_bytes: int = FILE_BY
     )
     (
         lines.unionByName(headers, allowMissingColumns=True)
-        .repartition(task_count(records.sparkSession), "load_date", "part")
+        .repartition(tasks, "load_date", "part")
         .sortWithinPartitions("load_date", "part", F.asc_nulls_first("record_no"))
         .drop("record_no")
         .write.mode("append")

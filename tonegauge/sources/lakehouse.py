@@ -1,5 +1,6 @@
 """The bronze, silver and gold layers under one root folder."""
 
+import threading
 import uuid
 from dataclasses import dataclass
 
@@ -12,6 +13,9 @@ from tonegauge.sources.tables import parquet_scan, write_table
 SILVER = "silver.comments"
 GOLD = "gold.comment_features"
 
+# Lakehouses in one session share these names; this keeps two threads from swapping them at once.
+_CATALOG_LOCK = threading.Lock()
+
 
 @dataclass(frozen=True)
 class Lakehouse:
@@ -40,13 +44,16 @@ class Lakehouse:
 
     def table_replace(self, name: str, rows: DataFrame) -> DataFrame:
         """Create or wholly replace ``namespace.table`` and return it as stored."""
-        self._create_namespace(name)
         if self.catalog:
+            self._create_namespace(name)
             rows.writeTo(self._qualified(name)).createOrReplace()
-        else:
-            location = files.qualify(self.spark, self.path(name))
-            rows.write.saveAsTable(name, format="parquet", mode="overwrite", path=location)
-        return self.spark.table(self._qualified(name))
+            return self.table_scan(name)
+        stored = write_table(rows, self.path(name), "overwrite")
+        with _CATALOG_LOCK:
+            self._create_namespace(name)
+            self.spark.sql(f"DROP TABLE IF EXISTS {name}")
+            self.spark.catalog.createTable(name, self._location(name), "parquet", stored.schema)
+        return stored
 
     def table_scan(self, name: str) -> DataFrame:
         """The current rows of a table, also one that another application wrote."""
@@ -56,19 +63,12 @@ class Lakehouse:
 
     def layer_sql(self, statement: str) -> DataFrame:
         """Run SQL in which ``silver.comments`` and ``gold.comment_features`` are these layers."""
-        if not self.catalog:
+        with _CATALOG_LOCK:
+            if self.catalog:
+                return self._sql_in_catalog(statement)
             for name in (SILVER, GOLD):
                 self._attach(name)
             return self.spark.sql(statement)
-        session = self.spark.catalog
-        catalog, namespace = session.currentCatalog(), session.currentDatabase()
-        session.setCurrentCatalog(self.catalog)
-        try:
-            return self.spark.sql(statement)
-        finally:
-            session.setCurrentCatalog(catalog)
-            if namespace:
-                session.setCurrentDatabase(namespace)
 
     def validation_report(self, suite: str, report: DataFrame) -> DataFrame:
         """Append the outcome of one validation to the suite's history and return it as stored."""
@@ -80,10 +80,21 @@ class Lakehouse:
         """All reports of a suite, told apart by ``validation_id`` and ``validated_at``."""
         return parquet_scan(self.spark, self.path(f"quality.{suite}"))
 
+    def _sql_in_catalog(self, statement: str) -> DataFrame:
+        session = self.spark.catalog
+        catalog, namespace = session.currentCatalog(), session.currentDatabase()
+        session.setCurrentCatalog(self.catalog)
+        try:
+            return self.spark.sql(statement)
+        finally:
+            session.setCurrentCatalog(catalog)
+            if namespace:
+                session.setCurrentDatabase(namespace)
+
     def _attach(self, name: str) -> None:
         if not files.exists(self.spark, self.path(name)):
             return
-        location = files.qualify(self.spark, self.path(name))
+        location = self._location(name)
         if self.spark.catalog.tableExists(name):
             self.spark.sql(f"ALTER TABLE {name} SET LOCATION :location", {"location": location})
         else:
@@ -94,5 +105,8 @@ class Lakehouse:
         namespace = self._qualified(name).rpartition(".")[0]
         self.spark.sql("CREATE NAMESPACE IF NOT EXISTS IDENTIFIER(:name)", {"name": namespace})
 
+    def _location(self, name: str) -> str:
+        return files.qualify(self.spark, self.path(name))
+
     def _qualified(self, name: str) -> str:
         return f"{self.catalog}.{name}" if self.catalog else name

@@ -115,7 +115,7 @@ class ModelRegistry:
         return not self.stage_changes().where(F.col("model_version") == version).isEmpty()
 
     def transition(self, version: int, stage: str, archive: int | None = None) -> None:
-        """Move a version to a stage and, in the same write, ``archive`` another. History is kept."""
+        """Move a version to a stage and, in the same write, ``archive`` another."""
         if stage not in STAGES:
             raise ValueError(f"stage must be one of {STAGES}, not {stage!r}")
         moves = [(version, stage)] if archive is None else [(version, stage), (archive, ARCHIVED)]

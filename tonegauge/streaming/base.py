@@ -14,7 +14,7 @@ from tonegauge.session import cached
 from tonegauge.sources.batch_tables import BatchTable
 from tonegauge.sources.tables import scan_or_empty
 
-# State that never expires outgrows the heap, so it goes to RocksDB unless the session says otherwise.
+# State that never expires outgrows the heap, so RocksDB is the default here.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

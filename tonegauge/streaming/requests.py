@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from tonegauge.functions.metrics import total
 from tonegauge.functions.requests import DEFAULT_WAIT_SECONDS, success_latency_ms
-from tonegauge.functions.times import from_micros, interval_start, plus_seconds
+from tonegauge.functions.times import MICROS_PER_SECOND, interval_start
 from tonegauge.operators.events import storable_events
+from tonegauge.operators.joins import salted_lookup
 from tonegauge.operators.requests import first_arrivals
 from tonegauge.operators.service_metrics import SCRAPE_SECONDS
 from tonegauge.session import cached
@@ -69,6 +70,8 @@ class FeatureWaiter(BatchJob):
         self.events = BatchTable(
             spark, f"{root}/events", "seq bigint, id string, message string, arrived_at timestamp"
         )
+        spans = "batch bigint, asked array<bigint>, arrived array<bigint>"
+        self.spans = KeyedTable(spark, f"{root}/spans", spans, ["batch"])
         self.outcomes = KeyedTable(
             spark,
             f"{root}/outcomes",
@@ -88,25 +91,43 @@ class FeatureWaiter(BatchJob):
             self.requests.write(batch_id, requests)
             self.events.write(batch_id, events)
 
-            asked, arrived = batch.agg(_span("received_at"), _span("arrived_at")).first()
-            waiting = _within("received_at", arrived, before=self.wait)
-            awaited = _within("arrived_at", asked, after=self.wait)
-            matches = first_arrivals(
-                requests.union(self.requests.read(before=batch_id).where(waiting)),
-                events.union(self.events.read(before=batch_id).where(awaited)),
-                self.wait,
-            )
-            self.outcomes.upsert(batch_id, matches)
+            earlier_requests, earlier_events = self._counterparts(batch, batch_id)
+            self._match(requests.union(earlier_requests), events.union(earlier_events), batch_id)
 
     def result(self) -> DataFrame:
         return self.outcomes.read().withColumn("timed_out", F.col("event_seq").isNull())
 
+    def _match(self, requests: DataFrame, events: DataFrame, batch_id: int) -> None:
+        details = events.selectExpr(
+            "seq AS event_seq", "message AS comment_text", "arrived_at AS ready_at"
+        )
+        with cached(first_arrivals(requests, events, self.wait)) as firsts:
+            matches = salted_lookup(firsts, details, "event_seq", spread_by="request_id")
+            self.outcomes.upsert(batch_id, matches)
 
-def _span(instant: str) -> Column:
-    return F.array(F.min(F.unix_micros(instant)), F.max(F.unix_micros(instant)))
+    def _counterparts(self, batch: DataFrame, batch_id: int) -> tuple[DataFrame, DataFrame]:
+        """The stored requests and events that lie within the wait of this batch's other kind.
+
+        ``spans`` records the times that each batch covers, so the others are not even listed.
+        """
+        span = batch.agg(_span("received_at").alias("asked"), _span("arrived_at").alias("arrived"))
+        self.spans.upsert(batch_id, span.withColumn("batch", F.lit(batch_id).cast("bigint")))
+        own = self.spans.changes.scan([batch_id]).first()
+        earlier = self.spans.read(before=batch_id)
+        wait = self.wait * MICROS_PER_SECOND
+
+        def near(table: BatchTable, covered: str, instant: str, times: list) -> DataFrame:
+            first = F.lit(times[0]).cast("bigint") - wait
+            last = F.lit(times[1]).cast("bigint") + wait
+            overlapping = earlier.where((F.col(covered)[0] <= last) & (F.col(covered)[1] >= first))
+            rows = table.scan([row.batch for row in overlapping.collect()]).drop("batch_id")
+            return rows.where(F.col(instant).between(*map(F.timestamp_micros, (first, last))))
+
+        return (
+            near(self.requests, "asked", "received_at", own.arrived),
+            near(self.events, "arrived", "arrived_at", own.asked),
+        )
 
 
-def _within(instant: str, span: list[int | None], before: int = 0, after: int = 0) -> Column:
-    """A filter that Parquet can apply to its statistics, skipping the files of other times."""
-    first, last = map(from_micros, span)
-    return F.col(instant).between(plus_seconds(first, -before), plus_seconds(last, after))
+def _span(instant: str) -> Column:
+    return F.array(F.min(F.unix_micros(instant)), F.max(F.unix_micros(instant)))

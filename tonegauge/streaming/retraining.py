@@ -86,14 +86,15 @@ class Retrainer(BatchJob):
         corpus = self.corpus.read(before=batch_id + 2).withColumn("split_name", stable_split_name())
         in_train = F.col("split_name") == TRAIN
         with cached(corpus):
-            (statistics,) = class_statistics(corpus, [F.when(in_train, F.col("label"))], "comment_id")
+            train_label = F.when(in_train, F.col("label"))
+            (statistics,) = class_statistics(corpus, [train_label], key="comment_id")
             verdict = Verdict(sum(statistics.n_docs), incumbent and incumbent.version)
             if not statistics.has_both_classes:
                 return verdict
             candidate = nb_fit(statistics)
             scored = _score(corpus.where(~in_train), [candidate, *filter(None, [incumbent])])
 
-        cutoff = _best_cutoff(scored.where((F.col("model") == 0) & (F.col("split_name") == VALIDATION)))
+        cutoff = _best_cutoff(scored)
         if cutoff is None:
             return verdict
         candidate_f1, incumbent_f1 = _test_f1(scored, cutoff)
@@ -120,8 +121,9 @@ def _score(held_out: DataFrame, models: list[NaiveBayesModel]) -> DataFrame:
     return materialize(scored.withColumn("probability", settled_probability()))
 
 
-def _best_cutoff(validation: DataFrame) -> float | None:
+def _best_cutoff(scored: DataFrame) -> float | None:
     """Half way between the lowest score to flag for the best F1 and the next score below it."""
+    validation = scored.where((F.col("model") == 0) & (F.col("split_name") == VALIDATION))
     best = tune_cutoff(validation, ["model"]).first()
     if best is None:
         return None

@@ -127,7 +127,7 @@ class RepeatOffenderAlerts(BatchJob):
             events = scored.unionByName(carried, allowMissingColumns=True)
             with cached(streak_heads(events, self.length)) as streaks:
                 self._write_alerts(streaks, batch_id)
-                ongoing = streaks.where("is_open").select("user_id", F.col("head.seq").alias("seqs"))
+                ongoing = streaks.where("is_open").selectExpr("user_id", "head.seq AS seqs")
                 ended = earlier.join(ongoing, "user_id", "left_anti")
                 self.open_streaks.upsert(batch_id, ongoing, removed=ended)
 

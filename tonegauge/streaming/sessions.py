@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tonegauge.functions.times import MICROS_PER_SECOND, from_micros
+from tonegauge.functions.times import MICROS_PER_SECOND
 from tonegauge.operators.activity import (
     SESSION_GAP_SECONDS,
     SESSION_TOTALS,
@@ -37,11 +37,14 @@ class UserSessions(BatchJob):
             (earliest,) = fragments.agg(F.min(F.unix_micros("first_ts"))).first()
             if earliest is None:
                 return
-            in_reach = F.col("last_ts") >= from_micros(earliest - self.gap * MICROS_PER_SECOND)
+            horizon = F.timestamp_micros(F.lit(earliest - self.gap * MICROS_PER_SECOND))
+            in_reach = F.col("last_ts") >= horizon
             stored = self.sessions.read(batch_id, fragments.select("user_id"), in_reach)
-            with cached(merge_sessions(fragments.unionByName(stored), self.gap)) as merged:
+            merged = merge_sessions(fragments.unionByName(stored), self.gap)
+            with cached(stored), cached(merged):
+                changed = merged.join(stored, [*self.sessions.keys, "n_events"], "left_anti")
                 absorbed = stored.join(merged, self.sessions.keys, "left_anti")
-                self.sessions.upsert(batch_id, merged, removed=absorbed)
+                self.sessions.upsert(batch_id, changed, removed=absorbed)
 
     def result(self) -> DataFrame:
         return self.sessions.read()
