@@ -28,8 +28,8 @@ SCHEMAS = {
 
 RUDE = ["stupid", "idiot", "clown", "дурак", "trash", "fool"]
 POLITE = ["good", "day", "work", "été", "email", "nice", "the", "and", "カタカナ", "m²", "agree"]
-NOISE = ["E-mail", "STUPIDITY!", "ÉTÉ", "x", "42", "٤٢", "😀", '"so"', "a,b", "back\\", "éte"]
-GAPS = [" "] * 12 + ["  ", "\n", "\r\n", "\r", "\t", " ", " ", "\x1f", "!! ", "​"]
+NOISE = ["E-mail", "STUPIDITY!", "ÉTÉ", "x", "42", "٤٢", "😀", '"so"', "a,b", "back\\", "e\u0301te"]
+GAPS = [" "] * 12 + ["  ", "\n", "\r\n", "\r", "\t", "\u00a0", "\u2028", "\x1f", "!! ", "\u200b"]
 ODD_TEXTS = [None, "", " ", "!!!", "NA", "none", "null", "\n", " padded ", '"', "#hash", "\\"]
 HOT_TEXT = "stupid stupid clown zzspam"
 

@@ -3,8 +3,8 @@
 import math
 from bisect import bisect_left, bisect_right
 from collections import defaultdict
-from itertools import accumulate
 
+import numpy as np
 import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 
@@ -22,7 +22,7 @@ from tonegauge.queries import (
 )
 
 
-@pytest.fixture(params=["awkward", "sf0.1"])
+@pytest.fixture(params=["awkward", "sf0.001", "sf0.1"])
 def folder(request, awkward_dir):
     return awkward_dir if request.param == "awkward" else data_dir(request.param)
 
@@ -87,24 +87,21 @@ def test_the_bootstrap_interval_is_repeatable_and_near_the_normal_one(spark, fol
 
 
 def isotonic_by_definition(examples):
-    """Each fitted value is the greatest, over starts, of the least mean over ends."""
-    values = sorted({p for p, _ in examples})
-    sizes = [0, *accumulate(sum(p == v for p, _ in examples) for v in values)]
-    toxics = [0, *accumulate(sum(y for p, y in examples if p == v) for v in values)]
-
-    def least_mean(start, point):
-        ends = range(point + 1, len(values) + 1)
-        return min((toxics[end] - toxics[start]) / (sizes[end] - sizes[start]) for end in ends)
-
-    return values, [max(least_mean(s, i) for s in range(i + 1)) for i in range(len(values))]
+    """A value's fit is the greatest, over starts before it, of the least mean over later ends."""
+    probabilities, labels = np.array(examples).T
+    values, groups = np.unique(probabilities, return_inverse=True)
+    sizes, toxics = np.bincount(groups), np.bincount(groups, labels)
+    fitted = np.zeros(len(values))
+    for start in range(len(values)):
+        means = toxics[start:].cumsum() / sizes[start:].cumsum()
+        fitted[start:] = np.maximum(fitted[start:], np.minimum.accumulate(means[::-1])[::-1])
+    return values.tolist(), fitted.tolist()
 
 
 @pytest.mark.parametrize("partitions", ["8", "40"])
-def test_isotonic_calibration_equals_its_definition(
-    spark, configure, awkward, awkward_dir, partitions
-):
+def test_isotonic_calibration_equals_its_definition(spark, configure, folder, partitions):
     configure({"spark.sql.shuffle.partitions": partitions})
-    scores = [row for row in awkward["run_scores"] if row[4] is not None]
+    scores = tuples(run_sql(folder, "FROM run_scores WHERE probability IS NOT NULL"))
     validation = defaultdict(list)
     for _, run, split, label, probability in scores:
         if split == "validation":
@@ -116,7 +113,7 @@ def test_isotonic_calibration_equals_its_definition(
         return fitted[max(bisect_right(values, probability) - 1, 0)]
 
     expected = [(i, run, calibrated(run, p)) for i, run, split, _, p in scores if split == "test"]
-    assert_rows(evaluation.isotonic_calibration(spark, awkward_dir), expected)
+    assert_rows(evaluation.isotonic_calibration(spark, folder), expected)
 
 
 def test_latency_quantiles_are_within_their_rank_error(spark, folder):

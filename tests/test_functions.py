@@ -19,7 +19,7 @@ from tonegauge.operators.events import accepted_events, decode_records
 from tonegauge.operators.tfidf import as_documents, term_counts
 from tonegauge.schemas import TOPIC_RECORDS
 
-TRICKY = "ÉéßİıΣςǅДдЖ²½٤７Ⅷⓐ́​  　\x1c\x1f\x85\x00¿’—カ𝐀😀"
+TRICKY = "ÉéßİıΣςǅДдЖ²½٤７Ⅷⓐ\u0301\u200b  \u3000\x1c\x1f\x85\x00¿’—カ𝐀😀"
 texts = st.lists(st.text(string.printable + TRICKY * 2, max_size=25), min_size=30, max_size=60)
 few_examples = settings(max_examples=8, deadline=None, database=None, derandomize=True)
 
@@ -123,7 +123,7 @@ def test_events_survive_encoding_and_decoding(spark, values):
     records = numbered(spark, values).select(payload.alias("payload"))
     for raw, event_id, user, message, ts, reason in tuples(decode_records(records)):
         assert (user, message, ts, reason) == (values[int(event_id)],) * 2 + (at(1), None)
-        assert json.loads(raw)["message"] == message and "\n" not in raw
+        assert json.loads(raw)["message"] == message and len(raw.splitlines()) == 1
 
 
 # Deliberately damaged payloads, made up for the test.

@@ -25,6 +25,7 @@ from tonegauge.sources.csv_files import MISSING_MARKERS, csv_scan, unpack_delive
 from tonegauge.sources.lakehouse import GOLD, SILVER, Lakehouse
 
 HEADER = ",".join(["row_id", "comment_text", *SCORES, "annotator_count"])
+CSV_ALPHABET = 'ab ,"\\\r\n\t#\'é😀\x00\ufeff'
 MONDAY, TUESDAY, WEDNESDAY = (date(2025, 2, day) for day in (3, 4, 5))
 
 
@@ -48,7 +49,7 @@ def lake(spark, tmp_path):
 
 
 @settings(max_examples=6, deadline=None, database=None, derandomize=True)
-@given(texts=st.lists(st.text('ab ,"\\\r\n\t#\'é😀\x00﻿', max_size=8), min_size=40, max_size=80))
+@given(texts=st.lists(st.text(CSV_ALPHABET, max_size=8), min_size=40, max_size=80))
 def test_any_text_survives_csv_files(spark, tmp_path_factory, texts):
     texts += ["none", " NA", "x" * 50_000, *MISSING_MARKERS]
     lines = [(i, MONDAY, csv_line(rating(text)[: 2 + i % 9])) for i, text in enumerate(texts)]
@@ -187,3 +188,11 @@ def test_fingerprint_ignores_order_but_not_row_boundaries(spark):
         return profiling.dataset_fingerprint(rows).first()
 
     assert fingerprint("ab", "c") == fingerprint("c", "ab") != fingerprint("a", "bc")
+
+
+def test_a_constant_score_has_no_correlation_however_it_is_partitioned(spark):
+    ratings = [rating("x" * length, toxicity=0.7, threat=length / 400) for length in range(400)]
+    for partitions in (3, 7, 11):
+        bronze = frame(spark, ratings, RAW_COMMENTS).repartition(partitions)
+        defined = profiling.feature_correlations(bronze).dropna(subset="correlation")
+        assert_rows(defined, [("comment_length", "threat", 400, 1.0)])

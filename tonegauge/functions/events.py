@@ -10,6 +10,8 @@ STORE_KEY_PREFIX = "comment:"
 # An event time is 'yyyy-MM-dd HH:mm:ss' in UTC, optionally with '.SSS'.
 _EVENT_TIME = r"\A(?!0000)\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d{3})?\z"
 _MEMBERS = "array<struct<id: string, user_id: string, message: string, ts: string>>"
+# JSON allows these unescaped, but line-based readers would cut an event at them.
+_UNICODE_LINE_BREAKS = "\u0085\u2028\u2029"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
@@ -26,14 +28,16 @@ def event_time_parse(text: Column) -> Column:
 
 def event_encode(event_id: Column, user_id: Column, message: Column, sent_at: Column) -> Column:
     """An event as one line of JSON."""
-    return F.to_json(
-        F.struct(
-            event_id.alias("id"),
-            user_id.alias("user_id"),
-            message.alias("message"),
-            event_time_format(sent_at).alias("ts"),
-        )
+    members = F.struct(
+        event_id.alias("id"),
+        user_id.alias("user_id"),
+        message.alias("message"),
+        event_time_format(sent_at).alias("ts"),
     )
+    line = F.to_json(members)
+    for mark in _UNICODE_LINE_BREAKS:
+        line = F.replace(line, F.lit(mark), F.lit(f"\\u{ord(mark):04x}"))
+    return line
 
 
 def event_decode(payload: Column | str) -> Column:

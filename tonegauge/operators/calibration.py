@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from tonegauge.functions.binning import tenth
 from tonegauge.operators.joins import broadcast_if_small
-from tonegauge.operators.ordering import range_slices, slice_count
+from tonegauge.operators.ordering import range_slices
+from tonegauge.operators.skew import slice_count
 
 # How many neighbouring slices one task pools at each level of the isotonic fit.
 MERGE_FAN_IN = 64
@@ -78,13 +79,13 @@ def _steps_by_slice(blocks: DataFrame, by: Sequence[str], slices: Column) -> Dat
     rising = Window.partitionBy(*by).orderBy("probability")
     is_first = F.lag("probability").over(rising).isNull()
     last_slice = slice_count(blocks.sparkSession) - 1
-    steps = blocks.withColumn("first_slice", slices).select(
+    steps = blocks.withColumn("slice", slices).select(
         *by,
         F.when(is_first, float("-inf")).otherwise(F.col("probability")).alias("lower"),
         F.lead("probability", default=float("inf")).over(rising).alias("upper"),
         (F.col("n_toxic") / F.col("n")).alias("calibrated"),
-        "first_slice",
-        F.lead("first_slice", default=last_slice).over(rising).alias("last_slice"),
+        F.when(is_first, 0).otherwise(F.col("slice")).alias("first_slice"),
+        F.lead("slice", default=last_slice).over(rising).alias("last_slice"),
     )
     overlapped = F.explode(F.sequence("first_slice", "last_slice")).alias("slice")
     return steps.select(*by, "lower", "upper", "calibrated", overlapped)

@@ -115,12 +115,7 @@ def feature_correlations(bronze: DataFrame) -> DataFrame:
     # One group per feature keeps the aggregate small enough for whole-stage code generation.
     values = rows.unpivot(list(SCORES), list(GOLD_FEATURES), "feature", "value")
     names = literal_frame(bronze.sparkSession, [(f,) for f in GOLD_FEATURES], "feature string")
-    correlations = [
-        F.try_divide(
-            F.covar_pop("value", score), F.stddev_pop("value") * F.stddev_pop(score)
-        ).alias(score)
-        for score in SCORES
-    ]
+    correlations = [_pearson("value", score).alias(score) for score in SCORES]
     return (
         values.unionByName(names, allowMissingColumns=True)
         .groupBy("feature")
@@ -161,6 +156,12 @@ def toxic_terms(corpus: DataFrame, k: int = 100) -> DataFrame:
     )
 
 
+def _pearson(x: str, y: str) -> Column:
+    # Merging partial moments can leave a constant column with a variance just above 0.
+    both_vary = (F.min(x) < F.max(x)) & (F.min(y) < F.max(y))
+    return F.when(both_vary, F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y)))
+
+
 def _quantile(share: float) -> Column:
     position = (F.col("n_all") - 1) * share
     lower = F.min(F.when(F.col("n_upto") > F.floor(position), F.col("value")))

@@ -120,7 +120,7 @@ class KeyedTable:
 
         def narrowed(rows: DataFrame) -> DataFrame:
             rows = rows if where is None else rows.where(where)
-            return rows if among is None else rows.join(among, among.columns, "left_semi")
+            return rows if among is None else rows.join(among.distinct(), among.columns, "semi")
 
         rows = narrowed(oldest)
         if later:

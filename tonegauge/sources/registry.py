@@ -132,7 +132,7 @@ class ModelRegistry:
         return fork
 
     def copy_to(self, folder: str) -> "ModelRegistry":
-        """An independent copy of the whole registry."""
+        """An independent copy, which is writable even if these tables are single files."""
         copy = ModelRegistry.at(self.spark, folder)
         self.terms().write.partitionBy("model_version").parquet(copy.terms_path)
         self.versions().write.parquet(copy.versions_path)
