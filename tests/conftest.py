@@ -47,6 +47,6 @@ def awkward():
 
 
 @pytest.fixture(scope="session")
-def awkward_dir(awkward, tmp_path_factory):
+def awkward_dir(spark, awkward, tmp_path_factory):
     """Those rows as a data folder."""
     return write_folder(tmp_path_factory.mktemp("awkward"), awkward)

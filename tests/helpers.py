@@ -81,8 +81,8 @@ def run_sql(folder: str, statement: str) -> pa.Table:
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
         for table in Path(folder).glob("*.parquet"):
-            source = f"{table}/*.parquet" if table.is_dir() else table
-            connection.execute(f"CREATE VIEW {table.stem} AS FROM '{source}'")
+            # Through Arrow, because DuckDB trusts Parquet statistics, which leave NaN out.
+            connection.register(table.stem, pq.read_table(table))
         return pa.table(connection.sql(statement))
 
 

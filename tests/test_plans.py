@@ -6,6 +6,7 @@ import pytest
 
 from tests.helpers import data_dir, plan_of
 from tonegauge.operators.events import decode_records, rejected_records
+from tonegauge.operators.joins import BROADCAST_SETTING
 from tonegauge.operators.layers import gold_features, silver_comments
 from tonegauge.operators.scoring import predict
 from tonegauge.operators.tfidf import as_documents, term_counts
@@ -34,6 +35,13 @@ def test_scoring_tokenizes_once_and_shuffles_no_terms(spark, folder):
     assert f"EqualTo(model_version,{model.version})" in plan
 
 
+def test_scoring_tokenizes_once_with_a_vocabulary_beyond_the_budget(spark, configure, folder):
+    configure({BROADCAST_SETTING: "50000"})
+    model = common.production_model(spark, folder)
+    plan = plan_of(predict(common.events(spark, folder), model, "message", "seq"))
+    assert plan.count("regexp_extract_all") == 1 and "SortMergeJoin" in plan
+
+
 def test_term_counts_tokenize_once(spark, folder):
     documents = as_documents(common.events(spark, folder), "message", "seq")
     assert plan_of(term_counts(documents)).count("regexp_extract_all") == 1

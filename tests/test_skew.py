@@ -90,9 +90,16 @@ def test_a_vocabulary_is_broadcast_only_within_the_budget(skewed, configure, bud
     configure({BROADCAST_SETTING: budget})
     tokens = skewed.select("id", F.col("key").alias("term"))
     vocabulary = tokens.where("term <> '5'").groupBy("term").agg((1 / F.count("*")).alias("idf"))
-    attached = TermIndex(vocabulary).attach(tokens)
+    index = TermIndex(vocabulary)
+    attached = index.attach(tokens)
     assert ("SortMergeJoin" in plan_of(attached)) == shuffles
     assert_rows(attached, tokens.join(vocabulary, "term", "left"))
+    assert_rows(index.unknown(tokens), tokens.join(vocabulary, "term", "left_anti"))
+
+    counts = tokens.selectExpr("id DIV 5 AS document", "term", "id % 5 + 1 AS tf")
+    weight = F.col("tf") * F.col("idf")
+    expected = counts.join(vocabulary, "term", "left").groupBy("document").agg(F.sum(weight))
+    assert_rows(index.sums(counts, {"weight": weight}), expected)
 
 
 def test_a_hot_unknown_term_is_split_when_the_vocabulary_is_shuffled(spark, configure):

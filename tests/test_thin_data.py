@@ -29,13 +29,13 @@ ROWS_WITHOUT_DATA = {
 
 
 @pytest.fixture(scope="module")
-def only_models(awkward, tmp_path_factory):
+def only_models(spark, awkward, tmp_path_factory):
     tables = {name: awkward[name] for name in REGISTRY}
     return write_folder(tmp_path_factory.mktemp("empty"), tables)
 
 
 @pytest.fixture(scope="module")
-def nothing_toxic_or_staged(awkward, tmp_path_factory):
+def nothing_toxic_or_staged(spark, awkward, tmp_path_factory):
     harmless = [row for row in awkward["raw_comments"] if row[2] == 0]
     tables = {**awkward, "raw_comments": harmless, "stage_changes": []}
     return write_folder(tmp_path_factory.mktemp("harmless"), tables)

@@ -15,7 +15,7 @@ from tonegauge.operators.joins import TermIndex
 from tonegauge.operators.models import TextModel
 from tonegauge.operators.ordering import cumulative_counts, range_slices, running
 from tonegauge.operators.scoring import Scorer
-from tonegauge.operators.tfidf import as_documents
+from tonegauge.operators.tfidf import as_documents, term_rows, token_count
 from tonegauge.session import materialize
 
 # 2**14 registers give a standard error of 0.8%.
@@ -95,11 +95,10 @@ def score_drift(events: DataFrame, corpus: DataFrame, model: TextModel) -> DataF
 
 def vocabulary_coverage(events: DataFrame, model: TextModel) -> DataFrame:
     """Per day, how many tokens the model does not know and how many events it knows nothing of."""
-    per_event = (
-        _tokens(events, model, "seq", arrival_date())
-        .groupBy("seq", "arrival_date")
-        .agg(F.count("term").alias("tokens"), F.count("idf").alias("known"))
-    )
+    documents = as_documents(events, "message", "seq", arrival_date())
+    counts = term_rows(documents.withColumn("tokens", token_count()))
+    known = F.when(F.col("idf").isNotNull(), F.col("tf"))
+    per_event = _vocabulary(model).sums(counts, {"known": known}).fillna(0, "known")
     unknown = F.sum(F.col("tokens") - F.col("known"))
     return per_event.groupBy("arrival_date").agg(
         F.count("*").alias("n_events"),
@@ -116,7 +115,7 @@ def frequent_unknown_terms(events: DataFrame, model: TextModel, share: float = 0
     One pass keeps a frequent-items sketch per task, so the endless tail of typos is never
     shuffled. Terms slightly below ``share`` may be reported too.
     """
-    unknown = _tokens(events, model).where(F.col("term").isNotNull() & F.col("idf").isNull())
+    unknown = _vocabulary(model).unknown(events.select(F.explode(terms("message")).alias("term")))
     reported_share = 0.9 * share
     k = math.ceil(1 / reported_share)
     top = F.expr(f"approx_top_k(term, {k}, {TRACKED_PER_REPORTED * k})")
@@ -147,7 +146,5 @@ def daily_distincts(events: DataFrame) -> DataFrame:
     return days.withColumn("approx_store_keys", F.hll_sketch_estimate(ids_so_far)).drop("ids")
 
 
-def _tokens(events: DataFrame, model: TextModel, *keys: Column | str) -> DataFrame:
-    """One row per token, with a null ``idf`` if unknown; an event without tokens has a null row."""
-    tokens = events.select(*keys, F.explode_outer(terms("message")).alias("term"))
-    return TermIndex(model.coefficients.select("term", "idf")).attach(tokens)
+def _vocabulary(model: TextModel) -> TermIndex:
+    return TermIndex(model.coefficients.select("term", "idf"))

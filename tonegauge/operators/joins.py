@@ -1,6 +1,8 @@
 """Joins that choose their strategy from measured sizes and tolerate hot keys."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +15,7 @@ BROADCAST_SETTING = "spark.tonegauge.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 256 << 20
 
 _COMMON_TERM_BYTES = 64
+_PENDING = "_pending"
 
 
 def broadcast_budget(spark: SparkSession) -> int:
@@ -68,17 +71,51 @@ class TermIndex:
             self._is_common = (rarity < cut) & (F.octet_length("term") <= _COMMON_TERM_BYTES)
 
     def attach(self, occurrences: DataFrame) -> DataFrame:
-        """Add the vocabulary's columns to rows with a ``term``; null where the term is unknown."""
+        """Add the vocabulary's columns to rows with a ``term``; null where the term is unknown.
+
+        With a large vocabulary this reads ``occurrences`` twice; the other two methods never do.
+        """
         if self._is_common is None:
             return occurrences.join(F.broadcast(self.table), self.keys, "left")
-        common = self.table.where(self._is_common).withColumn("_common", F.lit(True))
+        tried = self._try_common(occurrences)
+        pending = tried.where(F.col(_PENDING)).select(*occurrences.columns)
+        settled = tried.where(~F.col(_PENDING)).drop(_PENDING)
+        return settled.unionByName(pending.join(self._rare(), self.keys, "left"))
+
+    def sums(self, occurrences: DataFrame, values: Mapping[str, Column]) -> DataFrame:
+        """Sum named ``values`` per document, from one row with ``tf`` per document and ``term``.
+
+        A value may use ``tf`` and the vocabulary's columns, and must be null for an unknown term.
+        """
+        document = [name for name in occurrences.columns if name not in ("term", "tf")]
+        sums = [F.sum(value).alias(name) for name, value in values.items()]
+        if self._is_common is None:
+            return self.attach(occurrences).groupBy(*document).agg(*sums)
+
+        # A document's common terms fold into one row, which passes through the join with its rare
+        # ones under a key that is spread evenly and, being digits, equals no term.
+        pending = [F.when(F.col(_PENDING), F.col(name)).alias(name) for name in ("term", "tf")]
+        partial = self._try_common(occurrences).groupBy(*document, *pending).agg(*sums)
+        keyed = partial.withColumn("term", F.coalesce("term", F.hash(*document).cast("string")))
+        totals = [F.sum(F.coalesce(name, value)).alias(name) for name, value in values.items()]
+        return keyed.join(self._rare(), self.keys, "left").groupBy(*document).agg(*totals)
+
+    def unknown(self, occurrences: DataFrame) -> DataFrame:
+        """The rows whose ``term`` the vocabulary lacks."""
+        if self._is_common is None:
+            return occurrences.join(F.broadcast(self.table), self.keys, "left_anti")
+        common = F.broadcast(self.table.where(self._is_common))
+        pending = occurrences.join(common, self.keys, "left_anti")
+        return pending.join(self._rare(), self.keys, "left_anti")
+
+    def _try_common(self, occurrences: DataFrame) -> DataFrame:
+        common = self.table.where(self._is_common).withColumn(_PENDING, F.lit(False))
+        could_match = reduce(and_, (F.col(key).isNotNull() for key in self.keys))
         tried = occurrences.join(F.broadcast(common), self.keys, "left")
-        settled = F.col("_common").isNotNull()
-        for key in self.keys:
-            settled |= F.col(key).isNull()
-        unsettled = tried.where(~settled).select(*occurrences.columns)
-        rare = unsettled.join(self.table.where(~self._is_common).hint("merge"), self.keys, "left")
-        return tried.where(settled).drop("_common").unionByName(rare)
+        return tried.withColumn(_PENDING, F.coalesce(_PENDING, could_match))
+
+    def _rare(self) -> DataFrame:
+        return self.table.where(~self._is_common).hint("merge")
 
 
 def _measure(rows: DataFrame) -> tuple[int, int]:

@@ -13,14 +13,21 @@ from tonegauge.functions.metrics import is_flagged, predict_label, predict_proba
 from tonegauge.operators.frames import union_all
 from tonegauge.operators.joins import TermIndex
 from tonegauge.operators.models import TextModel
-from tonegauge.operators.tfidf import as_documents, document_keys, term_rows, vector_length
+from tonegauge.operators.tfidf import as_documents, document_keys, squared_weight, term_rows
 from tonegauge.session import materialize
 
 
-def evidence(idf: str = "idf", coefficient: str = "coefficient") -> Column:
-    """Aggregate over a document's term rows: what its known terms add to the log odds."""
-    pull = F.expr(f"sum(tf * {idf} * {coefficient})")
-    return F.coalesce(pull / vector_length(idf), F.lit(0.0))
+def summands(suffix: str = "") -> dict[str, Column]:
+    """What a term row adds to a document's ``pull`` on the log odds and its ``square`` length."""
+    return {
+        f"pull{suffix}": F.expr(f"tf * idf{suffix} * coefficient{suffix}"),
+        f"square{suffix}": squared_weight(f"idf{suffix}"),
+    }
+
+
+def probability_from(intercept: Column | float, suffix: str = "") -> Column:
+    """A document's probability from its summed ``summands``; the prior if it has no known term."""
+    return predict_proba(intercept + F.expr(f"coalesce(pull{suffix} / sqrt(square{suffix}), 0)"))
 
 
 class Scorer:
@@ -50,8 +57,11 @@ class Scorer:
 
     def score_all(self, documents: DataFrame) -> DataFrame:
         """Replace each bag by ``probabilities``, an array with one element per model."""
-        probabilities = F.array(*map(self._probability, range(len(self._intercepts))))
-        return self._by_document(documents).agg(probabilities.alias("probabilities"))
+        models = {f"_{i}": intercept for i, intercept in enumerate(self._intercepts)}
+        values = {name: value for model in models for name, value in summands(model).items()}
+        scores = F.array(*(probability_from(models[model], model) for model in models))
+        sums = self._index.sums(term_rows(documents), values)
+        return sums.select(*document_keys(documents), scores.alias("probabilities"))
 
     def score(self, documents: DataFrame, details: bool = False) -> DataFrame:
         """Replace each bag by the first model's ``probability`` and ``prediction``.
@@ -59,38 +69,39 @@ class Scorer:
         A document without known terms keeps its row and gets the prior. ``details`` adds
         ``n_known_terms`` and the ``length`` of the unscaled weights.
         """
-        results = [self._probability(0).alias("probability")]
+        known = F.when(F.col("idf_0").isNotNull(), 1)
+        sums = self._index.sums(term_rows(documents), {**summands("_0"), "known": known})
+        results = [self._first_probability()]
         if details:
-            results.append(F.count("idf_0").cast("int").alias("n_known_terms"))
-            results.append(vector_length("idf_0").alias("length"))
-        return self._by_document(documents).agg(*results).withColumn("prediction", predict_label())
+            results.append(F.coalesce("known", F.lit(0)).cast("int").alias("n_known_terms"))
+            results.append(F.sqrt("square_0").alias("length"))
+        scored = sums.select(*document_keys(documents), *results)
+        return scored.withColumn("prediction", predict_label())
 
     def explain(self, documents: DataFrame, k: int = 3) -> DataFrame:
         """For each document that the first model flags, the ``k`` terms that pushed it most."""
-        pull = F.col("tf") * F.col("idf_0") * F.col("coefficient_0")
-        strongest_first = F.struct((-pull).alias("negated"), "term")
-        pushes = F.sort_array(F.collect_list(F.when(pull > 0, strongest_first)))
-        summary = self._by_document(documents).agg(
-            self._probability(0).alias("probability"),
-            vector_length("idf_0").alias("length"),
-            F.slice(pushes, 1, k).alias("pushes"),
-        )
+        keys, values = document_keys(documents), summands("_0")
+        strongest_first = F.struct((-values["pull_0"]).alias("negated"), "term")
+        pushes = F.sort_array(F.collect_list(F.when(values["pull_0"] > 0, strongest_first)))
         return (
-            summary.where(is_flagged())
+            self._index.attach(term_rows(documents))
+            .groupBy(*keys)
+            .agg(
+                *(F.sum(value).alias(name) for name, value in values.items()),
+                F.slice(pushes, 1, k).alias("pushes"),
+            )
+            .where(is_flagged(self._first_probability()))
             .select("*", F.posexplode("pushes").alias("place", "push"))
             .select(
-                *document_keys(documents),
+                *keys,
                 (F.col("place") + 1).alias("term_rank"),
                 "push.term",
-                (-F.col("push.negated") / F.col("length")).alias("contribution"),
+                (-F.col("push.negated") / F.sqrt("square_0")).alias("contribution"),
             )
         )
 
-    def _by_document(self, documents: DataFrame):
-        return self._index.attach(term_rows(documents)).groupBy(*document_keys(documents))
-
-    def _probability(self, i: int) -> Column:
-        return predict_proba(self._intercepts[i] + evidence(f"idf_{i}", f"coefficient_{i}"))
+    def _first_probability(self) -> Column:
+        return probability_from(self._intercepts[0], "_0").alias("probability")
 
 
 def predict(rows: DataFrame, model: TextModel, text: str, *keys: Column | str) -> DataFrame:

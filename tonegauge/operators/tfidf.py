@@ -35,6 +35,11 @@ def document_keys(documents: DataFrame) -> list[str]:
     return [name for name in documents.columns if name != BAG]
 
 
+def token_count() -> Column:
+    """The number of a document's terms, repeats included."""
+    return F.size(f"{BAG}.words")
+
+
 def term_rows(documents: DataFrame) -> DataFrame:
     """One row of ``term`` and ``tf`` per document and term; one of nulls if it has no terms."""
     runs = documents.select("*", F.posexplode_outer(f"{BAG}.ends").alias("_run", "_end"))
@@ -62,9 +67,9 @@ def idf_fit(documents: DataFrame) -> DataFrame:
     return frequencies.withColumn("idf", smoothed_idf(F.col("doc_freq"), documents.count()))
 
 
-def vector_length(idf: str = "idf") -> Column:
-    """Aggregate over a document's term rows: the Euclidean length of its raw weights."""
-    return F.expr(f"sqrt(sum((tf * {idf}) * (tf * {idf})))")
+def squared_weight(idf: str = "idf") -> Column:
+    """What a term row adds to the squared length of its document's unscaled weights."""
+    return F.expr(f"(tf * {idf}) * (tf * {idf})")
 
 
 def with_lengths(
@@ -75,9 +80,9 @@ def with_lengths(
     Joining one number back by ``key`` shuffles a row per document instead of a row per term.
     Documents without terms are left out.
     """
-    occurrences = vocabulary.attach(term_counts(documents.select(key, BAG)))
-    sums = [vector_length(idf).alias(name) for name, idf in lengths.items()]
-    return documents.join(occurrences.groupBy(key).agg(*sums), key)
+    squares = {name: squared_weight(idf) for name, idf in lengths.items()}
+    sums = vocabulary.sums(term_counts(documents.select(key, BAG)), squares)
+    return documents.join(sums.withColumns({name: F.sqrt(name) for name in lengths}), key)
 
 
 def tfidf(documents: DataFrame, vocabulary: TermIndex, key: str) -> DataFrame:

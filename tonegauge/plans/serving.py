@@ -4,13 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tonegauge.functions.binning import number_array, search_sorted
-from tonegauge.functions.metrics import is_flagged, predict_label, predict_proba
+from tonegauge.functions.metrics import is_flagged, predict_label
 from tonegauge.operators.events import latest_messages
 from tonegauge.operators.joins import TermIndex
 from tonegauge.operators.layers import distinct_texts
 from tonegauge.operators.models import NaiveBayesModel, TextModel, log_ratio
 from tonegauge.operators.requests import await_features, distinct_requests, prediction_response
-from tonegauge.operators.scoring import Scorer, evidence, predict
+from tonegauge.operators.scoring import Scorer, predict, probability_from, summands
 from tonegauge.operators.tfidf import as_documents, term_rows
 from tonegauge.sources.registry import PRODUCTION, STAGING, ModelRegistry
 
@@ -103,9 +103,6 @@ def score_as_of_arrival(events: DataFrame, registry: ModelRegistry) -> DataFrame
     weights = served.select("model_version", "term", "idf", log_ratio())
     index = TermIndex(weights, on=["model_version"])
     intercept = number_array([intercepts.get(v) for v in versions], "double")[F.col("period")]
-    return (
-        index.attach(term_rows(documents))
-        .groupBy("seq", "model_version", "period")
-        .agg(predict_proba(intercept + evidence()).alias("probability"))
-        .select("seq", "model_version", "probability", predict_label().alias("prediction"))
-    )
+    sums = index.sums(term_rows(documents), summands())
+    scored = sums.select("seq", "model_version", probability_from(intercept).alias("probability"))
+    return scored.withColumn("prediction", predict_label())
