@@ -13,7 +13,7 @@ from tonegauge.plans.release import release_and_score
 from tonegauge.queries import common, events_sql, streams, streams_sql
 from tonegauge.schemas import CSV_RECORDS
 from tonegauge.sources.csv_files import csv_stream, unpack_deliveries
-from tonegauge.sources.event_log import FolderLog
+from tonegauge.sources.event_log import FolderLog, KafkaLog
 from tonegauge.sources.lakehouse import Lakehouse
 from tonegauge.sources.registry import PRODUCTION, ModelRegistry
 from tonegauge.sources.tables import parquet_stream
@@ -174,6 +174,23 @@ def test_a_start_at_the_latest_position_skips_the_past_but_not_a_pause(spark, tm
     assert tuples(store.select("store_key")) == [("comment:2",), ("comment:3",)]
 
 
+def test_the_store_can_go_by_arrival_time_and_answers_lookups(spark, tmp_path, new_job):
+    inbox = Inbox(spark, tmp_path, "topic_records")
+    writer = OnlineFeatureStore(spark, str(tmp_path / "job"), arrival_order=KafkaLog.arrival_order)
+    for seq, second, message in ((9, 1, "first"), (2, 5, "last"), (7, 3, "between")):
+        writer.catch_up(inbox.deliver([(seq, at(second), record(1, message)[2])]))
+    requests = frame(spark, [(1, "1"), (2, "unknown")], "request_id bigint, comment_id string")
+    found = new_job(OnlineFeatureStore).lookup(requests)
+    assert tuples(found) == [(1, "1", "last", True), (2, "unknown", None, False)]
+
+
+def test_a_copy_is_dropped_even_if_it_has_an_earlier_position(spark, tmp_path, new_job):
+    inbox, job = Inbox(spark, tmp_path, "comment_events"), new_job(EventDeduplicator)
+    for seqs in ([6, 5], [1]):
+        firsts = job.catch_up(inbox.deliver([(seq, "id", None, "hi", None, at(0)) for seq in seqs]))
+    assert tuples(firsts.select("seq")) == [(5,)]
+
+
 def test_a_strict_job_stops_at_a_bad_record(spark, tmp_path):
     stream = Inbox(spark, tmp_path, "topic_records").deliver([record(1), (2, at(2), "ping")])
     with pytest.raises(StreamingQueryException, match="record 2 is not a usable event: malformed"):

@@ -184,6 +184,12 @@ def publish(spark: SparkSession, *, requests: str, log: str):
     open_log(spark, log).publish(request_events(parquet_scan(spark, requests)), order="request_id")
 
 
+@command
+def lookup(spark: SparkSession, *, requests: str, root: str, output: str | None = None):
+    """Look up each request's text in the store that feature-store keeps."""
+    _deliver(OnlineFeatureStore(spark, root).lookup(parquet_scan(spark, requests)), output)
+
+
 @command
 def export_store(spark: SparkSession, *, events: str, output: str):
     """Rebuild the online store from event history as key and field-map records."""
@@ -225,7 +231,8 @@ def feature_store(
     every: str | None = None,
 ):
     """Stream: keep the latest features of each comment id."""
-    _run(OnlineFeatureStore(spark, root, strict), every, _records(spark, log, start, root))
+    job = OnlineFeatureStore(spark, root, strict, open_log(spark, log).arrival_order)
+    _run(job, every, _records(spark, log, start, root))
 
 
 @command

@@ -1,5 +1,7 @@
 """Comment events: encoding, decoding, online features and audits of the stream."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -65,10 +67,10 @@ def event_features(events: DataFrame) -> DataFrame:
     return storable_events(events).select("seq", "id", *text.online_feature_columns("message"))
 
 
-def latest_messages(events: DataFrame) -> DataFrame:
+def latest_messages(events: DataFrame, arrival_order: Sequence[str] = ("seq",)) -> DataFrame:
     """What the online store holds for each id: the last arrival, whatever its event time."""
-    by_id = storable_events(events).groupBy("id")
-    return by_id.agg(F.max("seq").alias("seq"), F.max_by("message", "seq").alias("message"))
+    latest = F.max(F.struct(*arrival_order, "message")).alias("latest")
+    return storable_events(events).groupBy("id").agg(latest).select("id", "latest.*")
 
 
 def feature_records(events: DataFrame) -> DataFrame:

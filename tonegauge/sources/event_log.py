@@ -1,9 +1,11 @@
 """The log of JSON comment events, kept in a folder or in a Kafka topic.
 
 Both kinds deliver records of ``seq`` (a unique position), ``arrived_at`` and ``payload``.
+``arrival_order`` names the columns that tell which of two records came later.
 """
 
 from dataclasses import dataclass
+from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +25,7 @@ class FolderLog:
 
     spark: SparkSession
     path: str
+    arrival_order: ClassVar = ("seq",)
 
     def read(self) -> DataFrame:
         """Every record so far."""
@@ -65,6 +68,8 @@ class KafkaLog:
     spark: SparkSession
     servers: str
     topic: str = DEFAULT_TOPIC
+    # Offsets of different partitions cannot be compared.
+    arrival_order: ClassVar = ("arrived_at", "seq")
 
     def read(self) -> DataFrame:
         """Every record that the topic retains."""

@@ -1,10 +1,11 @@
 """What all streaming jobs share: one folder, one checkpoint, and two ways to run."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tonegauge.errors import ValidationFailed
@@ -23,6 +24,17 @@ _STATE_SETTINGS = {
 }
 
 
+def first_sightings(stream: DataFrame, keys: Sequence[Column | str], *values: Column) -> DataFrame:
+    """Each key of a ``StatefulJob``'s stream once, with aggregates over the batch that brought it.
+
+    This is ``dropDuplicates`` written as an aggregate, which folds the copies of a hot key before
+    the shuffle. A key is new when the batch that last saw it is also the first that did.
+    """
+    sightings = stream.withColumn("_seen_at", F.current_timestamp()).groupBy(*keys)
+    is_new = (F.min("_seen_at") == F.max("_seen_at")).alias("_is_new")
+    return sightings.agg(is_new, *values).where("_is_new").drop("_is_new")
+
+
 class StreamJob(ABC):
     """A job whose tables and checkpoint lie below ``root``. Starting it there again resumes it."""
 

@@ -1,10 +1,12 @@
 """Jobs that turn the comment stream into typed events and online features."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tonegauge.functions.events import store_key
-from tonegauge.functions.text import digest
+from tonegauge.functions.text import digest, online_feature_columns
 from tonegauge.operators.events import (
     accepted_events,
     decode_records,
@@ -13,9 +15,10 @@ from tonegauge.operators.events import (
     latest_messages,
     storable_events,
 )
+from tonegauge.operators.requests import feature_lookup
 from tonegauge.schemas import COMMENT_EVENTS, EVENTS
 from tonegauge.sources.batch_tables import BatchTable, KeyedTable
-from tonegauge.streaming.base import AppendJob, EventLogJob, StatefulJob
+from tonegauge.streaming.base import AppendJob, EventLogJob, StatefulJob, first_sightings
 
 ONLINE_FEATURES = (
     "comment_text string, comment_length int, uppercase_ratio double, exclamation_count int, "
@@ -43,28 +46,45 @@ class FeatureHistory(AppendJob):
 
 
 class OnlineFeatureStore(EventLogJob):
-    """Keeps the features of the last record logged for each comment id.
+    """Keeps the features of the last record logged for each comment id, by ``arrival_order``.
 
     Nothing expires and other jobs must read it, so the store is a table and not stream state.
     """
 
-    def __init__(self, spark: SparkSession, root: str, strict: bool = False):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        strict: bool = False,
+        arrival_order: Sequence[str] = ("seq",),
+    ):
         super().__init__(spark, root, strict)
-        self.store = KeyedTable(spark, f"{root}/store", _FEATURES, ["id"], [F.col("seq")])
+        self.arrival_order = arrival_order
+        schema = f"{_FEATURES}, arrived_at timestamp"
+        # arrived_at is stored only if it is part of the order, so a reader need not know the order.
+        precedence = [F.col("arrived_at"), F.col("seq")]
+        self.store = KeyedTable(spark, f"{root}/store", schema, ["id"], precedence)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         with self.usable_events(batch, batch_id) as events:
-            self.store.upsert(batch_id, event_features(latest_messages(events)))
+            latest = latest_messages(events, self.arrival_order)
+            features = latest.select("*", *online_feature_columns("message")).drop("message")
+            self.store.upsert(batch_id, features)
 
     def result(self) -> DataFrame:
-        return self.store.read().select(store_key("id"), "*").drop("seq", "id")
+        return self.store.read().select(store_key("id"), "*").drop("seq", "id", "arrived_at")
+
+    def lookup(self, requests: DataFrame) -> DataFrame:
+        """The stored text, if any, for each row of ``request_id`` and ``comment_id``."""
+        texts = self.store.read().withColumnRenamed("comment_text", "message")
+        return feature_lookup(requests, texts)
 
 
 class EventDeduplicator(StatefulJob):
-    """Appends the first copy of each event. Micro-batches must come in ``seq`` order.
+    """Appends the first copy of each event: the least ``seq`` in the first batch that has it.
 
-    A retry can come at any time, so there is no watermark. The state is a hash and a position
-    per event, not its text, and being an aggregate it folds copies together before the shuffle.
+    A retry can come at any time, so there is no watermark. The state holds a hash per event, not
+    its text; the events travel beside the state's verdicts and are matched with them per batch.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -74,7 +94,7 @@ class EventDeduplicator(StatefulJob):
     def transform(self, events: DataFrame) -> DataFrame:
         events = storable_events(events).select("seq", "id", "user_id", "message", "ts")
         content = F.to_json(F.struct("id", "user_id", "message", F.unix_micros("ts").alias("ts")))
-        seen = events.groupBy(digest(content)).agg(F.min("seq").alias("first_seq"))
+        seen = first_sightings(events, [digest(content)], F.min("seq").alias("first_seq"))
         return events.unionByName(seen.select("first_seq"), allowMissingColumns=True)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:

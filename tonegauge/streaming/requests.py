@@ -12,7 +12,7 @@ from tonegauge.operators.requests import first_arrivals
 from tonegauge.operators.service_metrics import SCRAPE_SECONDS
 from tonegauge.session import cached
 from tonegauge.sources.batch_tables import BatchTable, KeyedTable
-from tonegauge.streaming.base import BatchJob, StatefulJob
+from tonegauge.streaming.base import BatchJob, StatefulJob, first_sightings
 
 _REQUEST_COLUMNS = ("request_id", "comment_id", "received_at")
 _EVENT_COLUMNS = ("seq", "id", "message", "arrived_at")
@@ -30,16 +30,9 @@ class ServiceMetrics(StatefulJob):
         self.metrics = KeyedTable(spark, f"{root}/metrics", schema, ["window_start"])
 
     def transform(self, requests: DataFrame) -> DataFrame:
-        """Pass on the requests that are new: those first seen in the batch that last saw them.
-
-        This is ``dropDuplicates`` written as an aggregate, which folds copies before the shuffle.
-        """
-        calls = requests.withColumn("seen_at", F.current_timestamp()).groupBy(
-            "request_id",
-            interval_start("received_at", self.interval).alias("window_start"),
-            success_latency_ms().alias("latency"),
-        )
-        return calls.agg((F.min("seen_at") == F.max("seen_at")).alias("is_new")).where("is_new")
+        window_start = interval_start("received_at", self.interval).alias("window_start")
+        latency = success_latency_ms().alias("latency")
+        return first_sightings(requests, ["request_id", window_start, latency])
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         increments = batch.groupBy("window_start").agg(
