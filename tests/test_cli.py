@@ -4,6 +4,7 @@ import pytest
 
 from tests.helpers import assert_matches_sql, frame
 from tonegauge.cli import build_parser, main
+from tonegauge.operators.joins import BROADCAST_SETTING
 from tonegauge.queries import serving_sql, streams_sql
 from tonegauge.schemas import CSV_RECORDS
 from tonegauge.sources.csv_files import unpack_deliveries
@@ -30,6 +31,13 @@ def test_help_lists_the_commands():
     assert "feature-store" in build_parser().format_help()
 
 
+def test_settings_reach_the_session_and_unknown_queries_are_named(spark, configure, run, capsys):
+    configure({BROADCAST_SETTING: "1"})
+    assert run(f"--conf {BROADCAST_SETTING}=123 query --name nothing --data {{data}}") == 1
+    assert spark.conf.get(BROADCAST_SETTING) == "123"
+    assert "roc_curve" in capsys.readouterr().err
+
+
 def test_stage_by_stage_from_csv_to_scores(spark, run, tmp_path, capsys):
     assert run("ingest --csv {csv} --lake {tmp}/lake") == 0
     assert run("silver --lake {tmp}/lake") == 0

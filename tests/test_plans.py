@@ -10,7 +10,7 @@ from tonegauge.operators.joins import BROADCAST_SETTING
 from tonegauge.operators.layers import gold_features, silver_comments
 from tonegauge.operators.scoring import predict
 from tonegauge.operators.tfidf import as_documents, term_counts
-from tonegauge.queries import common, evaluation, service
+from tonegauge.queries import common, evaluation, service, training
 from tonegauge.schemas import SCORES
 
 
@@ -47,6 +47,14 @@ def test_term_counts_tokenize_once(spark, folder):
     assert plan_of(term_counts(documents)).count("regexp_extract_all") == 1
 
 
+@pytest.mark.parametrize("query", [training.stratified_split, evaluation.ranking_metrics])
+def test_a_sliced_window_scans_and_aggregates_its_input_once(spark, folder, query):
+    result = query(spark, folder)
+    result.collect()
+    final_plan = plan_of(result).partition("Initial Plan")[0]
+    assert final_plan.count("FileScan") == 1 and "ReusedExchange" in final_plan
+
+
 def test_a_payload_is_parsed_once(spark, folder):
     rejects = rejected_records(decode_records(common.event_log(spark, folder).read()))
     assert plan_of(rejects).count("from_json") == 1

@@ -230,6 +230,8 @@ def test_a_better_model_is_promoted_once_and_the_running_scorer_switches(spark,
         crash_after_writing(retrainer(), deliveries.deliver(delivery(3)))
         decisions = retrainer().catch_up(deliveries.deliver(delivery(4)))
         frame(spark, [record(2, "zorp")], SCHEMAS[log.table]).write.parquet(str(log.path), "append")
+        # The first call can be answered by a trigger that looked before the file was there.
+        scoring.processAllAvailable()
         scoring.processAllAvailable()
     finally:
         scoring.stop()

@@ -43,6 +43,14 @@ OPTION_HELP = {
 def build_parser() -> argparse.ArgumentParser:
     """A parser whose options are the keyword parameters of the commands."""
     parser = argparse.ArgumentParser("tonegauge", description="Comment-toxicity jobs on Spark.")
+    parser.add_argument(
+        "--conf",
+        action="append",
+        default=[],
+        type=lambda setting: setting.partition("=")[::2],
+        metavar="KEY=VALUE",
+        help="a Spark setting; it also overrides the library's defaults",
+    )
     subcommands = parser.add_subparsers(required=True, metavar="COMMAND")
     for command in COMMANDS:
         summary = inspect.getdoc(command)
@@ -54,11 +62,11 @@ def build_parser() -> argparse.ArgumentParser:
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command and return the exit status."""
     options = vars(build_parser().parse_args(arguments))
-    command = options.pop("command")
+    command, settings = options.pop("command"), dict(options.pop("conf"))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("tonegauge").setLevel(logging.INFO)
     try:
-        command(build_session(), **options)
+        command(build_session(settings), **options)
     except TonegaugeError as error:
         print(f"tonegauge: {error}", file=sys.stderr)
         return 1

@@ -58,7 +58,7 @@ def streak_heads(scored: DataFrame, length: int) -> DataFrame:
         scored,
         by=["user_id"],
         order=[F.desc("seq")],
-        slices=hot_key_slices(scored, ["user_id"], -F.col("seq")),
+        slices=hot_key_slices(scored, ["user_id"], F.bitwise_not("seq")),
         minima={"ended_by": unflagged_seq},
     )
     starts = top_per_group(runs.where(flagged), ["user_id", "ended_by"], ["seq"], length, "place")

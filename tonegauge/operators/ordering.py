@@ -45,7 +45,7 @@ def hot_key_slices(rows: DataFrame, keys: Sequence[Column | str], value: Column)
 def hash_slices(spark: SparkSession, hex_hash: str) -> Column:
     """Slice numbers that rise with a hex hash. Hashes are uniform, so no data has to be read."""
     leading = F.conv(F.substring(hex_hash, 1, 8), 16, 10).cast("bigint")
-    return F.shiftright(leading * slice_count(spark), 32)
+    return _never_null(F.shiftright(leading * slice_count(spark), 32))
 
 
 def running(
@@ -124,4 +124,9 @@ def _sampled_slices(rows: DataFrame, value: Column, n_rows: int) -> Column:
     sample = rows.select(number.alias("value")).dropna().sample(share, seed=0).toArrow()
     values = np.sort(sample["value"].to_numpy())
     cuts = np.unique(values[np.arange(1, n) * len(values) // n]) if len(values) else values
-    return search_sorted(cuts.tolist(), number)
+    return _never_null(search_sorted(cuts.tolist(), number))
+
+
+def _never_null(slices: Column) -> Column:
+    """Lets the optimizer drop ``running``'s null filter, so its two reads can share a shuffle."""
+    return F.coalesce(slices, F.lit(0))

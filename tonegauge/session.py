@@ -21,13 +21,15 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # A micro-batch or training pass generates more classes than the default cache holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
-    # Recording the Python call site of every expression doubles the time to build a plan.
+    # The plan is described anew after every adaptive stage; the short form is much cheaper.
+    "spark.sql.ui.explainMode": "simple",
+    # Recording the Python call site of every expression slows down building a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
-    """A UTC session. Master, memory and credentials come from ``spark-submit`` or ``settings``."""
+    """A session with ``SESSION_DEFAULTS``, unless ``settings`` say otherwise."""
     return SparkSession.builder.config(map={**SESSION_DEFAULTS, **(settings or {})}).getOrCreate()
 
 

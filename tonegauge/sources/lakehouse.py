@@ -102,8 +102,12 @@ class Lakehouse:
             self.spark.catalog.createTable(name, path=location, source="parquet")
 
     def _create_namespace(self, name: str) -> None:
-        namespace = self._qualified(name).rpartition(".")[0]
-        self.spark.sql("CREATE NAMESPACE IF NOT EXISTS IDENTIFIER(:name)", {"name": namespace})
+        namespace = name.rpartition(".")[0]
+        statement = f"CREATE NAMESPACE IF NOT EXISTS {self._qualified(namespace)}"
+        if self.catalog:
+            self.spark.sql(statement)
+        else:
+            self.spark.sql(f"{statement} LOCATION :folder", {"folder": self._location(namespace)})
 
     def _location(self, name: str) -> str:
         return files.qualify(self.spark, self.path(name))

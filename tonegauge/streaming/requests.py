@@ -70,7 +70,8 @@ class FeatureWaiter(BatchJob):
             f"{root}/outcomes",
             "request_id bigint, event_seq bigint, comment_text string, ready_at timestamp",
             keys=["request_id"],
-            precedence=[-F.col("event_seq")],
+            # The least event_seq wins, and any match beats a timeout.
+            precedence=[F.bitwise_not("event_seq")],
         )
 
     def transform(self, requests: DataFrame, events: DataFrame) -> DataFrame:
