@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 
 from tests.awkward_data import csv_line
 from tests.helpers import assert_rows, at, frame, tuples
-from tonegauge.errors import ValidationFailed
+from tonegauge.errors import TonegaugeError, ValidationFailed
 from tonegauge.operators import layers, profiling, quality
 from tonegauge.plans import refinery
 from tonegauge.plans.deliveries import (
@@ -151,6 +151,14 @@ def test_sql_sees_the_layers_of_its_own_lakehouse(spark, lake, tmp_path):
     assert tuples(other.layer_sql(joined)) == [("theirs", at(0))]
 
 
+def test_a_managed_table_of_the_same_name_is_not_destroyed(spark, lake):
+    spark.sql("CREATE NAMESPACE IF NOT EXISTS theirs")
+    spark.range(3).write.saveAsTable("theirs.comments")
+    with pytest.raises(TonegaugeError, match="no external table"):
+        lake.table_replace("theirs.comments", spark.range(1))
+    assert spark.table("theirs.comments").count() == 3
+
+
 def test_rerunning_a_load_replaces_its_output_and_no_other(spark, lake):
     def texts(name):
         return tuples(spark.read.parquet(lake.path(name)).select("load_date", "comment_text"))
@@ -173,6 +181,8 @@ def test_merging_continues_with_the_first_load_not_yet_applied(spark, tmp_path):
         gold = IncrementalGold(spark, str(tmp_path))
         gold.start(corpus)
         assert gold.apply(dated(spark, *offered)) == applied
+    with pytest.raises(TonegaugeError, match="comes after"):
+        gold.apply(dated(spark, (date(2025, 1, 1), "old", 1.0)))
     merged = gold.read().select("comment_text", "toxicity", "last_load_date", "change_type")
     assert tuples(merged) == [
         ("new", 0.3, TUESDAY, "inserted"),

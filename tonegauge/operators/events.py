@@ -14,7 +14,9 @@ from tonegauge.functions.events import (
     request_id,
 )
 from tonegauge.functions.times import MICROS_PER_SECOND
+from tonegauge.operators.joins import salted_lookup
 from tonegauge.operators.ordering import hot_key_slices, range_slices, running
+from tonegauge.session import materialize
 
 ALLOWED_LATENESS_SECONDS = 5
 
@@ -96,11 +98,15 @@ def id_collisions(events: DataFrame) -> DataFrame:
     writes = storable_events(events).select(
         "id", "seq", "user_id", text.digest("message").alias("text")
     )
+    # Most ids occur once; leaving them out early spares them a sort and two distinct counts.
+    reused = events.groupBy("id").count().where(F.col("count") > 1)
+    suspects = salted_lookup(writes, reused, "id", spread_by="seq").dropna(subset="count")
+    suspects = materialize(suspects.drop("count"))
     in_order = running(
-        writes,
+        suspects,
         by=["id"],
         order=["seq"],
-        slices=hot_key_slices(events, ["id"], F.col("seq")),
+        slices=hot_key_slices(suspects, ["id"], F.col("seq")),
         maxima={"previous": F.struct("seq", "text")},
         exclusive=True,
     )

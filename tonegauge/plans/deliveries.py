@@ -8,6 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tonegauge.errors import TonegaugeError
 from tonegauge.operators.layers import gold_features, rated_corpus, silver_comments
 from tonegauge.operators.quality import SILVER_SUITE, validate_suite
 from tonegauge.session import materialize, scratch_folder
@@ -19,6 +20,8 @@ LOAD_REPORTS = "quality.loads"
 LOAD_FEATURES = "gold.load_features"
 FAILED_LOADS = "quarantine.loads"
 
+# The batch that holds the starting table; a load's batch is the ordinal of its date.
+_START = 0
 _MERGED_GOLD = (
     "comment_id string, comment_text string, comment_length int, word_count int, "
     "uppercase_ratio double, exclamation_count int, toxicity double, feature_timestamp timestamp, "
@@ -71,18 +74,24 @@ class IncrementalGold:
         """Write the starting table from a rated corpus, unless the table has begun already."""
         if not self.table.changes.batch_ids():
             origin = {"last_load_date": F.lit(None).cast("date"), "change_type": F.lit("kept")}
-            self.table.upsert(0, gold_features(corpus).withColumns(origin))
+            self.table.upsert(_START, gold_features(corpus).withColumns(origin))
 
     def apply(self, deliveries: DataFrame) -> list[date]:
-        """Upsert the loads after the last one applied, in date order, and return their dates.
+        """Upsert the loads not yet applied, in date order, and return their dates.
 
-        Loads up to that date count as applied, so the same deliveries can be offered again.
+        The same deliveries can be offered again. A new load older than an applied one is an error,
+        because it would overwrite newer ratings.
         """
-        last_applied = max(self.table.changes.batch_ids(), default=0)
-        if last_applied:
-            deliveries = deliveries.where(F.col("load_date") > date.fromordinal(last_applied))
-        pending = self._stage(deliveries)
+        batches = self.table.changes.batch_ids()
+        applied = [date.fromordinal(batch) for batch in batches if batch != _START]
+        is_new = ~F.col("load_date").isin(applied)
+        if applied and _START not in batches:
+            # Retention has removed the oldest batches, whose loads are all in the snapshot.
+            is_new &= F.col("load_date") > applied[0]
+        pending = self._stage(deliveries.where(is_new))
         days = sorted(row[0] for row in pending.select("last_load_date").distinct().collect())
+        if days and applied and days[0] < applied[-1]:
+            raise TonegaugeError(f"the load of {days[0]} comes after that of {applied[-1]}")
         for day in days:
             self.table.upsert(day.toordinal(), pending.where(F.col("last_load_date") == day))
         return days

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tonegauge.operators.ordering import range_slices, running
 from tonegauge.schemas import TOPIC_RECORDS
+from tonegauge.session import materialize
 from tonegauge.sources.batch_tables import BatchTable
 from tonegauge.sources.tables import parquet_stream, scan_or_empty
 
@@ -49,6 +50,7 @@ class FolderLog:
     def publish(self, events: DataFrame, order: str) -> None:
         """Append each ``payload`` in the order of a unique number column. One writer at a time."""
         end = self._end().first().seq or 0
+        events = materialize(events.select(order, "payload"))
         slices = range_slices(events, F.col(order))
         numbered = running(events, order=[order], slices=slices, sums={"offset": F.lit(1)})
         numbered.select(

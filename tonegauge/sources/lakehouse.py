@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tonegauge.errors import TonegaugeError
 from tonegauge.sources import files
 from tonegauge.sources.tables import parquet_scan, write_table
 
@@ -51,7 +52,8 @@ class Lakehouse:
         stored = write_table(rows, self.path(name), "overwrite")
         with _CATALOG_LOCK:
             self._create_namespace(name)
-            self.spark.sql(f"DROP TABLE IF EXISTS {name}")
+            if self._is_registered(name):
+                self.spark.sql(f"DROP TABLE {name}")
             self.spark.catalog.createTable(name, self._location(name), "parquet", stored.schema)
         return stored
 
@@ -95,12 +97,20 @@ class Lakehouse:
         if not files.exists(self.spark, self.path(name)):
             return
         location = self._location(name)
-        if self.spark.catalog.tableExists(name):
+        if self._is_registered(name):
             self.spark.sql(f"ALTER TABLE {name} SET LOCATION :location", {"location": location})
         else:
             self._create_namespace(name)
             self.spark.catalog.createTable(name, path=location, source="parquet")
 
+    def _is_registered(self, name: str) -> bool:
+        """Whether the name points at files. A managed table owns its files and is left alone."""
+        if not self.spark.catalog.tableExists(name):
+            return False
+        if self.spark.catalog.getTable(name).tableType != "EXTERNAL":
+            raise TonegaugeError(f"{name} exists and is no external table; drop or rename it first")
+        return True
+
     def _create_namespace(self, name: str) -> None:
         namespace = name.rpartition(".")[0]
         statement = f"CREATE NAMESPACE IF NOT EXISTS {self._qualified(namespace)}"
