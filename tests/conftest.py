@@ -1,8 +1,11 @@
 """The session and the data folders that the tests share."""
 
+from contextlib import ExitStack
+
 import pytest
 
 from tests.awkward_data import awkward_tables, write_folder
+from tests.helpers import changed_settings
 from tonegauge.session import build_session
 
 
@@ -25,19 +28,8 @@ def spark(tmp_path_factory):
 @pytest.fixture
 def configure(spark):
     """Change session settings for one test."""
-    before = {}
-
-    def apply(settings):
-        for key, value in settings.items():
-            before.setdefault(key, spark.conf.get(key, None))
-            spark.conf.set(key, value)
-
-    yield apply
-    for key, value in reversed(before.items()):
-        if value is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, value)
+    with ExitStack() as stack:
+        yield lambda settings: stack.enter_context(changed_settings(spark, settings))
 
 
 @pytest.fixture(scope="session")

@@ -1,9 +1,9 @@
 """Comparing results and building small inputs."""
 
-import io
 import math
 import os
-from contextlib import redirect_stdout
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from datetime import datetime, timedelta, timezone
 from pathlib import Path
 
@@ -71,9 +71,34 @@ def assert_rows(actual: DataFrame | pa.Table, expected) -> None:
 
 def plan_of(rows: DataFrame) -> str:
     """The physical plan as text."""
-    with redirect_stdout(io.StringIO()) as printed:
-        rows.explain()
-    return printed.getvalue()
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
+@contextmanager
+def changed_settings(spark: SparkSession, settings: dict[str, str]):
+    """Session settings for one block."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
+def run_side_by_side(request, work) -> dict[str, Future]:
+    """Run ``work(name)`` for every selected test that uses the calling fixture, several at a time.
+
+    Small queries leave most cores idle, and sharing a session between threads is worth testing.
+    """
+    tests = (item for item in request.session.items if request.fixturename in item.fixturenames)
+    names = [test.callspec.params["name"] for test in tests]
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(work, name) for name in names}
 
 
 def run_sql(folder: str, statement: str) -> pa.Table:

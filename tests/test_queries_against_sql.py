@@ -1,11 +1,12 @@
 """Every query whose result SQL can state, compared with DuckDB."""
 
 import re
+from functools import partial
 
 import pytest
 from pyspark.sql.types import StructType
 
-from tests.helpers import assert_matches_sql, data_dir, plan_of
+from tests.helpers import assert_matches_sql, changed_settings, data_dir, plan_of, run_side_by_side
 from tonegauge.operators.joins import BROADCAST_SETTING
 from tonegauge.queries import (
     evaluation,
@@ -119,31 +120,39 @@ OPEN_COLUMNS = {
     layers.refine_csv_to_gold: ["feature_timestamp"],
     events.publish_comment_events: ["payload"],
 }
+CASES_BY_NAME = {query.__name__: (query, statement) for query, statement in CASES}
 
-each_case = pytest.mark.parametrize("query, statement", CASES, ids=[q.__name__ for q, _ in CASES])
 
-
-def check(spark, folder, query, statement):
+def check(spark, folder, name):
+    query, statement = CASES_BY_NAME[name]
     result = query(spark, folder)
     assert result.schema.simpleString() == StructType.fromDDL(query.output_schema).simpleString()
     assert not re.search("Cartesian|NestedLoop|BatchEvalPython", plan_of(result))
     assert_matches_sql(result.drop(*OPEN_COLUMNS.get(query, [])), folder, statement)
 
 
-@each_case
-def test_on_the_given_tables(spark, query, statement):
-    check(spark, data_dir("sf0.001"), query, statement)
+@pytest.fixture(scope="module")
+def on_given_tables(request, spark):
+    return run_side_by_side(request, partial(check, spark, data_dir("sf0.001")))
+
+
+@pytest.fixture(scope="module")
+def on_awkward_tables(request, spark, awkward_dir):
+    """With next to no broadcasts, so the paths for large inputs run, and in another time zone."""
+    settings = {
+        BROADCAST_SETTING: "1000",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.session.timeZone": "Asia/Kathmandu",
+    }
+    with changed_settings(spark, settings):
+        return run_side_by_side(request, partial(check, spark, awkward_dir))
+
+
+@pytest.mark.parametrize("name", CASES_BY_NAME)
+def test_on_the_given_tables(on_given_tables, name):
+    on_given_tables[name].result()
 
 
-@each_case
-def test_on_awkward_tables_with_little_broadcast_and_another_time_zone(
-    spark, configure, awkward_dir, query, statement
-):
-    configure(
-        {
-            BROADCAST_SETTING: "1000",
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-            "spark.sql.session.timeZone": "Asia/Kathmandu",
-        }
-    )
-    check(spark, awkward_dir, query, statement)
+@pytest.mark.parametrize("name", CASES_BY_NAME)
+def test_on_awkward_tables(on_awkward_tables, name):
+    on_awkward_tables[name].result()

@@ -3,7 +3,7 @@
 import pytest
 
 from tests.awkward_data import write_folder
-from tests.helpers import tuples
+from tests.helpers import run_side_by_side, tuples
 from tonegauge.queries import all_queries
 
 REGISTRY = ("model_versions", "model_terms", "stage_changes")
@@ -29,9 +29,10 @@ ROWS_WITHOUT_DATA = {
 
 
 @pytest.fixture(scope="module")
-def only_models(spark, awkward, tmp_path_factory):
+def rows_without_data(request, spark, awkward, tmp_path_factory):
     tables = {name: awkward[name] for name in REGISTRY}
-    return write_folder(tmp_path_factory.mktemp("empty"), tables)
+    folder = write_folder(tmp_path_factory.mktemp("empty"), tables)
+    return run_side_by_side(request, lambda name: all_queries()[name](spark, folder).collect())
 
 
 @pytest.fixture(scope="module")
@@ -42,11 +43,11 @@ def nothing_toxic_or_staged(spark, awkward, tmp_path_factory):
 
 
 @pytest.mark.parametrize("name", all_queries())
-def test_empty_tables(spark, awkward, only_models, name):
+def test_empty_tables(awkward, rows_without_data, name):
     expected = ROWS_WITHOUT_DATA.get(name, 0)
     if name == "incremental_model_update":
         expected = sum(version == 3 for version, *_ in awkward["model_terms"])
-    assert len(all_queries()[name](spark, only_models).collect()) == expected
+    assert len(rows_without_data[name].result()) == expected
 
 
 @pytest.mark.parametrize(
