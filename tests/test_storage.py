@@ -30,24 +30,31 @@ def test_a_batch_is_written_once_and_an_unfinished_one_is_invisible(spark, tmp_p
     assert tuples(table.read()) == [("a", 1), ("b", 2)]
 
 
-def test_a_keyed_table_follows_a_dictionary_through_compactions(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), PAIRS, ["key"], compact_every=3)
+def test_a_keyed_table_follows_a_dictionary_through_merges_and_replays(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), PAIRS, ["key"], fan_in=2)
     states = [{}]
     for batch in range(8):
-        changed = {f"k{batch % 5}": batch, f"k{batch * 2 % 5 + 5}": batch}
+        changed = {f"k{batch % 5}": batch, f"only in {batch}": batch}
         removed = {f"k{(batch + 3) % 5}": 0}
-        table.upsert(batch, *(frame(spark, rows.items(), PAIRS) for rows in (changed, removed)))
+        for _ in range(2):
+            table.upsert(batch, *(frame(spark, rows.items(), PAIRS) for rows in (changed, removed)))
         states.append({k: v for k, v in (states[-1] | changed).items() if k not in removed})
         assert dict(tuples(table.read())) == states[-1]
-    assert dict(tuples(table.read(before=5))) == states[5]
-    assert len(table.read().inputFiles()) < len(list(tmp_path.glob("changes/*/*.parquet")))
+    assert dict(tuples(table.read(before=7))) == states[7]
 
-    superseded = [str(Path(folder).relative_to(tmp_path)) for folder in table.superseded_folders()]
-    assert superseded == ["snapshots/batch_id=2", *(f"changes/batch_id={i}" for i in range(6))]
+    def folders(rows):
+        return {str(Path(file.removeprefix("file://")).parent) for file in rows.inputFiles()}
+
+    assert folders(table.read()) == {f"{tmp_path}/level=3/batch_id=7"}
+    needed = folders(table.read(before=7)) | set(map(str, tmp_path.glob("*/batch_id=7")))
+    assert set(table.superseded_folders()) == set(map(str, tmp_path.glob("*/*"))) - needed
+
+    recent = spark.read.parquet(f"{tmp_path}/level=1/batch_id=5")
+    assert recent.where("key = 'only in 0'").isEmpty()
 
 
 def test_precedence_beats_the_order_of_writing(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), PAIRS, ["key"], [F.col("value")], compact_every=2)
+    table = KeyedTable(spark, str(tmp_path), PAIRS, ["key"], [F.col("value")], fan_in=2)
     for batch, value in enumerate([5, None, 3]):
         table.upsert(batch, frame(spark, [("a", value)], PAIRS))
     assert tuples(table.read()) == [("a", 5)]

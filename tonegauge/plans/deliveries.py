@@ -86,7 +86,7 @@ class IncrementalGold:
         applied = [date.fromordinal(batch) for batch in batches if batch != _START]
         is_new = ~F.col("load_date").isin(applied)
         if applied and _START not in batches:
-            # Retention has removed the oldest batches, whose loads are all in the snapshot.
+            # Retention has removed the oldest batches, whose loads are all in merged parts.
             is_new &= F.col("load_date") > applied[0]
         pending = self._stage(deliveries.where(is_new))
         days = sorted(row[0] for row in pending.select("last_load_date").distinct().collect())

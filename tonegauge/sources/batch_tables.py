@@ -2,15 +2,16 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from tonegauge.operators.frames import empty_frame, top_per_group
+from tonegauge.operators.frames import empty_frame, top_per_group, union_all
 from tonegauge.session import cached
 from tonegauge.sources import files
 
-_PREFIX = "batch_id="
 _REMOVED = "_removed"
 
 
@@ -32,8 +33,7 @@ class BatchTable:
 
     def batch_ids(self, before: int | None = None) -> list[int]:
         """The complete batches in ascending order."""
-        names = files.children(self.spark, self.path)
-        found = sorted(int(name[len(_PREFIX) :]) for name in names if name.startswith(_PREFIX))
+        found = _numbered_folders(self.spark, self.path, "batch_id")
         found = [batch_id for batch_id in found if before is None or batch_id < before]
         # Batches are written in order, so only the newest can be unfinished.
         return found if not found or self.has(found[-1]) else found[:-1]
@@ -62,14 +62,21 @@ class BatchTable:
 
     def folder(self, batch_id: int) -> str:
         """Where a batch is kept."""
-        return f"{self.path}/{_PREFIX}{batch_id}"
+        return f"{self.path}/batch_id={batch_id}"
+
+
+class _Part(NamedTuple):
+    """One folder of a keyed table, named after the newest batch in it."""
+
+    level: int
+    batch_id: int
 
 
 class KeyedTable:
     """A table with one current row per non-null key, for file systems that have no ``MERGE``.
 
-    An upsert writes only the rows that changed. Every ``compact_every`` batches the current rows
-    are written as a snapshot, so a read combines one snapshot with a bounded number of changes.
+    An upsert writes only the rows that changed, as one part. Every ``fan_in`` parts are merged
+    into one of the next level, so a row is rewritten a few times in all and a read has few parts.
     The row with the greatest ``precedence`` is current, and among equals the latest written.
     """
 
@@ -80,14 +87,15 @@ class KeyedTable:
         schema: str,
         keys: Sequence[str],
         precedence: Sequence[Column] = (),
-        compact_every: int = 16,
+        fan_in: int = 16,
     ):
+        self.spark = spark
+        self.path = path
+        self.schema = schema
         self.keys = list(keys)
         self.precedence = list(precedence)
-        self.compact_every = compact_every
-        stored = f"{schema}, {_REMOVED} boolean"
-        self.changes = BatchTable(spark, f"{path}/changes", stored)
-        self.snapshots = BatchTable(spark, f"{path}/snapshots", stored)
+        self.fan_in = fan_in
+        self.changes = self._level(0)
 
     def upsert(self, batch_id: int, rows: DataFrame, removed: DataFrame | None = None) -> None:
         """Insert or update ``rows`` and delete ``removed``; together they hold each key once."""
@@ -95,9 +103,9 @@ class KeyedTable:
         if removed is not None:
             changes = changes.unionByName(removed.withColumn(_REMOVED, F.lit(True)))
         self.changes.write(batch_id, changes)
-        if len(self._live_batches(batch_id + 1)[1]) >= self.compact_every:
-            current = self.read(before=batch_id + 1)
-            self.snapshots.write(batch_id, current.withColumn(_REMOVED, F.lit(False)))
+        level = 0
+        while self._merge_level(level, batch_id):
+            level += 1
 
     def add(self, batch_id: int, increments: DataFrame) -> None:
         """Add to the stored totals, for a table whose other columns are all sums."""
@@ -114,41 +122,77 @@ class KeyedTable:
         ``among`` holds key columns and limits the result to its values. ``where`` is pushed into
         the scan; once true for a key, it must stay true for that key's later rows.
         """
-        snapshot, changes = self._live_batches(before)
-        oldest = self.snapshots.scan(snapshot) if snapshot else self.changes.scan(changes[:1])
-        later = changes if snapshot else changes[1:]
 
-        def narrowed(rows: DataFrame) -> DataFrame:
-            rows = rows if where is None else rows.where(where)
+        def narrowed(parts: Sequence[_Part]) -> DataFrame:
+            rows = self._scan(parts) if where is None else self._scan(parts).where(where)
             return rows if among is None else rows.join(among.distinct(), among.columns, "semi")
 
-        rows = narrowed(oldest)
-        if later:
-            rows = self._overlay(rows, narrowed(self.changes.scan(later)))
-        return rows.where(~F.col(_REMOVED)).select(*oldest.drop("batch_id", _REMOVED).columns)
+        parts = self._live_parts(before)
+        if len(parts) <= 1:
+            rows = narrowed(parts)
+        elif self.precedence:
+            rows = self._current(narrowed(parts))
+        else:
+            # The oldest part is the largest. It stays unshuffled if the rest can be broadcast.
+            later = narrowed(parts[1:])
+            untouched = narrowed(parts[:1]).join(later, self.keys, "left_anti")
+            rows = untouched.unionByName(self._current(later))
+        return rows.where(~F.col(_REMOVED)).select(*StructType.fromDDL(self.schema).names)
 
     def superseded_folders(self) -> list[str]:
         """What no read needs any more, for a retention job to remove; this class never deletes.
 
-        A replay of the newest batch reads the table as it stood before, so that state is kept.
+        A replay of the newest batch needs its own folders and the table as it stood before.
         """
         newest = max(self.changes.batch_ids(), default=0)
-        (snapshot,) = self.snapshots.batch_ids(before=newest)[-1:] or (-1,)
-        snapshots = map(self.snapshots.folder, self.snapshots.batch_ids(before=snapshot))
-        return [*snapshots, *map(self.changes.folder, self.changes.batch_ids(before=snapshot + 1))]
-
-    def _overlay(self, oldest: DataFrame, later: DataFrame) -> DataFrame:
+        needed = set(self._live_parts(before=newest))
+        return [
+            self._level(level).folder(batch_id)
+            for level in self._levels()
+            for batch_id in self._level(level).batch_ids(before=newest)
+            if (level, batch_id) not in needed
+        ]
+
+    def _merge_level(self, level: int, batch_id: int) -> bool:
+        """Merge a level's parts if it is full; tell whether any higher level has parts."""
+        live = self._live_parts(before=batch_id + 1)
+        own = [part for part in live if part.level == level]
+        has_older = live[0].level > level
+        if len(own) < self.fan_in:
+            return has_older
+        merged = self._current(self._scan(own))
+        # A deletion must be remembered for as long as an older part may hold the row.
+        kept = merged if has_older else merged.where(~F.col(_REMOVED))
+        self._level(level + 1).write(batch_id, kept)
+        return True
+
+    def _live_parts(self, before: int | None) -> list[_Part]:
+        """The parts that no merged part covers, oldest first."""
+        parts = []
+        for level in reversed(self._levels()):
+            covered = parts[-1].batch_id if parts else -1
+            batch_ids = self._level(level).batch_ids(before)
+            parts += [_Part(level, batch_id) for batch_id in batch_ids if batch_id > covered]
+        return parts
+
+    def _scan(self, parts: Sequence[_Part]) -> DataFrame:
+        return union_all(
+            self._level(level).scan([part.batch_id for part in parts if part.level == level])
+            for level in sorted({part.level for part in parts}) or [0]
+        )
+
+    def _current(self, rows: DataFrame) -> DataFrame:
         order = [column.desc_nulls_last() for column in (*self.precedence, F.col("batch_id"))]
+        return top_per_group(rows, self.keys, order, 1, "_place").drop("_place")
+
+    def _levels(self) -> list[int]:
+        return _numbered_folders(self.spark, self.path, "level")
 
-        def current(rows: DataFrame) -> DataFrame:
-            return top_per_group(rows, self.keys, order, 1, "_place").drop("_place")
+    def _level(self, level: int) -> BatchTable:
+        schema = f"{self.schema}, {_REMOVED} boolean"
+        return BatchTable(self.spark, f"{self.path}/level={level}", schema)
 
-        if self.precedence:
-            return current(oldest.unionByName(later))
-        # While the changes are small enough to broadcast, this leaves the snapshot unshuffled.
-        return oldest.join(later, self.keys, "left_anti").unionByName(current(later))
 
-    def _live_batches(self, before: int | None) -> tuple[list[int], list[int]]:
-        snapshot = self.snapshots.batch_ids(before)[-1:]
-        changes = self.changes.batch_ids(before)
-        return snapshot, [change for change in changes if not snapshot or change > snapshot[0]]
+def _numbered_folders(spark: SparkSession, parent: str, column: str) -> list[int]:
+    names = (name.partition("=") for name in files.children(spark, parent))
+    return sorted(int(number) for name, _, number in names if name == column)
