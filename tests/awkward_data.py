@@ -158,7 +158,8 @@ def _requests(rng: random.Random, events: list[tuple]) -> list[tuple]:
         comment_id = "never-sent" if rng.random() < 0.05 else event_id
         received_at = arrived_at - lead
         requests.append((number, comment_id, "u_1", message or "", wait, received_at, latency))
-    return _with_copies(rng, requests + requests[:1] * 100)
+    flood = [(1_000 + number, *requests[1][1:]) for number in range(100)]
+    return _with_copies(rng, requests + flood + requests[:1] * 150)
 
 
 def _run_scores(rng: random.Random) -> list[tuple]:

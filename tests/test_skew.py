@@ -89,7 +89,8 @@ def test_salted_lookup_is_a_left_join_that_spreads_the_hot_key(skewed, configure
 def test_a_vocabulary_is_broadcast_only_within_the_budget(skewed, configure, budget, shuffles):
     configure({BROADCAST_SETTING: budget})
     tokens = skewed.select("id", F.col("key").alias("term"))
-    vocabulary = tokens.where("term <> '5'").groupBy("term").agg((1 / F.count("*")).alias("idf"))
+    idf = F.log(N_ROWS / F.count("*")).alias("idf")
+    vocabulary = tokens.where("term <> '5'").groupBy("term").agg(idf)
     index = TermIndex(vocabulary)
     attached = index.attach(tokens)
     assert ("SortMergeJoin" in plan_of(attached)) == shuffles

@@ -107,7 +107,7 @@ def class_statistics(
 
     idfs = [smoothed_idf(F.count(label[i]), sum(sizes[i])).alias(f"idf_{i}") for i in sets]
     vocabulary = materialize(term_counts(tagged).groupBy("term").agg(*idfs))
-    index = TermIndex(vocabulary, rarity=F.coalesce(*(f"idf_{i}" for i in sets)))
+    index = TermIndex(vocabulary, idf=F.coalesce(*(f"idf_{i}" for i in sets)))
     measured = with_lengths(tagged, index, key, {f"length_{i}": f"idf_{i}" for i in sets})
 
     # A weight is tf * idf / length, and idf is the same in every summand of a term.

@@ -14,7 +14,9 @@ from tonegauge.session import materialize
 BROADCAST_SETTING = "spark.tonegauge.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 256 << 20
 
-_COMMON_TERM_BYTES = 64
+# A vocabulary is measured in bands of IDF; no corpus is large enough to fill the last.
+_BANDS_PER_IDF = 16
+_LAST_BAND = 64 * _BANDS_PER_IDF
 _PENDING = "_pending"
 
 
@@ -29,24 +31,24 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     Left to itself, Spark learns the size of an aggregate only after shuffling the other side.
     """
     stored = materialize(rows)
-    _, n_bytes = _measure(stored)
+    (n_bytes,) = stored.agg(total(_row_bytes(stored))).first()
     return F.broadcast(stored) if n_bytes <= broadcast_budget(rows.sparkSession) else stored
 
 
-def salted_lookup(rows: DataFrame, table: DataFrame, key: str, spread_by: str) -> DataFrame:
+def salted_lookup(rows: DataFrame, table: DataFrame, *keys: str, spread_by: str) -> DataFrame:
     """Left join ``rows`` to a ``table`` with one row per key, however often ``rows`` repeat a key.
 
     The rows of a hot key, null included, are salted by ``spread_by``, and only that key's table
     row is copied. Unlike adaptive skew handling, this also works when ``table`` is an aggregate.
     ``rows`` is read twice, so store it if it is costly.
     """
-    hot = HotKeys(rows, [key])
+    hot = HotKeys(rows, keys)
     if not hot.n_rows:
-        return rows.join(table, key, "left")
+        return rows.join(table, list(keys), "left")
     n_salts = hot.slices_needed()
     salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), n_salts))
     copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
-    return salted.join(copies, [key, "_salt"], "left").drop("_salt")
+    return salted.join(copies, [*keys, "_salt"], "left").drop("_salt")
 
 
 class TermIndex:
@@ -57,18 +59,20 @@ class TermIndex:
     shuffled to the rare terms, where adaptive execution splits any unknown word that is hot.
     """
 
-    def __init__(self, table: DataFrame, rarity: Column | None = None, on: Sequence[str] = ()):
+    def __init__(self, table: DataFrame, idf: Column | None = None, on: Sequence[str] = ()):
         self.table = table
         self.keys = [*on, "term"]
-        self.n_terms, n_bytes = _measure(table)
-        budget = broadcast_budget(table.sparkSession)
+        idf = F.col("idf") if idf is None else idf
+        band = F.least(F.floor(idf * _BANDS_PER_IDF), F.lit(_LAST_BAND))
+        bands = sorted(table.groupBy(band).agg(F.count("*"), F.sum(_row_bytes(table))).collect())
+        self.n_terms = sum(n_terms for _, n_terms, _ in bands)
         self._is_common = None
-        if n_bytes > budget:
-            rarity = F.col("idf") if rarity is None else rarity
-            share = min(1.0, budget / (_row_bytes(table) + _COMMON_TERM_BYTES) / self.n_terms)
-            rarities = table.select(rarity.alias("rarity"))
-            (cut,) = rarities.approxQuantile("rarity", [share * 0.75], share * 0.25)
-            self._is_common = (rarity < cut) & (F.octet_length("term") <= _COMMON_TERM_BYTES)
+        room = broadcast_budget(table.sparkSession)
+        for number, _, n_bytes in bands:
+            room -= n_bytes
+            if room < 0:
+                self._is_common = band < number
+                break
 
     def attach(self, occurrences: DataFrame) -> DataFrame:
         """Add the vocabulary's columns to rows with a ``term``; null where the term is unknown.
@@ -118,13 +122,8 @@ class TermIndex:
         return self.table.where(~self._is_common).hint("merge")
 
 
-def _measure(rows: DataFrame) -> tuple[int, int]:
-    """The number of rows and the bytes they would take in a hash table."""
-    texts = [F.octet_length(name) for name, kind in rows.dtypes if kind in ("string", "binary")]
-    n_rows, *text_bytes = rows.agg(F.count("*"), *map(total, texts)).first()
-    return n_rows, n_rows * _row_bytes(rows) + sum(text_bytes)
-
-
-def _row_bytes(rows: DataFrame) -> int:
-    """Eight bytes per field, plus the key and bookkeeping of a hash table entry."""
-    return 8 * len(rows.columns) + 64
+def _row_bytes(rows: DataFrame) -> Column:
+    """What a row takes in a hash table: its texts, eight bytes per field, and bookkeeping."""
+    texts = [name for name, kind in rows.dtypes if kind in ("string", "binary")]
+    lengths = (F.coalesce(F.octet_length(name), F.lit(0)) for name in texts)
+    return sum(lengths, F.lit(8 * len(rows.columns) + 64))

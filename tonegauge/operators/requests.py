@@ -1,8 +1,11 @@
 """Matching prediction requests with the comments in the online store.
 
 No step pairs every request with every event of its id: a reused id would make that quadratic.
+Requests for one id at one moment ask the same question, which is answered once for all of them.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -36,16 +39,16 @@ def await_features(requests: DataFrame, events: DataFrame) -> DataFrame:
     Each request looks at the id's timeline twice, when it starts and when it would give up.
     """
     start = F.unix_micros("received_at")
-    asked = distinct_requests(requests, "comment_id", "received_at", wait_seconds().alias("wait"))
+    question = ("comment_id", "received_at", "wait")
+    calls = requests.withColumn("wait", wait_seconds())
+    polls = calls.select(*question).dropna().where(F.col("wait") > 0)
     moments = F.array(start, start + F.col("wait") * MICROS_PER_SECOND)
-    looks = asked.select(
-        "request_id", "comment_id", "wait", F.posexplode(moments).alias("look", "at")
-    )
+    looks = polls.distinct().select("*", F.posexplode(moments).alias("look", "at"))
     stored, arrival = storable_events(events), F.unix_micros("arrived_at").alias("at")
     arrivals = stored.groupBy(F.col("id").alias("comment_id"), arrival).agg(
         F.min("seq").alias("first_seq"), F.max("seq").alias("latest_seq")
     )
-    traffic = requests.select("comment_id", start.alias("at")).union(events.select("id", arrival))
+    traffic = polls.select("comment_id", start.alias("at")).union(events.select("id", arrival))
     timeline = running(
         union_all([looks, arrivals]),
         by=["comment_id"],
@@ -55,11 +58,8 @@ def await_features(requests: DataFrame, events: DataFrame) -> DataFrame:
         minima={"first_seq": F.col("first_seq")},
     )
     found = F.coalesce(F.max(F.when(F.col("look") == 0, F.col("latest_seq"))), F.min("first_seq"))
-    served = (
-        timeline.where(F.col("look").isNotNull())
-        .groupBy("request_id", "comment_id", "wait")
-        .agg(F.when(F.col("wait") > 0, found).alias("seq"))
-    )
+    answers = timeline.where(F.col("look").isNotNull()).groupBy(*question).agg(found.alias("seq"))
+    served = _hand_out(answers, calls, question)
     texts = stored.select("seq", F.col("message").alias("comment_text"))
     return salted_lookup(materialize(served), texts, "seq", spread_by="request_id")
 
@@ -88,18 +88,26 @@ def first_arrivals(
     beginning of the next. A running minimum backwards and one forwards answer the two halves.
     """
     width = seconds * MICROS_PER_SECOND
-    asked = distinct_requests(requests, "comment_id", "received_at")
+    question = ("comment_id", "received_at")
+    polls = requests.select(*question).dropna()
     arrivals = storable_events(events).groupBy("id", "arrived_at").agg(F.min("seq").alias("seq"))
     scans = ["id", "block", "forwards"]
     scanned = running(
-        _block_scans(asked, arrivals, width),
+        _block_scans(polls.distinct(), arrivals, width),
         by=scans,
         order=["step"],
-        slices=hot_key_slices(_block_scans(requests, events, width), scans, F.col("step")),
+        slices=hot_key_slices(_block_scans(polls, events, width), scans, F.col("step")),
         minima={"event_seq": F.col("seq")},
     )
-    by_request = scanned.where(F.col("request_id").isNotNull()).groupBy("request_id")
-    return by_request.agg(F.min("event_seq").alias("event_seq"))
+    looks = scanned.where(F.col("received_at").isNotNull())
+    answers = looks.groupBy(*question).agg(F.min("event_seq").alias("event_seq"))
+    return _hand_out(answers, requests, question).select("request_id", "event_seq")
+
+
+def _hand_out(answers: DataFrame, requests: DataFrame, question: Sequence[str]) -> DataFrame:
+    """Each request once, with the answer to its question if there is one."""
+    asked = distinct_requests(requests, *question)
+    return salted_lookup(asked, answers, *question, spread_by="request_id")
 
 
 def _block_scans(requests: DataFrame, events: DataFrame, width: int) -> DataFrame:
@@ -109,7 +117,7 @@ def _block_scans(requests: DataFrame, events: DataFrame, width: int) -> DataFram
         return rows.select("*", F.posexplode(F.array(*moments)).alias("forwards", "at"))
 
     start, arrival, at = F.unix_micros("received_at"), F.unix_micros("arrived_at"), F.col("at")
-    looks = at_moments(requests.withColumnRenamed("comment_id", "id"), start, start + width)
+    looks = at_moments(requests.withColumn("id", F.col("comment_id")), start, start + width)
     return union_all([looks, at_moments(events, arrival, arrival)]).withColumns(
         {"block": at - F.pmod(at, width), "step": F.when(F.col("forwards") == 1, at).otherwise(-at)}
     )

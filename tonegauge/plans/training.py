@@ -29,19 +29,18 @@ class ThresholdSweep:
 
     The threshold decides which comments count as toxic; it is not the decision cut-off. The runs
     share every pass over the data. ``runs`` holds their validation metrics, and ``winner`` is the
-    row with the greatest recall, or ``None``.
+    row with the greatest recall, or ``None``. Only ``with_test`` are the test splits scored too.
     """
 
-    def __init__(self, corpus: DataFrame, thresholds: Sequence[float]):
+    def __init__(self, corpus: DataFrame, thresholds: Sequence[float], with_test: bool = False):
         self.thresholds = [float(threshold) for threshold in thresholds]
         self.run_names = [f"threshold_{threshold}" for threshold in self.thresholds]
         numbers = range(len(thresholds))
         documents = trials.prepare_documents(corpus, self.thresholds)
         statistics = class_statistics(documents, [trials.train_label(i) for i in numbers])
+        splits = (VALIDATION, TEST) if with_test else (VALIDATION,)
         self.trials = [
-            trials.Trial(
-                statistics[i], trials.label_of(i), trials.split_if(VALIDATION, TEST, labelling=i)
-            )
+            trials.Trial(statistics[i], trials.label_of(i), trials.split_if(*splits, labelling=i))
             for i in numbers
         ]
         self._cutoffs = materialize(trials.trial_cutoffs(documents, self.trials))
@@ -93,7 +92,7 @@ def train_and_register(
     Raises ``NoWinningRun``, after logging the runs, if none has a validation recall above 0.
     """
     corpus = materialize(training_scan(lake))
-    sweep = ThresholdSweep(corpus, thresholds)
+    sweep = ThresholdSweep(corpus, thresholds, with_test=True)
     sweep.log_runs(run_log)
     run_name = trials.trial_setting(sweep.run_names)
     validation = sweep.validation_cutoffs().withColumn("run_name", run_name)

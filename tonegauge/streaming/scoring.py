@@ -119,17 +119,14 @@ class RepeatOffenderAlerts(BatchJob):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         documents = as_documents(spread(batch, "seq"), "message", "seq", "user_id", "arrived_at")
         scored = self._scorer.score(documents).select("seq", "user_id", "arrived_at", "prediction")
-        with cached(scored):
-            earlier = self.open_streaks.read(before=batch_id, among=scored.select("user_id"))
-            carried = earlier.select(
-                "user_id", F.explode("seqs").alias("seq"), F.lit(1).alias("prediction")
-            )
-            events = scored.unionByName(carried, allowMissingColumns=True)
-            with cached(streak_heads(events, self.length)) as streaks:
-                self._write_alerts(streaks, batch_id)
-                ongoing = streaks.where("is_open").selectExpr("user_id", "head.seq AS seqs")
-                ended = earlier.join(ongoing, "user_id", "left_anti")
-                self.open_streaks.upsert(batch_id, ongoing, removed=ended)
+        earlier = self.open_streaks.read(before=batch_id, among=scored.select("user_id"))
+        carried = earlier.selectExpr("user_id", "explode(seqs) AS seq", "1 AS prediction")
+        events = scored.unionByName(carried, allowMissingColumns=True)
+        with cached(scored), cached(earlier), cached(streak_heads(events, self.length)) as streaks:
+            self._write_alerts(streaks, batch_id)
+            ongoing = streaks.where("is_open").selectExpr("user_id", "head.seq AS seqs")
+            ended = earlier.join(ongoing, "user_id", "left_anti")
+            self.open_streaks.upsert(batch_id, ongoing, removed=ended)
 
     def result(self) -> DataFrame:
         return self.alerts.read()
