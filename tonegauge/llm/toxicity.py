@@ -1,16 +1,16 @@
 """A toxicity classifier: a support vector machine with a subsequence string kernel.
 
-A sentence is as toxic as its worst word, and a document as its worst sentence, so an insult is not
-diluted by the text around it. The machine is trained on labelled sentences in the multiple-instance
-way (Andrews, Tsochantaridis and Hofmann, 2002): a toxic sentence is represented by its most telling
-word, and every word of a clean sentence must fall on the clean side.
+A text is judged by its worst words, so an insult is not diluted by what surrounds it. The machine
+is trained on labelled sentences in the multiple-instance way (Andrews, Tsochantaridis and Hofmann,
+2002): a toxic sentence is represented by its most telling word, and every word of a clean sentence
+must fall on the clean side.
 
 The kernel is evaluated against a few hundred Nystroem landmarks only: the insults, and the clean
 words that most resemble them. Gapped and padded spellings keep most of an insult's subsequences.
 """
 
-import re
-from collections.abc import Iterable, Iterator, Sequence
+import math
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -23,40 +23,48 @@ from tonegauge.llm.corpus import store, text_or_empty
 from tonegauge.llm.labelled import labelled_sample
 from tonegauge.llm.linear_svm import Sigmoid, fit_hinge
 from tonegauge.llm.string_kernel import SubsequenceKernel, nystroem_map
-from tonegauge.operators.frames import spread
-
-# Longer words are read in overlapping windows of this many characters.
-WINDOW = 24
-# The most words that count as evidence of toxicity, and that one task remembers the margins of.
-MAX_CUES = 1 << 16
-REMEMBERED_WORDS = 1 << 19
-
-_SENTENCE_END = r"(?<=[.!?])\s+|\n"
-_LETTERS = re.compile(r"[^\W_]+")
-_SPELLED_OUT = re.compile(r" [^\W_](?: [^\W_]){3,}(?![^\W_])")
+from tonegauge.llm.toxic_cues import (
+    chunks_of,
+    find_cues,
+    label_sentences,
+    most_telling,
+    readings,
+    word_counts,
+)
+
+REMEMBERED_CHUNKS = 1 << 19
+# What an insult counts that clean texts use too, or that was seldom seen: it takes two to convict.
+INCONCLUSIVE = 0.6
+
+# A word on the toxic margin gets a probability of 0.98, and one on the boundary 0.16.
+_PROBABILITY = Sigmoid(slope=5.5, centre=0.3)
+_SUSPICIOUS = 0.2
+# Two characters that no word has. They stand for any character in landmarks and in examples.
+_GAP, _FOREIGN = "_", "*"
 
 
 @dataclass(frozen=True)
 class KernelSettings:
     """The kernel is the cosine over subsequences of ``order`` characters, to the power ``degree``.
 
-    The fit sees at most ``max_insults`` witnesses and the ``max_clean`` clean words closest to
+    The solver sees at most ``max_insults`` witnesses and the ``max_clean`` clean words closest to
     them; ``n_landmarks`` of these span the feature space. ``cost`` weighs the hinge loss.
     """
 
     order: int = 2
-    decay: float = 0.7
+    decay: float = 0.6
     degree: int = 4
     max_insults: int = 256
-    max_clean: int = 8000
-    n_landmarks: int = 640
+    max_clean: int = 6000
+    n_landmarks: int = 512
     cost: float = 10.0
 
 
 @dataclass(frozen=True)
 class ToxicityClassifier:
-    """The kernel with its landmarks, their ``weights``, the ``bias`` and the map to scores.
+    """The kernel with its landmarks, their ``weights`` and the ``bias``.
 
+    The first landmarks are the insults, and ``certainties`` says how much each of them proves.
     Without a kernel nothing is toxic.
     """
 
@@ -64,7 +72,7 @@ class ToxicityClassifier:
     degree: int
     weights: np.ndarray
     bias: float
-    probability: Sigmoid = Sigmoid(slope=6.0, centre=0.4)
+    certainties: np.ndarray
 
     @classmethod
     def fit(
@@ -72,197 +80,117 @@ class ToxicityClassifier:
     ) -> "ToxicityClassifier":
         """Learn from ``text`` and ``label`` (1 is toxic); rows with another label are ignored.
 
-        Words are counted over all sentences in Spark; ``settings`` bound what reaches the solver.
-        If either class has no example, the model finds nothing toxic.
+        Words are counted over all distinct sentences in Spark; ``settings`` bound what reaches the
+        solver. If either class has no example, the model finds nothing toxic.
         """
         sentences = sentences.where(F.col("label").isin(0, 1))
         sentences = sentences.select(F.col("label").cast("int"), text_or_empty().alias("text"))
-        counts = _word_counts(sentences)
-        witnesses = _most_telling(sentences.where("label = 1"), _evidence(counts), 1)
-        insults = _top(witnesses.groupBy("word").count(), F.col("count"), settings.max_insults)
-        clean = _lookalikes(counts, insults, settings) if insults else []
+        sentences = store(sentences.distinct(), "sentences")
+        counts = word_counts(sentences)
+        cues = find_cues(counts)
+        insults = most_telling(sentences.where("label = 1"), cues, 1, settings.max_insults)
+        clean = _lookalikes(counts, insults, list(cues), settings) if insults else []
         if not clean:
-            return cls(None, settings.degree, np.zeros(0), -1.0)
+            return cls(None, settings.degree, np.zeros(0), -1.0, np.zeros(0))
 
-        landmarks = [*insults, *clean][: settings.n_landmarks]
+        conclusive = [word for word in insults if cues[word].is_conclusive]
+        gapped = _with_insertion(conclusive, _GAP)[: settings.n_landmarks // 4]
+        landmarks = [*insults, *gapped, *clean][: max(settings.n_landmarks, len(insults))]
         kernel = SubsequenceKernel(landmarks, settings.order, settings.decay)
         projection = nystroem_map(kernel.cosines(landmarks) ** settings.degree)
-        toxic = [*insults, *_disguises(insults, clean, settings)]
-        features = kernel.cosines([*toxic, *clean]) ** settings.degree @ projection
-        signs = np.repeat([1, -1], [len(toxic), len(clean)])
-        rows, costs = [(slice(None), row) for row in features], np.full(len(signs), settings.cost)
-        weights, bias = fit_hinge(rows, signs, costs, projection.shape[1])
-        return cls(kernel, settings.degree, (projection @ weights).astype(np.float32), bias)
+        examples = _disguises(conclusive) | {word: -n for word, n in clean.items()}
+        examples |= {word: cues[word].n_texts for word in insults}
+        features = kernel.cosines(list(examples)) ** settings.degree @ projection
+        support = np.fromiter(examples.values(), float)
+        rows, costs = [(slice(None), row) for row in features], settings.cost * abs(support) ** 0.5
+        weights, bias = fit_hinge(rows, np.sign(support), costs, projection.shape[1])
+        weights = (projection @ weights).astype(np.float32)
+        certainties = np.where(np.isin(insults, conclusive), 1.0, INCONCLUSIVE)
+        return cls(kernel, settings.degree, weights, bias, certainties)
 
     @classmethod
     def fit_to_documents(
-        cls, docs: DataFrame, labels: DataFrame, per_class: int = 8000
+        cls, docs: DataFrame, labels: DataFrame, per_class: int = 5000
     ) -> "ToxicityClassifier":
         """Learn from the sentences of at most ``per_class`` documents of each ``label``."""
         return cls.fit(label_sentences(labelled_sample(docs, labels, per_class)))
 
     def score(self, column: str = "text") -> Column:
-        """A struct of the ``score``, from 0 to 1, and the ``worst_word`` of a whole text.
+        """The probability, from 0 to 1, that any word of the whole text in ``column`` is toxic.
 
-        A null or empty text, or one without words, scores about 0 and has no worst word.
+        A null or empty text, or one without words, scores 0.
         """
 
-        @F.arrow_udf("score double, worst_word string")
+        @F.arrow_udf("double")
         def toxicity(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
             remembered: dict[str, float] = {}
             for texts in columns:
                 parts = small_batches([pa.record_batch({"text": texts})], limit=1 << 21)
-                worst = [pair for part in parts for pair in self._worst(part["text"], remembered)]
-                scores = self.probability(np.array([margin for margin, _ in worst]))
-                words = pa.array([word for _, word in worst], pa.string())
-                yield pa.StructArray.from_arrays([scores, words], ["score", "worst_word"])
+                scores = [self._score_texts(part["text"], remembered) for part in parts]
+                yield pa.array(np.concatenate([[], *scores]).round(4))
 
         return toxicity(text_or_empty(column))
 
-    def margins(self, words: Sequence[str]) -> np.ndarray:
-        """The signed distance of each word from the boundary; positive is toxic."""
-        margins = np.full(len(words), self.bias)
+    def word_probabilities(self, words: Sequence[str]) -> np.ndarray:
+        """How likely each word is to make a text toxic."""
+        probabilities = np.zeros(len(words))
         for places, cosines in self.kernel.steps(words) if self.kernel else ():
-            powers = cosines.copy()
-            for _ in range(self.degree - 1):
-                powers *= cosines
-            margins[places] += powers @ self.weights
-        return margins
-
-    def _worst(self, texts: pa.Array, remembered: dict[str, float]) -> list[tuple[float, str]]:
-        """The greatest margin in each text and its chunk. Each chunk is scored only once."""
-        if len(remembered) > REMEMBERED_WORDS:
+            nearest_insult = cosines[:, : len(self.certainties)].argmax(axis=1)
+            margins = math.prod([cosines] * (self.degree - 1), start=cosines) @ self.weights
+            certainty = self.certainties[nearest_insult]
+            probabilities[places] = certainty * _PROBABILITY(margins + self.bias)
+        return probabilities
+
+    def _score_texts(self, texts: pa.Array, remembered: dict[str, float]) -> list[float]:
+        """The kernel sees only the chunks that the task has not met before."""
+        if len(remembered) > REMEMBERED_CHUNKS:
             remembered.clear()
-        documents = [_chunks(text) for text in texts.to_pylist()]
-        new = list(set().union(*documents).difference(remembered))
-        readings = [_readings(chunk) for chunk in new]
-        words = pa.array([word for group in readings for word in group], pa.string())
+        documents = [chunks_of(text) for text in texts.to_pylist()]
+        new = list(set().union(*(chunks.difference(remembered) for chunks in documents)))
+        groups = [readings(chunk) for chunk in new]
+        words = pa.array([word for group in groups for word in group], pa.string())
         words = words.dictionary_encode()
-        margins = self.margins(words.dictionary.to_pylist())[words.indices.to_numpy()]
-        best = np.full(len(new), -1.0)
-        np.maximum.at(best, np.repeat(np.arange(len(new)), list(map(len, readings))), margins)
+        probabilities = self.word_probabilities(words.dictionary.to_pylist())
+        best, owners = np.zeros(len(new)), np.repeat(np.arange(len(new)), list(map(len, groups)))
+        np.maximum.at(best, owners, probabilities[words.indices.to_numpy()])
         remembered.update(zip(new, best.tolist()))
-        worst = [max(chunks, key=remembered.get, default=None) for chunks in documents]
-        return [(remembered.get(chunk, -1.0), chunk) for chunk in worst]
+        return [_any_of(np.fromiter(map(remembered.get, chunks), float)) for chunks in documents]
 
 
-def label_sentences(docs: DataFrame, cues_per_document: int = 3) -> DataFrame:
-    """Sentences (``text``, ``label``) from documents of which only the whole has a ``label``.
+def _any_of(probabilities: np.ndarray) -> float:
+    """Suspicious words add up as independent evidence; the many harmless ones must not."""
+    combined = 1 - np.prod(1 - probabilities[probabilities > _SUSPICIOUS])
+    return max(combined, probabilities.max(initial=0.0))
 
-    Every sentence of a clean document is clean. Each toxic document names its most telling words,
-    and its sentences that contain a word named by any are toxic. The rest could be either and are
-    left out.
-    """
-    docs = spread(docs.select("label", text_or_empty().alias("text")), "text")
-    named = _most_telling(docs.where("label = 1"), _evidence(_word_counts(docs)), cues_per_document)
-    cues = frozenset(_top(named.groupBy("word").count(), F.col("count"), MAX_CUES))
 
-    @F.arrow_udf("boolean")
-    def has_cue(texts: pa.Array) -> pa.Array:
-        return pa.array([not cues.isdisjoint(words_of(text)) for text in texts.to_pylist()])
+def _lookalikes(
+    counts: DataFrame, insults: list[str], cues: list[str], settings: KernelSettings
+) -> dict[str, int]:
+    """The clean words closest to any insult, closest first, with their numbers of sentences."""
+    kernel, excluded = SubsequenceKernel(insults, settings.order, settings.decay), frozenset(cues)
 
-    sentences = docs.withColumn("text", F.explode(F.split("text", _SENTENCE_END)))
-    return sentences.where("label = 0").union(sentences.where("label = 1").where(has_cue("text")))
+    @F.arrow_udf("double")
+    def closeness(words: pa.Array) -> pa.Array:
+        return pa.array(kernel.cosines(words.to_pylist()).max(axis=1).astype(np.float64).round(4))
 
+    clean = counts.where("n_clean > 0").withColumn("closeness", closeness("word"))
+    closest = clean.orderBy(F.desc("closeness"), "word").limit(settings.max_clean).collect()
+    return {row.word: row.n_clean for row in closest if row.word not in excluded}
 
-def words_of(text: str) -> set[str]:
-    """The strings that the kernel sees of a text."""
-    return {word for chunk in set(_chunks(text)) for word in _readings(chunk)}
 
+def _disguises(insults: list[str]) -> dict[str, int]:
+    """Further examples, 1 for toxic and -1 for clean, that shape the margin around an insult.
 
-def _chunks(text: str) -> list[str]:
-    """The lower-cased parts between white space, and words spelled out l i k e this."""
-    text = text.lower()
-    return text.split() + [letters.strip() for letters in _SPELLED_OUT.findall(f" {text}")]
+    A doubled or foreign character within it disguises it; one before it makes another word.
+    """
+    toxic = [*_with_insertion(insults, _FOREIGN), *_with_insertion(insults, None)]
+    return dict.fromkeys(toxic, 1) | {_FOREIGN + insult: -1 for insult in insults}
 
 
-def _readings(chunk: str) -> list[str]:
-    """A chunk's runs of letters and digits, and all of them joined, as in "id.i.ot"."""
-    if len(chunk) <= WINDOW and chunk.isalnum():
-        return [chunk]
-    parts = _LETTERS.findall(chunk)
-    parts += ["".join(parts)] if len(parts) > 1 else []
-    stride = WINDOW // 2
+def _with_insertion(words: list[str], filler: str | None) -> list[str]:
+    """Each word with ``filler``, or else a doubled character, at each inner place."""
     return [
-        part[start : start + WINDOW]
-        for part in parts
-        for start in range(0, max(len(part) - stride, 1), stride)
+        word[:place] + (filler or word[place]) + word[place:]
+        for word in words
+        for place in range(1, len(word))
     ]
-
-
-def _word_counts(labelled: DataFrame) -> DataFrame:
-    """For each ``word``, in how many toxic and clean texts it occurs."""
-
-    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches, limit=1 << 21):
-            bags = [list(words_of(text)) for text in batch["text"].to_pylist()]
-            bags = pa.array(bags, pa.list_(pa.string()))
-            labels = batch["label"].take(bags.value_parent_indices())
-            yield pa.record_batch({"word": bags.flatten(), "label": labels})
-
-    words = labelled.mapInArrow(count, "word string, label int").groupBy("word")
-    n_toxic, n_clean = F.count_if(F.col("label") == 1), F.count_if(F.col("label") == 0)
-    return store(words.agg(n_toxic.alias("n_toxic"), n_clean.alias("n_clean")), "word-counts")
-
-
-def _evidence(counts: DataFrame) -> dict[str, int]:
-    """The words that nearly only toxic texts have, each with its rank, the most telling first.
-
-    A word must be too frequent in toxic texts for chance: of as many neutral words as there are
-    words with at least its count, fewer than one would fall into toxic texts only.
-    """
-    n_toxic, n_all = F.col("n_toxic"), F.col("n_toxic") + F.col("n_clean")
-    by_count = counts.groupBy(F.least(n_all, F.lit(64)).alias("n"))
-    levels = by_count.agg(
-        F.count("*"), F.count_if(n_all == n_toxic), F.sum(n_toxic), F.sum(n_all)
-    ).collect()
-    share = sum(level[3] for level in levels) / max(sum(level[4] for level in levels), 1)
-    convincing = (n for n, n_words, n_pure, *_ in levels if n_words * share**n < 0.5 * n_pure)
-    least = min(convincing, default=2)
-    telling = counts.where((n_toxic >= least) & (n_toxic >= 0.9 * n_all))
-    strength = n_toxic / (F.col("n_clean") + 1)
-    return {word: rank for rank, word in enumerate(_top(telling, strength, MAX_CUES))}
-
-
-def _most_telling(texts: DataFrame, ranks: dict[str, int], n: int) -> DataFrame:
-    """The ``n`` best ranked words of each text, as rows of ``word``."""
-
-    @F.arrow_udf("array<string>")
-    def best(column: pa.Array) -> pa.Array:
-        known = (ranks.keys() & words_of(text) for text in column.to_pylist())
-        return pa.array([sorted(bag, key=ranks.get)[:n] for bag in known], pa.list_(pa.string()))
-
-    return texts.select(F.explode(best("text")).alias("word"))
-
-
-def _top(words: DataFrame, measure: Column, n: int) -> list[str]:
-    ranked = words.select("word", measure.alias("measure")).orderBy(F.desc("measure"), "word")
-    return [row.word for row in ranked.limit(n).collect()]
-
-
-def _lookalikes(counts: DataFrame, insults: list[str], settings: KernelSettings) -> list[str]:
-    """The clean words closest to any insult, closest first. Only they can be support vectors."""
-    kernel = SubsequenceKernel(insults, settings.order, settings.decay)
-
-    @F.arrow_udf("double")
-    def closeness(words: pa.Array) -> pa.Array:
-        return pa.array(kernel.cosines(words.to_pylist()).max(axis=1).astype(np.float64).round(4))
-
-    clean = counts.where((F.col("n_clean") > 0) & ~F.col("word").isin(insults))
-    return _top(clean, closeness("word"), settings.max_clean)
-
-
-def _disguises(insults: list[str], clean: list[str], settings: KernelSettings) -> list[str]:
-    """Spellings with a doubled or foreign character, where no clean word comes nearly as close."""
-    kernel = SubsequenceKernel(insults, settings.order, settings.decay)
-    nearest_clean = kernel.cosines(clean).max(axis=0)
-    spellings = []
-    for number, insult in enumerate(insults):
-        padded = [
-            insult[:place] + filler + insult[place:]
-            for place in range(1, len(insult))
-            for filler in ("0", insult[place])
-        ]
-        is_clear = kernel.cosines(padded)[:, number] > nearest_clean[number] + 0.1
-        spellings += [spelling for spelling, clear in zip(padded, is_clear) if clear]
-    return spellings
