@@ -87,6 +87,9 @@ def _pack_by_range(chunk: Columns, place: Sequence[str], n_ranges: int) -> pa.Re
     starts, lengths = runs(keys)
     crowded = lengths >= CROWDED
     in_crowd, leaders, sizes = np.repeat(crowded, lengths), starts[crowded], lengths[crowded]
+    # Each crowd is led by its least place, so that the key's least place is among the leaders.
+    members = order[in_crowd]
+    order[in_crowd] = members[np.lexsort([chunk[name][members] for name in (*place[::-1], "key")])]
     issued = keys[leaders]
     for name in place:
         issued = mix(issued + chunk[name][order[leaders]].astype(np.uint64))
