@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tonegauge.llm.arrays import gram_hashes, mix, offsets_of, runs
 from tonegauge.llm.blocks import TextBlock, Words, small_batches
-from tonegauge.llm.corpus import text_or_empty
+from tonegauge.llm.corpus import WHITE_SPACE, text_or_empty
 from tonegauge.llm.labelled import labelled_sample
 from tonegauge.llm.linear_svm import Sigmoid, fit_hinge
 from tonegauge.operators.frames import spread
@@ -24,6 +24,7 @@ from tonegauge.operators.frames import spread
 FEATURE_BITS = 20
 WORD_GRAMS = (1, 2)
 SHAPE_GRAMS = (1, 2, 3)
+EXCERPT_WORDS = 16
 # A document on the margin of its class gets a probability of 0.95.
 _PROBABILITY = Sigmoid(slope=3.0)
 
@@ -48,13 +49,16 @@ class QualityClassifier:
         """Learn from ``labels`` (``doc_id``, ``label``; 1 is good) and the texts of ``docs``.
 
         The sample is bounded by ``per_class`` documents and ``bytes_per_class`` of text for each
-        label. Both classes weigh the same. If one of them has no example, the model gives every
-        text the other label; without any example it accepts everything.
+        label. Each example also contributes a few words from its middle, so that short texts are
+        judged well. Both classes weigh the same. If one of them has no example, the model gives
+        every text the other label; without any example it accepts everything.
         """
         sample = _within_bytes(labelled_sample(docs, labels, per_class), bytes_per_class)
-        sample = spread(sample, "doc_id").select("draw", "label", "text")
-        table = sample.mapInArrow(_with_features, "draw bigint, label int, features array<int>")
-        table = table.toArrow().sort_by("draw")
+        texts = F.posexplode(F.array("text", _excerpt())).alias("part", "text")
+        sample = spread(sample, "doc_id").select("draw", "label", texts)
+        schema = "draw bigint, label int, part int, features array<int>"
+        table = sample.mapInArrow(_with_features, schema).toArrow()
+        table = table.sort_by([("draw", "ascending"), ("part", "ascending")])
         is_good = table["label"].to_numpy() == 1
         width = 1 << FEATURE_BITS
         if is_good.all() or not is_good.any():
@@ -138,6 +142,11 @@ def _shapes(words: Words, hashes: np.ndarray) -> np.ndarray:
     return mix(first | (last << 8) | (length << 16) | (repeats[:-1] << 24))
 
 
+def _excerpt() -> Column:
+    words = F.split("text", f"[{WHITE_SPACE}]+")
+    return F.array_join(F.slice(words, F.shiftright(F.size(words), 1) + 1, EXCERPT_WORDS), " ")
+
+
 def _with_features(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in small_batches(batches):
         owners, features = ngram_features(batch["text"])
