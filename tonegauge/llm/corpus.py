@@ -40,10 +40,9 @@ class Corpus:
         totals = per_id.agg(F.count("doc_id"), F.sum("n_rows"), F.sum("n_bytes")).first()
         n_docs, n_rows, n_bytes = (total or 0 for total in totals)
         if n_rows > n_docs:
-            row = F.struct(*(docs[index] for index in range(len(docs.columns))))
-            chosen = F.max_by(row, F.struct(text_or_empty(), F.to_json(row)))
-            identified = docs.where(F.col("doc_id").isNotNull())
-            docs = identified.groupBy("doc_id").agg(chosen.alias("row")).select("row.*")
+            rows = docs.where(F.col("doc_id").isNotNull()).select(F.struct("*").alias("row"))
+            chosen = F.max_by("row", F.struct(text_or_empty("row.text"), F.to_json("row")))
+            docs = rows.groupBy("row.doc_id").agg(chosen.alias("row")).select("row.*")
         return cls(docs if _is_file_scan(docs) else store(docs, "corpus"), n_docs, n_bytes)
 
     @property

@@ -151,10 +151,13 @@ def _with_targets(sources: DataFrame, budget: float, max_epochs: int) -> DataFra
     weight, cap = F.col("weight"), F.col("source_size") * max_epochs
     filling = Window.orderBy(F.try_divide(cap, weight).asc_nulls_last(), "source")
     before = filling.rowsBetween(Window.unboundedPreceding, -1)
-    onwards = filling.rowsBetween(Window.currentRow, Window.unboundedFollowing)
     every = filling.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    left = budget * F.sum("source_size").over(every) - F.coalesce(F.sum(cap).over(before), F.lit(0))
-    levels = sources.withColumn("level", F.try_divide(left, F.sum(weight).over(onwards)))
+
+    def left_of(whole: Column, used: Column) -> Column:
+        return F.sum(whole).over(every) - F.coalesce(F.sum(used).over(before), F.lit(0))
+
+    level = F.try_divide(left_of(budget * F.col("source_size"), cap), left_of(weight, weight))
+    levels = sources.withColumn("level", F.when(weight > 0, level))
     level = F.coalesce(F.max("level").over(every), F.lit(0.0))
     return levels.withColumn("target", F.least(cap.cast("double"), level * weight)).drop("level")
 
