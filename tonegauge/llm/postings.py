@@ -5,8 +5,9 @@ rows they would weigh several times the corpus, so each task sorts them in chunk
 packed row per chunk and key range.
 
 A key that is crowded within a chunk sends a single weighted posting to its range. Its other
-postings go to an arbitrary range with a ticket, and are joined to that one's outcome afterwards.
-So however frequent a key is, no task receives more than a few of its postings per chunk.
+postings go to an arbitrary range with a ticket, by which they get that one's outcome afterwards.
+So however frequent a key is, its range receives only a few of its postings per chunk, and a ticket
+never gathers more than one chunk's.
 
 Only the range and 32 further bits of a key travel. About one key in two thousand is therefore
 taken for another; callers use the outcome to bring texts together, never to decide equality.
@@ -16,7 +17,7 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tonegauge.llm.arrays import mix, runs
@@ -56,10 +57,11 @@ def repeated_keys(
 
     packed = rows.mapInArrow(scatter, "key_range bigint, postings binary")
     settled = store(packed.groupBy("key_range").applyInArrow(settle, schema), "postings")
-    answered = settled.where("n_postings > 0")
-    answers = answered.where("ticket != 0").select("ticket", *outcome)
-    waiting = settled.where("n_postings = 0").drop(*outcome)
-    return answered.unionByName(waiting.join(answers.hint("shuffle_hash"), "ticket")).drop("ticket")
+    crowd = Window.partitionBy("ticket")
+    handed_out = {name: F.max(F.when(F.col("n_postings") > 0, F.col(name))) for name in outcome}
+    crowds = settled.where("ticket != 0")
+    crowds = crowds.withColumns({name: value.over(crowd) for name, value in handed_out.items()})
+    return settled.where("ticket = 0").unionByName(crowds).drop("ticket")
 
 
 def _chunks(parts: Iterable[Columns]) -> Iterator[Columns]:
