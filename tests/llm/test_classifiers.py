@@ -44,7 +44,8 @@ def test_the_kernel_sums_gap_weighted_subsequences(order):
         weights, framed = Counter(), f" {word} "
         for picks in combinations(range(len(framed)), order):
             weights[tuple(framed[i] for i in picks)] += 0.6 ** (picks[-1] - picks[0] + 1 - order)
-        return {key: value / np.linalg.norm(list(weights.values())) for key, value in weights.items()}
+        length = np.linalg.norm(list(weights.values()))
+        return {key: value / length for key, value in weights.items()}
 
     landmarks, words = ["banana", "a", "cart"], ["banana", "ban4ana", "cat", "é😀", "n"]
     expected = [

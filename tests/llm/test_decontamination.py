@@ -7,8 +7,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.helpers import frame, tuples
-from tests.llm.corpora import ODD_TEXTS, awkward_frame, prose
+from tests.llm.corpora import DOCS, ODD_TEXTS, awkward_frame, prose
 from tonegauge.llm.alignment import GAP, MATCH, MISMATCH, align
+from tonegauge.llm.corpus import Corpus
 from tonegauge.llm.decontamination import contamination_report, find_leaks
 
 ITEMS = "item_id bigint, text string"
@@ -50,12 +51,20 @@ def test_verbatim_and_edited_copies_are_found_and_clean_texts_are_not(spark):
     rows = [*enumerate(map(" ".join, items)), (4, "春眠不觉晓处处闻啼鸟"), (5, "too short")]
     benchmark = frame(spark, [*rows, rows[0], (6, None), (None, "")], ITEMS)
 
-    report = {row[0]: row[1:] for row in tuples(contamination_report(awkward_frame(spark, docs), benchmark))}
+    corpus = Corpus.of(awkward_frame(spark, docs))
+    report = {row[0]: row[1:] for row in tuples(contamination_report(corpus, benchmark))}
     assert report.keys() == docs.keys()
     assert {doc_id for doc_id, row in report.items() if row[0]} == planted.keys()
     assert report[1] == (True, 1, 1.0, 0, 7, 37) and report[4][1] == 2
     assert report[3][3:] == (2, 50_000, 50_016) and 0.4 < report[2][2] < 0.7
     assert report[2000] == (False, 0, 0.0, None, None, None)
 
-    in_blocks = find_leaks(awkward_frame(spark, docs), benchmark, block_bytes=500)
+    in_blocks = find_leaks(corpus, benchmark, block_bytes=500)
     assert tuples(in_blocks.groupBy("doc_id").count()) == [(i, report[i][1]) for i in planted]
+
+
+def test_an_edited_item_is_found_even_if_the_corpus_holds_nothing_else(spark):
+    item = prose(random.Random(2), 30)
+    copy = " ".join(word for place, word in enumerate(item) if place % 6)
+    docs = frame(spark, enumerate([copy] * 20), DOCS)
+    assert find_leaks(docs, frame(spark, [(0, " ".join(item))], ITEMS)).count() == 20

@@ -52,4 +52,5 @@ def test_awkward_documents_match_the_sql(spark, tmp_path):
 
 def test_the_query_matches_its_sql(spark):
     folder = data_dir("sf0.01")
-    assert_matches_sql(queries.exact_duplicate_groups(spark, folder), folder, EXACT_DUPLICATE_GROUPS)
+    groups = queries.exact_duplicate_groups(spark, folder)
+    assert_matches_sql(groups, folder, EXACT_DUPLICATE_GROUPS)

@@ -1,6 +1,7 @@
 """One made-up article in many page layouts."""
 
 import random
+from html import escape
 
 import numpy as np
 import pytest
@@ -21,17 +22,21 @@ HEAD = '<!DOCTYPE html><head><title>Site</title><script>a="</p>"</script><style>
 
 LAYOUTS = {
     "semantic": f"""<header><h1>Site</h1></header><nav>{LINKS}</nav><main><article>
-        <header>{TITLE}</header>{OPENING}<aside>{CHATTER}</aside><div class="ad-slot">{CHATTER}</div>
-        {CLOSING}<form><label>Mail</label><input></form><section id="comments">{COMMENTS}</section>
+        <header>{TITLE}</header>{OPENING}<aside>{CHATTER}</aside>
+        <div class="ad-slot">{CHATTER}</div>{CLOSING}
+        <form><label>Mail</label><input></form><section id="comments">{COMMENTS}</section>
         </article></main><footer>{CHATTER}</footer>""",
     "named divs": f"""<div class="page has-sidebar"><div class="cookieNotice">{CHATTER}</div>
-        <div id="menu">{LINKS}</div><div class="post">{STORY}</div><div class="sidebar">{CHATTER * 9}
-        </div><div class="comment-list">{COMMENTS}</div></div>""",
+        <div id="menu">{LINKS}</div><div class="post">{STORY}</div>
+        <div class="sidebar">{CHATTER * 9}</div><div class="comment-list">{COMMENTS}</div></div>""",
     "unnamed divs": f"""<div><div>{LINKS}</div><div>{STORY}</div><div>{COMMENTS}</div>
         <div>{LINKS}<div>All rights reserved.</div></div></div>""",
     "meaningless names": f"""<div class="x1">{LINKS}</div><div class="x2">{TITLE}<div class="x3">
         {OPENING}{CLOSING}</div></div><div class="x4">{COMMENTS}</div>""",
-    "table": f"""<table><tr><td>{LINKS}<td>{STORY}<td>{LINKS}<tr><td>All rights reserved.</table>""",
+    "divs as paragraphs": f"""<div>{LINKS}</div>
+        <div>{"".join(f"<div>{escape(block)}</div>" for block in BLOCKS)}</div>{LINKS}""",
+    "longer unnamed comments": f"<div>{STORY}</div><div>{f'<p>{CHATTER}' * 4}</div>",
+    "table": f"<table><tr><td>{LINKS}<td>{STORY}<td>{LINKS}<tr><td>All rights reserved.</table>",
     "flat": f"{LINKS}{STORY}{LINKS}<div>All rights reserved.</div>",
     "in parts": f"""{LINKS}<div>{TITLE}<div class="part">{OPENING}</div><div>{LINKS}</div>
         <div class="part">{CLOSING}</div></div><p hidden>{CHATTER}</p>""",
@@ -58,8 +63,9 @@ def test_smoothing_bridges_a_short_line_and_clustering_cuts_off_the_markup():
 
 def test_no_markup_makes_it_fail():
     # Deliberately corrupted pages.
-    parts = "< > </ <p> </p> <a <li> <td> <svg> <![ <!-- <? & &#x; text </div> <nav> <h1> <br/>".split()
-    parts += ['<a href="x">', '<div class="">', '<b class="ad">', f"&#{'9' * 5000};", "<button>", " "]
+    parts = "< > </ <p> </p> <a <li> <td> <svg> <![ <!-- <? & &#x; text </div> <nav> <h1>".split()
+    parts += ['<a href="x">', '<div class="">', '<b class="ad">', "<br/>", "<button>", " "]
+    parts.append(f"&#{'9' * 5000};")
     rng = random.Random(1)
     for _ in range(3000):
         text = main_text("".join(rng.choices(parts, k=rng.randrange(15))))
@@ -68,7 +74,8 @@ def test_no_markup_makes_it_fail():
 
 
 def test_every_row_is_kept_with_its_whole_text(spark):
-    pages = [(1, None), (2, ""), (3, LINKS), (None, "plain"), *[(4, STORY)] * 2, (5, OPENING * 3000)]
+    pages = [(1, None), (2, ""), (3, LINKS), (None, "plain"), *[(4, STORY)] * 2]
+    pages.append((5, OPENING * 3000))
     rows = frame(spark, pages, "page_id bigint, html string").selectExpr("*", "7 AS text")
     assert tuples(extract_main_text(rows)) == [
         (None, "plain"),

@@ -3,6 +3,7 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tests.helpers import frame, run_side_by_side, tuples, write_rows
@@ -11,6 +12,7 @@ from tests.llm.test_chat import TURNS
 from tonegauge.llm import queries
 from tonegauge.llm.chat import format_conversations, read_back
 from tonegauge.llm.corpus import store
+from tonegauge.llm.mixing import word_count
 from tonegauge.llm.vocabularies import Vocabulary
 
 TABLES = {
@@ -54,7 +56,8 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path):
     write_rows(tmp_path / "labels.parquet", labels, TABLES["labels"])
     write_rows(tmp_path / "benchmark.parquet", [(0, item)], TABLES["benchmark"])
 
-    rows = awkward_frame(spark, docs | odd).selectExpr("*", "nullif(string(doc_id % 3), '0') source")
+    rows = awkward_frame(spark, docs | odd)
+    rows = rows.selectExpr("*", "nullif(string(doc_id % 3), '0') AS source")
     columns, left = rows.columns, set(docs)
     *filters, (_, mix) = corpus_pipeline.STAGES
     for (name, stage), gone in zip(filters, [junk.keys(), {200, 2}, {300, 301, 302}, {400}]):
@@ -62,7 +65,7 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path):
         assert rows.columns == columns
         assert {doc_id for doc_id, in tuples(rows.select("doc_id"))} & docs.keys() == left, name
     mixed = mix(spark, rows, str(tmp_path))
-    n_words = [sum(len((text or "").split()) for text, in tuples(t.select("text"))) for t in (rows, mixed)]
+    n_words = [table.agg(F.sum(word_count())).first()[0] for table in (rows, mixed)]
     assert n_words[1] == pytest.approx(1.5 * n_words[0], rel=0.02)
 
 

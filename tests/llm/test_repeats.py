@@ -22,7 +22,8 @@ def kept_bytes(docs, width):
                 removed.update(range(start, start + width))
             seen.add(content[start : start + width])
         rest = bytes(byte for place, byte in enumerate(content) if place not in removed)
-        kept.append((doc_id, len(content), sum(place - 1 not in removed for place in removed), rest))
+        n_spans = sum(place - 1 not in removed for place in removed)
+        kept.append((doc_id, len(content), n_spans, rest))
     return kept
 
 
@@ -61,7 +62,8 @@ def test_removal_is_exact_even_where_crowded_homes_are_divided(spark):
     exact = "".join(rng.choices("ABCDEFG", k=100))
     texts = [*map(" ".join, words), "a" * 5000, "a" * 101, "b" * 100, "é" * 80, *ODD_TEXTS]
     docs = numbered(rng, texts + [exact, f"1{exact}2", exact[:99], exact[:50], exact[50:]])
-    assert outcome(RepeatIndex(awkward_frame(spark, docs), home_bytes=3000)) == kept_bytes(docs, 100)
+    index = RepeatIndex(awkward_frame(spark, docs), home_bytes=3000)
+    assert outcome(index) == kept_bytes(docs, 100)
 
 
 def test_groups_list_every_occurrence_not_only_neighbours(spark):

@@ -40,7 +40,12 @@ def library_encoder(vocabulary):
 
 @pytest.mark.parametrize(
     "name",
-    ["byte_bpe_50k.json", "word_bpe_49k.json", "piece_bpe_32k.model", "byte_bpe_multi_50k.tiktoken"],
+    [
+        "byte_bpe_50k.json",
+        "word_bpe_49k.json",
+        "piece_bpe_32k.model",
+        "byte_bpe_multi_50k.tiktoken",
+    ],
 )
 def test_pieces_of_pre_tokens_add_up_to_the_tokens_of_the_text(name):
     vocabulary = Vocabulary.read(name)
@@ -55,7 +60,8 @@ def test_counts_do_not_depend_on_which_pre_tokens_are_common(spark, n_common):
     long_texts = [" ".join(prose(rng, 40_000)), "z" * 30_000]
     docs = numbered(rng, [*tricky_texts(200), *ODD_TEXTS, *long_texts, *["a hot text"] * 100])
     encode = library_encoder(vocabulary)
-    expected = [(i, len((docs[i] or "").encode()), len(encode(docs[i] or ""))) for i in sorted(docs)]
+    texts = sorted((doc_id, text or "") for doc_id, text in docs.items())
+    expected = [(doc_id, len(text.encode()), len(encode(text))) for doc_id, text in texts]
     assert tuples(count_tokens(awkward_frame(spark, docs), vocabulary, n_common)) == expected
 
 

@@ -34,8 +34,8 @@ class LeakRules:
     """What counts as a copy of a benchmark item.
 
     A seed is ``seed_words`` consecutive words whose frequencies in the corpus multiply to at most
-    ``seed_chance``; an item's ``min_seeds`` rarest n-grams are seeds in any case. Rarity is judged
-    by the words, so an item does not lose its seeds by being copied very often.
+    ``seed_chance``. The rarer half of an item's n-grams are seeds in any case, so it does not lose
+    its seeds by being copied very often.
 
     An alignment is a copy if it earns ``min_similarity`` of the item's best possible score, or the
     score of ``enough_words`` verbatim words. It must always earn that of ``min_words``, so shorter
@@ -44,7 +44,6 @@ class LeakRules:
 
     seed_words: int = 3
     seed_chance: float = 1e-9
-    min_seeds: int = 4
     min_similarity: float = 0.5
     enough_words: int = 13
     min_words: int = 6
@@ -81,7 +80,7 @@ def find_leaks(
 
 
 def contamination_report(
-    docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRules()
+    docs: DataFrame | Corpus, benchmark: DataFrame, rules: LeakRules = LeakRules()
 ) -> DataFrame:
     """Per document: ``doc_id``, ``contaminated``, ``n_items`` copied, and its closest copy.
 
@@ -132,9 +131,11 @@ class _SeedIndex:
         self._words, self._offsets = words.hashes(), words.offsets
         places, items = _gram_places(words, rules.seed_words)
         chance = np.prod([chances[places + step] for step in range(rules.seed_words)], axis=0)
-        rarest_first = np.lexsort((chance, items))
-        _, rank = expand(runs(items)[1])
-        seeds = rarest_first[(chance[rarest_first] <= rules.seed_chance) | (rank < rules.min_seeds)]
+        places, items, chance = (values[chance > 0] for values in (places, items, chance))
+        rarest_first, (_, n_grams) = np.lexsort((chance, items)), runs(items)
+        item, rank = expand(n_grams)
+        is_rare = (chance[rarest_first] <= rules.seed_chance) | (2 * rank < n_grams[item])
+        seeds = rarest_first[is_rare]
         hashes = gram_hashes(self._words, rules.seed_words)[places[seeds]]
         by_hash = np.lexsort((items[seeds], hashes))
         hashes, items = hashes[by_hash], items[seeds][by_hash]

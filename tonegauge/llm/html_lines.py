@@ -22,7 +22,8 @@ UNSEEN_TAGS = frozenset(
 # Elements, ARIA roles, and words in a class or id that mark the furniture around an article.
 FURNITURE_TAGS = frozenset("nav aside footer form menu dialog".split())
 FURNITURE_ROLES = frozenset(
-    "navigation banner contentinfo complementary search menu menubar dialog alertdialog alert".split()
+    """navigation banner contentinfo complementary search menu menubar dialog alertdialog
+    alert""".split()
 )
 FURNITURE_WORDS = frozenset(
     """nav navbar navigation menu breadcrumb breadcrumbs pagination pager masthead topbar footer

@@ -23,6 +23,10 @@ from tonegauge.llm.html_lines import TEXT_TAGS, Element, Line, read_lines
 SMOOTHING = 1.0
 # A line with more link text than this is navigation, unless it is a paragraph or heading.
 MAX_LINK_SHARE = 0.5
+# How much more the text counts that goes with the page's headline.
+HEADLINE_WEIGHT = 3
+
+_WHOLE_PAGE = ("page", "html", "body")
 
 
 def extract_main_text(pages: DataFrame, smoothing: float = SMOOTHING) -> DataFrame:
@@ -94,14 +98,19 @@ def _furniture_around_everything(lines: list[Line]) -> Element | None:
 
 def _snap_to_elements(lines: list[Line], dense: np.ndarray, n_chars: np.ndarray) -> np.ndarray:
     """The lines of the element with the most dense text, and of what continues it."""
+    homes = [_home(line) for line in lines]
     votes: Counter[Element] = Counter()
     for number in np.flatnonzero(dense & (n_chars > 0)):
-        element = lines[number].element
-        votes[element.article or element.container] += n_chars[number]
+        votes[homes[number]] += n_chars[number]
+    headlines = (n for n, line in enumerate(lines) if n_chars[n] and line.element.tag == "h1")
+    headline = next(headlines, -2)
+    for element in votes:
+        if element.first == headline + 1 or (headline >= 0 and element is homes[headline]):
+            votes[element] *= HEADLINE_WEIGHT
     main = max(votes, key=votes.get)
+    if main.tag in _WHOLE_PAGE:
+        return _flat_page_content(lines, dense, np.array([home is main for home in homes]))
     chosen = np.zeros(len(lines), bool)
-    if main.tag in ("page", "html", "body"):
-        return _flat_page_content(lines, dense, main)
     parts = [element for element in votes if _same_kind(element, main)]
     first, end = min(part.first for part in parts), max(part.end for part in parts)
     chosen[first:end] = True
@@ -110,6 +119,14 @@ def _snap_to_elements(lines: list[Line], dense: np.ndarray, n_chars: np.ndarray)
     return chosen
 
 
+def _home(line: Line) -> Element:
+    """The article or layout element around a line. A div with one line is only a paragraph."""
+    home = line.element.container
+    while home.tag in ("div", "section") and home.end - home.first == 1:
+        home = home.parent.container
+    return line.element.article or home
+
+
 def _same_kind(one: Element, other: Element) -> bool:
     """Whether two elements are alike up to their common ancestor, as the parts of a text are."""
     has_name = one is other
@@ -132,13 +149,15 @@ def _headline_before(lines: list[Line], first: int, end: int) -> int:
     return first
 
 
-def _flat_page_content(lines: list[Line], dense: np.ndarray, body: Element) -> np.ndarray:
-    """With no element to snap to: the span of the dense lines and the prose that adjoins it."""
-    is_own = np.array([line.element.container is body for line in lines])
+def _flat_page_content(lines: list[Line], dense: np.ndarray, is_own: np.ndarray) -> np.ndarray:
+    """With no element to snap to: the span of dense lines like the longest, and adjoining prose."""
     is_prose = is_own & [
         line.element.tag in TEXT_TAGS and line.link_share <= MAX_LINK_SHARE for line in lines
     ]
-    first, last = np.flatnonzero(dense & is_own)[[0, -1]]
+    candidates = np.flatnonzero(dense & is_own)
+    tag = lines[max(candidates, key=lambda number: len(lines[number].text))].element.tag
+    alike = [number for number in candidates if lines[number].element.tag == tag]
+    first, last = alike[0], alike[-1]
     while first > 0 and is_prose[first - 1]:
         first -= 1
     while last + 1 < len(lines) and is_prose[last + 1]:

@@ -115,9 +115,10 @@ class JaccardJoin:
         )
 
     def _canopy_members(self) -> DataFrame:
-        """``canopy``, its ``n_tiles``, and each member's ``doc_id``, ``text`` and tile ``share``."""
+        """Each ``canopy`` and its ``n_tiles``; each member's text and ``share`` of a tile."""
         percent, size, reach = self._percent, F.col("n_shingles"), F.col("reach")
-        share = F.greatest(F.least(size / TILE_SHINGLES, F.lit(0.5)), F.lit(1 / self._tile_documents))
+        least_share = F.lit(1 / self._tile_documents)
+        share = F.greatest(F.least(size / TILE_SHINGLES, F.lit(0.5)), least_share)
         candidates = (
             self._reach_per_canopy()
             .join(self._distinct.select("doc_id", "n_shingles"), "doc_id")
@@ -170,13 +171,13 @@ def _tile_pairs(members: DataFrame) -> DataFrame:
     n_main, n_rest, tile = F.col("n_main"), F.col("n_rest"), F.col("tile")
     in_main = F.col("label") == F.col("main_label")
     partners = F.sequence(F.lit(0), F.when(in_main, n_rest).otherwise(n_rest + n_main) - 1)
-    task = F.struct(F.least(tile, "partner").alias("low"), F.greatest(tile, "partner").alias("high"))
+    low, high = F.least(tile, "partner").alias("low"), F.greatest(tile, "partner").alias("high")
     return (
         salted_lookup(members, canopies, "canopy", spread_by="doc_id")
         .where(n_rest > 0)
         .withColumn("tile", F.when(in_main, n_rest + _deal(n_main)).otherwise(_deal(n_rest)))
         .withColumn("partner", F.explode(partners))
-        .select("canopy", task.alias("task"), "label", "text")
+        .select("canopy", F.struct(low, high).alias("task"), "label", "text")
     )
 
 

@@ -159,7 +159,8 @@ def _within_bytes(sample: DataFrame, bytes_per_class: int) -> DataFrame:
     """Of each class, the documents in order of their draw for as long as their texts fit."""
     sample = sample.where(F.octet_length("text") <= bytes_per_class // 8)
     room, last_draw = [bytes_per_class] * 2, [None, None]
-    for draw, label, size in sorted(sample.select("draw", "label", F.octet_length("text")).collect()):
+    sizes = sample.select("draw", "label", F.octet_length("text"))
+    for draw, label, size in sorted(sizes.collect()):
         room[label] -= size
         if room[label] >= 0:
             last_draw[label] = draw

@@ -12,7 +12,8 @@ WINDOW copies AS (PARTITION BY text_sha256)
 
 NEAR_DUPLICATE_COMPONENTS = f"""
 WITH RECURSIVE lowered AS (
-    SELECT doc_id, translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS text
+    SELECT doc_id,
+           translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS text
     FROM documents
 ), shingles AS (
     SELECT DISTINCT doc_id,

@@ -14,6 +14,7 @@ that a suffix is unique. So the suffixes are sharded by content first:
 
 from collections.abc import Callable, Iterable, Iterator
 from functools import partial
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -56,7 +57,7 @@ class RepeatIndex:
         passages, n_bytes = self._contents.withColumn("start", F.lit(0)), self._corpus.n_bytes
         all_segments, all_distinct, self._n_bytes = [], [], 0
         # Anchor length and size of a place. At the last step a home is a few whole windows.
-        steps = [((min_bytes + 1) // 2, 1 << 40), (min_bytes - min_bytes // 4, 128), (min_bytes, 32)]
+        steps = [(ceil(min_bytes / 2), 1 << 40), (ceil(0.75 * min_bytes), 128), (min_bytes, 32)]
         for number, (anchor_bytes, place_bytes) in enumerate(steps, 1):
             is_last = number == len(steps)
             segments = self._segments(passages, n_bytes, anchor_bytes, place_bytes)
@@ -130,7 +131,7 @@ class RepeatIndex:
         )
         home = F.xxhash64("first_doc_id", F.floor(F.col("first_start") / place_bytes))
         end = F.col("start") + F.col("n_windows")
-        anchored = anchored.select("doc_id", "origin", "start", end.alias("end"), home.alias("home"))
+        anchored = anchored.withColumns({"end": end, "home": home})
 
         along = Window.partitionBy("doc_id", "origin").orderBy("start")
         continues = (F.lag("end").over(along) == F.col("start")) & (

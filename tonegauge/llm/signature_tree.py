@@ -95,7 +95,7 @@ class SignatureTree:
         overlap = common.sum(axis=1, dtype=np.int64)
         for nodes in (one, other):
             overlap = np.minimum(overlap, np.minimum(level.max_size, level.max_bits)[nodes])
-        sizes = np.maximum(level.min_size[one], overlap) + np.maximum(level.min_size[other], overlap)
+        sizes = sum(np.maximum(level.min_size[nodes], overlap) for nodes in (one, other))
         possible = (overlap > 0) & (100 * overlap >= self._percent * (sizes - overlap))
         return one[possible], other[possible], overlap[possible]
 

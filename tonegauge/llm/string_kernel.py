@@ -26,7 +26,8 @@ class SubsequenceKernel:
             raise ValueError("subsequences have one, two or three characters")
         self.landmarks, self._order, self._decay = list(landmarks), order, decay
         groups = list(_by_length(self.landmarks, len(self.landmarks)))
-        self._known = np.unique(np.concatenate([self._occurrences(g)[0].ravel() for _, g in groups]))
+        keys = [self._occurrences(codes)[0].ravel() for _, codes in groups]
+        self._known = np.unique(np.concatenate(keys))
         self._vectors = np.zeros((len(self._known), len(self.landmarks)), np.float32)
         for places, codes in groups:
             self._vectors[:, places] = self._unit_vectors(codes).T

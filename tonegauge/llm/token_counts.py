@@ -115,4 +115,4 @@ def _join_rare(
         coded = batch["pre_token"].dictionary_encode()
         n_pieces = pa.array(splitter.count_pieces(coded.dictionary.to_pylist()), pa.int64())
         n_tokens = pc.multiply(batch["n"], n_pieces.take(coded.indices).fill_null(1))
-        yield pa.record_batch({"doc_id": batch["doc_id"], "n": n_tokens, "n_bytes": batch["n_bytes"]})
+        yield batch.select(["doc_id", "n_bytes"]).add_column(1, "n", n_tokens)

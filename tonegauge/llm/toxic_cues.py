@@ -130,8 +130,9 @@ def most_telling(texts: DataFrame, cues: Mapping[str, Cue], per_text: int, n: in
 
     @F.arrow_udf("array<string>")
     def best(column: pa.Array) -> pa.Array:
-        known = (sorted(ranks.keys() & words_of(text), key=ranks.get) for text in column.to_pylist())
-        return pa.array([words[:per_text] for words in known], pa.list_(pa.string()))
+        known = (ranks.keys() & words_of(text) for text in column.to_pylist())
+        chosen = [sorted(words, key=ranks.get)[:per_text] for words in known]
+        return pa.array(chosen, pa.list_(pa.string()))
 
     named = texts.select(F.explode_outer(best("text")).alias("word")).groupBy("word").count()
     return [row.word for row in named.dropna().orderBy(F.desc("count"), "word").limit(n).collect()]
