@@ -4,19 +4,17 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 
 import numpy as np
-import pyarrow as pa
-from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tonegauge.errors import SingleClassError, TonegaugeError
 from tonegauge.functions.metrics import predict_proba, total
+from tonegauge.operators.frames import task_count
+from tonegauge.operators.joins import TermIndex
 from tonegauge.operators.models import LogisticTextModel
-from tonegauge.operators.tfidf import idf_fit
-from tonegauge.operators.vectors import VectorSpace
-from tonegauge.session import materialize
+from tonegauge.operators.tfidf import idf_fit, tfidf
+from tonegauge.session import cached, materialize
 
-MAX_TEXT_FEATURES = 1 << 20
 MAX_NEWTON_STEPS = 100
 # Convergence is quadratic, so the error left after a step this small is about its square.
 STEP_TOLERANCE = 1e-6
@@ -42,8 +40,77 @@ def fit_feature_model(train: DataFrame, inputs: list[str], penalty: float = 1.0)
     pass is a single small aggregate.
     """
     n_other, n_toxic = _class_sizes(train)
-    ridge = np.diag([0.0] + [penalty] * len(inputs))
-    weights = np.array([np.log(n_toxic / n_other)] + [0.0] * len(inputs))
+    start = np.array([np.log(n_toxic / n_other)] + [0.0] * len(inputs))
+    ridge = penalty * np.eye(len(inputs))
+    intercept, *slopes = _minimize(train, inputs, ridge, start, STEP_TOLERANCE)[0].tolist()
+    return FeatureModel(intercept, dict(zip(inputs, slopes)))
+
+
+def fit_text_model(
+    train: DataFrame, penalty: float = 1.0, tolerance: float = 2e-3
+) -> LogisticTextModel:
+    """Learn vocabulary, IDF and a ridge-penalized logistic model from stored documents.
+
+    They have ``row_no``, ``label`` and a bag. Every term has a coefficient of its own, and nothing
+    as long as the vocabulary leaves its table. Each pass adds the scaled gradient to that table as
+    a further direction, and Newton's method then finds the best mix of all directions so far
+    (sequential subspace optimization). The passes end when the loss falls by less than the share
+    ``tolerance``.
+    """
+    n_other, n_toxic = _class_sizes(train)
+    terms = materialize(idf_fit(train).select("term", "idf"))
+    weights = tfidf(train.drop("label"), TermIndex(terms), "row_no")
+    weights = weights.withColumnRenamed("weight", "tf")
+    points = train.select("row_no", "label")
+    mix, loss = np.array([np.log(n_toxic / n_other)]), np.inf
+    with cached(weights.repartition(task_count(train.sparkSession), "row_no")) as entries:
+        for n in range(MAX_NEWTON_STEPS):
+            terms = materialize(_with_direction(terms, entries, points, mix, penalty))
+            along = {f"along_{n}": F.col("tf") * F.col(f"direction_{n}")}
+            moves = TermIndex(terms.select("term", "idf", f"direction_{n}")).sums(entries, along)
+            points = materialize(points.join(moves, "row_no", "left").fillna(0.0, list(along)))
+            inputs, ridge = [f"along_{i}" for i in range(n + 1)], penalty * _gram(terms, n + 1)
+            previous, (mix, loss) = loss, _minimize(points, inputs, ridge, np.append(mix, 0), 0.05)
+            if previous - loss <= tolerance * loss:
+                coefficient = _mixed("direction", mix).alias("coefficient")
+                return LogisticTextModel(terms.select("term", "idf", coefficient), float(mix[0]))
+    raise TonegaugeError(f"the logistic fit did not converge in {MAX_NEWTON_STEPS} passes")
+
+
+def _mixed(prefix: str, mix: np.ndarray) -> Column:
+    """The numbered columns, each times its share; the first number of ``mix`` is the intercept."""
+    shares = enumerate(mix[1:].tolist())
+    return sum((F.col(f"{prefix}_{i}") * share for i, share in shares), F.lit(0.0))
+
+
+def _with_direction(
+    terms: DataFrame, entries: DataFrame, points: DataFrame, mix: np.ndarray, penalty: float
+) -> DataFrame:
+    """Add the next direction: each term's own Newton step, from one aggregate by term."""
+    p = predict_proba(_mixed("along", mix) + float(mix[0]))
+    errors = points.withColumns({"error": p - F.col("label"), "bend": p * (1 - p)})
+    sums = entries.join(errors, "row_no").groupBy("term")
+    sums = sums.agg(F.expr("sum(tf * error) AS slope"), F.expr("sum(tf * tf * bend) AS curvature"))
+    gradient = F.col("slope") + penalty * _mixed("direction", mix)
+    step = (-gradient / (F.col("curvature") + penalty)).alias(f"direction_{len(mix) - 1}")
+    return terms.join(sums, "term").select(*terms.columns, step)
+
+
+def _gram(terms: DataFrame, n: int) -> np.ndarray:
+    """The dot products of the first ``n`` directions."""
+    pairs = (sorted((i, j)) for i in range(n) for j in range(n))
+    products = ", ".join(f"coalesce(sum(direction_{i} * direction_{j}), 0)" for i, j in pairs)
+    return np.reshape(terms.selectExpr(f"array({products})").first()[0], (n, n))
+
+
+def _minimize(
+    train: DataFrame, inputs: list[str], ridge: np.ndarray, weights: np.ndarray, tolerance: float
+) -> tuple[np.ndarray, float]:
+    """Damped Newton steps from ``weights``, whose first is the unpenalized intercept.
+
+    Returns the weights after the first step below ``tolerance``, and the loss expected there.
+    """
+    ridge = np.pad(ridge, (1, 0))
     step, least_loss = np.zeros_like(weights), np.inf
     for _ in range(MAX_NEWTON_STEPS):
         trial = weights - step
@@ -52,33 +119,13 @@ def fit_feature_model(train: DataFrame, inputs: list[str], penalty: float = 1.0)
         if loss > least_loss * (1 + 1e-10):
             step /= 2
             continue
-        weights, least_loss = trial, loss
-        step = np.linalg.solve(hessian + ridge, gradient + ridge @ weights)
-        if np.abs(step).max() < STEP_TOLERANCE:
-            intercept, *slopes = (weights - step).tolist()
-            return FeatureModel(intercept, dict(zip(inputs, slopes)))
+        weights, least_loss, gradient = trial, loss, gradient + ridge @ trial
+        step = np.linalg.lstsq(hessian + ridge, gradient, rcond=None)[0]
+        if np.abs(step).max() < tolerance:
+            return weights - step, loss - gradient @ step / 2
     raise TonegaugeError(f"the logistic fit did not converge in {MAX_NEWTON_STEPS} steps")
 
 
-def fit_text_model(
-    train: DataFrame, penalty: float = 1.0, max_features: int = MAX_TEXT_FEATURES
-) -> LogisticTextModel:
-    """Learn vocabulary, IDF and a ridge-penalized logistic model from labelled documents."""
-    n_documents = sum(_class_sizes(train))
-    space = VectorSpace(materialize(idf_fit(train)), max_features)
-    learner = LogisticRegression(regParam=penalty / n_documents, standardization=False, tol=1e-4)
-    points = materialize(space.embed(train).select("label", "features"))
-    # Every partition sends a dense gradient in every iteration, so one per core is enough.
-    fitted = learner.fit(points.coalesce(train.sparkSession.sparkContext.defaultParallelism))
-    slots = np.arange(space.width, dtype=np.int32)
-    learned = train.sparkSession.createDataFrame(
-        pa.table({"slot": slots, "coefficient": fitted.coefficients.toArray()})
-    )
-    # One row per slot, so at most max_features.
-    coefficients = space.index.table.join(F.broadcast(learned), "slot").drop("slot")
-    return LogisticTextModel(coefficients, fitted.intercept)
-
-
 def _class_sizes(train: DataFrame) -> tuple[int, int]:
     n_rows, n_toxic = train.agg(F.count("*"), total("label")).first()
     if n_toxic in (0, n_rows):
@@ -88,18 +135,17 @@ def _class_sizes(train: DataFrame) -> tuple[int, int]:
 
 def _loss_terms(train: DataFrame, inputs: list[str], weights: np.ndarray):
     """The summed log loss at ``weights`` with its gradient and Hessian, in one pass."""
-    x = [F.lit(1.0), *map(F.col, inputs)]
-    log_odds = sum(column * weight for column, weight in zip(x, weights.tolist()))
-    rows = train.withColumn("_z", log_odds).withColumn("_p", predict_proba(F.col("_z")))
-    z, p, y = F.col("_z"), F.col("_p"), F.col("label")
-    loss = F.greatest(z, F.lit(0.0)) + F.log1p(F.exp(-F.abs(z))) - y * z
-    residual, curvature = p - y, p * (1 - p)
+    x = ["1.0D", *inputs]
+    log_odds = " + ".join(f"{name} * {weight!r}D" for name, weight in zip(x, weights.tolist()))
+    rows = train.withColumn("_z", F.expr(log_odds)).withColumn("_p", predict_proba(F.col("_z")))
     upper = np.triu_indices(len(x))
-    sums = rows.agg(
-        F.sum(loss),
-        F.array(*(F.sum(residual * column) for column in x)),
-        F.array(*(F.sum(curvature * x[i] * x[j]) for i, j in zip(*upper))),
+    slopes = ", ".join(f"sum((_p - label) * {name})" for name in x)
+    bends = ", ".join(f"sum(_p * (1 - _p) * {x[i]} * {x[j]})" for i, j in zip(*upper))
+    loss, gradient, triangle = rows.selectExpr(
+        "sum(greatest(_z, 0.0D) + log1p(exp(-abs(_z))) - label * _z)",
+        f"array({slopes})",
+        f"array({bends})",
     ).first()
     hessian = np.zeros((len(x), len(x)))
-    hessian[upper] = hessian.T[upper] = sums[2]
-    return sums[0], np.array(sums[1]), hessian
+    hessian[upper] = hessian.T[upper] = triangle
+    return loss, np.array(gradient), hessian

@@ -1,34 +1,33 @@
 """Themes among flagged comments: kinds of abuse, and campaigns that repeat one message."""
 
-from pyspark.ml.clustering import KMeans
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tonegauge.functions.metrics import is_flagged
 from tonegauge.functions.text import digest
-from tonegauge.operators.frames import task_count, top_per_group
+from tonegauge.operators.clustering import cluster_documents
+from tonegauge.operators.frames import top_per_group
 from tonegauge.operators.joins import broadcast_if_small, salted_lookup
 from tonegauge.operators.models import TextModel
 from tonegauge.operators.scoring import predict
-from tonegauge.operators.splits import SEED
 from tonegauge.operators.tfidf import as_documents, idf_fit, term_counts
-from tonegauge.operators.vectors import VectorSpace
 from tonegauge.session import materialize
 
-MAX_THEME_FEATURES = 1 << 16
+# A term that the model finds less than e^0.4, or 1.5, times as likely in toxic texts is harmless.
+HARMLESS_COEFFICIENT = 0.4
 UNGROUPED = -1
 
 
 def comment_themes(
-    events: DataFrame, model: TextModel, n_themes: int = 12, n_terms: int = 6
+    events: DataFrame, model: TextModel, max_themes: int = 12, n_terms: int = 6
 ) -> DataFrame:
     """Cluster the distinct messages that ``model`` flags and describe each cluster in one row.
 
     Messages are compared by cosine over the terms that they share with other flagged messages
     and that the model does not know as harmless, so new slang can form a theme. Each distinct
     message weighs the same, and a flood of copies shows as a high ``example_share`` instead of
-    swallowing the other themes. Themes are numbered from 1 by falling number of events; theme 0
-    holds the messages that have no such term.
+    swallowing the other themes. There are as many themes as differ clearly, up to ``max_themes``,
+    numbered from 1 by falling number of events; theme 0 holds the messages that fit none.
     """
     scored = predict(events.dropna(subset="message"), model, "message", "seq")
     flagged = events.join(scored.where(is_flagged()), "seq").withColumn("text", digest("message"))
@@ -37,11 +36,12 @@ def comment_themes(
     )
     messages = materialize(flagged.groupBy("text", "message").agg(F.count("*").alias("copies")))
     documents = materialize(as_documents(messages, "message", "text"))
-    harmless = model.coefficients.where(F.col("coefficient") <= 0).select("term")
+    harmless = model.coefficients.where(F.col("coefficient") <= HARMLESS_COEFFICIENT).select("term")
     vocabulary = materialize(
         idf_fit(documents).where(F.col("doc_freq") > 1).join(harmless, "term", "left_anti")
     )
-    members = materialize(_cluster(documents, vocabulary, n_themes))
+    clusters = cluster_documents(documents, vocabulary, "text", max_themes)
+    members = materialize(documents.select("text").join(clusters, "text", "left").fillna(UNGROUPED))
 
     activity = (
         salted_lookup(flagged, members, "text", spread_by="seq")
@@ -81,20 +81,6 @@ def comment_themes(
     )
 
 
-def _cluster(documents: DataFrame, vocabulary: DataFrame, n_themes: int) -> DataFrame:
-    vectors = VectorSpace(vocabulary, MAX_THEME_FEATURES).embed(documents)
-    # A fixed layout makes the seeded choice of starting centres repeatable.
-    laid_out = vectors.repartition(task_count(documents.sparkSession), "text")
-    vectors = materialize(laid_out.sortWithinPartitions("text"))
-    has_terms = F.col("n_entries") > 0
-    ungrouped = vectors.where(~has_terms).select("text", F.lit(UNGROUPED).alias("cluster"))
-    points = vectors.where(has_terms)
-    if points.isEmpty():
-        return ungrouped
-    k_means = KMeans(k=n_themes, distanceMeasure="cosine", predictionCol="cluster", seed=SEED)
-    return k_means.fit(points).transform(points).select("text", "cluster").unionByName(ungrouped)
-
-
 def _telling_terms(
     documents: DataFrame, vocabulary: DataFrame, sizes: DataFrame, n_terms: int
 ) -> DataFrame:
