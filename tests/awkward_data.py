@@ -12,7 +12,7 @@ from datetime import date
 from pathlib import Path
 
 from tests.helpers import at, write_rows
-from tonegauge.schemas import INPUT_TABLES
+from tonegauge.schemas import INPUT_TABLES, SCORES
 
 SCHEMAS = {
     **INPUT_TABLES,
@@ -35,7 +35,7 @@ HOT_TEXT = "stupid stupid clown zzspam"
 
 
 def awkward_tables(seed: int = 7) -> dict[str, list[tuple]]:
-    """The rows of all ten tables."""
+    """The rows of all eleven tables."""
     rng = random.Random(seed)
     events = _events(rng, 420)
     return {
@@ -47,6 +47,7 @@ def awkward_tables(seed: int = 7) -> dict[str, list[tuple]]:
         "run_scores": _run_scores(rng),
         "training_runs": [(run, run // 3, 2 - run % 2, run / 10, at(run)) for run in range(1, 10)],
         **_registry(rng),
+        "review_records": _review_records(rng),
     }
 
 
@@ -105,6 +106,19 @@ def _csv_records(rng: random.Random) -> list[tuple]:
     return records + [(900 + i, date(2025, 2, 7), text) for i, text in enumerate(useless_load)]
 
 
+def _review_records(rng: random.Random) -> list[tuple]:
+    usual = ["row_id", "comment_text", *SCORES, "annotator_count"]
+    layouts = [usual, usual[-2:0:-1], ["queue", *usual], [*usual[1:], "note", "unheard_of"]]
+    records = []
+    for number in range(80):
+        day = rng.choice([3, 4, 5])
+        values = dict(zip(usual, _rating(rng, number)))
+        header = rng.choice(layouts[: day - 1])
+        fields = [values.get(name, _text(rng, False)) for name in header][: rng.randint(2, 30)]
+        records.append((number, date(2025, 2, day), ",".join(header), csv_line(fields)))
+    return records
+
+
 def _events(rng: random.Random, count: int) -> list[tuple]:
     events, clock = [], 0.0
     for number in range(count):

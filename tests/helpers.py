@@ -1,15 +1,19 @@
 """Comparing results and building small inputs."""
 
+import json
 import math
 import os
+import re
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
+from dataclasses import dataclass, field
 from datetime import datetime, timedelta, timezone
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -19,6 +23,8 @@ START = datetime(2025, 2, 3, tzinfo=timezone.utc)
 
 def data_dir(scale: str) -> str:
     """One of the given data folders."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
     return f"{os.environ['TEST_DATA_DIR']}/{scale}"
 
 
@@ -74,6 +80,33 @@ def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+@dataclass
+class Work:
+    """What Spark executed: the names of all plan nodes, and the rows shuffled in each stage."""
+
+    nodes: set[str] = field(default_factory=set)
+    shuffled_rows: list[int] = field(default_factory=list)
+
+
+@contextmanager
+def recorded_work(spark: SparkSession):
+    """From the event log, so it includes the work behind stored tables and within streams."""
+    (log,) = Path(spark.conf.get("spark.eventLog.dir")).glob("local-*")
+    listeners = spark.sparkContext._jsc.sc().listenerBus()
+    listeners.waitUntilEmpty(120_000)
+    start, work = log.stat().st_size, Work()
+    yield work
+    listeners.waitUntilEmpty(120_000)
+    with log.open("rb") as events:
+        events.seek(start)
+        for line in events:
+            work.nodes.update(map(bytes.decode, re.findall(rb'"nodeName":"(\w+)', line)))
+            if line.startswith(b'{"Event":"SparkListenerStageCompleted"'):
+                metrics = json.loads(line)["Stage Info"]["Accumulables"]
+                written = "internal.metrics.shuffle.write.recordsWritten"
+                work.shuffled_rows += [m["Value"] for m in metrics if m.get("Name") == written]
+
+
 @contextmanager
 def changed_settings(spark: SparkSession, settings: dict[str, str]):
     """Session settings for one block."""

@@ -2,8 +2,9 @@
 
 import numpy as np
 import pytest
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from tests.helpers import assert_rows, data_dir, frame, tuples
@@ -11,12 +12,12 @@ from tonegauge.errors import NoWinningRun, SingleClassError
 from tonegauge.functions.ratings import binarize_label
 from tonegauge.operators.estimators import TextCleaner, ToxicityClassifier
 from tonegauge.operators.evaluation import evaluate
-from tonegauge.operators.logistic import fit_feature_model
+from tonegauge.operators.joins import BROADCAST_SETTING
+from tonegauge.operators.logistic import fit_feature_model, fit_text_model
 from tonegauge.operators.scoring import predict
 from tonegauge.operators.splits import stratified_split
-from tonegauge.operators.tfidf import as_documents, idf_fit
+from tonegauge.operators.tfidf import as_documents
 from tonegauge.operators.themes import comment_themes
-from tonegauge.operators.vectors import VectorSpace
 from tonegauge.plans import refinery
 from tonegauge.plans.training import train_and_register
 from tonegauge.plans.trials import with_comment_id
@@ -56,24 +57,41 @@ def test_the_pipeline_stages_score_the_tiny_corpus_as_worked_by_hand(spark):
     assert_rows(scored.select("comment_text", F.round("probability", 6), "prediction"), expected)
 
 
-def test_term_probabilities_equal_those_of_mllib(spark, tiny_model):
-    documents = as_documents(frame(spark, TINY, LABELLED), "comment_text", "comment_text", "label")
-    space = VectorSpace(idf_fit(documents), max_width=100)
-    theta = NaiveBayes(smoothing=1.0).fit(space.embed(documents)).theta.toArray()
-    expected = [(row.term, row.idf, *theta[:, row.slot]) for row in space.index.table.collect()]
-    assert_rows(tiny_model.terms, expected)
+def test_a_saved_pipeline_scores_like_the_fitted_one(spark, tmp_path):
+    texts = frame(spark, TINY, LABELLED)
+    fitted = Pipeline(stages=[TextCleaner(), ToxicityClassifier(inputCol="clean_text")]).fit(texts)
+    fitted.save(str(tmp_path / "model"))
+    reloaded = PipelineModel.load(str(tmp_path / "model"))
+    assert_rows(reloaded.transform(texts), fitted.transform(texts))
+
 
+def dense_weights(texts):
+    """The sorted vocabulary, its IDF and the unit-length TF-IDF matrix."""
+    terms = sorted({term for text in texts for term in text.split()})
+    counts = np.array([[text.split().count(term) for term in terms] for text in texts])
+    idf = np.log((1 + len(texts)) / (1 + (counts > 0).sum(axis=0))) + 1
+    lengths = np.linalg.norm(counts * idf, axis=1, keepdims=True)
+    return terms, idf, counts * idf / np.maximum(lengths, 1e-12)
 
-def test_terms_share_slots_without_losing_weight(spark):
-    texts = frame(spark, [*TINY, ("", 0)], LABELLED)
-    documents = as_documents(texts, "comment_text", "comment_text")
 
-    def summed_weights(max_width):
-        rows = VectorSpace(idf_fit(documents), max_width).embed(documents).collect()
-        assert {row.features.size for row in rows} == {min(max_width, 6)}
-        return {row.comment_text: row.features.values.sum() for row in rows}
+def test_term_probabilities_equal_those_of_mllib(spark, tiny_model):
+    terms, idf, weights = dense_weights([text for text, _ in TINY])
+    points = [(Vectors.dense(row), label) for row, (_, label) in zip(weights, TINY)]
+    fitted = NaiveBayes(smoothing=1.0).fit(spark.createDataFrame(points, ["features", "label"]))
+    assert_rows(tiny_model.terms, list(zip(terms, idf, *fitted.theta.toArray())))
+
 
-    assert summed_weights(2) == pytest.approx(summed_weights(100))
+def test_every_term_gets_its_own_logistic_coefficient(spark, configure):
+    configure({BROADCAST_SETTING: "200"})
+    texts, labels = zip(*TINY, ("", 0))
+    rows = frame(spark, zip(range(len(texts)), texts, labels), f"row_no bigint, {LABELLED}")
+    model = fit_text_model(as_documents(rows, "comment_text", "row_no", "label"), tolerance=1e-6)
+    terms, idf, x = dense_weights(texts)
+    assert_rows(model.coefficients.select("term", "idf"), list(zip(terms, idf)))
+    slopes = np.array([coefficient for *_, coefficient in tuples(model.coefficients)])
+    residuals = 1 / (1 + np.exp(-x @ slopes - model.intercept)) - labels
+    assert len(set(slopes)) == len(terms)
+    assert np.abs([residuals.sum(), *(x.T @ residuals + slopes)]).max() < 1e-3
 
 
 def test_shifted_priors_flag_above_the_cutoff(spark, tiny_model):
@@ -183,14 +201,14 @@ def test_the_logistic_challenger_ranks_about_as_well_as_naive_bayes(spark):
     assert evaluate(challenger).first().roc_auc > evaluate(champion).first().roc_auc - 0.02
 
 
-def test_themes_separate_planted_topics_and_expose_a_campaign(spark, tiny_model):
+def test_themes_are_as_few_as_the_planted_topics_and_expose_a_campaign(spark, tiny_model):
     topics = [["aa", "bb", "cc", "dd"], ["ww", "xx", "yy", "zz"]]
     messages = [f"idiot {a} {b} {words[0]}" for words in topics for a in words for b in words]
     messages += [messages[0]] * 30 + ["stupid loner", "good day"]
     events = frame(spark, enumerate(messages), "seq bigint, message string").selectExpr(
         "*", "string(seq) AS user_id", "timestamp_seconds(seq) AS arrived_at"
     )
-    themes = comment_themes(events, tiny_model, n_themes=2, n_terms=4)
+    themes = comment_themes(events, tiny_model, n_terms=4)
     loner, campaign, other = themes.orderBy("theme_id").collect()
 
     assert [sorted(theme.top_terms.split(", ")) for theme in (campaign, other)] == topics

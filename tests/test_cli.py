@@ -5,9 +5,12 @@ import pytest
 from tests.helpers import assert_matches_sql, frame
 from tonegauge.cli import build_parser, main
 from tonegauge.operators.joins import BROADCAST_SETTING
+from tonegauge.plans.serving import REPLIES
 from tonegauge.queries import serving_sql, streams_sql
 from tonegauge.schemas import CSV_RECORDS
+from tonegauge.sources.batch_tables import BatchTable
 from tonegauge.sources.csv_files import unpack_deliveries
+from tonegauge.sources.tables import stream_table
 from tonegauge.streaming.features import FeatureHistory, OnlineFeatureStore
 
 
@@ -50,6 +53,8 @@ def test_stage_by_stage_from_csv_to_scores(spark, run, tmp_path, capsys):
 
     training = "train --lake {tmp}/lake --registry {tmp}/m --runs {tmp}/runs --thresholds 0.3 0.5"
     assert run(training) == 0
+    assert run("lineage --registry {tmp}/m --runs {tmp}/runs") == 0
+    assert "/best_model_registration" in capsys.readouterr().out
     scoring = "score --bronze {tmp}/lake/bronze/comments --registry {tmp}/m --output {tmp}/scores"
     assert run(scoring) == 1
     assert "no model version is in stage 'Production'" in capsys.readouterr().err
@@ -72,6 +77,19 @@ def test_the_feature_store_is_left_where_the_caller_asked(spark, run, tmp_path,
     assert_matches_sql(store, awkward_dir, streams_sql.LATEST_FEATURES)
 
 
+def test_replies_come_from_the_stored_online_table_and_are_not_repeated(
+    spark, run, tmp_path, awkward_dir
+):
+    serve = "serve --requests {data}/api_requests.parquet --root {tmp}/store --replies {tmp}/out"
+    assert run(f"{serve} --registry {{data}}") == 1
+    store = OnlineFeatureStore(spark, f"{tmp_path}/store")
+    store.catch_up(stream_table(spark, awkward_dir, "comment_events"))
+    assert run(f"{serve} --registry {{tmp}}/none") == 1
+    assert run(f"{serve} --registry {{data}}") == run(f"{serve} --registry {{data}}") == 0
+    replies = BatchTable(spark, f"{tmp_path}/out", REPLIES).read()
+    assert_matches_sql(replies, awkward_dir, serving_sql.STORE_REPLIES)
+
+
 def test_published_events_flow_through_chained_streams(spark, run, tmp_path, awkward):
     assert run("publish --requests {data}/api_requests.parquet --log {tmp}/log") == 0
     assert run("replay --log {tmp}/log --root {tmp}/typed") == 0
@@ -91,7 +109,8 @@ MODELS = "--registry {data}"
     "words",
     [
         ("inspect-bronze", BRONZE, "--lake"),
-        ("publish-loads", "--csv {csv}", "--lake"),
+        ("publish-loads", "--csv {csv} --lake {tmp}/lake", "--output"),
+        ("refresh", "--csv {csv}", "--lake"),
         ("merge-loads", "--csv {csv}", BRONZE, "--lake"),
         ("release", "--name first --registry {tmp}/m", BRONZE, LOG, "--lake"),
         ("export-store", EVENTS, "--output"),
@@ -103,6 +122,7 @@ MODELS = "--registry {data}"
         ("sessions", EVENTS, "--root"),
         ("await-features", EVENTS, REQUESTS, "--root"),
         ("service-metrics", REQUESTS, "--root"),
+        ("append-bronze", "--csv {csv}", "--root"),
         ("append-silver", "--csv {csv}", "--root"),
         ("update-model", "--csv {csv}", MODELS, "--root"),
         ("retrain", "--csv {csv} --registry {tmp}/m", BRONZE, "--root"),

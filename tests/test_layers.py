@@ -1,7 +1,9 @@
 """Ingestion, the layers and their quality checks."""
 
+import gzip
 import logging
 import math
+import shutil
 from datetime import date
 
 import pytest
@@ -18,9 +20,13 @@ from tonegauge.plans.deliveries import (
     LOAD_FEATURES,
     LOAD_REPORTS,
     IncrementalGold,
+    merge_into_gold,
     publish_valid_loads,
+    refresh_from_deliveries,
 )
+from tonegauge.plans.training import training_scan
 from tonegauge.schemas import CSV_RECORDS, RAW_COMMENTS, SCORES
+from tonegauge.sources.batch_tables import KeyedTable
 from tonegauge.sources.csv_files import MISSING_MARKERS, csv_scan, unpack_deliveries
 from tonegauge.sources.lakehouse import GOLD, SILVER, Lakehouse
 
@@ -73,14 +79,29 @@ def test_only_numbers_are_read_as_numbers(spark, tmp_path):
     ]
 
 
-def test_windows_line_ends_and_other_columns(spark, tmp_path):
-    lines = ("toxicity,site.name,comment_text", '0.5,news,"two\r\nlines"', "NA,,plain")
-    path = write_csv(tmp_path / "other.csv", *lines, line_end="\r\n")
-    for crlf, text in ((True, "two\r\nlines"), (False, "two\nlines")):
-        rows = csv_scan(spark, path, any_columns=True, crlf=crlf)
-        assert_rows(rows, [(0.5, "news", text), (None, None, "plain")])
-    with pytest.raises(Exception, match="FAILED_READ_FILE|header"):
-        csv_scan(spark, path).collect()
+def test_each_file_is_read_by_its_own_header_and_line_end(spark, tmp_path):
+    header = "\ufefftoxicity,site.name,Comment_Text"
+    lines = (header, '0.5,news,"a\r\nb"', 'NA,,"a\nb"', "1,x,plain")
+    write_csv(tmp_path / "windows [1] 100%.csv", *lines, line_end="\r\n")
+    write_csv(tmp_path / "unix.csv", "comment_text,toxicity", '"c\r\nd",0.25')
+    write_csv(tmp_path / "empty.csv")
+    (tmp_path / "packed.csv.gz").write_bytes(gzip.compress(b"comment_text\npacked\n"))
+    rows = csv_scan(spark, str(tmp_path), keep_extra=True)
+    assert tuples(rows.select("comment_text", "toxicity", "`site.name`")) == [
+        ("a\nb", None, None),
+        ("a\r\nb", 0.5, "news"),
+        ("c\r\nd", 0.25, None),
+        ("packed", None, None),
+        ("plain", 1.0, "x"),
+    ]
+    assert ",".join(csv_scan(spark, str(tmp_path)).columns) == HEADER
+
+
+def test_a_file_without_texts_or_without_a_date_is_refused(spark, tmp_path):
+    with pytest.raises(TonegaugeError, match="lacks comment_text"):
+        csv_scan(spark, write_csv(tmp_path / "headless.csv", csv_line(rating("hello"))))
+    with pytest.raises(TonegaugeError, match="load_date=YYYY-MM-DD"):
+        csv_scan(spark, write_csv(tmp_path / "loose.csv", HEADER), dated=True)
 
 
 def test_silver_keeps_the_worst_valid_rating_of_each_exact_text(spark):
@@ -151,6 +172,37 @@ def test_sql_sees_the_layers_of_its_own_lakehouse(spark, lake, tmp_path):
     assert tuples(other.layer_sql(joined)) == [("theirs", at(0))]
 
 
+def test_a_failed_replace_leaves_the_old_table_readable(spark, lake):
+    silver = refinery.build_silver(lake, frame(spark, [rating("old")], RAW_COMMENTS))
+    failing = silver.selectExpr("string(raise_error('staged failure')) AS comment_text", *SCORES)
+    with pytest.raises(Exception, match="staged failure"):
+        lake.table_replace(SILVER, failing)
+    staged = lake.stage(SILVER, silver.replace("old", "new"))
+    readers = (spark.table, lake.table_scan, lambda name: lake.layer_sql(f"TABLE {name}"))
+    assert [read(SILVER).first().comment_text for read in readers] == ["old"] * 3
+    lake.publish(staged)
+    assert [read(SILVER).first().comment_text for read in readers] == ["new"] * 3
+    assert silver.first().comment_text == "old" and len(lake.superseded_folders(SILVER)) == 2
+
+
+def test_a_stopped_refresh_is_completed_and_a_refused_one_changes_nothing(
+    spark, lake, tmp_path, monkeypatch
+):
+    def refresh_after(day, text):
+        record = frame(spark, [(1, day, csv_line(rating(text)))], CSV_RECORDS)
+        unpack_deliveries(record, str(tmp_path / "csv"))
+        return refresh_from_deliveries(lake, str(tmp_path / "csv"))
+
+    refresh_after(MONDAY, "first")
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(Lakehouse, "publish", lambda *_: 1 / 0)
+        refresh_after(TUESDAY, "second")
+    assert tuples(spark.table(GOLD).select("comment_text")) == [("first",)]
+    log = refresh_after(WEDNESDAY, "NULL").select("replaced", "visible_load_date")
+    assert tuples(log) == [(False, TUESDAY), (True, MONDAY), (True, TUESDAY)]
+    assert tuples(spark.table(GOLD).select("comment_text")) == [("second",)]
+
+
 def test_a_managed_table_of_the_same_name_is_not_destroyed(spark, lake):
     spark.sql("CREATE NAMESPACE IF NOT EXISTS theirs")
     spark.range(3).write.saveAsTable("theirs.comments")
@@ -191,6 +243,48 @@ def test_merging_continues_with_the_first_load_not_yet_applied(spark, tmp_path):
     ]
 
 
+@pytest.fixture
+def merged_gold(spark, tmp_path):
+    gold = IncrementalGold(spark, str(tmp_path))
+    gold.start(frame(spark, [rating("old")], RAW_COMMENTS))
+    return gold
+
+
+def test_an_interrupted_load_must_come_back_before_any_later_one(spark, merged_gold, monkeypatch):
+    loads = [(MONDAY, "first", 0.5), (TUESDAY, "second", 0.5)]
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(KeyedTable, "upsert", lambda *_: 1 / 0)
+        merged_gold.apply(dated(spark, loads[0]))
+    with pytest.raises(TonegaugeError, match="was interrupted"):
+        merged_gold.apply(dated(spark, loads[1]))
+    assert merged_gold.apply(dated(spark, *loads)) == [MONDAY, TUESDAY]
+    assert merged_gold.read().count() == 3
+
+
+def test_no_load_is_skipped_in_silence_even_after_retention(spark, merged_gold):
+    merged_gold.table.fan_in = 2
+    loads = [(TUESDAY, "a", 0.5), (WEDNESDAY, "b", 0.5)]
+    merged_gold.apply(dated(spark, *loads))
+    assert len(superseded := merged_gold.table.superseded_folders()) == 2
+    for folder in superseded:
+        shutil.rmtree(folder)
+    assert merged_gold.apply(dated(spark, *loads)) == []
+    with pytest.raises(TonegaugeError, match="comes after"):
+        merged_gold.apply(dated(spark, (MONDAY, "late", 0.5)))
+    with pytest.raises(TonegaugeError, match="has changed"):
+        merged_gold.apply(dated(spark, *loads, (TUESDAY, "from a second file", 0.5)))
+
+
+def test_training_and_sql_see_merged_loads(spark, lake):
+    refinery.build_silver(lake, frame(spark, [rating("old", 0.9)], RAW_COMMENTS))
+    refinery.build_gold(lake)
+    assert merge_into_gold(lake, dated(spark, (MONDAY, "new", 0.5))) == [MONDAY]
+    assert merge_into_gold(lake, dated(spark, (TUESDAY, "old", 0.1))) == [TUESDAY]
+    expected = [("new", 0.5), ("old", 0.1)]
+    assert tuples(training_scan(lake)) == expected
+    assert tuples(lake.layer_sql(f"SELECT comment_text, toxicity FROM {GOLD}")) == expected
+
+
 def test_fingerprint_ignores_order_but_not_row_boundaries(spark):
     def fingerprint(*texts):
         rows = frame(spark, [(text,) for text in texts], "comment_text string")

@@ -4,12 +4,13 @@ import re
 
 import pytest
 
-from tests.helpers import data_dir, plan_of
+from tests.helpers import data_dir, plan_of, recorded_work
 from tonegauge.operators.events import decode_records, rejected_records
 from tonegauge.operators.joins import BROADCAST_SETTING
 from tonegauge.operators.layers import gold_features, silver_comments
 from tonegauge.operators.scoring import predict
 from tonegauge.operators.tfidf import as_documents, term_counts
+from tonegauge.plans.trials import prepare_documents
 from tonegauge.queries import common, evaluation, service, training
 from tonegauge.schemas import SCORES
 
@@ -55,6 +56,13 @@ def test_a_sliced_window_scans_and_aggregates_its_input_once(spark, folder, quer
     assert final_plan.count("FileScan") == 1 and "ReusedExchange" in final_plan
 
 
+def test_preparing_documents_moves_the_texts_only_to_deduplicate_them(spark):
+    corpus = common.corpus(spark, data_dir("sf0.1"))
+    with recorded_work(spark) as work:
+        n_documents = prepare_documents(corpus, [0.3, 0.5]).count()
+    assert sum(n_rows > n_documents / 2 for n_rows in work.shuffled_rows) == 1
+
+
 def test_a_payload_is_parsed_once(spark, folder):
     rejects = rejected_records(decode_records(common.event_log(spark, folder).read()))
     assert plan_of(rejects).count("from_json") == 1

@@ -1,12 +1,17 @@
 """Every query whose result SQL can state, compared with DuckDB."""
 
-import re
 from functools import partial
 
 import pytest
 from pyspark.sql.types import StructType
 
-from tests.helpers import assert_matches_sql, changed_settings, data_dir, plan_of, run_side_by_side
+from tests.helpers import (
+    assert_matches_sql,
+    changed_settings,
+    data_dir,
+    recorded_work,
+    run_side_by_side,
+)
 from tonegauge.operators.joins import BROADCAST_SETTING
 from tonegauge.queries import (
     evaluation,
@@ -42,6 +47,7 @@ CASES = [
     (layers.bronze_score_rejects, layers_sql.SCORE_REJECTS),
     (layers.gated_load_publish, layers_sql.LOAD_VERDICTS),
     (layers.gold_incremental_merge, layers_sql.MERGED_GOLD),
+    (layers.refresh_layers_atomically, layers_sql.VISIBLE_AFTER_REFRESH),
     (layers.layer_sql_toxicity_bands, layers_sql.TOXICITY_BANDS),
     (profiles.layer_row_reconciliation, profiles_sql.LAYER_ROW_COUNTS),
     (profiles.duplicate_label_conflicts, profiles_sql.LABEL_CONFLICTS),
@@ -61,6 +67,7 @@ CASES = [
     (training.holdout_predictions, training_sql.HOLDOUT_PREDICTIONS),
     (training.label_threshold_sweep, training_sql.THRESHOLD_SWEEP),
     (training.train_and_register_model, training_sql.TRAINING_RUN_LOG),
+    (training.model_version_lineage, training_sql.VERSION_LINEAGE),
     (experiments.cross_validate_classifier, experiments_sql.FOLD_METRICS),
     (experiments.smoothing_grid_search, experiments_sql.SMOOTHING_METRICS),
     (experiments.learning_curve, experiments_sql.LEARNING_CURVE),
@@ -77,6 +84,7 @@ CASES = [
     (evaluation.calibration_bins, evaluation_sql.CALIBRATION_BINS),
     (serving.batch_score_comments, serving_sql.COMMENT_SCORES),
     (serving.answer_prediction_requests, serving_sql.REQUEST_ANSWERS),
+    (serving.serve_from_online_store, serving_sql.STORE_REPLIES),
     (serving.wrong_text_answers, serving_sql.WRONG_TEXT_ANSWERS),
     (serving.promote_model_version, serving_sql.PROMOTED_STORE_SCORES),
     (serving.point_in_time_scoring, serving_sql.POINT_IN_TIME_SCORES),
@@ -111,14 +119,16 @@ CASES = [
     (streams.stream_await_features, streams_sql.AWAITED_FEATURES),
     (streams.stream_service_metrics, streams_sql.INTERVAL_METRICS),
     (streams.stream_csv_to_silver, streams_sql.FIRST_DELIVERED_TEXTS),
+    (streams.stream_mixed_deliveries, streams_sql.RECORDS_BY_HEADER),
     (streams.incremental_model_update, streams_sql.RELEARNED_WEIGHTS),
     (streams.train_promote_and_score, streams_sql.FIRST_RELEASE_SCORES),
 ]
-# The processing time and the spelling of JSON are not part of any statement.
+# The processing time, the spelling of JSON and run ids are not part of any statement.
 OPEN_COLUMNS = {
     layers.silver_to_gold: ["feature_timestamp"],
     layers.refine_csv_to_gold: ["feature_timestamp"],
     events.publish_comment_events: ["payload"],
+    training.model_version_lineage: ["run_id"],
 }
 CASES_BY_NAME = {query.__name__: (query, statement) for query, statement in CASES}
 
@@ -127,13 +137,21 @@ def check(spark, folder, name):
     query, statement = CASES_BY_NAME[name]
     result = query(spark, folder)
     assert result.schema.simpleString() == StructType.fromDDL(query.output_schema).simpleString()
-    assert not re.search("Cartesian|NestedLoop|BatchEvalPython", plan_of(result))
     assert_matches_sql(result.drop(*OPEN_COLUMNS.get(query, [])), folder, statement)
 
 
+def check_all(request, spark, folder):
+    """No executed plan, stored steps and micro-batches included, may pair all rows or go by row."""
+    with recorded_work(spark) as work:
+        outcomes = run_side_by_side(request, partial(check, spark, folder))
+    assert "Scan" in work.nodes
+    assert not work.nodes & {"CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"}
+    return outcomes
+
+
 @pytest.fixture(scope="module")
 def on_given_tables(request, spark):
-    return run_side_by_side(request, partial(check, spark, data_dir("sf0.001")))
+    return check_all(request, spark, data_dir("sf0.001"))
 
 
 @pytest.fixture(scope="module")
@@ -145,7 +163,7 @@ def on_awkward_tables(request, spark, awkward_dir):
         "spark.sql.session.timeZone": "Asia/Kathmandu",
     }
     with changed_settings(spark, settings):
-        return run_side_by_side(request, partial(check, spark, awkward_dir))
+        return check_all(request, spark, awkward_dir)
 
 
 @pytest.mark.parametrize("name", CASES_BY_NAME)

@@ -8,11 +8,11 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import assert_rows, at, frame, tuples, write_rows
+from tests.helpers import assert_rows, at, frame, recorded_work, tuples, write_rows
 from tonegauge.errors import ModelNotFound, TonegaugeError
 from tonegauge.operators.models import NaiveBayesModel
 from tonegauge.session import CHECKPOINT_SETTING, materialize, scratch_folder, shared_folder
-from tonegauge.sources.batch_tables import BatchTable, KeyedTable
+from tonegauge.sources.batch_tables import BatchTable, FirstSightings, KeyedTable
 from tonegauge.sources.event_log import FolderLog, KafkaLog, kafka_records, open_log
 from tonegauge.sources.registry import ARCHIVED, PRODUCTION, STAGING, ModelRegistry
 
@@ -26,6 +26,8 @@ def test_a_batch_is_written_once_and_an_unfinished_one_is_invisible(spark, tmp_p
     table.write(0, frame(spark, [("replayed", 1)], PAIRS))
     write_rows(tmp_path / "batch_id=1" / "left-by-a-crash.parquet", [("half", 1)], PAIRS)
     assert tuples(table.read()) == [("a", 1)]
+    table.write(2, frame(spark, [], PAIRS))
+    assert table.batch_ids() == [0, 2]
     table.write(1, frame(spark, [("b", 2)], PAIRS))
     assert tuples(table.read()) == [("a", 1), ("b", 2)]
 
@@ -60,6 +62,28 @@ def test_precedence_beats_the_order_of_writing(spark, tmp_path):
     assert tuples(table.read()) == [("a", 5)]
 
 
+def test_reads_of_a_keyed_table_do_not_shuffle_its_large_part(spark, configure, tmp_path):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    table = KeyedTable(spark, str(tmp_path), PAIRS, ["key"], [F.col("value")])
+    table.upsert(0, spark.range(20_000).selectExpr("string(id) AS key", "id AS value"))
+    table.upsert(1, frame(spark, [("7", 99), ("500", 1)], PAIRS))
+    with recorded_work(spark) as work:
+        wanted = frame(spark, [("7",), ("500",), ("none",)], "key string")
+        assert tuples(table.read(among=wanted)) == [("500", 500), ("7", 99)]
+        assert table.read().count() == 20_000
+    assert 0 < sum(work.shuffled_rows) < 100
+
+
+def test_a_small_batch_does_not_shuffle_the_stored_hashes(spark, configure, tmp_path):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    table = FirstSightings(spark, str(tmp_path), "id bigint")
+    hashed = F.unhex(F.md5(F.col("id").cast("string")))
+    table.append(0, spark.range(20_000).withColumn("hash", hashed))
+    with recorded_work(spark) as work:
+        table.append(1, spark.range(19_998, 20_003).withColumn("hash", hashed))
+    assert table.read().count() == 20_003 and sum(work.shuffled_rows) < 100
+
+
 def test_publishing_continues_after_the_end_of_the_log(spark, tmp_path):
     log = FolderLog(spark, str(tmp_path / "log"))
     for batch in ([("second", 9), ("first", 2)], [("third", 1)]):
@@ -73,6 +97,7 @@ def test_kafka_messages_become_log_records(spark):
     schema = "partition int, offset bigint, timestamp timestamp, value binary"
     records = tuples(kafka_records(frame(spark, messages, schema)))
     assert [record[1:] for record in records] == [(at(0), "é"), (at(1), None), (at(2), "later")]
+    assert open_log(spark, "kafka://a:1").stream_options("latest")["maxOffsetsPerTrigger"] > 0
 
 
 @pytest.fixture

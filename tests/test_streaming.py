@@ -2,23 +2,27 @@
 
 import uuid
 from datetime import date
+from itertools import product
 
+import numpy as np
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.awkward_data import POLITE, RUDE, SCHEMAS, csv_line
-from tests.helpers import assert_matches_sql, at, data_dir, frame, tuples, write_rows
+from tests.helpers import assert_matches_sql, at, frame, plan_of, tuples, write_rows
+from tonegauge.operators.activity import session_fragments
 from tonegauge.operators.models import NaiveBayesModel
+from tonegauge.plans.rehearsal import rehearse_retraining
 from tonegauge.plans.release import release_and_score
-from tonegauge.queries import common, events_sql, streams, streams_sql
-from tonegauge.schemas import CSV_RECORDS
+from tonegauge.queries import common, events_sql, streams_sql
+from tonegauge.schemas import CSV_RECORDS, SCORES
 from tonegauge.sources.csv_files import csv_stream, unpack_deliveries
 from tonegauge.sources.event_log import FolderLog, KafkaLog
 from tonegauge.sources.lakehouse import Lakehouse
 from tonegauge.sources.registry import PRODUCTION, ModelRegistry
-from tonegauge.sources.tables import parquet_stream
+from tonegauge.sources.tables import BATCH_BYTES_SETTING, parquet_stream
 from tonegauge.streaming.base import BatchJob
-from tonegauge.streaming.deliveries import ModelUpdater, SilverAppender
+from tonegauge.streaming.deliveries import BronzeAppender, ModelUpdater, SilverAppender
 from tonegauge.streaming.features import (
     EventDeduplicator,
     EventReplay,
@@ -26,9 +30,10 @@ from tonegauge.streaming.features import (
     OnlineFeatureStore,
 )
 from tonegauge.streaming.requests import FeatureWaiter, ServiceMetrics
-from tonegauge.streaming.retraining import Retrainer
+from tonegauge.streaming.retraining import Retrainer, f1_gain_error, f1_of
 from tonegauge.streaming.scoring import LiveScorer, RepeatOffenderAlerts, ToxicityWindows
 from tonegauge.streaming.sessions import UserSessions
+from tonegauge.streaming.steps import SteppedJob
 
 
 class Inbox:
@@ -36,19 +41,21 @@ class Inbox:
 
     def __init__(self, spark, folder, table):
         self.spark, self.table, self.path = spark, table, folder / table
+        self.is_csv = table in ("csv_records", "review_records")
         self.path.mkdir()
 
     def deliver(self, rows):
-        if self.table == "csv_records":
-            unpack_deliveries(frame(self.spark, rows, CSV_RECORDS), str(self.path))
+        if self.is_csv:
+            records = frame(self.spark, rows, SCHEMAS[self.table].replace("review_no", "record_no"))
+            unpack_deliveries(records, str(self.path))
         else:
             write_rows(self.path / f"{uuid.uuid4()}.parquet", rows, SCHEMAS[self.table])
         return self.stream()
 
-    def stream(self):
-        if self.table == "csv_records":
+    def stream(self, split_backlog=True):
+        if self.is_csv:
             return csv_stream(self.spark, str(self.path))
-        return parquet_stream(self.spark, str(self.path), SCHEMAS[self.table])
+        return parquet_stream(self.spark, str(self.path), SCHEMAS[self.table], split_backlog)
 
 
 def in_order(rows):
@@ -65,18 +72,24 @@ def by_load_with_a_repeat(records):
 
 
 def crash_after_writing(job, *inputs):
-    """Let the job store a batch and then fail, so that Spark will deliver that batch again."""
-    process = job.process
+    """Let the job store a batch or step and then fail, so that it will be delivered again."""
+    hook = "process_step" if isinstance(job, SteppedJob) else "process"
+    process = getattr(job, hook)
 
     def process_then_fail(batch, batch_id):
         process(batch, batch_id)
         raise RuntimeError("staged crash")
 
-    job.process = process_then_fail
+    setattr(job, hook, process_then_fail)
     with pytest.raises(StreamingQueryException, match="staged crash"):
         job.catch_up(*inputs)
 
 
+UNSTATED = ("arrived_at", "idf", "mass_0", "mass_1", "queue", "note", "unheard_of")
+BRONZE_WITHOUT_EXTRAS = (
+    "SELECT * EXCLUDE (load_date, queue, note, likes), load_date "
+    f"FROM ({streams_sql.RECORDS_BY_HEADER})"
+)
 JOBS = [
     (OnlineFeatureStore, "topic_records", jumbled, streams_sql.LATEST_FEATURES),
     (EventReplay, "topic_records", in_order, streams_sql.DECODED_EVENTS),
@@ -90,6 +103,7 @@ JOBS = [
     (ServiceMetrics, "api_requests", jumbled, streams_sql.INTERVAL_METRICS),
     (SilverAppender, "csv_records", by_load_with_a_repeat, streams_sql.FIRST_DELIVERED_TEXTS),
     (ModelUpdater, "csv_records", jumbled, streams_sql.RELEARNED_WEIGHTS),
+    (BronzeAppender, "review_records", jumbled, BRONZE_WITHOUT_EXTRAS),
 ]
 
 
@@ -117,11 +131,77 @@ def test_batches_restarts_and_replays_do_not_change_the_result(
             crash_after_writing(new_job(kind), stream)
         job = new_job(kind)
         result = job.catch_up(stream)
-    assert_matches_sql(result.drop("arrived_at", "idf", "mass_0", "mass_1"), awkward_dir, statement)
+    assert_matches_sql(result.drop(*UNSTATED), awkward_dir, statement)
     if hasattr(job, "rejects"):
         assert_matches_sql(job.rejects.read(), awkward_dir, events_sql.REJECTED_RECORDS)
 
 
+@pytest.mark.parametrize(
+    "kind", [EventDeduplicator, RepeatOffenderAlerts, SilverAppender, ModelUpdater]
+)
+def test_a_backlog_is_worked_off_in_committed_steps_of_the_right_order(
+    spark, configure, tmp_path, awkward, awkward_dir, new_job, kind
+):
+    _, table, _, statement = next(case for case in JOBS if case[0] is kind)
+    inbox = Inbox(spark, tmp_path, table)
+    for rows in jumbled(awkward[table]):
+        inbox.deliver(rows)
+    configure({BATCH_BYTES_SETTING: "6000" if inbox.is_csv else "14000"})
+    crash_after_writing(new_job(kind), inbox.stream(split_backlog=False))
+    configure({BATCH_BYTES_SETTING: "1000000"})
+    result = new_job(kind).catch_up(inbox.stream(split_backlog=False))
+    assert len(list(tmp_path.glob("job/progress/batch_id=0/step=*"))) == 3
+    if kind is SilverAppender:
+        # Which of a load's ratings of a text is taken depends on where its files are cut.
+        result = result.drop(*SCORES)
+        statement = f"SELECT comment_text, first_load_date FROM ({statement})"
+    assert_matches_sql(result.drop(*UNSTATED), awkward_dir, statement)
+
+
+def test_streamed_files_keep_their_line_breaks_and_late_columns(spark, tmp_path):
+    inbox = tmp_path / "an inbox"
+    bronze, silver = BronzeAppender(spark, f"{tmp_path}/b"), SilverAppender(spark, f"{tmp_path}/s")
+    scores = ",".join(SCORES)
+    deliveries = {
+        "2025-02-03": f'{scores},comment_text\r\n{"0," * 7}"a\r\nb"\r\n{"0," * 7}"a\nb"\r\n',
+        "2025-02-04": f'mood,comment_text,{scores}\ncalm,"a\r\nb"{",1" * 7}\n',
+    }
+    for day, content in deliveries.items():
+        (inbox / f"load_date={day}").mkdir(parents=True)
+        (inbox / f"load_date={day}" / "load.csv").write_bytes(content.encode())
+        rows = bronze.catch_up(csv_stream(spark, str(inbox)))
+    expected = [("a\nb", None), ("a\r\nb", None), ("a\r\nb", "calm")]
+    assert tuples(rows.select("comment_text", "mood")) == expected
+    texts = silver.catch_up(csv_stream(spark, str(inbox))).select("comment_text", "toxicity")
+    assert tuples(texts) == [("a\nb", 0.0), ("a\r\nb", 0.0)]
+
+
+def test_awaiting_unordered_files_writes_each_outcome_about_once(spark, tmp_path, new_job):
+    asked, arrived = (Inbox(spark, tmp_path, name) for name in ("api_requests", "comment_events"))
+    requests = [(n, f"c{n}", "u", "", None, at(n), 5) for n in range(500)]
+    events = [(n, f"c{n}", "u", "hi", None, at(n + 1)) for n in range(500)]
+    job = new_job(FeatureWaiter)
+    for turn in range(5):
+        job.catch_up(asked.deliver(requests[turn::5]), arrived.deliver(events[4 - turn :: 5]))
+    assert tuples(job.result().select("request_id", "event_seq")) == [(n, n) for n in range(500)]
+    assert job.outcomes.changes.read().count() == 500 + 200
+
+
+def test_a_request_is_pending_until_its_wait_is_over(spark, tmp_path, new_job):
+    asked, arrived = (Inbox(spark, tmp_path, name) for name in ("api_requests", "comment_events"))
+    asked.deliver([(n, f"c{n}", "u", "", None, at(time), 5) for n, time in enumerate([0, 0, 5])])
+    job = new_job(FeatureWaiter)
+
+    def timeouts_after(*event):
+        job.start(asked.stream(), arrived.deliver([event])).awaitTermination()
+        return [row[-1] for row in tuples(job.result())]
+
+    assert timeouts_after(1, "c0", "u", "hi", None, at(1)) == [False, None, None]
+    assert timeouts_after(2, "other", "u", "hi", None, at(11)) == [False, True, None]
+    final = job.catch_up(asked.stream(), arrived.stream())
+    assert [row[-1] for row in tuples(final)] == [False, True, True]
+
+
 @pytest.mark.parametrize("turns", ["rrreee", "eeerrr", "erreer"])
 def test_awaiting_does_not_depend_on_how_the_streams_interleave(
     spark, tmp_path, awkward, awkward_dir, new_job, turns
@@ -148,6 +228,12 @@ def test_a_streak_spread_over_batches_alerts_once(spark, tmp_path, new_job):
         alerts = job.catch_up(inbox.deliver(events))
     assert tuples(alerts.select("first_seq", "alert_seq")) == [(0, 2), (8, 10)]
 
+    users = ["author", "new", "new", "new"]
+    stragglers = [(-n, "id", user, messages["x"], None, at(0)) for n, user in enumerate(users, 1)]
+    alerts = job.catch_up(inbox.deliver(stragglers))
+    assert tuples(job.out_of_order.read()) == [(-1, "author")]
+    assert tuples(alerts.select("first_seq", "alert_seq")) == [(-4, -2), (0, 2), (8, 10)]
+
 
 def test_a_late_event_joins_two_sessions(spark, tmp_path, new_job):
     inbox, job = Inbox(spark, tmp_path, "comment_events"), new_job(UserSessions)
@@ -160,6 +246,18 @@ def test_a_late_event_joins_two_sessions(spark, tmp_path, new_job):
     assert sessions_after(1800, 5401) == [(at(0), at(3600), 3), (at(5401), at(5401), 1)]
 
 
+def test_one_late_event_does_not_bring_back_all_sessions(spark, configure, tmp_path, new_job):
+    configure({"spark.sql.maxMetadataStringLength": "2000"})
+    inbox, job, day = Inbox(spark, tmp_path, "comment_events"), new_job(UserSessions), 86_400
+    history = [(0, "id", user, "hi", at(n * day + 9000), at(0)) for user in "ab" for n in range(9)]
+    job.catch_up(inbox.deliver(history))
+    batch = frame(spark, [history[0], history[-1]], SCHEMAS["comment_events"])
+    in_reach = job.sessions_in_reach(session_fragments(batch, job.gap))
+    expected = [("a", at(9000)), ("b", at(8 * day + 9000))]
+    assert tuples(in_reach.select("user_id", "first_ts")) == expected
+    assert "Or(And(GreaterThanOrEqual(last_ts" in plan_of(in_reach)
+
+
 def record(seq, message="hello"):
     payload = f'{{"id": {seq}, "message": "{message}", "ts": "2025-02-03 00:00:00"}}'
     return seq, at(seq), payload
@@ -174,11 +272,12 @@ def test_a_start_at_the_latest_position_skips_the_past_but_not_a_pause(spark, tm
     assert tuples(store.select("store_key")) == [("comment:2",), ("comment:3",)]
 
 
-def test_the_store_can_go_by_arrival_time_and_answers_lookups(spark, tmp_path, new_job):
+def test_in_a_partitioned_log_the_later_batch_then_the_later_offset_wins(spark, tmp_path, new_job):
     inbox = Inbox(spark, tmp_path, "topic_records")
-    writer = OnlineFeatureStore(spark, str(tmp_path / "job"), arrival_order=KafkaLog.arrival_order)
-    for seq, second, message in ((9, 1, "first"), (2, 5, "last"), (7, 3, "between")):
-        writer.catch_up(inbox.deliver([(seq, at(second), record(1, message)[2])]))
+    writer = OnlineFeatureStore(spark, str(tmp_path / "job"), False, KafkaLog.is_totally_ordered)
+    for batch in ([(9, 8, "first")], [(2, 5, "between"), (7, 3, "last")]):
+        records = [(seq, at(second), record(1, message)[2]) for seq, second, message in batch]
+        writer.catch_up(inbox.deliver(records))
     requests = frame(spark, [(1, "1"), (2, "unknown")], "request_id bigint, comment_id string")
     found = new_job(OnlineFeatureStore).lookup(requests)
     assert tuples(found) == [(1, "1", "last", True), (2, "unknown", None, False)]
@@ -244,13 +343,38 @@ def test_a_better_model_is_promoted_once_and_the_running_scorer_switches(spark,
     assert stages == [(1, 1, "Production"), (2, 2, "Production"), (3, 1, "Archived")]
 
 
-def test_the_rehearsal_scores_every_event_with_the_version_then_in_production(spark):
-    folder = data_dir("sf0.001")
-    periods = streams.continuous_retraining(spark, folder).orderBy("period").collect()
-    n_events = streams.replay_event_log(spark, folder).count()
-    assert sum(period.n_scored for period in periods) == n_events
-    serving = common.production_model(spark, folder).version
-    for period in periods:
-        assert period.serving_version == period.incumbent_version == serving
-        assert period.promoted == (period.candidate_f1 > period.incumbent_f1 + 0.001)
-        serving = period.candidate_version if period.promoted else serving
+def test_the_rehearsal_decides_once_per_delivery_and_starts_from_a_vacant_registry(spark, tmp_path):
+    insults = {3: "zorp", 4: "zorp", 5: "blarg", 6: "blarg"}
+    ratings = [
+        (day, (i, f"{insult if i % 3 == 0 else 'nice'} {day} {i}", int(i % 3 == 0), *[0] * 7))
+        for day, insult in insults.items()
+        for i in range(240)
+    ]
+    records = [(n, date(2025, 2, day), csv_line(fields)) for n, (day, fields) in enumerate(ratings)]
+    events = [(day, at(day * 86_400), record(day, "blarg")[2]) for day in range(4)]
+    periods = rehearse_retraining(
+        frame(spark, [], "comment_text string, toxicity double"),
+        frame(spark, records, CSV_RECORDS),
+        frame(spark, events, SCHEMAS["topic_records"]),
+        ModelRegistry.at(spark, str(tmp_path / "vacant")),
+        str(tmp_path / "rehearsal"),
+    )
+    decided = ("period", "candidate_version", "promoted")
+    assert tuples(periods.select(*decided, "serving_version", "n_scored", "n_flagged")) == [
+        (0, 1, True, 1, 1, 0),
+        (1, 2, False, 1, 1, 0),
+        (2, 3, True, 1, 1, 0),
+        (3, 4, False, 3, 1, 1),
+    ]
+
+
+def test_the_error_of_a_gain_agrees_with_a_bootstrap():
+    outcomes = [dict(zip(("label", "new", "old"), bits)) for bits in product((0, 1), repeat=3)]
+    counts = np.array([500, 30, 25, 40, 45, 15, 20, 125])
+
+    def cells(sizes):
+        return [{**outcome, "count": n} for outcome, n in zip(outcomes, sizes)]
+
+    resamples = map(cells, np.random.default_rng(0).multinomial(800, counts / 800, 2_000))
+    spread = np.std([f1_of(drawn, "new") - f1_of(drawn, "old") for drawn in resamples])
+    assert f1_gain_error(cells(counts), "new", "old") == pytest.approx(spread, rel=0.1)

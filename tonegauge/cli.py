@@ -12,22 +12,22 @@ from tonegauge.errors import TonegaugeError
 from tonegauge.session import build_session
 
 OPTION_HELP = {
-    "any_columns": "take the columns from the header instead of expecting the usual ten",
     "bronze": "Parquet table of rated comments (default: the bronze layer of --lake)",
     "catalog": "catalog that stores silver and gold (default: Parquet below --lake)",
-    "crlf": "all files end their lines with CRLF; keeps those inside fields too",
     "csv": "CSV file or folder; dated deliveries lie in load_date=YYYY-MM-DD subfolders",
     "data": "folder with the service's tables as <name>.parquet",
     "events": "Parquet table of typed comment events",
     "every": "keep running at this interval, such as '10 seconds' (default: catch up and stop)",
     "follow": "switch to a new production version while running",
     "gate": "stop before gold if silver fails validation",
+    "keep_extra": "also keep, as text, the columns beyond the usual ten",
     "label_offset": "added to the class in each reply; 1 gives the labels 1 and 2",
     "lake": "root folder of the layers",
     "log": "event log: a folder, or kafka://servers/topic",
     "name": "which query or release",
     "output": "new folder for the result",
     "registry": "folder of the model registry",
+    "replies": "folder of the table of replies, which a rerun continues",
     "requests": "Parquet table of prediction requests",
     "root": "folder for the job's tables and checkpoint; the same folder resumes the job",
     "runs": "folder of the run log",

@@ -10,19 +10,19 @@ from tonegauge.operators.events import feature_records, request_events
 from tonegauge.operators.layers import rated_corpus
 from tonegauge.operators.quality import raise_on_failure
 from tonegauge.plans import refinery, serving
-from tonegauge.plans.deliveries import IncrementalGold, publish_valid_loads
+from tonegauge.plans.deliveries import merge_into_gold, publish_valid_loads, refresh_from_deliveries
 from tonegauge.plans.release import release_and_score
-from tonegauge.plans.training import train_and_register
+from tonegauge.plans.training import train_and_register, version_lineage
 from tonegauge.queries import all_queries
 from tonegauge.schemas import API_REQUESTS, COMMENT_EVENTS
 from tonegauge.sources.csv_files import csv_scan, csv_stream
 from tonegauge.sources.event_log import open_log
-from tonegauge.sources.lakehouse import Lakehouse
+from tonegauge.sources.lakehouse import GOLD, Lakehouse
 from tonegauge.sources.registry import ModelRegistry
 from tonegauge.sources.run_log import RunLog
 from tonegauge.sources.tables import parquet_scan, parquet_stream
 from tonegauge.streaming.base import StreamJob
-from tonegauge.streaming.deliveries import ModelUpdater, SilverAppender
+from tonegauge.streaming.deliveries import BronzeAppender, ModelUpdater, SilverAppender
 from tonegauge.streaming.features import (
     EventDeduplicator,
     EventReplay,
@@ -48,11 +48,9 @@ def command(function: Callable) -> Callable:
 
 
 @command
-def ingest(
-    spark: SparkSession, *, csv: str, lake: str, any_columns: bool = False, crlf: bool = False
-):
+def ingest(spark: SparkSession, *, csv: str, lake: str, keep_extra: bool = False):
     """Replace bronze with the rows of CSV files."""
-    refinery.ingest(Lakehouse(spark, lake), csv, any_columns=any_columns, crlf=crlf)
+    refinery.ingest(Lakehouse(spark, lake), csv, keep_extra)
 
 
 @command
@@ -93,28 +91,34 @@ def refine(
     csv: str,
     lake: str,
     catalog: str | None = None,
-    any_columns: bool = False,
-    crlf: bool = False,
+    keep_extra: bool = False,
     gate: bool = False,
 ):
     """Run ingest, silver, validate and gold in one go."""
     layers = Lakehouse(spark, lake, catalog)
-    refinery.refine_comments(layers, csv, gate, any_columns=any_columns, crlf=crlf)
+    refinery.refine_comments(layers, csv, gate, keep_extra)
 
 
 @command
-def publish_loads(spark: SparkSession, *, csv: str, lake: str):
+def publish_loads(spark: SparkSession, *, csv: str, lake: str, output: str | None = None):
     """Validate dated deliveries one by one; publish those that pass and quarantine the rest."""
-    _deliver(publish_valid_loads(Lakehouse(spark, lake), csv_scan(spark, csv, dated=True)))
+    _deliver(publish_valid_loads(Lakehouse(spark, lake), csv_scan(spark, csv, dated=True)), output)
+
+
+@command
+def refresh(spark: SparkSession, *, csv: str, lake: str, output: str | None = None):
+    """Replace silver and gold from each new dated delivery that passes; readers never wait."""
+    _deliver(refresh_from_deliveries(Lakehouse(spark, lake), csv), output)
 
 
 @command
 def merge_loads(spark: SparkSession, *, csv: str, lake: str, bronze: str | None = None):
-    """Upsert the dated deliveries not yet applied into a gold table that starts from bronze."""
+    """Upsert the dated deliveries not yet applied into gold, which is built first if missing."""
     layers = Lakehouse(spark, lake)
-    merged = IncrementalGold(spark, layers.path("gold.merged_features"))
-    merged.start(rated_corpus(_bronze(layers, bronze)))
-    for day in merged.apply(csv_scan(spark, csv, dated=True)):
+    if layers.current_version(GOLD) is None:
+        refinery.build_silver(layers, _bronze(layers, bronze))
+        refinery.build_gold(layers)
+    for day in merge_into_gold(layers, csv_scan(spark, csv, dated=True)):
         print(f"applied the load of {day}")
 
 
@@ -143,10 +147,17 @@ def train(
 ):
     """Train from gold, log the runs and register the winner; fail if there is none."""
     models, run_log = ModelRegistry.at(spark, registry), RunLog(spark, runs)
-    version = train_and_register(Lakehouse(spark, lake, catalog), models, run_log, thresholds)
+    layers = Lakehouse(spark, lake, catalog)
+    version = train_and_register(layers, models, run_log, thresholds, save_unit=True)
     print(f"registered version {version}; its runs have session_id {run_log.session_id}")
 
 
+@command
+def lineage(spark: SparkSession, *, registry: str, runs: str, output: str | None = None):
+    """Trace each version to its run, its dataset and the folder of its saved pipeline."""
+    _deliver(version_lineage(ModelRegistry.at(spark, registry), RunLog(spark, runs)), output)
+
+
 @command
 def promote(spark: SparkSession, *, registry: str, version: int, stage: Stage = "Production"):
     """Move a model version to a stage."""
@@ -178,6 +189,24 @@ def answer(
     _deliver(serving.answer_requests(asked, arrived, model, label_offset), output)
 
 
+@command
+def serve(
+    spark: SparkSession,
+    *,
+    requests: str,
+    root: str,
+    registry: str,
+    replies: str,
+    label_offset: int = 1,
+):
+    """Answer new requests from the store that feature-store keeps; needs a production version."""
+    model = ModelRegistry.at(spark, registry).model_read()
+    store = OnlineFeatureStore(spark, root)
+    if not store.store.changes.batch_ids():
+        raise TonegaugeError(f"there is no online store in {root}")
+    serving.serve_from_store(parquet_scan(spark, requests), store, model, replies, label_offset)
+
+
 @command
 def publish(spark: SparkSession, *, requests: str, log: str):
     """Publish the comments of a table of requests as JSON events."""
@@ -231,7 +260,7 @@ def feature_store(
     every: str | None = None,
 ):
     """Stream: keep the latest features of each comment id."""
-    job = OnlineFeatureStore(spark, root, strict, open_log(spark, log).arrival_order)
+    job = OnlineFeatureStore(spark, root, strict, open_log(spark, log).is_totally_ordered)
     _run(job, every, _records(spark, log, start, root))
 
 
@@ -304,6 +333,12 @@ def service_metrics(spark: SparkSession, *, requests: str, root: str, every: str
     _run(ServiceMetrics(spark, root), every, parquet_stream(spark, requests, API_REQUESTS))
 
 
+@command
+def append_bronze(spark: SparkSession, *, csv: str, root: str, every: str | None = None):
+    """Stream: append dated deliveries of any layout to one bronze table."""
+    _run(BronzeAppender(spark, root), every, csv_stream(spark, csv))
+
+
 @command
 def append_silver(spark: SparkSession, *, csv: str, root: str, every: str | None = None):
     """Stream: add the unseen texts of dated deliveries to a silver table."""
@@ -329,7 +364,7 @@ def retrain(
     root: str,
     every: str | None = None,
 ):
-    """Stream: retrain on dated deliveries and promote what beats production."""
+    """Stream: retrain after each dated delivery and promote what beats production."""
     job = Retrainer(spark, root, ModelRegistry.at(spark, registry))
     job.seed(rated_corpus(parquet_scan(spark, bronze)))
     _run(job, every, csv_stream(spark, csv))
@@ -345,7 +380,10 @@ def _records(spark: SparkSession, location: str, start: Start, root: str) -> Dat
 
 
 def _run(job: StreamJob, every: str | None, *streams: DataFrame) -> None:
-    job.start(*streams, every=every).awaitTermination()
+    if every:
+        job.start(*streams, every=every).awaitTermination()
+    else:
+        job.catch_up(*streams)
 
 
 def _deliver(rows: DataFrame, output: str | None = None) -> None:

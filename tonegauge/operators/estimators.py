@@ -3,14 +3,23 @@
 from pyspark.ml import Estimator, Model, Transformer
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.param.shared import HasInputCol, HasLabelCol, HasOutputCol
-from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
+from pyspark.ml.util import (
+    DefaultParamsReadable,
+    DefaultParamsReader,
+    DefaultParamsWritable,
+    DefaultParamsWriter,
+    MLReadable,
+    MLReader,
+    MLWritable,
+    MLWriter,
+)
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tonegauge.functions.cleaning import clean_text
 from tonegauge.operators.bayes import ALPHA, fit_classifier
 from tonegauge.operators.frames import numbered
-from tonegauge.operators.models import TextModel
+from tonegauge.operators.models import NaiveBayesModel
 from tonegauge.operators.scoring import predict
 from tonegauge.operators.tfidf import as_documents
 
@@ -50,15 +59,46 @@ class ToxicityClassifier(
         return ToxicityClassifierModel(model, text)
 
 
-class ToxicityClassifierModel(Model, HasInputCol):
-    """Adds ``probability`` and ``prediction``. Store its ``model`` in a ``ModelRegistry``."""
+class ToxicityClassifierModel(Model, HasInputCol, MLReadable, MLWritable):
+    """Adds ``probability`` and ``prediction`` to raw text.
 
-    def __init__(self, model: TextModel, inputCol: str = "comment_text"):
+    Cleaning, vocabulary and weights are saved as one unit, alone or as part of a ``PipelineModel``.
+    """
+
+    def __init__(self, model: NaiveBayesModel, inputCol: str = "comment_text"):
         super().__init__()
         self.model = model
         self._set(inputCol=inputCol)
 
+    def write(self) -> MLWriter:
+        return _ModelWriter(self)
+
+    @classmethod
+    def read(cls) -> MLReader:
+        return _ModelReader()
+
     def _transform(self, dataset: DataFrame) -> DataFrame:
         rows = numbered(dataset, _ROW)
         scores = predict(rows, self.model, self.getInputCol(), _ROW)
         return rows.join(scores, _ROW).drop(_ROW)
+
+
+class _ModelWriter(MLWriter):
+    def __init__(self, stage: ToxicityClassifierModel):
+        super().__init__()
+        self._stage = stage
+
+    def saveImpl(self, path: str) -> None:
+        model = self._stage.model
+        model.terms.write.parquet(f"{path}/terms")
+        priors = {"log_priors": [model.log_prior_0, model.log_prior_1]}
+        DefaultParamsWriter.saveMetadata(self._stage, path, self.sparkSession, priors)
+
+
+class _ModelReader(MLReader):
+    def load(self, path: str) -> ToxicityClassifierModel:
+        metadata = DefaultParamsReader.loadMetadata(path, self.sparkSession)
+        terms = self.sparkSession.read.parquet(f"{path}/terms")
+        stage = ToxicityClassifierModel(NaiveBayesModel(terms, *metadata["log_priors"]))
+        DefaultParamsReader.getAndSetParams(stage._resetUid(metadata["uid"]), metadata)
+        return stage

@@ -1,7 +1,5 @@
 """Comment events: encoding, decoding, online features and audits of the stream."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -69,9 +67,9 @@ def event_features(events: DataFrame) -> DataFrame:
     return storable_events(events).select("seq", "id", *text.online_feature_columns("message"))
 
 
-def latest_messages(events: DataFrame, arrival_order: Sequence[str] = ("seq",)) -> DataFrame:
+def latest_messages(events: DataFrame) -> DataFrame:
     """What the online store holds for each id: the last arrival, whatever its event time."""
-    latest = F.max(F.struct(*arrival_order, "message")).alias("latest")
+    latest = F.max(F.struct("seq", "message")).alias("latest")
     return storable_events(events).groupBy("id").agg(latest).select("id", "latest.*")
 
 

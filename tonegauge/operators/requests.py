@@ -23,12 +23,15 @@ def distinct_requests(requests: DataFrame, *columns: Column | str) -> DataFrame:
     return requests.select("request_id", *columns).distinct()
 
 
-def feature_lookup(requests: DataFrame, store: DataFrame) -> DataFrame:
-    """The text that a ``store`` of ``id`` and ``message`` holds for each request, if any."""
+def feature_lookup(requests: DataFrame, store: DataFrame, *keep: Column | str) -> DataFrame:
+    """The text that a ``store`` of ``id`` and ``message`` holds for each request, if any.
+
+    ``keep`` names further columns of the requests to carry along.
+    """
     texts = store.select(F.col("id").alias("comment_id"), F.col("message").alias("comment_text"))
-    asked = distinct_requests(requests, "comment_id")
+    asked = materialize(distinct_requests(requests, "comment_id", *keep))
     return salted_lookup(asked, texts, "comment_id", spread_by="request_id").select(
-        "request_id", "comment_id", "comment_text", F.col("comment_text").isNotNull().alias("found")
+        *asked.columns, "comment_text", F.col("comment_text").isNotNull().alias("found")
     )
 
 
@@ -40,7 +43,8 @@ def await_features(requests: DataFrame, events: DataFrame) -> DataFrame:
     """
     start = F.unix_micros("received_at")
     question = ("comment_id", "received_at", "wait")
-    calls = requests.withColumn("wait", wait_seconds())
+    calls = distinct_requests(requests.withColumn("wait", wait_seconds()), *question)
+    calls = materialize(calls)
     polls = calls.select(*question).dropna().where(F.col("wait") > 0)
     moments = F.array(start, start + F.col("wait") * MICROS_PER_SECOND)
     looks = polls.distinct().select("*", F.posexplode(moments).alias("look", "at"))
@@ -59,17 +63,17 @@ def await_features(requests: DataFrame, events: DataFrame) -> DataFrame:
     )
     found = F.coalesce(F.max(F.when(F.col("look") == 0, F.col("latest_seq"))), F.min("first_seq"))
     answers = timeline.where(F.col("look").isNotNull()).groupBy(*question).agg(found.alias("seq"))
-    served = _hand_out(answers, calls, question)
+    served = salted_lookup(calls, answers, *question, spread_by="request_id")
     texts = stored.select("seq", F.col("message").alias("comment_text"))
     return salted_lookup(materialize(served), texts, "seq", spread_by="request_id")
 
 
 def prediction_response(scored: DataFrame, label_offset: int = 0) -> DataFrame:
-    """The reply to each scored result of ``await_features``: a label and probability, or an error.
+    """The reply to each scored request: a label and probability if ``found``, or else an error.
 
     ``label_offset`` is added to the class, for clients that expect the labels 1 and 2.
     """
-    found = F.col("seq").isNotNull()
+    found = F.col("found")
     return scored.select(
         "request_id",
         "comment_id",
@@ -82,7 +86,7 @@ def prediction_response(scored: DataFrame, label_offset: int = 0) -> DataFrame:
 def first_arrivals(
     requests: DataFrame, events: DataFrame, seconds: int = DEFAULT_WAIT_SECONDS
 ) -> DataFrame:
-    """Per request, the least ``event_seq`` of its id in the ``seconds`` after it; null if none.
+    """Add to each request the least ``event_seq`` of its id in the ``seconds`` after it, if any.
 
     Time is cut into blocks as long as the wait, so a wait covers the end of one block and the
     beginning of the next. A running minimum backwards and one forwards answer the two halves.
@@ -101,13 +105,7 @@ def first_arrivals(
     )
     looks = scanned.where(F.col("received_at").isNotNull())
     answers = looks.groupBy(*question).agg(F.min("event_seq").alias("event_seq"))
-    return _hand_out(answers, requests, question).select("request_id", "event_seq")
-
-
-def _hand_out(answers: DataFrame, requests: DataFrame, question: Sequence[str]) -> DataFrame:
-    """Each request once, with the answer to its question if there is one."""
-    asked = distinct_requests(requests, *question)
-    return salted_lookup(asked, answers, *question, spread_by="request_id")
+    return salted_lookup(requests, answers, *question, spread_by="request_id")
 
 
 def _block_scans(requests: DataFrame, events: DataFrame, width: int) -> DataFrame:

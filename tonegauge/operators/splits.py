@@ -1,10 +1,13 @@
 """Reproducible splits that keep each class's share exactly."""
 
+import math
+from collections import defaultdict
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tonegauge.operators.frames import literal_frame
 from tonegauge.operators.ordering import hash_slices, running
 
 TRAIN = "train"
@@ -17,6 +20,8 @@ TEST_SHARE = 0.2
 VALIDATION_SHARE = 0.2
 HELD_OUT_SHARE = TEST_SHARE + (1 - TEST_SHARE) * VALIDATION_SHARE
 
+_QUOTA_ENDS = "labelling int, label int, slice bigint, place int, split string"
+
 
 def shuffle_key(key: str, seed: int = SEED) -> Column:
     """A hex hash that puts rows in a random order which depends only on their key."""
@@ -54,6 +59,46 @@ def stratify(
     return ranked.select(*rows.columns, "row_no", *strata)
 
 
+def split_columns(rows: DataFrame, labels: Sequence[Column], order: str) -> list[Column]:
+    """For each 0/1 labelling of stored ``rows``, the split that ranking by a hash would give.
+
+    ``order`` is a column with the ``shuffle_key``. No row is moved: counts per slice of the hashes
+    tell in which slice each quota ends, only those slices are ranked, and the hashes found there
+    become constants.
+    """
+    labelled = rows.select(
+        F.posexplode(F.array(*labels)).alias("labelling", "label"),
+        hash_slices(rows.sparkSession, order).alias("slice"),
+        order,
+    )
+    cell = ["labelling", "label", "slice"]
+    classes = defaultdict(list)
+    for labelling, label, number, n_rows in sorted(labelled.groupBy(*cell).count().collect()):
+        classes[labelling, label].append((number, n_rows))
+    ends = [
+        (*which, *end, split)
+        for which, slices in classes.items()
+        for split, share in ((TEST, TEST_SHARE), (VALIDATION, HELD_OUT_SHARE))
+        if (end := _quota_end(slices, share))
+    ]
+    wanted = F.broadcast(literal_frame(rows.sparkSession, ends, _QUOTA_ENDS))
+    place = F.row_number().over(Window.partitionBy(*cell).orderBy(order))
+    ranked = labelled.join(wanted, cell, "left_semi").withColumn("place", place)
+    last = {
+        (row.labelling, row.label, row.split): row[order]
+        for row in ranked.join(wanted, [*cell, "place"]).collect()
+    }
+
+    def within(labelling: int, split: str) -> Column:
+        limits = [F.lit(last.get((labelling, label, split), "")) for label in (0, 1)]
+        return F.col(order) <= F.when(labels[labelling] == 1, limits[1]).otherwise(limits[0])
+
+    return [
+        F.when(within(i, TEST), TEST).when(within(i, VALIDATION), VALIDATION).otherwise(TRAIN)
+        for i in range(len(labels))
+    ]
+
+
 def stratum(labelling: int = 0) -> Column:
     """The struct that ``stratify`` added for one of its labellings."""
     return F.col(f"stratum_{labelling}")
@@ -110,3 +155,13 @@ def stable_split_name(key: str = "comment_id") -> Column:
 
 def _quota(ranked: Column, share: float) -> Column:
     return F.floor(ranked["size"] * share + 0.5)
+
+
+def _quota_end(slices: Sequence[tuple[int, int]], share: float) -> tuple[int, int] | None:
+    """The slice with the last row of a quota and that row's place in it from 1, if there is one."""
+    left = math.floor(sum(n_rows for _, n_rows in slices) * share + 0.5)
+    for number, n_rows in slices:
+        if 0 < left <= n_rows:
+            return number, left
+        left -= n_rows
+    return None

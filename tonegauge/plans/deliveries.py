@@ -4,24 +4,36 @@
 """
 
 from datetime import date
+from itertools import groupby
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tonegauge.errors import TonegaugeError
+from tonegauge.operators.frames import literal_frame
 from tonegauge.operators.layers import gold_features, rated_corpus, silver_comments
+from tonegauge.operators.profiling import dataset_fingerprint
 from tonegauge.operators.quality import SILVER_SUITE, validate_suite
 from tonegauge.session import materialize, scratch_folder
-from tonegauge.sources.batch_tables import KeyedTable
-from tonegauge.sources.lakehouse import Lakehouse
+from tonegauge.sources import files
+from tonegauge.sources.batch_tables import BatchTable, KeyedTable
+from tonegauge.sources.csv_files import list_csv_files, load_date_of, read_csv_files
+from tonegauge.sources.lakehouse import GOLD, SILVER, Lakehouse
 from tonegauge.sources.tables import replace_partitions, scan_or_empty
 
 LOAD_REPORTS = "quality.loads"
 LOAD_FEATURES = "gold.load_features"
 FAILED_LOADS = "quarantine.loads"
+GOLD_MERGES = "gold.merges"
+REFRESH_LOG = "quality.refreshes"
+REFRESHES = (
+    "load_date date, replaced boolean, visible_load_date date, n_silver bigint, n_gold bigint, "
+    "dataset_hash string"
+)
 
 # The batch that holds the starting table; a load's batch is the ordinal of its date.
 _START = 0
+_BEGUN_LOADS = "load_date date, checksum string"
 _MERGED_GOLD = (
     "comment_id string, comment_text string, comment_length int, word_count int, "
     "uppercase_ratio double, exclamation_count int, toxicity double, feature_timestamp timestamp, "
@@ -59,6 +71,64 @@ def publish_valid_loads(lake: Lakehouse, deliveries: DataFrame) -> DataFrame:
     return summary.fillna(0, "n_published")
 
 
+def refresh_layers(lake: Lakehouse, bronze: DataFrame) -> bool:
+    """Replace silver and gold wholly if the new silver passes its checks; tell whether it did.
+
+    Both are written aside and the report is stored before readers are switched over, so a refresh
+    that fails or stops leaves the previous tables as they were.
+    """
+    silver = lake.stage(SILVER, silver_comments(bronze))
+    report = lake.validation_report("silver", validate_suite(silver.rows, SILVER_SUITE))
+    if not report.first().suite_success:
+        return False
+    gold = lake.stage(GOLD, gold_features(silver.rows))
+    lake.publish(silver)
+    lake.publish(gold)
+    return True
+
+
+def refresh_from_deliveries(lake: Lakehouse, csv_path: str) -> DataFrame:
+    """``refresh_layers`` from each dated delivery in turn, and return the log of all refreshes.
+
+    It says what readers saw after each. A rerun continues with the first delivery not yet logged;
+    one that is older than a logged one is an error, as it would turn the tables back.
+    """
+    refreshes = BatchTable(lake.spark, lake.path(REFRESH_LOG), REFRESHES)
+    logged, last = refreshes.batch_ids(), refreshes.read_newest().first()
+    visible = last and last.visible_load_date
+    paths = sorted(list_csv_files(lake.spark, csv_path), key=load_date_of)
+    for day, own_paths in groupby(paths, load_date_of):
+        if day.toordinal() in logged:
+            continue
+        if last and day < last.load_date:
+            raise TonegaugeError(f"the load of {day} comes after that of {last.load_date}")
+        replaced = refresh_layers(lake, read_csv_files(lake.spark, list(own_paths)))
+        visible = day if replaced else visible
+        entry = (day, replaced, visible, *_visible_layers(lake))
+        refreshes.write(day.toordinal(), literal_frame(lake.spark, [entry], REFRESHES))
+    return refreshes.read()
+
+
+def merge_into_gold(lake: Lakehouse, deliveries: DataFrame) -> list[date]:
+    """Upsert the loads not yet applied into the lakehouse's gold table, and return their dates.
+
+    Each load writes only its own rows. Readers of ``gold.comment_features`` are then switched to
+    the result in one step. Rebuilding gold from silver begins a new series of merges.
+    """
+    gold, merges = lake.table_scan(GOLD), lake.path(GOLD_MERGES)
+    base = lake.current_version(GOLD)
+    if "last_load_date" in gold.columns:
+        base = files.numbered(lake.spark, merges, "base")[-1]
+    merged = IncrementalGold(lake.spark, f"{merges}/base={base}")
+    merged.start(gold)
+    days = merged.apply(deliveries)
+    shown = f"{merges}/base={base}/published={merged.table.changes.batch_ids()[-1]}"
+    if not files.exists(lake.spark, shown):
+        lake.table_replace(GOLD, merged.read())
+        files.make_folder(lake.spark, shown)
+    return days
+
+
 class IncrementalGold:
     """A gold table that takes each load as an upsert by ``comment_id``.
 
@@ -68,7 +138,9 @@ class IncrementalGold:
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
-        self.table = KeyedTable(spark, path, _MERGED_GOLD, ["comment_id"])
+        self.table = KeyedTable(spark, f"{path}/table", _MERGED_GOLD, ["comment_id"])
+        # Written before each upsert and exempt from retention, so every load is remembered.
+        self.loads = BatchTable(spark, f"{path}/loads", _BEGUN_LOADS)
 
     def start(self, corpus: DataFrame) -> None:
         """Write the starting table from a rated corpus, unless the table has begun already."""
@@ -79,21 +151,31 @@ class IncrementalGold:
     def apply(self, deliveries: DataFrame) -> list[date]:
         """Upsert the loads not yet applied, in date order, and return their dates.
 
-        The same deliveries can be offered again. A new load older than an applied one is an error,
-        because it would overwrite newer ratings.
+        The same deliveries can be offered again. No load is ever skipped in silence: it is an error
+        if a new load is older than an applied one, whose ratings it would overwrite, if an applied
+        load comes back with other ratings, or if a load that was interrupted does not come back.
         """
-        batches = self.table.changes.batch_ids()
-        applied = [date.fromordinal(batch) for batch in batches if batch != _START]
-        is_new = ~F.col("load_date").isin(applied)
-        if applied and _START not in batches:
-            # Retention has removed the oldest batches, whose loads are all in merged parts.
-            is_new &= F.col("load_date") > applied[0]
-        pending = self._stage(deliveries.where(is_new))
-        days = sorted(row[0] for row in pending.select("last_load_date").distinct().collect())
-        if days and applied and days[0] < applied[-1]:
-            raise TonegaugeError(f"the load of {days[0]} comes after that of {applied[-1]}")
+        loads = self._stage(deliveries)
+        checksum = F.sum(F.xxhash64("comment_id", "toxicity").cast("decimal(28, 0)")).cast("string")
+        offered = dict(loads.groupBy("last_load_date").agg(checksum).collect())
+        begun = dict(self.loads.read().collect())
+        if changed := [day for day in begun if offered.get(day, begun[day]) != begun[day]]:
+            raise TonegaugeError(
+                f"the load of {min(changed)} has changed since it was applied; "
+                "deliver its new records under a later date"
+            )
+        latest = max(begun, default=date.min)
+        days = sorted(offered.keys() - begun.keys())
+        if days and days[0] < latest:
+            raise TonegaugeError(f"the load of {days[0]} comes after that of {latest}")
+        if begun and not self.table.changes.has(latest.toordinal()):
+            if latest not in offered:
+                raise TonegaugeError(f"the load of {latest} was interrupted; offer it again")
+            days.insert(0, latest)
         for day in days:
-            self.table.upsert(day.toordinal(), pending.where(F.col("last_load_date") == day))
+            entry = literal_frame(self.spark, [(day, offered[day])], _BEGUN_LOADS)
+            self.loads.write(day.toordinal(), entry)
+            self.table.upsert(day.toordinal(), loads.where(F.col("last_load_date") == day))
         return days
 
     def read(self) -> DataFrame:
@@ -103,11 +185,19 @@ class IncrementalGold:
     def _stage(self, deliveries: DataFrame) -> DataFrame:
         """The upserts of all loads, found with one look at gold and stored by load."""
         loads = gold_features(rated_corpus(deliveries, by=["load_date"]), keep=["load_date"])
-        originals = self.table.read(where=F.col("change_type") != "inserted").select(
-            "comment_id", F.lit("updated").alias("change_type")
-        )
+        loads, is_original = materialize(loads), F.col("change_type") != "inserted"
+        originals = self.table.read(among=loads.select("comment_id"), where=is_original)
+        originals = originals.select("comment_id", F.lit("updated").alias("change_type"))
         upserts = loads.join(originals, "comment_id", "left").fillna("inserted", "change_type")
         upserts = upserts.withColumnRenamed("load_date", "last_load_date")
         staging = scratch_folder(self.spark, "pending-loads")
         upserts.write.partitionBy("last_load_date").parquet(staging)
         return self.spark.read.schema(upserts.schema).parquet(staging)
+
+
+def _visible_layers(lake: Lakehouse) -> tuple[int, int, str | None]:
+    """The rows of silver and gold and the hash of gold's texts, as a reader finds them."""
+    if lake.current_version(GOLD) is None:
+        return 0, 0, None
+    gold = dataset_fingerprint(lake.layer_sql(f"SELECT comment_text FROM {GOLD}")).first()
+    return lake.table_scan(SILVER).count(), gold.n_rows, gold.dataset_hash

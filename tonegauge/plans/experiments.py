@@ -30,6 +30,7 @@ from tonegauge.plans.trials import (
     label_of,
     mark_best,
     prepare_documents,
+    ranked_documents,
     score_trials,
     split_if,
     train_label,
@@ -47,7 +48,7 @@ TRAIN_SHARES = (0.125, 0.25, 0.5, 1.0)
 
 def cross_validate(corpus: DataFrame, folds: int = 5) -> DataFrame:
     """Metrics of each non-empty stratified fold, with everything learned from the other folds."""
-    documents = prepare_documents(corpus)
+    documents = ranked_documents(corpus)
     fold = fold_no(stratum(), folds)
     statistics = class_statistics(documents, [F.when(fold != i, label_of()) for i in range(folds)])
     trials = [Trial(statistics[i], label_of(), F.when(fold == i, VALIDATION)) for i in range(folds)]
@@ -66,7 +67,7 @@ def search_smoothing(corpus: DataFrame, alphas: Sequence[float] = SMOOTHING_GRID
 
 def trace_learning(corpus: DataFrame, shares: Sequence[float] = TRAIN_SHARES) -> DataFrame:
     """Validation metrics after training on growing, nested shares of each class's train split."""
-    documents = prepare_documents(corpus)
+    documents = ranked_documents(corpus)
     labels = [F.when(train_position(stratum()) <= share, train_label()) for share in shares]
     statistics = class_statistics(documents, labels)
     trials = [Trial(fit, label_of(), split_if(VALIDATION)) for fit in statistics]

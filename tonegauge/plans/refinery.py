@@ -21,9 +21,9 @@ from tonegauge.sources.tables import write_table
 log = logging.getLogger(__name__)
 
 
-def ingest(lake: Lakehouse, csv_path: str, **dialect: bool) -> DataFrame:
+def ingest(lake: Lakehouse, csv_path: str, keep_extra: bool = False) -> DataFrame:
     """Replace bronze with the typed rows of CSV files and return it; see ``csv_scan``."""
-    return lake.bronze_write(csv_scan(lake.spark, csv_path, **dialect))
+    return lake.bronze_write(csv_scan(lake.spark, csv_path, keep_extra))
 
 
 def validate_bronze(lake: Lakehouse, bronze: DataFrame) -> DataFrame:
@@ -54,13 +54,13 @@ def build_gold(lake: Lakehouse, as_of: datetime | None = None) -> DataFrame:
 
 
 def refine_comments(
-    lake: Lakehouse, csv_path: str, gate: bool = False, **dialect: bool
+    lake: Lakehouse, csv_path: str, gate: bool = False, keep_extra: bool = False
 ) -> DataFrame:
     """Run all four stages and return gold with the verdict on silver as ``validated``.
 
     A failed validation is only reported, unless ``gate`` makes it stop the run before gold.
     """
-    build_silver(lake, ingest(lake, csv_path, **dialect))
+    build_silver(lake, ingest(lake, csv_path, keep_extra))
     report = validate_silver(lake)
     if gate:
         raise_on_failure(report)

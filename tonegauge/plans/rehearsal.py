@@ -4,15 +4,16 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from tonegauge.functions.binning import search_sorted
 from tonegauge.functions.times import utc_date
-from tonegauge.sources import files
+from tonegauge.operators.frames import empty_frame
 from tonegauge.sources.csv_files import csv_stream, unpack_deliveries
 from tonegauge.sources.event_log import FolderLog
 from tonegauge.sources.registry import ModelRegistry
 from tonegauge.streaming.retraining import Retrainer
-from tonegauge.streaming.scoring import LiveScorer
+from tonegauge.streaming.scoring import PREDICTIONS, LiveScorer
 
 _EPOCH = date(1970, 1, 1)
 
@@ -23,44 +24,83 @@ def rehearse_retraining(
     log_records: DataFrame,
     registry: ModelRegistry,
     root: str,
-    periods: int = 3,
 ) -> DataFrame:
-    """Feed all archived deliveries and log records, period by period, to a retrainer and a scorer.
+    """Feed all archived deliveries, one by one, to a retrainer, and the log records to a scorer.
 
-    They work on a copy of the registry below ``root``. The scorer runs throughout. A period's
-    events are scored before its deliveries are learned from, as in real time. Returns one row per
-    period: which version scored its events, and what the retraining at its end decided.
+    They work on a copy of the registry below ``root``. A period runs from one delivery's date to
+    the next, and its events are scored before its delivery is learned from, as in real time. The
+    scorer starts once a model is in production and then keeps running. Returns one row per
+    delivery: which version scored the period's events, and what the retraining decided.
     """
     spark = corpus.sparkSession
     registry = registry.copy_to(f"{root}/registry")
     retrainer = Retrainer(spark, f"{root}/retrainer", registry)
     retrainer.seed(corpus)
-    scorer = LiveScorer(spark, f"{root}/scorer", registry, follow=True)
     log, inbox = FolderLog(spark, f"{root}/log"), f"{root}/deliveries"
-    files.make_folder(spark, log.path)
+    serving = _Serving(log, registry, f"{root}/scorer")
 
     days = sorted(row.load_date for row in csv_records.select("load_date").distinct().collect())
-    firsts = sorted({days[len(days) * i // periods] for i in range(periods)}) if days else []
-    cuts = [(day - _EPOCH).days for day in firsts[1:]]
+    cuts = [(day - _EPOCH).days for day in days[1:]]
     load_period = search_sorted(cuts, F.unix_date("load_date"), "int")
     event_period = search_sorted(cuts, F.unix_date(utc_date("arrived_at")), "int")
-
-    scoring = scorer.start(log.stream_from_earliest(), every="100 milliseconds")
+    deliveries = _by_period(csv_records.withColumn("period", load_period), f"{root}/archive/csv")
+    events = _by_period(log_records.withColumn("period", event_period), f"{root}/archive/log")
     try:
         for period in range(len(cuts) + 1):
-            log_records.where(event_period == period).write.mode("append").parquet(log.path)
-            scoring.processAllAvailable()
-            unpack_deliveries(csv_records.where(load_period == period), inbox)
+            is_due = F.col("period") == period
+            events.where(is_due).drop("period").write.mode("append").parquet(log.path)
+            serving.score_everything()
+            unpack_deliveries(deliveries.where(is_due), inbox)
             retrainer.catch_up(csv_stream(spark, inbox))
-        scoring.processAllAvailable()
+        serving.score_everything()
     finally:
-        scoring.stop()
+        serving.stop()
 
     served = (
-        scorer.result()
-        .join(log_records.select("seq", event_period.alias("period")), "seq")
+        serving.predictions()
+        .join(events.select("seq", "period"), "seq")
         .groupBy("period", F.col("model_version").alias("serving_version"))
         .agg(F.count("*").alias("n_scored"), F.sum("prediction").alias("n_flagged"))
     )
     decisions = retrainer.result().withColumn("period", load_period)
     return served.join(decisions, "period", "full").fillna(0, ["n_scored", "n_flagged"])
+
+
+class _Serving:
+    """A scorer that follows production, started as soon as there is a model to start with."""
+
+    def __init__(self, log: FolderLog, registry: ModelRegistry, root: str):
+        self._log, self._registry, self._root = log, registry, root
+        self._scorer: LiveScorer | None = None
+        self._query: StreamingQuery | None = None
+
+    def score_everything(self) -> None:
+        """Wait until every record logged so far has its prediction or is quarantined."""
+        if self._scorer is None:
+            if self._registry.find() is None:
+                return
+            self._scorer = LiveScorer(self._log.spark, self._root, self._registry, follow=True)
+            records = self._log.stream_from_earliest()
+            self._query = self._scorer.start(records, every="200 milliseconds")
+        n_logged = self._log.read().count()
+        while True:
+            # It may be answered by a trigger that looked before the newest files were there.
+            self._query.processAllAvailable()
+            outputs = (self._scorer.result(), self._scorer.rejects.read())
+            if outputs[0].select("seq").union(outputs[1].select("seq")).count() >= n_logged:
+                return
+
+    def predictions(self) -> DataFrame:
+        """Everything scored so far."""
+        return self._scorer.result() if self._scorer else empty_frame(self._log.spark, PREDICTIONS)
+
+    def stop(self) -> None:
+        """Stop the scorer if it was started."""
+        if self._query is not None:
+            self._query.stop()
+
+
+def _by_period(rows: DataFrame, path: str) -> DataFrame:
+    """Stored by period, so that feeding one does not scan them all."""
+    rows.write.partitionBy("period").parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

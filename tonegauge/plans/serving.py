@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tonegauge.functions.binning import number_array, search_sorted
 from tonegauge.functions.metrics import is_flagged, predict_label
+from tonegauge.functions.requests import wait_seconds
 from tonegauge.operators.events import latest_messages
 from tonegauge.operators.joins import TermIndex
 from tonegauge.operators.layers import distinct_texts
@@ -12,7 +13,14 @@ from tonegauge.operators.models import NaiveBayesModel, TextModel, log_ratio
 from tonegauge.operators.requests import await_features, distinct_requests, prediction_response
 from tonegauge.operators.scoring import Scorer, predict, probability_from, summands
 from tonegauge.operators.tfidf import as_documents, term_rows
+from tonegauge.sources.batch_tables import BatchTable
 from tonegauge.sources.registry import PRODUCTION, STAGING, ModelRegistry
+from tonegauge.streaming.features import OnlineFeatureStore
+
+REPLIES = (
+    "request_id bigint, comment_id string, model_version bigint, toxicity_label int, "
+    "toxicity_probability double, error string"
+)
 
 
 def score_comments(bronze: DataFrame, model: NaiveBayesModel) -> DataFrame:
@@ -35,8 +43,29 @@ def answer_requests(
 ) -> DataFrame:
     """Reply to each request: wait for its comment and classify it, or report a timeout."""
     served = await_features(requests, events)
-    scored = predict(served, model, "comment_text", "request_id", "comment_id", "wait", "seq")
-    return prediction_response(scored, label_offset)
+    return _replies(served.withColumn("found", F.col("seq").isNotNull()), model, label_offset)
+
+
+def serve_from_store(
+    requests: DataFrame,
+    store: OnlineFeatureStore,
+    model: NaiveBayesModel,
+    path: str,
+    label_offset: int = 0,
+) -> DataFrame:
+    """Answer requests from the stored online table, and return the table of replies at ``path``.
+
+    A request that has a reply there is not answered again, so the job can simply be rerun. One
+    whose id the store lacks, or that allows no wait at all, gets an error.
+    """
+    replies = BatchTable(store.spark, path, REPLIES)
+    unanswered = requests.join(replies.read(), "request_id", "left_anti")
+    served = store.lookup(unanswered, wait_seconds().alias("wait"))
+    served = served.withColumn("found", F.col("found") & (F.col("wait") > 0))
+    version = F.when(F.col("error").isNull(), model.version_column())
+    answers = _replies(served, model, label_offset).withColumn("model_version", version)
+    replies.write(max(replies.batch_ids(), default=-1) + 1, answers)
+    return replies.read()
 
 
 def misdirected_answers(requests: DataFrame, events: DataFrame, model: TextModel) -> DataFrame:
@@ -106,3 +135,8 @@ def score_as_of_arrival(events: DataFrame, registry: ModelRegistry) -> DataFrame
     sums = index.sums(term_rows(documents), summands())
     scored = sums.select("seq", "model_version", probability_from(intercept).alias("probability"))
     return scored.withColumn("prediction", predict_label())
+
+
+def _replies(served: DataFrame, model: TextModel, label_offset: int) -> DataFrame:
+    scored = predict(served, model, "comment_text", "request_id", "comment_id", "wait", "found")
+    return prediction_response(scored, label_offset)

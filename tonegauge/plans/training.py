@@ -1,8 +1,8 @@
 """Training the classifier: sweep the label thresholds, test the winner and register it."""
 
-import logging
 from collections.abc import Sequence
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
@@ -10,19 +10,18 @@ from tonegauge.errors import NoWinningRun
 from tonegauge.functions.ratings import LABEL_THRESHOLD
 from tonegauge.operators import evaluation
 from tonegauge.operators.bayes import class_statistics, nb_fit
+from tonegauge.operators.estimators import ToxicityClassifierModel
 from tonegauge.operators.layers import training_clean
 from tonegauge.operators.profiling import dataset_fingerprint, dataset_shape
 from tonegauge.operators.splits import TEST, VALIDATION
 from tonegauge.plans import trials
 from tonegauge.session import materialize
 from tonegauge.sources.lakehouse import GOLD, Lakehouse
-from tonegauge.sources.registry import ModelRegistry
+from tonegauge.sources.registry import Lineage, ModelRegistry
 from tonegauge.sources.run_log import RunLog
 
 REGISTRATION_RUN = "best_model_registration"
 
-log = logging.getLogger(__name__)
-
 
 class ThresholdSweep:
     """One run per label threshold, each with its own labels, split, vocabulary and model.
@@ -75,10 +74,7 @@ class ThresholdSweep:
 
 def training_scan(lake: Lakehouse) -> DataFrame:
     """The complete, distinct pairs of text and toxicity in the current gold table."""
-    gold = lake.table_scan(GOLD)
-    if log.isEnabledFor(logging.INFO):
-        log.info("gold has %d rows and %d columns", *dataset_shape(gold).first())
-    return training_clean(gold)
+    return training_clean(lake.table_scan(GOLD))
 
 
 def train_and_register(
@@ -86,12 +82,17 @@ def train_and_register(
     registry: ModelRegistry,
     run_log: RunLog,
     thresholds: Sequence[float] = (LABEL_THRESHOLD,),
+    save_unit: bool = False,
 ) -> int:
     """Train from gold, log metrics and curves, and return the winner's new, unpromoted version.
 
-    Raises ``NoWinningRun``, after logging the runs, if none has a validation recall above 0.
+    The version records its run and the hash of its corpus. With ``save_unit`` it is also saved,
+    with the run, as a ``PipelineModel`` that scores raw text. Raises ``NoWinningRun``, after
+    logging the runs, if none has a validation recall above 0.
     """
-    corpus = materialize(training_scan(lake))
+    gold = lake.table_scan(GOLD)
+    run_log.log_table("gold_shape", dataset_shape(gold))
+    corpus = materialize(training_clean(gold))
     sweep = ThresholdSweep(corpus, thresholds, with_test=True)
     sweep.log_runs(run_log)
     run_name = trials.trial_setting(sweep.run_names)
@@ -111,7 +112,35 @@ def train_and_register(
     }
     run_log.log_runs({REGISTRATION_RUN: entries})
     model = nb_fit(sweep.trials[sweep.winner.trial].statistics)
-    return registry.model_write(model, sweep.winner.label_threshold)
+    artifact = run_log.artifact_folder("model") if save_unit else None
+    if artifact:
+        PipelineModel([ToxicityClassifierModel(model)]).save(artifact)
+    lineage = Lineage(run_log.run_id(REGISTRATION_RUN), dataset.dataset_hash, artifact)
+    return registry.model_write(model, sweep.winner.label_threshold, lineage=lineage)
+
+
+def version_lineage(registry: ModelRegistry, run_log: RunLog) -> DataFrame:
+    """Each version that a session of the run log registered, with its run, data and recalls."""
+    run_id = F.concat_ws("/", "session_id", "run_name").alias("run_id")
+    runs = (
+        run_log.history()
+        .groupBy("session_id", run_id)
+        .pivot("entry", ["threshold", "val_recall", "test_recall", "dataset_row_count"])
+        .max("entry_value")
+    )
+    n_texts = F.col("dataset_row_count").cast("bigint")
+    registrations = runs.select("run_id", "session_id", n_texts, "test_recall")
+    candidates = runs.selectExpr("session_id", "threshold AS label_threshold", "val_recall")
+    shapes = run_log.history("gold_shape").selectExpr(
+        "session_id", "n_rows AS gold_rows", "n_cols AS gold_columns"
+    )
+    return (
+        registry.versions()
+        .select("model_version", "label_threshold", *Lineage._fields)
+        .join(registrations, "run_id")
+        .join(candidates, ["session_id", "label_threshold"])
+        .join(shapes, "session_id")
+    )
 
 
 def _named(prefix: str, metrics: Row) -> dict[str, float | None]:

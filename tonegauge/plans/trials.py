@@ -12,9 +12,17 @@ from tonegauge.functions.text import comment_id
 from tonegauge.operators.bayes import ALPHA, ClassStatistics, joint_scorer
 from tonegauge.operators.evaluation import METRICS, cutoff_table, summarize
 from tonegauge.operators.frames import literal_frame
-from tonegauge.operators.splits import TRAIN, split_name, stratify, stratum
+from tonegauge.operators.splits import (
+    TRAIN,
+    shuffle_key,
+    split_columns,
+    split_name,
+    stratify,
+    stratum,
+)
 from tonegauge.operators.tfidf import BAG, as_documents
-from tonegauge.session import materialize
+from tonegauge.session import materialize, scratch_folder
+from tonegauge.sources.tables import write_table
 
 
 @dataclass(frozen=True)
@@ -35,26 +43,43 @@ def with_comment_id(corpus: DataFrame) -> DataFrame:
 def prepare_documents(
     corpus: DataFrame, thresholds: Sequence[float] = (LABEL_THRESHOLD,)
 ) -> DataFrame:
-    """Stratify a corpus under each label threshold, tokenize it, and store the result."""
+    """Tokenize and store a corpus, and give each document its label and split per threshold.
+
+    The texts stay where they are; ``row_no`` is a narrow key for them.
+    """
+    keyed = with_comment_id(corpus).withColumns(
+        {"row_no": F.monotonically_increasing_id(), "shuffle_key": shuffle_key("comment_id")}
+    )
+    documents = _stored_documents(keyed)
     labels = [binarize_label(threshold=threshold) for threshold in thresholds]
-    ranked = stratify(with_comment_id(corpus), labels)
-    return materialize(as_documents(ranked, "comment_text", *ranked.drop("comment_text").columns))
+    splits = split_columns(documents, labels, "shuffle_key")
+    return _with_splits(documents, labels, splits).drop("shuffle_key")
+
+
+def ranked_documents(corpus: DataFrame) -> DataFrame:
+    """``prepare_documents`` with each document's ``stratum``, for which the texts are shuffled."""
+    documents = _stored_documents(stratify(with_comment_id(corpus), [binarize_label()]))
+    return _with_splits(documents, [stratum()["label"]], [split_name(stratum())])
 
 
 def label_of(labelling: int = 0) -> Column:
     """A prepared document's class."""
-    return stratum(labelling)["label"]
+    return F.col(f"class_{labelling}")
+
+
+def split_of(labelling: int = 0) -> Column:
+    """A prepared document's split."""
+    return F.col(f"part_{labelling}")
 
 
 def split_if(*splits: str, labelling: int = 0) -> Column:
     """A prepared document's split if it is one of ``splits``, else null."""
-    split = split_name(stratum(labelling))
-    return F.when(split.isin(*splits), split)
+    return F.when(split_of(labelling).isin(*splits), split_of(labelling))
 
 
 def train_label(labelling: int = 0) -> Column:
     """A prepared document's class if it is in the train split, else null."""
-    return F.when(split_name(stratum(labelling)) == TRAIN, label_of(labelling))
+    return F.when(split_of(labelling) == TRAIN, label_of(labelling))
 
 
 def documents_in(documents: DataFrame, *splits: str) -> DataFrame:
@@ -127,3 +152,14 @@ def mark_best(metrics: DataFrame) -> DataFrame:
 def trial_setting(values: Sequence) -> Column:
     """The value, out of one per trial, that belongs to a row's ``trial``."""
     return F.lit(list(values))[F.col("trial")]
+
+
+def _stored_documents(rows: DataFrame) -> DataFrame:
+    """As Parquet, so that a pass which needs only labels does not read the bags."""
+    documents = as_documents(rows, "comment_text", *rows.drop("comment_text").columns)
+    return write_table(documents, scratch_folder(rows.sparkSession, "documents"))
+
+
+def _with_splits(documents: DataFrame, labels: list[Column], splits: list[Column]) -> DataFrame:
+    classes = {f"class_{i}": label for i, label in enumerate(labels)}
+    return documents.withColumns(classes | {f"part_{i}": split for i, split in enumerate(splits)})

@@ -84,6 +84,11 @@ def delivery_folder(spark: SparkSession, data_dir: str) -> str:
     return folder
 
 
+def review_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The archived deliveries of the review tools, each record with the header of its file."""
+    return read_table(spark, data_dir, "review_records").withColumnRenamed("review_no", "record_no")
+
+
 def fresh_lakehouse(spark: SparkSession) -> Lakehouse:
     """Empty layers."""
     return Lakehouse(spark, scratch_folder(spark, "lakehouse"))

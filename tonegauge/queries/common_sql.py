@@ -72,12 +72,15 @@ CALLS = """calls AS (
     FROM api_requests
 )"""
 
+CSV_FIELDS = f"""[CASE WHEN v IN ({", ".join(map(repr, MISSING_MARKERS))}) THEN NULL ELSE v END
+    FOR v IN [CASE WHEN x LIKE '"%' THEN replace(x[2:-2], '""', '"') ELSE x END
+              FOR x IN regexp_extract_all(csv_text || ',', '("(?:[^"]|"")*"|[^,]*),', 1)]]"""
+
+TEXTS_HASH = """md5(count(comment_text) || ':'
+    || coalesce(sum(('0x' || md5(comment_text)[:15])::BIGINT), 0))[:8]"""
+
 DELIVERED = f"""csv_fields AS (
-    SELECT load_date,
-           [CASE WHEN v IN ({", ".join(map(repr, MISSING_MARKERS))}) THEN NULL ELSE v END FOR v IN
-            [CASE WHEN x LIKE '"%' THEN replace(x[2:-2], '""', '"') ELSE x END FOR x IN
-             regexp_extract_all(csv_text || ',', '("(?:[^"]|"")*"|[^,]*),', 1)]] AS f
-    FROM csv_records
+    SELECT load_date, {CSV_FIELDS} AS f FROM csv_records
 ), delivered AS (
     SELECT load_date, try_cast(f[1] AS BIGINT) AS row_id, f[2] AS comment_text,
            {", ".join(f"try_cast(f[{i}] AS DOUBLE) AS {name}" for i, name in enumerate(SCORES, 3))},

@@ -3,7 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tonegauge.plans import refinery
-from tonegauge.plans.deliveries import IncrementalGold, publish_valid_loads
+from tonegauge.plans.deliveries import (
+    REFRESHES,
+    IncrementalGold,
+    publish_valid_loads,
+    refresh_from_deliveries,
+)
 from tonegauge.queries.common import bronze, corpus, delivery_folder, fresh_lakehouse, returns
 from tonegauge.schemas import RAW_COMMENTS, SCORE_FIELDS
 from tonegauge.session import scratch_folder
@@ -101,6 +106,12 @@ def gold_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     return gold.read()
 
 
+@returns(REFRESHES)
+def refresh_layers_atomically(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replace silver and gold from each delivery that passes, and say what readers then see."""
+    return refresh_from_deliveries(fresh_lakehouse(spark), delivery_folder(spark, data_dir))
+
+
 @returns(
     "band int, n_comments bigint, avg_length double, avg_words double, avg_uppercase_ratio double, "
     "avg_exclamations double, avg_obscene double, avg_insult double, avg_threat double"

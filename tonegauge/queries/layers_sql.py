@@ -4,6 +4,7 @@ from tonegauge.queries.common_sql import (
     CORPUS,
     DELIVERED,
     SCORE_LIST,
+    TEXTS_HASH,
     VALID,
     WORST_FIRST,
     gold_features,
@@ -80,6 +81,22 @@ SELECT load_date, n_records, n_texts + if(passed, 0, 1) AS n_silver, passed,
 FROM loads
 """
 
+VISIBLE_AFTER_REFRESH = f"""
+WITH {DELIVERED}, loads AS (
+    SELECT load_date, count(*) FILTER (is_valid AND comment_text IS NULL) = 0 AS replaced,
+           count(comment_text) AS n_texts, {TEXTS_HASH} AS dataset_hash
+    FROM (SELECT DISTINCT load_date, {VALID} AS is_valid,
+                 if({VALID}, comment_text, NULL) AS comment_text FROM delivered)
+    GROUP BY load_date
+), refreshes AS (
+    SELECT load_date, replaced,
+           max(load_date) FILTER (replaced) OVER (ORDER BY load_date) AS visible_load_date
+    FROM loads
+)
+SELECT r.*, coalesce(n_texts, 0) AS n_silver, coalesce(n_texts, 0) AS n_gold, dataset_hash
+FROM refreshes r LEFT JOIN loads ON loads.load_date = visible_load_date
+"""
+
 MERGED_GOLD = f"""
 WITH {CORPUS}, {DELIVERED}, latest AS (
     SELECT comment_text, load_date, toxicity FROM delivered

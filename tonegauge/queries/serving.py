@@ -18,6 +18,8 @@ from tonegauge.queries.common import (
 )
 from tonegauge.session import scratch_folder
 from tonegauge.sources.registry import ModelRegistry
+from tonegauge.sources.tables import stream_table
+from tonegauge.streaming.features import OnlineFeatureStore
 
 
 @returns(
@@ -40,6 +42,16 @@ def answer_prediction_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return serving.answer_requests(asked, events(spark, data_dir), model, label_offset=1)
 
 
+@returns(serving.REPLIES)
+def serve_from_online_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the comments into the online store, then answer every request from that table."""
+    model = production_model(spark, data_dir)
+    store = OnlineFeatureStore(spark, scratch_folder(spark, "feature-store"))
+    store.catch_up(stream_table(spark, data_dir, "comment_events"))
+    asked, replies = requests(spark, data_dir), scratch_folder(spark, "replies")
+    return serving.serve_from_store(asked, store, model, replies, label_offset=1)
+
+
 @returns(
     "request_id bigint, comment_id string, served_seq bigint, own_probability double, "
     "served_probability double, label_changed boolean"

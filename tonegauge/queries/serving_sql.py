@@ -29,6 +29,14 @@ SELECT request_id, comment_id, prediction + 1 AS toxicity_label,
 FROM served LEFT JOIN scored USING (text)
 """
 
+STORE_REPLIES = f"""
+WITH {CALLS}, {STORE}, {scored("SELECT message FROM store")}
+SELECT request_id, comment_id, model_version, prediction + 1 AS toxicity_label,
+       probability AS toxicity_probability,
+       if(text IS NULL, 'comment not processed after ' || wait || 's', NULL) AS error
+FROM calls LEFT JOIN (FROM store JOIN scored ON text = message) s ON id = comment_id AND wait > 0
+"""
+
 WRONG_TEXT_ANSWERS = f"""
 WITH {_SERVED}, {scored("SELECT unnest([text, sent_text]) FROM served")}
 SELECT request_id, comment_id, served_seq, own.probability AS own_probability,

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tonegauge.operators.frames import empty_frame, union_all
 from tonegauge.plans.rehearsal import rehearse_retraining
 from tonegauge.plans.release import release_and_score
 from tonegauge.queries.common import (
@@ -13,13 +14,14 @@ from tonegauge.queries.common import (
     fresh_registry,
     production_model,
     returns,
+    review_records,
 )
-from tonegauge.schemas import EVENTS, SCORE_FIELDS
+from tonegauge.schemas import EVENTS, RAW_COMMENTS, SCORE_FIELDS
 from tonegauge.session import scratch_folder
-from tonegauge.sources.csv_files import csv_stream
+from tonegauge.sources.csv_files import csv_stream, unpack_deliveries
 from tonegauge.sources.registry import ModelRegistry
 from tonegauge.sources.tables import read_table, stream_table
-from tonegauge.streaming.deliveries import ModelUpdater, SilverAppender
+from tonegauge.streaming.deliveries import BronzeAppender, ModelUpdater, SilverAppender
 from tonegauge.streaming.features import (
     ONLINE_FEATURES,
     EventDeduplicator,
@@ -38,6 +40,8 @@ from tonegauge.streaming.scoring import (
 )
 from tonegauge.streaming.sessions import UserSessions
 
+_REVIEW_COLUMNS = "queue string, note string, likes string"
+
 
 @returns(f"store_key string, {ONLINE_FEATURES}")
 def online_feature_store(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -127,6 +131,15 @@ def stream_csv_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.catch_up(csv_stream(spark, delivery_folder(spark, data_dir)))
 
 
+@returns(f"load_date date, {RAW_COMMENTS}, {_REVIEW_COLUMNS}")
+def stream_mixed_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append the review tools' CSV files to one bronze table, matching columns by header name."""
+    inbox = scratch_folder(spark, "deliveries")
+    unpack_deliveries(review_records(spark, data_dir), inbox)
+    job = BronzeAppender(spark, scratch_folder(spark, "bronze"))
+    return union_all([job.catch_up(csv_stream(spark, inbox)), empty_frame(spark, _REVIEW_COLUMNS)])
+
+
 @returns("term string, log_theta_0 double, log_theta_1 double, n_docs_0 bigint, n_docs_1 bigint")
 def incremental_model_update(spark: SparkSession, data_dir: str) -> DataFrame:
     """Relearn the weights from arriving deliveries, over the production model's vocabulary."""
@@ -144,10 +157,10 @@ def train_promote_and_score(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @returns(f"period int, serving_version bigint, n_scored bigint, n_flagged bigint, {DECISIONS}")
 def continuous_retraining(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Retrain as deliveries arrive, promote better versions and switch the running scorer."""
+    """Retrain after each delivery, promote better versions and switch the running scorer."""
     return rehearse_retraining(
         corpus(spark, data_dir),
-        read_table(spark, data_dir, "csv_records"),
+        union_all([read_table(spark, data_dir, "csv_records"), review_records(spark, data_dir)]),
         event_log(spark, data_dir).read(),
         ModelRegistry.at(spark, data_dir),
         scratch_folder(spark, "retraining"),

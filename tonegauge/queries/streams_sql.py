@@ -2,6 +2,7 @@
 
 from tonegauge.queries.common_sql import (
     CALLS,
+    CSV_FIELDS,
     DECODED,
     DELIVERED,
     LIVE,
@@ -15,6 +16,7 @@ from tonegauge.queries.common_sql import (
     terms,
 )
 from tonegauge.queries.training_sql import FITTED, examples_by_threshold
+from tonegauge.schemas import RAW_COMMENTS
 
 _LIVE_SCORED = f"WITH {LIVE}, {scored('SELECT message FROM live')}"
 
@@ -126,3 +128,15 @@ SELECT seq, 1::BIGINT AS model_version, 1 / (1 + exp(-z)) AS probability,
        (probability > 0.5)::INT AS prediction
 FROM odds WHERE z IS NOT NULL
 """
+
+_REVIEW_FIELDS = f"{RAW_COMMENTS}, queue text, note text, likes text"
+_BY_HEADER = ", ".join(
+    f"try_cast(f[list_position(names, '{name}')] AS {kind}) AS {name}"
+    for name, kind in map(str.split, _REVIEW_FIELDS.split(","))
+)
+
+RECORDS_BY_HEADER = f"""
+SELECT load_date, {_BY_HEADER}
+FROM (SELECT load_date, string_split(csv_header, ',') AS names, {CSV_FIELDS} AS f
+      FROM review_records)
+"""

@@ -2,6 +2,7 @@
 
 import logging
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,15 +11,32 @@ from tonegauge.functions.cleaning import clean_text
 from tonegauge.functions.ratings import CANDIDATE_THRESHOLDS, LABEL_THRESHOLD, binarize_label
 from tonegauge.operators import splits, tfidf
 from tonegauge.operators.bayes import fit_classifier
+from tonegauge.operators.frames import literal_frame
 from tonegauge.operators.joins import TermIndex
 from tonegauge.operators.layers import distinct_texts, training_clean
 from tonegauge.operators.scoring import Scorer
 from tonegauge.operators.splits import TEST, TRAIN, VALIDATION
 from tonegauge.plans import refinery
-from tonegauge.plans.training import ThresholdSweep, train_and_register
-from tonegauge.plans.trials import documents_in, prepare_documents, train_label, with_comment_id
-from tonegauge.queries.common import bronze, corpus, fresh_lakehouse, fresh_registry, returns
+from tonegauge.plans.training import ThresholdSweep, train_and_register, version_lineage
+from tonegauge.plans.trials import (
+    documents_in,
+    prepare_documents,
+    split_of,
+    train_label,
+    with_comment_id,
+)
+from tonegauge.queries.common import (
+    bronze,
+    corpus,
+    delivery_folder,
+    fresh_lakehouse,
+    fresh_registry,
+    returns,
+)
 from tonegauge.session import materialize, scratch_folder
+from tonegauge.sources.csv_files import csv_scan
+from tonegauge.sources.lakehouse import GOLD, Lakehouse
+from tonegauge.sources.registry import ModelRegistry
 from tonegauge.sources.run_log import RunLog
 
 METRIC_FIELDS = "recall double, precision double, f1 double, roc_auc double, avg_precision double"
@@ -64,7 +82,7 @@ def tfidf_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn every text into unit-length TF-IDF weights over the train vocabulary."""
     documents = prepare_documents(corpus(spark, data_dir))
     vocabulary = materialize(tfidf.idf_fit(documents_in(documents, TRAIN)))
-    everything = documents.withColumn("split_name", splits.split_name(splits.stratum()))
+    everything = documents.withColumn("split_name", split_of())
     return tfidf.tfidf(everything, TermIndex(vocabulary), "row_no")
 
 
@@ -102,12 +120,48 @@ def label_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 @returns("run_name string, entry string, entry_value double")
 def train_and_register_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build gold, train from it, register the winner and give the numbers of the run log."""
-    lake = fresh_lakehouse(spark)
-    refinery.build_silver(lake, bronze(spark, data_dir))
-    refinery.build_gold(lake)
     run_log = RunLog(spark, scratch_folder(spark, "runs"))
+    _train_from(bronze(spark, data_dir), fresh_lakehouse(spark), fresh_registry(spark), run_log)
+    return run_log.entries().where(F.col("entry_text").isNull())
+
+
+@returns(
+    "model_version bigint, session_no int, run_id string, gold_rows bigint, gold_columns int, "
+    "dataset_row_count bigint, dataset_hash string, val_recall double, test_recall double, "
+    "mean_probability double"
+)
+def model_version_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train without and with the deliveries, trace each version, and score with its saved unit."""
+    lake, registry = fresh_lakehouse(spark), fresh_registry(spark)
+    runs, rated = scratch_folder(spark, "runs"), bronze(spark, data_dir)
+    delivered = csv_scan(spark, delivery_folder(spark, data_dir))
+    sessions = []
+    for rows in (rated, rated.unionByName(delivered)):
+        run_log = RunLog(spark, runs)
+        _train_from(rows, lake, registry, run_log, save_unit=True)
+        sessions.append(run_log.session_id)
+
+    lineage = materialize(version_lineage(registry, RunLog(spark, runs)))
+    texts = lake.table_scan(GOLD).select("comment_text").dropna()
+    reloaded = []
+    for version in lineage.collect():
+        scored = PipelineModel.load(version.artifact).transform(texts)
+        (mean,) = scored.agg(F.avg("probability")).first()
+        reloaded.append((version.model_version, sessions.index(version.session_id) + 1, mean))
+    schema = "model_version bigint, session_no int, mean_probability double"
+    return lineage.join(literal_frame(spark, reloaded, schema), "model_version")
+
+
+def _train_from(
+    rated: DataFrame,
+    lake: Lakehouse,
+    registry: ModelRegistry,
+    run_log: RunLog,
+    save_unit: bool = False,
+) -> None:
+    refinery.build_silver(lake, rated)
+    refinery.build_gold(lake)
     try:
-        train_and_register(lake, fresh_registry(spark), run_log)
+        train_and_register(lake, registry, run_log, save_unit=save_unit)
     except NoWinningRun as cause:
         log.warning("nothing was registered: %s", cause)
-    return run_log.entries().where(F.col("entry_text").isNull())

@@ -4,7 +4,7 @@ The fragments pass along ``examples``: ``trial``, ``alpha``, the text with its i
 ``split_name``. Each trial is fitted on its own train rows.
 """
 
-from tonegauge.queries.common_sql import CORPUS, measured, terms
+from tonegauge.queries.common_sql import CORPUS, DELIVERED, TEXTS_HASH, VALID, measured, terms
 
 METRIC_LIST = "recall, precision, f1, roc_auc, avg_precision"
 
@@ -129,3 +129,37 @@ SELECT 'best_model_registration',
        unnest([trial, (SELECT count(*) FROM corpus), {METRIC_LIST}])
 FROM measured WHERE split_name = 'test' AND (SELECT recall FROM runs) > 0
 """
+
+
+def _session(number: int, rated: str) -> str:
+    """The facts of a training session on the query ``rated``; no row if it has no winner."""
+    return f"""(
+WITH raw_comments AS ({rated}), {examples_by_threshold()}, {EVALUATED}, final_weights AS (
+    SELECT comment_text, count(*) * idf AS weight, log_theta_1 - log_theta_0 AS log_ratio
+    FROM (SELECT comment_text, unnest({terms("comment_text")}) AS term FROM final_texts)
+    JOIN model USING (term) GROUP BY comment_text, term, idf, log_ratio
+), final_odds AS (
+    SELECT coalesce(sum(weight * log_ratio) / sqrt(sum(weight ^ 2)), 0)
+           + (SELECT ln(n_toxic / (n_train - n_toxic)) FROM sizes WHERE fitted) AS log_odds
+    FROM final_texts LEFT JOIN final_weights USING (comment_text) GROUP BY comment_text
+)
+SELECT {number} AS session_no,
+       (SELECT count(DISTINCT [comment_text]) FROM raw_comments WHERE {VALID}) AS gold_rows,
+       8 AS gold_columns, (SELECT count(*) FROM corpus) AS dataset_row_count,
+       (SELECT {TEXTS_HASH} FROM corpus) AS dataset_hash, recall AS val_recall,
+       (SELECT recall FROM measured WHERE split_name = 'test') AS test_recall,
+       (SELECT avg(1 / (1 + exp(-log_odds))) FROM final_odds) AS mean_probability
+FROM runs WHERE recall > 0
+)"""
+
+
+# Stated without the run ids, which are drawn at random.
+VERSION_LINEAGE = f"""
+WITH {DELIVERED}, rated AS (FROM raw_comments),
+all_rated AS (FROM rated UNION ALL BY NAME FROM delivered),
+final_texts AS (
+    SELECT DISTINCT comment_text FROM all_rated WHERE comment_text IS NOT NULL AND {VALID}
+)
+SELECT row_number() OVER (ORDER BY session_no) AS model_version, *
+FROM ({_session(1, "FROM rated")} UNION ALL {_session(2, "FROM all_rated")})
+"""

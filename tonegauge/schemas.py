@@ -8,6 +8,7 @@ SCORE_FIELDS = ", ".join(f"{name} double" for name in SCORES)
 
 RAW_COMMENTS = f"row_id bigint, comment_text string, {SCORE_FIELDS}, annotator_count bigint"
 CSV_RECORDS = "record_no bigint, load_date date, csv_text string"
+REVIEW_RECORDS = "review_no bigint, load_date date, csv_header string, csv_text string"
 EVENTS = "seq bigint, id string, user_id string, message string, ts timestamp"
 COMMENT_EVENTS = f"{EVENTS}, arrived_at timestamp"
 TOPIC_RECORDS = "seq bigint, arrived_at timestamp, payload string"
@@ -23,6 +24,7 @@ TRAINING_RUNS = (
 INPUT_TABLES = {
     "raw_comments": RAW_COMMENTS,
     "csv_records": CSV_RECORDS,
+    "review_records": REVIEW_RECORDS,
     "comment_events": COMMENT_EVENTS,
     "topic_records": TOPIC_RECORDS,
     "api_requests": API_REQUESTS,

@@ -16,6 +16,8 @@ SESSION_DEFAULTS = {
     "spark.app.name": "tonegauge",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
+    # Spark's default encoding of instants has no statistics, so no time filter could skip a page.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Text costs far more time per byte than Spark assumes when it merges small partitions.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tonegauge.operators.frames import empty_frame, top_per_group, union_all
+from tonegauge.operators.joins import broadcast_if_small
 from tonegauge.session import cached
 from tonegauge.sources import files
 
@@ -33,16 +34,14 @@ class BatchTable:
 
     def batch_ids(self, before: int | None = None) -> list[int]:
         """The complete batches in ascending order."""
-        found = _numbered_folders(self.spark, self.path, "batch_id")
-        found = [batch_id for batch_id in found if before is None or batch_id < before]
-        # Batches are written in order, so only the newest can be unfinished.
-        return found if not found or self.has(found[-1]) else found[:-1]
+        found = files.numbered(self.spark, self.path, "batch_id", marker="_SUCCESS")
+        return [batch_id for batch_id in found if before is None or batch_id < before]
 
-    def write(self, batch_id: int, rows: DataFrame) -> None:
+    def write(self, batch_id: int, rows: DataFrame, partition_by: str | None = None) -> None:
         """Store a batch unless it is stored already."""
         if not self.has(batch_id):
             writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-            writer.mode("overwrite").parquet(self.folder(batch_id))
+            writer.parquet(self.folder(batch_id), "overwrite", partition_by)
 
     def scan(self, batch_ids: Sequence[int]) -> DataFrame:
         """The rows of the given batches, with their ``batch_id``."""
@@ -78,6 +77,7 @@ class KeyedTable:
     An upsert writes only the rows that changed, as one part. Every ``fan_in`` parts are merged
     into one of the next level, so a row is rewritten a few times in all and a read has few parts.
     The row with the greatest ``precedence`` is current, and among equals the latest written.
+    Merged files are sorted by ``sort_by``, or else by key, so that a filter can skip most pages.
     """
 
     def __init__(
@@ -88,6 +88,7 @@ class KeyedTable:
         keys: Sequence[str],
         precedence: Sequence[Column] = (),
         fan_in: int = 16,
+        sort_by: Sequence[str] = (),
     ):
         self.spark = spark
         self.path = path
@@ -95,6 +96,7 @@ class KeyedTable:
         self.keys = list(keys)
         self.precedence = list(precedence)
         self.fan_in = fan_in
+        self.sort_by = list(sort_by or keys)
         self.changes = self._level(0)
 
     def upsert(self, batch_id: int, rows: DataFrame, removed: DataFrame | None = None) -> None:
@@ -115,28 +117,37 @@ class KeyedTable:
             self.upsert(batch_id, increments.unionByName(stored).groupBy(*self.keys).agg(*sums))
 
     def read(
-        self, before: int | None = None, among: DataFrame | None = None, where: Column | None = None
+        self,
+        before: int | None = None,
+        among: DataFrame | None = None,
+        where: Column | None = None,
+        on: Column | None = None,
     ) -> DataFrame:
         """The current rows, or the rows as they stood before a batch.
 
-        ``among`` holds key columns and limits the result to its values. ``where`` is pushed into
-        the scan; once true for a key, it must stay true for that key's later rows.
-        """
-
-        def narrowed(parts: Sequence[_Part]) -> DataFrame:
-            rows = self._scan(parts) if where is None else self._scan(parts).where(where)
-            return rows if among is None else rows.join(among.distinct(), among.columns, "semi")
+        ``among`` limits the result to the rows that match one of its own, by its key columns or by
+        the condition ``on``. ``where`` is pushed into the scan. Either condition, once true for a
+        key, must stay true for that key's later rows.
 
+        The table is never shuffled as a whole while ``among``, or else the keys of the newer
+        parts, fit the broadcast budget.
+        """
         parts = self._live_parts(before)
-        if len(parts) <= 1:
-            rows = narrowed(parts)
-        elif self.precedence:
-            rows = self._current(narrowed(parts))
-        else:
-            # The oldest part is the largest. It stays unshuffled if the rest can be broadcast.
-            later = narrowed(parts[1:])
-            untouched = narrowed(parts[:1]).join(later, self.keys, "left_anti")
-            rows = untouched.unionByName(self._current(later))
+
+        def scan(chosen: Sequence[_Part]) -> DataFrame:
+            return self._scan(chosen) if where is None else self._scan(chosen).where(where)
+
+        rows = scan(parts)
+        if parts and among is not None:
+            condition = among.columns if on is None else on
+            rows = rows.join(broadcast_if_small(among.distinct()), condition, "left_semi")
+            rows = self._current(rows) if len(parts) > 1 else rows
+        elif len(parts) > 1:
+            oldest, later = scan(parts[:1]), scan(parts[1:])
+            touched = broadcast_if_small(later.select(*self.keys))
+            if self.precedence:
+                later = later.unionByName(oldest.join(touched, self.keys, "left_semi"))
+            rows = oldest.join(touched, self.keys, "left_anti").unionByName(self._current(later))
         return rows.where(~F.col(_REMOVED)).select(*StructType.fromDDL(self.schema).names)
 
     def superseded_folders(self) -> list[str]:
@@ -163,7 +174,7 @@ class KeyedTable:
         merged = self._current(self._scan(own))
         # A deletion must be remembered for as long as an older part may hold the row.
         kept = merged if has_older else merged.where(~F.col(_REMOVED))
-        self._level(level + 1).write(batch_id, kept)
+        self._level(level + 1).write(batch_id, kept.sortWithinPartitions(*self.sort_by))
         return True
 
     def _live_parts(self, before: int | None) -> list[_Part]:
@@ -186,13 +197,34 @@ class KeyedTable:
         return top_per_group(rows, self.keys, order, 1, "_place").drop("_place")
 
     def _levels(self) -> list[int]:
-        return _numbered_folders(self.spark, self.path, "level")
+        return files.numbered(self.spark, self.path, "level")
 
     def _level(self, level: int) -> BatchTable:
         schema = f"{self.schema}, {_REMOVED} boolean"
         return BatchTable(self.spark, f"{self.path}/level={level}", schema)
 
 
-def _numbered_folders(spark: SparkSession, parent: str, column: str) -> list[int]:
-    names = (name.partition("=") for name in files.children(spark, parent))
-    return sorted(int(number) for name, _, number in names if name == column)
+class FirstSightings:
+    """An append-only table that takes each value of the binary column ``hash`` once.
+
+    The hashes are also kept in a compacted table of their own, which a batch probes with its own
+    hashes. It neither lists the earlier batches nor, if it is small, shuffles their hashes.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str):
+        self.rows = BatchTable(spark, f"{path}/rows", f"{schema}, hash binary")
+        self.hashes = KeyedTable(spark, f"{path}/hashes", "hash binary", ["hash"])
+
+    def append(self, batch_id: int, rows: DataFrame) -> None:
+        """Store those of ``rows``, whose hashes are distinct, that no earlier batch had."""
+        with cached(rows):
+            self.rows.write(batch_id, self.unseen(rows, before=batch_id))
+        self.hashes.upsert(batch_id, self.rows.scan([batch_id]).select("hash"))
+
+    def unseen(self, rows: DataFrame, before: int | None = None) -> DataFrame:
+        """The ``rows`` whose hash is not stored."""
+        return rows.join(self.hashes.read(before, among=rows.select("hash")), "hash", "left_anti")
+
+    def read(self) -> DataFrame:
+        """All rows, without their hash."""
+        return self.rows.read().drop("hash")

@@ -1,17 +1,29 @@
 """CSV deliveries of rated comments.
 
 A delivery folder holds files with a header, either directly or in ``load_date=YYYY-MM-DD``
-subfolders, in which case the rows also get a ``load_date`` column. Quoted line breaks make a
-file unsplittable, so a large delivery should come as many files.
+subfolders. Every file is read by its own header and its own line end, so layouts may differ and a
+line break within a field is never altered. Quoted line breaks make a file unsplittable, so a large
+delivery should come as many files.
 """
 
+import csv
+import re
+from collections import defaultdict
+from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
+from datetime import date
+from typing import NamedTuple
+from urllib.parse import unquote
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType, NumericType, StringType, StructField, StructType
+from pyspark.sql.types import DataType, IntegralType, NumericType, StringType, StructType
 
-from tonegauge.operators.frames import task_count
+from tonegauge.errors import TonegaugeError
+from tonegauge.operators.frames import empty_frame, task_count, union_all
 from tonegauge.operators.joins import broadcast_if_small
 from tonegauge.schemas import RAW_COMMENTS
+from tonegauge.sources import files
 
 # Whole-field spellings of a missing value: the defaults of pandas, which exports are made with.
 MISSING_MARKERS = (
@@ -25,57 +37,88 @@ MAX_FILE_BYTES = 128 << 20
 _DIALECT = {"header": True, "multiLine": True, "escape": '"', "charToEscapeQuoteEscaping": '"'}
 # Spark's cast would also take '1d', '0x1p3' and 'infinity' for numbers.
 _NUMBER = r"\A\s*[+-]?(\d++\.?\d*+|\.\d++)([eE][+-]?\d++)?\s*\z"
+_FIRST_LINE = re.compile(rb"([^\r\n]*)(\r\n|\n|\r)?")
+_LOAD_FOLDER = re.compile(r"/load_date=(\d{4}-\d\d-\d\d)(?=/)")
+_FILE_LISTING = "path string, modificationTime timestamp, length bigint, content binary"
+_HEADER_READERS = 32
+
+
+class _Layout(NamedTuple):
+    names: tuple[str, ...]
+    line_end: str
 
 
 def csv_scan(
-    spark: SparkSession,
-    path: str,
-    any_columns: bool = False,
-    crlf: bool = False,
-    dated: bool = False,
+    spark: SparkSession, path: str, keep_extra: bool = False, dated: bool = False
 ) -> DataFrame:
-    """Typed rows of CSV files. Markers, absent fields and unreadable numbers become null.
+    """The typed rows of a CSV file or of all files below a folder; see ``read_csv_files``."""
+    return read_csv_files(spark, list_csv_files(spark, path), keep_extra, dated)
 
-    A file whose header is not that of ``RAW_COMMENTS`` fails the job. With ``any_columns`` the
-    first header decides instead: the known columns get their types and the others stay text.
 
-    Line ends are detected per file, which turns a CRLF inside a field of a CRLF file into LF.
-    Set ``crlf`` for a folder of such files to keep their fields exactly as they are.
-    """
-    dialect = {**_DIALECT, "lineSep": "\r\n"} if crlf else _DIALECT
-    fields = StructType.fromDDL(RAW_COMMENTS)
-    if any_columns:
-        header = spark.read.options(**dialect).csv(path, recursiveFileLookup=True)
-        known = {field.name: field for field in fields}
-        fields = StructType([known.get(field.name, field) for field in header.schema])
-    return _read(spark.read.options(**dialect), path, fields, dated)
+def list_csv_files(spark: SparkSession, path: str) -> list[str]:
+    """A file itself, or the files at any depth below a folder."""
+    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+    return sorted(map(unquote, listing.inputFiles()))
 
 
 def csv_stream(spark: SparkSession, path: str) -> DataFrame:
-    """Dated deliveries as a stream. Each micro-batch takes all files not yet handled."""
-    reader = spark.readStream.options(**_DIALECT)
-    return _read(reader, path, StructType.fromDDL(RAW_COMMENTS), dated=True)
+    """The ``path`` and ``length`` of a folder's present and future files, for a ``DeliveryJob``."""
+    reader = spark.readStream.format("binaryFile").schema(_FILE_LISTING)
+    return reader.option("recursiveFileLookup", True).load(path).select("path", "length")
+
+
+def load_date_of(path: str) -> date:
+    """The delivery that a file belongs to."""
+    if not (days := _LOAD_FOLDER.findall(path)):
+        raise TonegaugeError(f"{path} is not in a load_date=YYYY-MM-DD folder")
+    return date.fromisoformat(days[-1])
+
+
+def read_csv_files(
+    spark: SparkSession, paths: Sequence[str], keep_extra: bool = False, dated: bool = False
+) -> DataFrame:
+    """The columns of ``RAW_COMMENTS``, matched by name without regard to case or order.
+
+    Markers, absent fields, absent columns and unreadable numbers become null; a file without
+    ``comment_text`` fails the job. ``keep_extra`` adds all other columns as text, and ``dated``
+    adds ``load_date``. Only the first line of each file is read here, to group them by layout.
+    """
+    with ThreadPoolExecutor(_HEADER_READERS) as pool:
+        layouts = list(pool.map(lambda path: _layout(spark, path), paths))
+    groups = defaultdict(list)
+    for path, layout in zip(paths, layouts):
+        if dated:
+            load_date_of(path)
+        if layout is not None:
+            groups[layout].append(path)
+    usual = empty_frame(spark, f"{RAW_COMMENTS}, load_date date" if dated else RAW_COMMENTS)
+    rows = union_all([usual, *(_read(spark, *group, dated) for group in groups.items())])
+    return rows if keep_extra else rows.select(*usual.columns)
 
 
 def unpack_deliveries(records: DataFrame, folder: str, file_bytes: int = MAX_FILE_BYTES) -> None:
     """Add archived ``(record_no, load_date, csv_text)`` records to a folder as dated CSV files.
 
-    A load is cut into a file per task where its size is worth it, and into more where a file
-    would exceed ``file_bytes``.
+    A record may name its ``csv_header``; otherwise it has the usual one. The records of one load
+    and header are cut into a file per task where their size is worth it, and into more where a
+    file would exceed ``file_bytes``.
     """
-    header = ",".join(StructType.fromDDL(RAW_COMMENTS).names)
+    usual = F.lit(",".join(StructType.fromDDL(RAW_COMMENTS).names))
+    header = F.coalesce("csv_header", usual) if "csv_header" in records.columns else usual
+    records = records.withColumn("csv_header", header)
+    kinds = ["load_date", "csv_header"]
     tasks = task_count(records.sparkSession)
     size = F.sum(F.octet_length("csv_text") + 1)
     worthwhile = F.least(F.ceil(size / MIN_FILE_BYTES), F.lit(tasks))
     n_files = F.greatest(worthwhile, F.ceil(size / file_bytes))
-    loads = broadcast_if_small(records.groupBy("load_date").agg(n_files.alias("n_files")))
+    loads = broadcast_if_small(records.groupBy(*kinds).agg(n_files.alias("n_files")))
     headers = loads.select(
-        "load_date",
+        *kinds,
         F.explode(F.sequence(F.lit(0), F.col("n_files") - 1)).alias("part"),
-        F.lit(header).alias("line"),
+        F.col("csv_header").alias("line"),
     )
-    lines = records.join(loads, "load_date").select(
-        "load_date",
+    lines = records.join(loads, kinds).select(
+        *kinds,
         F.pmod(F.xxhash64("record_no"), "n_files").alias("part"),
         "record_no",
         # A reader skips blank lines, so a record of one empty field needs its quotes.
@@ -83,9 +126,10 @@ def unpack_deliveries(records: DataFrame, folder: str, file_bytes: int = MAX_FIL
     )
     (
         lines.unionByName(headers, allowMissingColumns=True)
+        .withColumn("part", F.xxhash64("csv_header", "part"))
         .repartition(tasks, "load_date", "part")
         .sortWithinPartitions("load_date", "part", F.asc_nulls_first("record_no"))
-        .drop("record_no")
+        .drop("record_no", "csv_header")
         .write.mode("append")
         .option("maxRecordsPerFile", 0)
         .partitionBy("load_date", "part")
@@ -93,22 +137,41 @@ def unpack_deliveries(records: DataFrame, folder: str, file_bytes: int = MAX_FIL
     )
 
 
-def _read(reader, path: str, fields: StructType, dated: bool) -> DataFrame:
-    as_text = StructType([StructField(field.name, StringType()) for field in fields])
-    columns = [_typed(field) for field in fields]
+def _layout(spark: SparkSession, path: str) -> _Layout | None:
+    """None for an empty file."""
+    n_bytes = 1 << 10
+    while (line := _FIRST_LINE.match(files.head(spark, path, n_bytes))).end() == n_bytes:
+        n_bytes *= 16
+    if not line[0]:
+        return None
+    header = next(csv.reader([line[1].decode("utf-8-sig", "replace")]))
+    names = tuple(name.strip().lower() for name in header)
+    if "comment_text" not in names or len(set(names)) < len(names):
+        raise TonegaugeError(f"the header of {path} lacks comment_text or repeats a name")
+    return _Layout(names, (line[2] or b"\n").decode())
+
+
+def _read(spark: SparkSession, layout: _Layout, paths: list[str], dated: bool) -> DataFrame:
+    types = {field.name: field.dataType for field in StructType.fromDDL(RAW_COMMENTS)}
+    columns = {
+        name or f"unnamed_{place}": _typed(F.col(f"field_{place}"), types.get(name, StringType()))
+        for place, name in enumerate(layout.names)
+    }
     if dated:
-        as_text = as_text.add("load_date", "date")
-        columns.append(F.col("load_date"))
-    return reader.schema(as_text).option("enforceSchema", False).csv(path).select(*columns)
-
-
-def _typed(field: StructField) -> Column:
-    text = F.col(f"`{field.name}`")
-    if not isinstance(field.dataType, NumericType):
-        return F.when(~text.isin(*MISSING_MARKERS), text.try_cast(field.dataType)).alias(field.name)
-    value = text.try_cast(field.dataType)
-    if isinstance(field.dataType, IntegralType):
+        from_day = F.substring_index("_metadata.file_path", "/load_date=", -1)
+        columns["load_date"] = from_day.substr(1, 10).cast("date")
+    as_text = ", ".join(f"field_{place} string" for place in range(len(layout.names)))
+    reader = spark.read.schema(as_text).options(**_DIALECT, lineSep=layout.line_end)
+    rows = reader.csv([files.literal_pattern(path) for path in paths], recursiveFileLookup=True)
+    return rows.select(*(column.alias(name) for name, column in columns.items()))
+
+
+def _typed(text: Column, kind: DataType) -> Column:
+    if not isinstance(kind, NumericType):
+        return F.when(~text.isin(*MISSING_MARKERS), text)
+    value = text.try_cast(kind)
+    if isinstance(kind, IntegralType):
         # An export writes whole numbers as '4.0' once their column has a gap.
         real = text.try_cast("double")
-        value = F.coalesce(value, F.when(real == F.rint(real), real.try_cast(field.dataType)))
-    return F.when(text.rlike(_NUMBER), value).alias(field.name)
+        value = F.coalesce(value, F.when(real == F.rint(real), real.try_cast(kind)))
+    return F.when(text.rlike(_NUMBER), value)

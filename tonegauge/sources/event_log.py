@@ -1,7 +1,7 @@
 """The log of JSON comment events, kept in a folder or in a Kafka topic.
 
 Both kinds deliver records of ``seq`` (a unique position), ``arrived_at`` and ``payload``.
-``arrival_order`` names the columns that tell which of two records came later.
+Unless a log ``is_totally_ordered``, ``seq`` tells which record came later only within a partition.
 """
 
 from dataclasses import dataclass
@@ -17,6 +17,8 @@ from tonegauge.sources.batch_tables import BatchTable
 from tonegauge.sources.tables import parquet_stream, scan_or_empty
 
 DEFAULT_TOPIC = "raw_data"
+# How much of a topic's backlog a stream takes per micro-batch, for each core of the cluster.
+BATCH_RECORDS_PER_CORE = 1 << 19
 _KAFKA_PARTITION_BITS = 16
 
 
@@ -26,7 +28,7 @@ class FolderLog:
 
     spark: SparkSession
     path: str
-    arrival_order: ClassVar = ("seq",)
+    is_totally_ordered: ClassVar = True
 
     def read(self) -> DataFrame:
         """Every record so far."""
@@ -70,20 +72,19 @@ class KafkaLog:
     spark: SparkSession
     servers: str
     topic: str = DEFAULT_TOPIC
-    # Offsets of different partitions cannot be compared.
-    arrival_order: ClassVar = ("arrived_at", "seq")
+    is_totally_ordered: ClassVar = False
 
     def read(self) -> DataFrame:
         """Every record that the topic retains."""
-        return self._load(self.spark.read, "earliest")
+        return self._load(self.spark.read, {"startingOffsets": "earliest"})
 
     def stream_from_earliest(self) -> DataFrame:
         """Every record, past and future."""
-        return self._load(self.spark.readStream, "earliest")
+        return self._load(self.spark.readStream, self.stream_options("earliest"))
 
     def stream_from_latest(self, job_root: str) -> DataFrame:
         """The records appended after the job first started; its checkpoint keeps the offsets."""
-        return self._load(self.spark.readStream, "latest")
+        return self._load(self.spark.readStream, self.stream_options("latest"))
 
     def publish(self, events: DataFrame, order: str) -> None:
         """Send each ``payload`` without a key. Order holds only within a partition."""
@@ -91,9 +92,14 @@ class KafkaLog:
         writer = values.write.format("kafka").option("kafka.bootstrap.servers", self.servers)
         writer.option("topic", self.topic).save()
 
-    def _load(self, reader, start: str) -> DataFrame:
+    def stream_options(self, start: str) -> dict[str, str | int]:
+        """Where a new stream begins, and the bound on its micro-batches."""
+        limit = BATCH_RECORDS_PER_CORE * self.spark.sparkContext.defaultParallelism
+        return {"startingOffsets": start, "maxOffsetsPerTrigger": limit}
+
+    def _load(self, reader, options: dict[str, str | int]) -> DataFrame:
         reader = reader.format("kafka").option("kafka.bootstrap.servers", self.servers)
-        return kafka_records(reader.options(subscribe=self.topic, startingOffsets=start).load())
+        return kafka_records(reader.options(subscribe=self.topic, **options).load())
 
 
 EventLog = FolderLog | KafkaLog

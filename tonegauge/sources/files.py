@@ -1,5 +1,7 @@
 """Paths on any file system that Spark can read."""
 
+import re
+
 from pyspark.sql import SparkSession
 
 
@@ -32,12 +34,46 @@ def children(spark: SparkSession, folder: str) -> list[str]:
     file_system, location = _resolve(spark, folder)
     if not file_system.exists(location):
         return []
+    return _relative_names(spark, folder, file_system.listStatus(location))
+
+
+def matches(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The paths, relative to a folder, that a glob pattern matches."""
+    file_system, location = _resolve(spark, f"{literal_pattern(folder)}/{pattern}")
+    return _relative_names(spark, folder, file_system.globStatus(location))
+
+
+def numbered(spark: SparkSession, folder: str, name: str, marker: str = "") -> list[int]:
+    """The ascending numbers of the subfolders ``<name>=N``, or of those that hold a ``marker``."""
+    found = matches(spark, folder, f"{name}=*/{marker}")
+    return sorted(int(path.partition("/")[0].removeprefix(f"{name}=")) for path in found)
+
+
+def literal_pattern(path: str) -> str:
+    """The glob pattern that matches ``path`` alone; Spark's readers take every path for one."""
+    return re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", path)
+
+
+def head(spark: SparkSession, path: str, n_bytes: int) -> bytes:
+    """The first bytes of a file, decompressed if its name says so."""
+    file_system, location = _resolve(spark, path)
+    codecs = getattr(spark._jvm, "org.apache.hadoop.io.compress.CompressionCodecFactory")
+    codec = codecs(spark._jsc.hadoopConfiguration()).getCodec(location)
+    stream = file_system.open(location)
+    try:
+        stream = stream if codec is None else codec.createInputStream(stream)
+        return bytes(stream.readNBytes(n_bytes))
+    finally:
+        stream.close()
+
+
+def _relative_names(spark: SparkSession, folder: str, statuses) -> list[str]:
     # Fetched as one string, '{folder/a,folder/b}'; entry by entry it costs JVM calls for each.
-    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(file_system.listStatus(location))
-    listing = spark._jvm.org.apache.commons.lang3.ArrayUtils.toString(paths)
-    return f",{listing[1:-1]}".split(f",{file_system.makeQualified(location).toString()}/")[1:]
+    paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
+    listing = getattr(spark._jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)
+    return f",{listing[1:-1]}".split(f",{qualify(spark, folder)}/")[1:]
 
 
 def _resolve(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -3,9 +3,11 @@
 import threading
 import uuid
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tonegauge.errors import TonegaugeError
 from tonegauge.sources import files
@@ -16,15 +18,25 @@ GOLD = "gold.comment_features"
 
 # Lakehouses in one session share these names; this keeps two threads from swapping them at once.
 _CATALOG_LOCK = threading.Lock()
+_PUBLISHED = "_PUBLISHED"
+
+
+class StagedTable(NamedTuple):
+    """A completely written version of ``namespace.table``."""
+
+    name: str
+    version: int
+    rows: DataFrame
 
 
 @dataclass(frozen=True)
 class Lakehouse:
     """Bronze is plain Parquet; silver and gold are catalog tables.
 
-    By default they are Parquet folders below ``root`` that the session catalog points to, and
-    replacing one is not atomic. With ``catalog``, the name of a catalog configured in the session
-    that supports ``REPLACE TABLE``, that catalog stores them.
+    By default each replacement is written to a new ``version=N`` folder below ``root`` and takes
+    effect only when it is published, so readers see the old rows or the new ones and a failed write
+    changes nothing. With ``catalog``, the name of a catalog configured in the session that supports
+    ``REPLACE TABLE``, that catalog stores the tables. One job at a time may write.
     """
 
     spark: SparkSession
@@ -49,19 +61,41 @@ class Lakehouse:
             self._create_namespace(name)
             rows.writeTo(self._qualified(name)).createOrReplace()
             return self.table_scan(name)
-        stored = write_table(rows, self.path(name), "overwrite")
+        staged = self.stage(name, rows)
+        self.publish(staged)
+        return staged.rows
+
+    def stage(self, name: str, rows: DataFrame) -> StagedTable:
+        """Write the next version of a table, which no reader sees until it is published."""
+        version = max(files.numbered(self.spark, self.path(name), "version"), default=0) + 1
+        return StagedTable(name, version, write_table(rows, self._folder(name, version)))
+
+    def publish(self, staged: StagedTable) -> None:
+        """Switch readers over to a staged version."""
+        if self.catalog:
+            self.table_replace(staged.name, staged.rows)
+            return
         with _CATALOG_LOCK:
-            self._create_namespace(name)
-            if self._is_registered(name):
-                self.spark.sql(f"DROP TABLE {name}")
-            self.spark.catalog.createTable(name, self._location(name), "parquet", stored.schema)
-        return stored
+            self._point_at(staged.name, staged.version, staged.rows.schema)
+        files.make_folder(self.spark, f"{self._folder(staged.name, staged.version)}/{_PUBLISHED}")
+
+    def current_version(self, name: str) -> int | None:
+        """The newest published version of a table, if any."""
+        return max(files.numbered(self.spark, self.path(name), "version", _PUBLISHED), default=None)
+
+    def superseded_folders(self, name: str) -> list[str]:
+        """The versions before the current one, for a retention job; this class never deletes."""
+        current = self.current_version(name) or 0
+        versions = files.numbered(self.spark, self.path(name), "version")
+        return [self._folder(name, version) for version in versions if version < current]
 
     def table_scan(self, name: str) -> DataFrame:
         """The current rows of a table, also one that another application wrote."""
         if self.catalog:
             return self.spark.table(self._qualified(name))
-        return parquet_scan(self.spark, self.path(name))
+        if (version := self.current_version(name)) is None:
+            raise TonegaugeError(f"{name} has not been built in {self.root}")
+        return parquet_scan(self.spark, self._folder(name, version))
 
     def layer_sql(self, statement: str) -> DataFrame:
         """Run SQL in which ``silver.comments`` and ``gold.comment_features`` are these layers."""
@@ -69,7 +103,8 @@ class Lakehouse:
             if self.catalog:
                 return self._sql_in_catalog(statement)
             for name in (SILVER, GOLD):
-                self._attach(name)
+                if (version := self.current_version(name)) is not None:
+                    self._point_at(name, version, self.table_scan(name).schema)
             return self.spark.sql(statement)
 
     def validation_report(self, suite: str, report: DataFrame) -> DataFrame:
@@ -93,15 +128,19 @@ class Lakehouse:
             if namespace:
                 session.setCurrentDatabase(namespace)
 
-    def _attach(self, name: str) -> None:
-        if not files.exists(self.spark, self.path(name)):
-            return
-        location = self._location(name)
+    def _point_at(self, name: str, version: int, schema: StructType) -> None:
+        """Make the session's name mean a version; in one step, unless the columns changed."""
+        location = files.qualify(self.spark, self._folder(name, version))
         if self._is_registered(name):
-            self.spark.sql(f"ALTER TABLE {name} SET LOCATION :location", {"location": location})
-        else:
-            self._create_namespace(name)
-            self.spark.catalog.createTable(name, path=location, source="parquet")
+            if self.spark.table(name).schema.simpleString() == schema.simpleString():
+                self.spark.sql(f"ALTER TABLE {name} SET LOCATION :location", {"location": location})
+                return
+            self.spark.sql(f"DROP TABLE {name}")
+        self._create_namespace(name)
+        self.spark.catalog.createTable(name, location, "parquet", schema)
+
+    def _folder(self, name: str, version: int) -> str:
+        return f"{self.path(name)}/version={version}"
 
     def _is_registered(self, name: str) -> bool:
         """Whether the name points at files. A managed table owns its files and is left alone."""

@@ -3,6 +3,7 @@
 import json
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -21,12 +22,20 @@ SIGNATURE = {"inputs": "comment_text string", "outputs": "prediction int, probab
 
 _VERSION_FIELDS = (
     "model_version bigint, label_threshold double, log_prior_0 double, log_prior_1 double, "
-    "signature string, origin string"
+    "signature string, origin string, run_id string, dataset_hash string, artifact string"
 )
 _CHANGE_FIELDS = "change_id bigint, model_version bigint, stage string"
 _TERMS = "model_version bigint, term string, idf double, log_theta_0 double, log_theta_1 double"
 
 
+class Lineage(NamedTuple):
+    """The run that registered a version, the hash of its corpus, and its saved pipeline."""
+
+    run_id: str | None = None
+    dataset_hash: str | None = None
+    artifact: str | None = None
+
+
 @dataclass(frozen=True)
 class ModelRegistry:
     """The versions of one classifier. Any number of jobs may read it; one at a time may write.
@@ -87,7 +96,11 @@ class ModelRegistry:
         return _greatest(self.versions().where(F.col("origin") == origin), "model_version")
 
     def model_write(
-        self, model: NaiveBayesModel, label_threshold: float, origin: str | None = None
+        self,
+        model: NaiveBayesModel,
+        label_threshold: float,
+        origin: str | None = None,
+        lineage: Lineage = Lineage(),
     ) -> int:
         """Register a model as a new version without a stage and return its number.
 
@@ -99,7 +112,7 @@ class ModelRegistry:
         version = (_greatest(self.versions(), "model_version") or 0) + 1
         model.terms.write.mode("overwrite").parquet(f"{self.terms_path}/model_version={version}")
         priors = (model.log_prior_0, model.log_prior_1)
-        row = (version, label_threshold, *priors, json.dumps(SIGNATURE), origin)
+        row = (version, label_threshold, *priors, json.dumps(SIGNATURE), origin, *lineage)
         self._append(self.versions_path, [row], _VERSION_FIELDS, "registered_at")
         return version
 

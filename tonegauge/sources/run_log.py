@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tonegauge.operators.frames import literal_frame
+from tonegauge.sources import files
 from tonegauge.sources.tables import parquet_scan, scan_or_empty
 
 _ENTRIES = "run_name string, entry string, entry_value double, entry_text string"
@@ -21,6 +22,14 @@ class RunLog:
     root: str
     session_id: str = field(default_factory=lambda: f"s{uuid.uuid4().hex}")
 
+    def run_id(self, run_name: str) -> str:
+        """What identifies one of this session's runs among those of all sessions."""
+        return f"{self.session_id}/{run_name}"
+
+    def artifact_folder(self, name: str) -> str:
+        """Where this session keeps something that is not a table, such as a saved model."""
+        return files.qualify(self.spark, f"{self.root}/artifacts/{self.session_id}/{name}")
+
     def log_runs(self, runs: Mapping[str, Mapping[str, float | str | None]]) -> None:
         """Append the parameters and metrics of named runs; texts go to ``entry_text``."""
         rows = [

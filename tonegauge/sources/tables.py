@@ -10,6 +10,13 @@ from tonegauge.sources import files
 
 # How much of a backlog a stream takes per micro-batch, for each core of the cluster.
 BATCH_BYTES_PER_CORE = 256 << 20
+BATCH_BYTES_SETTING = "spark.tonegauge.batchBytes"
+
+
+def batch_budget(spark: SparkSession) -> int:
+    """How many bytes of a backlog a streaming job takes in one committed step."""
+    default = BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+    return int(spark.conf.get(BATCH_BYTES_SETTING, str(default)))
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -46,13 +53,12 @@ def parquet_stream(
 ) -> DataFrame:
     """A Parquet file, or the present and future files of a folder, as a stream.
 
-    Files that were written together are in no order. Jobs that depend on arrival order turn
-    ``split_backlog`` off, so that each micro-batch takes every file that is waiting.
+    Files that were written together are in no order. For a ``SequenceJob``, turn
+    ``split_backlog`` off: it must see every waiting file, and cuts them into steps by ``seq``.
     """
     reader = spark.readStream.schema(schema)
     if split_backlog:
-        budget = BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
-        reader = reader.option("maxBytesPerTrigger", budget)
+        reader = reader.option("maxBytesPerTrigger", batch_budget(spark))
     if files.is_file(spark, path):
         # The file source accepts a single file only when it is named by a pattern.
         parent, slash, name = path.rpartition("/")

@@ -11,10 +11,10 @@ from tonegauge.operators.joins import TermIndex
 from tonegauge.operators.layers import score_filter, usable_ratings
 from tonegauge.operators.models import TextModel
 from tonegauge.operators.tfidf import as_documents, with_lengths
-from tonegauge.schemas import SCORE_FIELDS, SCORES
+from tonegauge.schemas import RAW_COMMENTS, SCORE_FIELDS, SCORES
 from tonegauge.session import cached
-from tonegauge.sources.batch_tables import BatchTable
-from tonegauge.streaming.base import BatchJob
+from tonegauge.sources.batch_tables import BatchTable, FirstSightings
+from tonegauge.streaming.steps import DeliveryJob
 
 _LEARNED = (
     "term string, idf double, mass_0 double, mass_1 double, "
@@ -22,37 +22,55 @@ _LEARNED = (
 )
 
 
-class SilverAppender(BatchJob):
-    """Adds the validly scored texts that silver has not seen. A stored row never changes."""
+class BronzeAppender(DeliveryJob):
+    """Appends every record to one bronze table, which gains a column whenever a header does."""
+
+    keep_extra = True
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
-        schema = f"comment_text string, first_load_date date, {SCORE_FIELDS}, text_hash binary"
-        self.silver = BatchTable(spark, f"{root}/silver", schema)
+        self.bronze = BatchTable(spark, f"{root}/bronze", f"{RAW_COMMENTS}, load_date date")
+
+    def process_step(self, rows: DataFrame, step_id: int) -> None:
+        self.bronze.write(step_id, rows)
+
+    def result(self) -> DataFrame:
+        folders = [self.bronze.folder(step_id) for step_id in self.bronze.batch_ids()]
+        if not folders:
+            return self.bronze.read()
+        return self.spark.read.parquet(*folders, mergeSchema=True)
+
 
-    def transform(self, deliveries: DataFrame) -> DataFrame:
-        return score_filter(deliveries)
+class SilverAppender(DeliveryJob):
+    """Adds the validly scored texts that silver has not seen. A stored row never changes.
 
-    def process(self, batch: DataFrame, batch_id: int) -> None:
+    A text gets its worst rating from its first load, or from the first step of that load.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        super().__init__(spark, root)
+        schema = f"comment_text string, first_load_date date, {SCORE_FIELDS}"
+        self.silver = FirstSightings(spark, f"{root}/silver", schema)
+
+    def process_step(self, rows: DataFrame, step_id: int) -> None:
         earliness = -F.unix_date("load_date")
         rating = F.struct(earliness, F.col("load_date").alias("first_load_date"), *SCORES)
-        texts = batch.groupBy("comment_text").agg(F.max(rating).alias("rating"))
-        rows = texts.select(
+        texts = score_filter(rows).groupBy("comment_text").agg(F.max(rating).alias("rating"))
+        firsts = texts.select(
             "comment_text",
             *(f"rating.{name}" for name in ("first_load_date", *SCORES)),
-            F.coalesce(digest("comment_text"), F.lit(b"")).alias("text_hash"),
+            F.coalesce(digest("comment_text"), F.lit(b"")).alias("hash"),
         )
-        known = self.silver.read(before=batch_id).select("text_hash")
-        self.silver.write(batch_id, rows.join(known, "text_hash", "left_anti"))
+        self.silver.append(step_id, firsts)
 
     def result(self) -> DataFrame:
-        return self.silver.read().drop("text_hash")
+        return self.silver.read()
 
 
-class ModelUpdater(BatchJob):
+class ModelUpdater(DeliveryJob):
     """Relearns the class weights from every usable rating, over a frozen vocabulary.
 
-    Each batch adds its term masses to those stored and writes the model anew, so earlier records
+    Each step adds its term masses to those stored and writes the model anew, so earlier records
     are never read again. ``model`` supplies terms and IDF on the first start only.
     """
 
@@ -64,20 +82,17 @@ class ModelUpdater(BatchJob):
             self._store(0, model.coefficients.select("term", "idf", *no_mass), [0, 0])
         self._vocabulary = TermIndex(self.models.scan([0]).select("term", "idf"))
 
-    def transform(self, deliveries: DataFrame) -> DataFrame:
-        return usable_ratings(deliveries).select("comment_text", binarize_label().alias("label"))
-
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        previous = self.models.read_newest(before=batch_id + 1)
+    def process_step(self, rows: DataFrame, step_id: int) -> None:
+        previous = self.models.read_newest(before=step_id)
         sizes = previous.select("n_docs_0", "n_docs_1").first() or (0, 0)
-        counts = [F.count_if(F.col("label") == c).alias(f"count_{c}") for c in CLASSES]
-        texts = batch.groupBy("comment_text").agg(*counts)
+        counts = [F.count_if(binarize_label() == c).alias(f"count_{c}") for c in CLASSES]
+        texts = usable_ratings(rows).groupBy("comment_text").agg(*counts)
         keys = (digest("comment_text").alias("text"), "count_0", "count_1")
         with cached(as_documents(texts, "comment_text", *keys)) as documents:
             added = documents.agg(total("count_0"), total("count_1")).first()
             measured = with_lengths(documents, self._vocabulary, "text", {"length": "idf"})
             with cached(add_examples(previous, measured)) as terms:
-                self._store(batch_id + 1, terms, [sizes[c] + added[c] for c in CLASSES])
+                self._store(step_id, terms, [sizes[c] + added[c] for c in CLASSES])
 
     def result(self) -> DataFrame:
         return self.models.read_newest()

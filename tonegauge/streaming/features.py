@@ -1,8 +1,8 @@
 """Jobs that turn the comment stream into typed events and online features."""
 
-from collections.abc import Sequence
+from contextlib import nullcontext
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tonegauge.functions.events import store_key
@@ -17,8 +17,9 @@ from tonegauge.operators.events import (
 )
 from tonegauge.operators.requests import feature_lookup
 from tonegauge.schemas import COMMENT_EVENTS, EVENTS
-from tonegauge.sources.batch_tables import BatchTable, KeyedTable
-from tonegauge.streaming.base import AppendJob, EventLogJob, StatefulJob, first_sightings
+from tonegauge.sources.batch_tables import FirstSightings, KeyedTable
+from tonegauge.streaming.base import AppendJob, EventLogJob
+from tonegauge.streaming.steps import SequenceJob
 
 ONLINE_FEATURES = (
     "comment_text string, comment_length int, uppercase_ratio double, exclamation_count int, "
@@ -46,60 +47,55 @@ class FeatureHistory(AppendJob):
 
 
 class OnlineFeatureStore(EventLogJob):
-    """Keeps the features of the last record logged for each comment id, by ``arrival_order``.
+    """Keeps the features of the last event of each comment id, from log records or typed events.
 
-    Nothing expires and other jobs must read it, so the store is a table and not stream state.
+    The greatest ``seq`` is the last. In a log that is not ``totally_ordered``, a later micro-batch
+    wins first. Nothing expires and other jobs must read it, so the store is a table and not stream
+    state.
     """
 
     def __init__(
-        self,
-        spark: SparkSession,
-        root: str,
-        strict: bool = False,
-        arrival_order: Sequence[str] = ("seq",),
+        self, spark: SparkSession, root: str, strict: bool = False, totally_ordered: bool = True
     ):
         super().__init__(spark, root, strict)
-        self.arrival_order = arrival_order
-        schema = f"{_FEATURES}, arrived_at timestamp"
-        # arrived_at is stored only if it is part of the order, so a reader need not know the order.
-        precedence = [F.col("arrived_at"), F.col("seq")]
+        self.totally_ordered = totally_ordered
+        # The epoch is 0 unless it is part of the order, so a reader need not know the log.
+        schema, precedence = f"{_FEATURES}, epoch bigint", [F.col("epoch"), F.col("seq")]
         self.store = KeyedTable(spark, f"{root}/store", schema, ["id"], precedence)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        with self.usable_events(batch, batch_id) as events:
-            latest = latest_messages(events, self.arrival_order)
-            features = latest.select("*", *online_feature_columns("message")).drop("message")
-            self.store.upsert(batch_id, features)
+        is_raw = "payload" in batch.columns
+        epoch = F.lit(0 if self.totally_ordered else batch_id).cast("bigint").alias("epoch")
+        with self.usable_events(batch, batch_id) if is_raw else nullcontext(batch) as events:
+            columns = ("seq", "id", *online_feature_columns("message"), epoch)
+            self.store.upsert(batch_id, latest_messages(events).select(*columns))
 
     def result(self) -> DataFrame:
-        return self.store.read().select(store_key("id"), "*").drop("seq", "id", "arrived_at")
+        return self.store.read().select(store_key("id"), "*").drop("seq", "id", "epoch")
 
-    def lookup(self, requests: DataFrame) -> DataFrame:
-        """The stored text, if any, for each row of ``request_id`` and ``comment_id``."""
-        texts = self.store.read().withColumnRenamed("comment_text", "message")
-        return feature_lookup(requests, texts)
+    def lookup(self, requests: DataFrame, *keep: Column | str) -> DataFrame:
+        """``feature_lookup`` against the store, of which only the requested ids are ranked."""
+        stored = self.store.read(among=requests.select(F.col("comment_id").alias("id")))
+        return feature_lookup(requests, stored.withColumnRenamed("comment_text", "message"), *keep)
 
 
-class EventDeduplicator(StatefulJob):
-    """Appends the first copy of each event: the least ``seq`` in the first batch that has it.
+class EventDeduplicator(SequenceJob):
+    """Appends the first copy of each event: the least ``seq`` in the first step that has it.
 
-    A retry can come at any time, so there is no watermark. The state holds a hash per event, not
-    its text; the events travel beside the state's verdicts and are matched with them per batch.
+    A retry can come at any time, so nothing is ever forgotten; a hash is kept per event.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
-        self.firsts = BatchTable(spark, f"{root}/events", EVENTS)
+        self.firsts = FirstSightings(spark, f"{root}/events", EVENTS)
 
     def transform(self, events: DataFrame) -> DataFrame:
-        events = storable_events(events).select("seq", "id", "user_id", "message", "ts")
-        content = F.to_json(F.struct("id", "user_id", "message", F.unix_micros("ts").alias("ts")))
-        seen = first_sightings(events, [digest(content)], F.min("seq").alias("first_seq"))
-        return events.unionByName(seen.select("first_seq"), allowMissingColumns=True)
+        return storable_events(events).select("seq", "id", "user_id", "message", "ts")
 
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        first_seqs = batch.select(F.col("first_seq").alias("seq"))
-        self.firsts.write(batch_id, batch.drop("first_seq").join(first_seqs, "seq", "left_semi"))
+    def process_step(self, rows: DataFrame, step_id: int) -> None:
+        firsts = rows.groupBy("id", "user_id", "message", "ts").agg(F.min("seq").alias("seq"))
+        content = F.to_json(F.struct("id", "user_id", "message", F.unix_micros("ts").alias("ts")))
+        self.firsts.append(step_id, firsts.withColumn("hash", digest(content)))
 
     def result(self) -> DataFrame:
         return self.firsts.read()

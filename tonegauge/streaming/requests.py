@@ -1,5 +1,7 @@
 """Jobs on the prediction service's stream of requests."""
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,10 +9,11 @@ from tonegauge.functions.metrics import total
 from tonegauge.functions.requests import DEFAULT_WAIT_SECONDS, success_latency_ms
 from tonegauge.functions.times import MICROS_PER_SECOND, interval_start
 from tonegauge.operators.events import storable_events
-from tonegauge.operators.joins import salted_lookup
+from tonegauge.operators.joins import broadcast_if_small, salted_lookup
 from tonegauge.operators.requests import first_arrivals
 from tonegauge.operators.service_metrics import SCRAPE_SECONDS
-from tonegauge.session import cached
+from tonegauge.session import cached, materialize
+from tonegauge.sources import files
 from tonegauge.sources.batch_tables import BatchTable, KeyedTable
 from tonegauge.streaming.base import BatchJob, StatefulJob, first_sightings
 
@@ -18,6 +21,18 @@ _REQUEST_COLUMNS = ("request_id", "comment_id", "received_at")
 _EVENT_COLUMNS = ("seq", "id", "message", "arrived_at")
 
 
+class _Side(NamedTuple):
+    """The columns of one of the two streams: its comment id, its time, and its span per batch."""
+
+    key: str
+    instant: str
+    span: str
+
+
+_ASKED = _Side("comment_id", "received_at", "asked")
+_ARRIVED = _Side("id", "arrived_at", "arrived")
+
+
 class ServiceMetrics(StatefulJob):
     """Keeps request counts and latency totals per scrape interval, counting each request once."""
 
@@ -50,8 +65,11 @@ class FeatureWaiter(BatchJob):
     """Pairs a stream of requests with the first event of their id that arrives within the wait.
 
     A watermarked stream join would lose rows when one stream lags and would hold back the last
-    timeouts. This job keeps both inputs in tables and matches each batch against the stretch of
-    time it can affect. A request stands as timed out unless and until its event is read.
+    timeouts. This job keeps both inputs in tables. A batch fetches only the stored rows that share
+    an id and a stretch of time with its own, and writes only the outcomes that it changes.
+
+    ``timed_out`` is null while a request is still waiting: until an event has been read that
+    arrived after its deadline, or until ``catch_up`` has used up the input.
     """
 
     def __init__(self, spark: SparkSession, root: str, wait_seconds: int = DEFAULT_WAIT_SECONDS):
@@ -68,7 +86,8 @@ class FeatureWaiter(BatchJob):
         self.outcomes = KeyedTable(
             spark,
             f"{root}/outcomes",
-            "request_id bigint, event_seq bigint, comment_text string, ready_at timestamp",
+            "request_id bigint, event_seq bigint, comment_text string, ready_at timestamp, "
+            "deadline bigint, read_in bigint",
             keys=["request_id"],
             # The least event_seq wins, and any match beats a timeout.
             precedence=[F.bitwise_not("event_seq")],
@@ -86,21 +105,48 @@ class FeatureWaiter(BatchJob):
             self.events.write(batch_id, events)
 
             earlier_requests, earlier_events = self._counterparts(batch, batch_id)
-            self._match(requests.union(earlier_requests), events.union(earlier_events), batch_id)
+            asked = materialize(requests.unionByName(earlier_requests).distinct())
+            self._match(asked, events.unionByName(materialize(earlier_events)), batch_id)
+
+    def catch_up(self, *streams: DataFrame) -> DataFrame:
+        self.start(*streams).awaitTermination()
+        for batch_id in self.outcomes.changes.batch_ids()[-1:]:
+            files.make_folder(self.spark, f"{self.root}/settled/batch_id={batch_id}")
+        return self.result()
 
     def result(self) -> DataFrame:
-        return self.outcomes.read().withColumn("timed_out", F.col("event_seq").isNull())
+        settled = max(files.numbered(self.spark, f"{self.root}/settled", "batch_id"), default=-1)
+        end = max(self.outcomes.changes.batch_ids(), default=-1) + 1
+        is_due = F.col("read_in") <= settled
+        if settled + 1 < end:
+            (horizon,) = self.spans.read(before=end).agg(F.max(F.col("arrived")[1])).first()
+            is_due |= F.col("deadline") < F.lit(horizon)
+        timed_out = F.when(F.col("event_seq").isNotNull(), False).when(is_due, True)
+        outcomes = self.outcomes.read(before=end).withColumn("timed_out", timed_out)
+        return outcomes.drop("deadline", "read_in")
 
     def _match(self, requests: DataFrame, events: DataFrame, batch_id: int) -> None:
+        """Store the outcome of each new request, and of each old one that found a better event."""
+        known = self.outcomes.read(before=batch_id, among=requests.select("request_id"))
+        known = known.selectExpr("request_id", "true AS is_known", "event_seq AS known_seq")
+        event_seq, known_seq = F.col("event_seq"), F.col("known_seq")
+        is_better = (event_seq < known_seq) | (event_seq.isNotNull() & known_seq.isNull())
+        deadline = F.unix_micros("received_at") + self.wait * MICROS_PER_SECOND
+        changes = (
+            first_arrivals(requests, events, self.wait)
+            .join(known, "request_id", "left")
+            .where(F.col("is_known").isNull() | is_better)
+            .select("request_id", event_seq, deadline.alias("deadline"))
+            .withColumn("read_in", F.lit(batch_id).cast("bigint"))
+        )
         details = events.selectExpr(
             "seq AS event_seq", "message AS comment_text", "arrived_at AS ready_at"
         )
-        with cached(first_arrivals(requests, events, self.wait)) as firsts:
-            matches = salted_lookup(firsts, details, "event_seq", spread_by="request_id")
-            self.outcomes.upsert(batch_id, matches)
+        matches = salted_lookup(materialize(changes), details, "event_seq", spread_by="request_id")
+        self.outcomes.upsert(batch_id, matches)
 
     def _counterparts(self, batch: DataFrame, batch_id: int) -> tuple[DataFrame, DataFrame]:
-        """The stored requests and events that lie within the wait of this batch's other kind.
+        """The stored requests and events that this batch's other kind could be paired with.
 
         ``spans`` records the times that each batch covers, so the others are not even listed.
         """
@@ -110,16 +156,28 @@ class FeatureWaiter(BatchJob):
         earlier = self.spans.read(before=batch_id)
         wait = self.wait * MICROS_PER_SECOND
 
-        def near(table: BatchTable, covered: str, instant: str, times: list) -> DataFrame:
-            first = F.lit(times[0]).cast("bigint") - wait
-            last = F.lit(times[1]).cast("bigint") + wait
-            overlapping = earlier.where((F.col(covered)[0] <= last) & (F.col(covered)[1] >= first))
-            rows = table.scan([row.batch for row in overlapping.collect()]).drop("batch_id")
-            return rows.where(F.col(instant).between(*map(F.timestamp_micros, (first, last))))
+        def block(instant: str, shift: int = 0) -> Column:
+            micros = F.unix_micros(instant) + shift
+            return micros - F.pmod(micros, wait)
+
+        def near(table: BatchTable, stored: _Side, new: _Side, shift: int) -> DataFrame:
+            first, last = (F.lit(time).cast("bigint") for time in own[new.span])
+            first, last, covered = first - wait, last + wait, F.col(stored.span)
+            overlapping = earlier.where((covered[0] <= last) & (covered[1] >= first)).collect()
+            rows = table.scan([row.batch for row in overlapping]).drop("batch_id")
+            if not overlapping:
+                return rows
+            blocks = F.explode(F.array(block(new.instant), block(new.instant, shift)))
+            wanted = batch.select(F.col(new.key).alias("wanted_id"), blocks.alias("block")).dropna()
+            is_wanted = F.col(stored.key) == F.col("wanted_id")
+            is_wanted &= block(stored.instant) == F.col("block")
+            in_span = F.col(stored.instant).between(*map(F.timestamp_micros, (first, last)))
+            wanted = broadcast_if_small(wanted.distinct())
+            return rows.where(in_span).join(wanted, is_wanted, "left_semi")
 
         return (
-            near(self.requests, "asked", "received_at", own.arrived),
-            near(self.events, "arrived", "arrived_at", own.asked),
+            near(self.requests, _ASKED, _ARRIVED, -wait),
+            near(self.events, _ARRIVED, _ASKED, wait),
         )
 
 

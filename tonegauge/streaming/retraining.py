@@ -1,17 +1,19 @@
-"""Retraining whenever rated deliveries arrive."""
+"""Retraining whenever a rated delivery arrives."""
 
+import math
+from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from tonegauge.functions.metrics import DECISION_CUTOFF, settled_probability
+from tonegauge.functions.metrics import DECISION_CUTOFF
 from tonegauge.functions.ratings import LABEL_THRESHOLD, binarize_label
 from tonegauge.functions.text import comment_id
 from tonegauge.operators.bayes import class_statistics, nb_fit
-from tonegauge.operators.evaluation import classification_metrics, tune_cutoff
+from tonegauge.operators.evaluation import tune_cutoff
 from tonegauge.operators.frames import literal_frame
-from tonegauge.operators.layers import usable_ratings
+from tonegauge.operators.layers import rated_corpus
 from tonegauge.operators.models import NaiveBayesModel
 from tonegauge.operators.scoring import Scorer
 from tonegauge.operators.splits import TEST, TRAIN, VALIDATION, stable_split_name
@@ -19,43 +21,54 @@ from tonegauge.operators.tfidf import as_documents
 from tonegauge.session import cached, materialize
 from tonegauge.sources.batch_tables import BatchTable, KeyedTable
 from tonegauge.sources.registry import PRODUCTION, ModelRegistry
-from tonegauge.streaming.base import BatchJob
+from tonegauge.streaming.steps import DeliveryJob
 
 _DOCUMENTS = "comment_id string, label int, bag struct<words: array<string>, ends: array<int>>"
 DECISIONS = (
     "load_date date, n_train bigint, incumbent_version bigint, incumbent_f1 double, "
-    "candidate_version bigint, candidate_f1 double, promoted boolean"
+    "incumbent_tuned_f1 double, candidate_version bigint, candidate_f1 double, "
+    "gain_error double, promoted boolean"
 )
+_CANDIDATE, _INCUMBENT = 0, 1
 
 
 class Verdict(NamedTuple):
-    """The outcome of one challenge. There is no candidate while the corpus is too thin."""
+    """The outcome of one challenge. There is no candidate while the corpus is too thin.
+
+    ``incumbent_f1`` is measured as the incumbent is deployed, and ``incumbent_tuned_f1`` at its own
+    best cut-off. ``gain_error`` is the standard error of ``candidate_f1 - incumbent_f1``.
+    """
 
     n_train: int
     incumbent_version: int | None
     incumbent_f1: float | None = None
+    incumbent_tuned_f1: float | None = None
     candidate_version: int | None = None
     candidate_f1: float | None = None
+    gain_error: float | None = None
     promoted: bool = False
 
 
-class Retrainer(BatchJob):
-    """Refits after each batch of deliveries and promotes the result if it beats production.
+class Retrainer(DeliveryJob):
+    """Refits after each delivery and promotes the result if it clearly beats production.
 
     The corpus is kept tokenized, and a text takes the label of its latest load. A text never
-    changes split, so no candidate is tested on what an earlier one learned from. A candidate's
-    priors are shifted to the cut-off with the best validation F1; it then meets the incumbent,
-    as that is deployed, on test F1. A loser stays registered without a stage and a beaten
-    incumbent is archived. Each decision is stored before it is carried out, so a restart
-    carries out the same one.
+    changes split, so no candidate is tested on what an earlier one learned from. Both models get
+    the cut-off with their best validation F1. The candidate is promoted if its test F1 exceeds that
+    of the deployed incumbent by ``min_errors`` standard errors and is not below that of the tuned
+    one, or if production is vacant. A loser stays registered without a stage and a beaten incumbent
+    is archived. Each decision is stored before it is carried out, so a restart carries out the
+    same one.
     """
 
+    one_step_per_load = True
+
     def __init__(
-        self, spark: SparkSession, root: str, registry: ModelRegistry, min_gain: float = 0.001
+        self, spark: SparkSession, root: str, registry: ModelRegistry, min_errors: float = 2.0
     ):
         super().__init__(spark, root)
         self.registry = registry
-        self.min_gain = min_gain
+        self.min_errors = min_errors
         self.corpus = KeyedTable(spark, f"{root}/corpus", _DOCUMENTS, ["comment_id"])
         self.decisions = BatchTable(spark, f"{root}/decisions", DECISIONS)
 
@@ -64,15 +77,13 @@ class Retrainer(BatchJob):
         if not self.corpus.changes.batch_ids():
             self.corpus.upsert(0, _documents(corpus))
 
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        latest = F.max(F.struct("load_date", "toxicity"))["toxicity"].alias("toxicity")
-        rated = usable_ratings(batch).groupBy("comment_text").agg(latest)
-        self.corpus.upsert(batch_id + 1, _documents(rated))
-        if not self.decisions.has(batch_id):
-            (load_date,) = batch.agg(F.max("load_date")).first()
-            decision = (load_date, *self._challenge(batch_id))
-            self.decisions.write(batch_id, literal_frame(self.spark, [decision], DECISIONS))
-        decision = self.decisions.scan([batch_id]).first()
+    def process_step(self, rows: DataFrame, step_id: int) -> None:
+        self.corpus.upsert(step_id, _documents(rated_corpus(rows)))
+        if not self.decisions.has(step_id):
+            (load_date,) = rows.select("load_date").first() or [None]
+            decision = (load_date, *self._challenge(step_id))
+            self.decisions.write(step_id, literal_frame(self.spark, [decision], DECISIONS))
+        decision = self.decisions.scan([step_id]).first()
         if decision.promoted and not self.registry.was_staged(decision.candidate_version):
             self.registry.transition(
                 decision.candidate_version, PRODUCTION, archive=decision.incumbent_version
@@ -81,9 +92,9 @@ class Retrainer(BatchJob):
     def result(self) -> DataFrame:
         return self.decisions.read()
 
-    def _challenge(self, batch_id: int) -> Verdict:
+    def _challenge(self, step_id: int) -> Verdict:
         incumbent = self.registry.find()
-        corpus = self.corpus.read(before=batch_id + 2).withColumn("split_name", stable_split_name())
+        corpus = self.corpus.read(before=step_id + 1).withColumn("split_name", stable_split_name())
         in_train = F.col("split_name") == TRAIN
         with cached(corpus):
             train_label = F.when(in_train, F.col("label"))
@@ -94,46 +105,81 @@ class Retrainer(BatchJob):
             candidate = nb_fit(statistics)
             scored = _score(corpus.where(~in_train), [candidate, *filter(None, [incumbent])])
 
-        cutoff = _best_cutoff(scored)
-        if cutoff is None:
+        cutoffs = _best_cutoffs(scored)
+        if not cutoffs:
             return verdict
-        candidate_f1, incumbent_f1 = _test_f1(scored, cutoff)
-        origin = f"{self.root}#{batch_id}"
+        cells = _test_outcomes(scored, cutoffs)
+        tuned, origin = candidate.flagging_above(cutoffs[_CANDIDATE]), f"{self.root}#{step_id}"
+        verdict = verdict._replace(
+            candidate_version=self.registry.model_write(tuned, LABEL_THRESHOLD, origin),
+            candidate_f1=f1_of(cells, "candidate"),
+        )
+        if incumbent is None:
+            return verdict._replace(promoted=verdict.candidate_f1 > 0)
+        deployed_f1, tuned_f1 = f1_of(cells, "deployed"), f1_of(cells, "tuned")
+        error = f1_gain_error(cells, "candidate", "deployed")
+        is_clear_gain = verdict.candidate_f1 > deployed_f1 + self.min_errors * error
         return verdict._replace(
-            incumbent_f1=incumbent_f1,
-            candidate_version=self.registry.model_write(
-                candidate.flagging_above(cutoff), LABEL_THRESHOLD, origin
-            ),
-            candidate_f1=candidate_f1,
-            promoted=(candidate_f1 or 0) > (incumbent_f1 or 0) + self.min_gain,
+            incumbent_f1=deployed_f1,
+            incumbent_tuned_f1=tuned_f1,
+            gain_error=error,
+            promoted=is_clear_gain and verdict.candidate_f1 >= tuned_f1,
         )
 
 
+def f1_of(cells: Sequence[Row], flag: str) -> float:
+    """F1 from rows that give a ``count`` for each ``label`` and 0/1 decisions such as ``flag``."""
+    hits = sum(cell["count"] * cell["label"] * cell[flag] for cell in cells)
+    return 2 * hits / _f1_denominator(cells, flag)
+
+
+def f1_gain_error(cells: Sequence[Row], one: str, other: str) -> float:
+    """The standard error of the difference of two F1 values on the same texts (delta method)."""
+
+    def influence(cell: Row, flag: str) -> float:
+        pull = 2 * cell["label"] * cell[flag] - f1_of(cells, flag) * (cell["label"] + cell[flag])
+        return pull / _f1_denominator(cells, flag)
+
+    differences = ((cell, influence(cell, one) - influence(cell, other)) for cell in cells)
+    return math.sqrt(sum(cell["count"] * difference**2 for cell, difference in differences))
+
+
+def _f1_denominator(cells: Sequence[Row], flag: str) -> int:
+    return max(sum(cell["count"] * (cell["label"] + cell[flag]) for cell in cells), 1)
+
+
 def _documents(rated: DataFrame) -> DataFrame:
     keys = (comment_id("comment_text").alias("comment_id"), binarize_label().alias("label"))
     return as_documents(rated, "comment_text", *keys)
 
 
 def _score(held_out: DataFrame, models: list[NaiveBayesModel]) -> DataFrame:
-    """One row per document and ``model``: 0 is the candidate and 1 the incumbent."""
+    """Each document's ``probabilities``, rounded so that summation order cannot break a tie."""
+    settled = F.transform("probabilities", lambda value: F.round(value, 9)).alias("probabilities")
+    scored = Scorer.of(*models).score_all(held_out)
+    return materialize(scored.select("split_name", "label", settled))
+
+
+def _best_cutoffs(scored: DataFrame) -> list[float]:
+    """Per model, half way between the lowest score to flag for the best F1 and the next below."""
     score = F.posexplode("probabilities").alias("model", "probability")
-    scored = Scorer.of(*models).score_all(held_out).select("split_name", "label", score)
-    return materialize(scored.withColumn("probability", settled_probability()))
-
-
-def _best_cutoff(scored: DataFrame) -> float | None:
-    """Half way between the lowest score to flag for the best F1 and the next score below it."""
-    validation = scored.where((F.col("model") == 0) & (F.col("split_name") == VALIDATION))
-    best = tune_cutoff(validation, ["model"]).first()
-    if best is None:
-        return None
-    below = validation.where(F.col("probability") < best.cutoff).agg(F.max("probability"))
-    return (best.cutoff + (below.first()[0] or 0)) / 2
-
-
-def _test_f1(scored: DataFrame, cutoff: float) -> tuple[float | None, float | None]:
-    """The F1 of the candidate at its new cut-off and of the incumbent as it is."""
-    flagged = F.col("probability") > F.when(F.col("model") == 0, cutoff).otherwise(DECISION_CUTOFF)
-    test = scored.where(F.col("split_name") == TEST).withColumn("prediction", flagged.cast("int"))
-    f1 = dict(classification_metrics(test, ["model"]).select("model", "f1").collect())
-    return f1.get(0), f1.get(1)
+    validation = scored.where(F.col("split_name") == VALIDATION).select("*", score)
+    lowest = [row.cutoff for row in sorted(tune_cutoff(validation, ["model"]).collect())]
+    if not lowest:
+        return []
+    below = validation.where(F.col("probability") < F.lit(lowest)[F.col("model")])
+    following = dict(below.groupBy("model").agg(F.max("probability")).collect())
+    return [(cutoff + following.get(model, 0)) / 2 for model, cutoff in enumerate(lowest)]
+
+
+def _test_outcomes(scored: DataFrame, cutoffs: list[float]) -> list[Row]:
+    """The test texts counted by label and by what each contestant decides."""
+    contestants = {"candidate": (_CANDIDATE, cutoffs[_CANDIDATE])}
+    if len(cutoffs) > _INCUMBENT:
+        contestants["deployed"] = _INCUMBENT, DECISION_CUTOFF
+        contestants["tuned"] = _INCUMBENT, cutoffs[_INCUMBENT]
+    flags = [
+        (F.col("probabilities")[model] > cutoff).cast("int").alias(name)
+        for name, (model, cutoff) in contestants.items()
+    ]
+    return scored.where(F.col("split_name") == TEST).groupBy("label", *flags).count().collect()

@@ -6,13 +6,15 @@ from pyspark.sql import functions as F
 from tonegauge.functions.metrics import is_flagged
 from tonegauge.operators.activity import streak_heads
 from tonegauge.operators.frames import spread
+from tonegauge.operators.joins import salted_lookup
 from tonegauge.operators.models import TextModel
 from tonegauge.operators.scoring import Scorer
 from tonegauge.operators.tfidf import as_documents
-from tonegauge.session import cached
+from tonegauge.session import cached, materialize
 from tonegauge.sources.batch_tables import BatchTable, KeyedTable
 from tonegauge.sources.registry import ModelRegistry
 from tonegauge.streaming.base import BatchJob, EventLogJob
+from tonegauge.streaming.steps import SequenceJob
 
 PREDICTIONS = (
     "seq bigint, comment_id string, model_version bigint, probability double, prediction int"
@@ -98,11 +100,12 @@ class ToxicityWindows(BatchJob):
         )
 
 
-class RepeatOffenderAlerts(BatchJob):
+class RepeatOffenderAlerts(SequenceJob):
     """Appends one alert when an author's flagged comments in a row reach ``length``.
 
-    Micro-batches must come in ``seq`` order. Between them the job keeps only the first events of
-    the streaks that are still open.
+    Between steps the job keeps each author's last ``seq`` and the first events of the streak that
+    is still open. An event that turns up after a later one of its author would falsify streaks
+    that are settled; it goes to ``out_of_order`` instead.
     """
 
     def __init__(self, spark: SparkSession, root: str, model: TextModel, length: int = 3):
@@ -110,28 +113,40 @@ class RepeatOffenderAlerts(BatchJob):
         self._scorer = Scorer.of(model)
         self.length = length
         self.alerts = BatchTable(spark, f"{root}/alerts", ALERTS)
-        schema = "user_id string, seqs array<bigint>"
-        self.open_streaks = KeyedTable(spark, f"{root}/open_streaks", schema, ["user_id"])
+        self.out_of_order = BatchTable(spark, f"{root}/out_of_order", "seq bigint, user_id string")
+        schema = "user_id string, last_seq bigint, seqs array<bigint>"
+        self.authors = KeyedTable(spark, f"{root}/authors", schema, ["user_id"])
 
     def transform(self, events: DataFrame) -> DataFrame:
         return events.select("seq", "user_id", "arrived_at", "message").dropna()
 
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        documents = as_documents(spread(batch, "seq"), "message", "seq", "user_id", "arrived_at")
-        scored = self._scorer.score(documents).select("seq", "user_id", "arrived_at", "prediction")
-        earlier = self.open_streaks.read(before=batch_id, among=scored.select("user_id"))
+    def process_step(self, rows: DataFrame, step_id: int) -> None:
+        documents = as_documents(spread(rows, "seq"), "message", "seq", "user_id", "arrived_at")
+        scored = materialize(self._scorer.score(documents).drop("probability"))
+        earlier = materialize(self.authors.read(before=step_id, among=scored.select("user_id")))
+        scored = self._in_order(scored, earlier, step_id)
         carried = earlier.selectExpr("user_id", "explode(seqs) AS seq", "1 AS prediction")
         events = scored.unionByName(carried, allowMissingColumns=True)
-        with cached(scored), cached(earlier), cached(streak_heads(events, self.length)) as streaks:
-            self._write_alerts(streaks, batch_id)
+        with cached(streak_heads(events, self.length)) as streaks:
+            self._write_alerts(streaks, step_id)
             ongoing = streaks.where("is_open").selectExpr("user_id", "head.seq AS seqs")
-            ended = earlier.join(ongoing, "user_id", "left_anti")
-            self.open_streaks.upsert(batch_id, ongoing, removed=ended)
+            positions = scored.groupBy("user_id").agg(F.max("seq").alias("last_seq"))
+            self.authors.upsert(step_id, positions.join(ongoing, "user_id", "left"))
 
     def result(self) -> DataFrame:
         return self.alerts.read()
 
-    def _write_alerts(self, streaks: DataFrame, batch_id: int) -> None:
+    def _in_order(self, scored: DataFrame, earlier: DataFrame, step_id: int) -> DataFrame:
+        """The events that follow their author's last one; any others are quarantined."""
+        steps_back = F.coalesce(F.col("seq") <= F.col("last_seq"), F.lit(False))
+        firsts = scored.groupBy("user_id").agg(F.min("seq").alias("seq"))
+        if firsts.join(earlier, "user_id").where(steps_back).isEmpty():
+            return scored
+        placed = salted_lookup(scored, earlier.drop("seqs"), "user_id", spread_by="seq")
+        self.out_of_order.write(step_id, placed.where(steps_back).select("seq", "user_id"))
+        return placed.where(~steps_back).drop("last_seq")
+
+    def _write_alerts(self, streaks: DataFrame, step_id: int) -> None:
         # A carried event has no arrival time: if it completes a streak, the alert is already out.
         trigger = F.get("head", self.length - 1)
         alerts = streaks.where(trigger["arrived_at"].isNotNull()).select(
@@ -140,4 +155,4 @@ class RepeatOffenderAlerts(BatchJob):
             F.get("head", 0)["seq"].alias("first_seq"),
             trigger["arrived_at"].alias("alert_at"),
         )
-        self.alerts.write(batch_id, alerts)
+        self.alerts.write(step_id, alerts)

@@ -1,9 +1,13 @@
 """Bursts of activity per author."""
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+from itertools import chain, pairwise
+from operator import or_
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tonegauge.functions.times import MICROS_PER_SECOND
+from tonegauge.functions.times import DAY_SECONDS, plus_seconds
 from tonegauge.operators.activity import (
     SESSION_GAP_SECONDS,
     SESSION_TOTALS,
@@ -14,6 +18,9 @@ from tonegauge.session import cached
 from tonegauge.sources.batch_tables import KeyedTable
 from tonegauge.streaming.base import BatchJob
 
+# Keeps the filter on the scan small; reading a gap as well does no harm.
+_SKIPPED_GAPS = 31
+
 
 class UserSessions(BatchJob):
     """Keeps one row per author and session, open sessions included.
@@ -27,24 +34,54 @@ class UserSessions(BatchJob):
         self.gap = gap_seconds
         totals = ", ".join(f"{name} bigint" for name in SESSION_TOTALS)
         schema = f"user_id string, first_ts timestamp, last_ts timestamp, {totals}"
-        self.sessions = KeyedTable(spark, f"{root}/sessions", schema, ["user_id", "first_ts"])
+        self.sessions = KeyedTable(
+            spark, f"{root}/sessions", schema, ["user_id", "first_ts"], sort_by=["last_ts"]
+        )
 
     def transform(self, events: DataFrame) -> DataFrame:
         return events.select("user_id", "ts", "message").dropna()
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         with cached(session_fragments(batch, self.gap)) as fragments:
-            (earliest,) = fragments.agg(F.min(F.unix_micros("first_ts"))).first()
-            if earliest is None:
-                return
-            horizon = F.timestamp_micros(F.lit(earliest - self.gap * MICROS_PER_SECOND))
-            in_reach = F.col("last_ts") >= horizon
-            stored = self.sessions.read(batch_id, fragments.select("user_id"), in_reach)
+            stored = self.sessions_in_reach(fragments, before=batch_id)
             merged = merge_sessions(fragments.unionByName(stored), self.gap)
             with cached(stored), cached(merged):
                 changed = merged.join(stored, [*self.sessions.keys, "n_events"], "left_anti")
                 absorbed = stored.join(merged, self.sessions.keys, "left_anti")
                 self.sessions.upsert(batch_id, changed, removed=absorbed)
 
+    def sessions_in_reach(self, fragments: DataFrame, before: int | None = None) -> DataFrame:
+        """The stored sessions that ``fragments`` could extend.
+
+        Only the days that they touch are read, and of those only each author's own stretch of
+        time, so one late event does not bring back the history of everybody else.
+        """
+        start, end = plus_seconds("first_ts", -self.gap), plus_seconds("last_ts", self.gap)
+        days = F.sequence(*(F.floor(F.unix_seconds(edge) / DAY_SECONDS) for edge in (start, end)))
+        touched = sorted(row[0] for row in fragments.select(F.explode(days)).distinct().collect())
+        on_touched_days = [
+            _overlaps(*(F.timestamp_seconds(F.lit(day * DAY_SECONDS)) for day in stretch))
+            for stretch in _stretches(touched)
+        ]
+        reach = fragments.groupBy(F.col("user_id").alias("author"))
+        return self.sessions.read(
+            before,
+            among=reach.agg(F.min(start).alias("start"), F.max(end).alias("end")),
+            on=(F.col("user_id") == F.col("author")) & _overlaps(F.col("start"), F.col("end")),
+            where=reduce(or_, on_touched_days, F.lit(False)),
+        )
+
     def result(self) -> DataFrame:
         return self.sessions.read()
+
+
+def _overlaps(start: Column, end: Column) -> Column:
+    return (F.col("last_ts") >= start) & (F.col("first_ts") <= end)
+
+
+def _stretches(days: list[int]) -> list[tuple[int, int]]:
+    """Ranges that cover ascending days and leave out the widest gaps between them."""
+    gaps = [(day + 1, following) for day, following in pairwise(days) if following > day + 1]
+    widest = sorted(sorted(gaps, key=lambda gap: gap[0] - gap[1])[:_SKIPPED_GAPS])
+    edges = [days[0], *chain.from_iterable(widest), days[-1] + 1] if days else []
+    return list(zip(edges[::2], edges[1::2]))
