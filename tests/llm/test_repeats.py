@@ -55,10 +55,10 @@ def test_the_scan_reports_exactly_the_maximal_repeats_with_all_occurrences(texts
 
 def test_removal_is_exact_even_where_crowded_homes_are_divided(spark):
     rng = random.Random(1)
-    hot, passage, very_long = prose(rng, 150), prose(rng, 30), prose(rng, 20_000)
+    hot, passage, very_long = prose(rng, 150), prose(rng, 30), prose(rng, 24_000)
     words = [edited(rng, hot, rng.choice([0, 0, 1, 3])) for _ in range(60)]
     words += [prose(rng, 5) + passage + prose(rng, 5) for _ in range(200)]
-    words += [very_long + very_long[500:900], very_long[7000:9000], ["echo"] * 500]
+    words += [very_long + very_long[500:900], very_long[16_000:], ["echo"] * 500]
     exact = "".join(rng.choices("ABCDEFG", k=100))
     texts = [*map(" ".join, words), "a" * 5000, "a" * 101, "b" * 100, "é" * 80, *ODD_TEXTS]
     docs = numbered(rng, texts + [exact, f"1{exact}2", exact[:99], exact[:50], exact[50:]])

@@ -33,6 +33,7 @@ SHARD_BYTES = 1 << 16
 HOME_BYTES = 1 << 20
 
 _ANCHOR_BLOCK_BYTES = 1 << 15
+_PIECE_BYTES = 1 << 17
 _SPANS = "array<struct<start: bigint, end: bigint>>"
 _ARROW_SPANS = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))
 
@@ -123,8 +124,9 @@ class RepeatIndex:
     ) -> DataFrame:
         """The stretches of ``passages`` whose windows may repeat, each with its ``home``."""
         window = self._min_bytes
+        sources = passages.selectExpr("doc_id", "bigint(start) AS origin", "content")
         anchored = repeated_keys(
-            passages.select("doc_id", F.col("start").cast("bigint"), "content"),
+            sources,
             partial(_anchor_postings, window, anchor_bytes),
             ["doc_id", "start", "n_windows", "origin"],
             2 * n_bytes / (window - anchor_bytes + 2),
@@ -152,7 +154,6 @@ class RepeatIndex:
             .groupBy("doc_id", "origin")
             .agg(F.collect_list(F.struct("home", "start", length.alias("n_bytes"))).alias("cuts"))
         )
-        sources = passages.select("doc_id", F.col("start").alias("origin"), "content")
         cut = sources.join(store(cuts, "cuts").hint("shuffle_hash"), ["doc_id", "origin"])
         cut = cut.select("doc_id", "origin", "content", F.inline("cuts"))
         content = F.col("content").substr(F.col("start") - F.col("origin") + 1, F.col("n_bytes"))
@@ -188,7 +189,7 @@ def _anchor_postings(
     window: int, anchor_bytes: int, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[Columns]:
     """One posting for each run of consecutive windows that pick the same anchor occurrence."""
-    for batch in small_batches(batches, "content", _ANCHOR_BLOCK_BYTES):
+    for batch in small_batches(_in_pieces(batches, window - 1), "content", _ANCHOR_BLOCK_BYTES):
         block = TextBlock(batch["content"])
         if len(block.data) <= window:
             continue
@@ -206,16 +207,27 @@ def _anchor_postings(
         text = np.searchsorted(block.offsets, edges, "right") - 1
         inside = np.flatnonzero(edges < past_last[text])
         starts, text = edges[inside], text[inside]
-        origins = batch["start"].to_numpy()[text]
         yield {
             "key": mix(least[starts]),
             "doc_id": batch["doc_id"].to_numpy()[text],
-            "start": origins + starts - block.offsets[text],
+            "start": batch["start"].to_numpy()[text] + starts - block.offsets[text],
             "n_windows": edges[inside + 1] - starts,
-            "origin": origins,
+            "origin": batch["origin"].to_numpy()[text],
         }
 
 
+def _in_pieces(batches: Iterable[pa.RecordBatch], overlap: int) -> Iterator[pa.RecordBatch]:
+    """Long contents as overlapping pieces with their ``start``; each window is in exactly one."""
+    for batch in small_batches(batches, "content"):
+        contents = batch["content"].to_pylist()
+        rows, steps = expand(np.array([len(content) // _PIECE_BYTES + 1 for content in contents]))
+        shifts = steps * _PIECE_BYTES
+        pieces = [contents[row][at : at + _PIECE_BYTES + overlap] for row, at in zip(rows, shifts)]
+        places = batch.drop_columns("content").take(rows)
+        places = places.append_column("start", pa.array(places["origin"].to_numpy() + shifts))
+        yield places.append_column("content", pa.array(pieces, pa.binary()))
+
+
 def _widen(values: np.ndarray, width: int, wanted: int, combine: Callable) -> np.ndarray:
     """From values that each cover ``width`` positions to ones that cover ``wanted``."""
     while width < wanted:
