@@ -6,6 +6,8 @@ each document once per epoch. Null texts count as empty and an empty table stays
 an id, and all but one of the rows that share an id, leave at the exact deduplication.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tonegauge.llm.corpus import store
@@ -15,6 +17,7 @@ from tonegauge.llm.jaccard_join import drop_near_duplicates
 from tonegauge.llm.labelled import training_labels
 from tonegauge.llm.quality import drop_low_quality
 from tonegauge.llm.queries import QUALITY_CUTOFF, read, standard_mixture
+from tonegauge.session import build_session
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,3 +61,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = store(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main() -> None:
+    """Run the pipeline on a data folder and write the mix to a new folder."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data", help="folder with documents, labels and benchmark as Parquet")
+    parser.add_argument("output", help="new folder for the mix")
+    options = parser.parse_args()
+    run(build_session(), options.data).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
