@@ -25,7 +25,8 @@ def model(spark):
     """Alone, "rude" has the probability 3/4, "vile" 15/16 and "kind" 1/4."""
     odds = {"rude": 3, "vile": 15, "kind": 1 / 3}
     terms = [(term, 1.0, math.log(ratio)) for term, ratio in odds.items()]
-    return LogisticTextModel(frame(spark, terms, "term string, idf double, coefficient double"), 0.0)
+    schema = "term string, idf double, coefficient double"
+    return LogisticTextModel(frame(spark, terms, schema), intercept=0.0)
 
 
 def events(spark, *rows):
@@ -66,7 +67,8 @@ def test_explanations_rank_the_terms_that_push_towards_toxic(spark, model):
 
 def test_the_stability_index_of_one_moved_comment(spark, model):
     # Two tenths swap the shares 3/12 and 1/12.
-    drift = score_drift(events(spark, ("a", "rude", 0)), frame(spark, [("kind", 0.0)], RATED), model)
+    corpus = frame(spark, [("kind", 0.0)], RATED)
+    drift = score_drift(events(spark, ("a", "rude", 0)), corpus, model)
     assert_rows(drift.drop("arrival_date"), [(1, 1.0, 0.0, 2 * (2 / 12) * math.log(3))])
 
 
@@ -82,7 +84,7 @@ def test_one_pass_of_self_training_adds_a_soft_example(spark):
 
 
 def test_the_learning_curve_counts_nested_shares_of_each_class(spark):
-    corpus = frame(spark, [(f"{'rude' if n % 2 else 'kind'} {n}", n % 2) for n in range(100)], RATED)
+    corpus = frame(spark, [(f"{('kind', 'rude')[n % 2]} {n}", n % 2) for n in range(100)], RATED)
     curve = trace_learning(corpus, [0.25, 1.0]).select("train_share", "n_train", "n_terms", "f1")
     assert_rows(curve, [(0.25, 16, 2, 1.0), (1.0, 64, 2, 1.0)])
 

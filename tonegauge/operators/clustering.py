@@ -11,7 +11,7 @@ from tonegauge.operators.tfidf import tfidf
 from tonegauge.session import cached, materialize
 
 # Clusters whose centroids have this cosine, with the weights' square roots, are one and the same.
-MERGE_SIMILARITY = 0.7
+MERGE_SIMILARITY = 0.55
 # The passes end when the documents' summed similarity to their centroids gains less than this.
 TOLERANCE = 0.005
 
