@@ -41,6 +41,8 @@ LAYOUTS = {
     "in parts": f"""{LINKS}<div>{TITLE}<div class="part">{OPENING}</div><div>{LINKS}</div>
         <div class="part">{CLOSING}</div></div><p hidden>{CHATTER}</p>""",
     "within a form": f"<form><div>{LINKS}</div><div>{STORY}</div><div>{LINKS}</div></form>",
+    "misleading names": f"""<div class="comments-open"><div class="social-news">{STORY}</div>
+        <aside>{CHATTER * 9}</aside></div>""",
     "unclosed": f"<nav>{LINKS}</nav><!-- {CHATTER} --><article><i>{STORY}",
 }
 

@@ -26,13 +26,16 @@ FURNITURE_ROLES = frozenset(
     alert""".split()
 )
 FURNITURE_WORDS = frozenset(
-    """nav navbar navigation menu breadcrumb breadcrumbs pagination pager masthead topbar footer
-    sidebar aside widget related recommended share sharing social cookie cookies consent notice
-    popup modal newsletter subscribe signup login ad ads advert adverts advertisement advertising
-    sponsor sponsored promo banner comment comments reply replies discussion copyright""".split()
+    """nav navbar navigation menu breadcrumb breadcrumbs pagination pager toolbar masthead topbar
+    foot footer copyright legal disclaimer sidebar aside rail widget related recommended popular
+    trending share sharing social cookie cookies consent gdpr notice alert popup modal newsletter
+    subscribe signup login ad ads advert adverts advertisement advertising sponsor sponsored promo
+    banner comment comments reply replies responses discussion feedback""".split()
+)
+# A class with one of these words describes a state of the page, such as "has-sidebar".
+STATE_WORDS = frozenset(
+    "has with without no not is show hide open closed enabled disabled free tag category".split()
 )
-# A class that begins so describes a state of the page, such as "has-sidebar".
-STATE_WORDS = frozenset("has with no not without is show hide tag category".split())
 
 # The open elements that a start tag ends, because their end tags may be left out.
 _IMPLIED_ENDS = {
@@ -184,6 +187,6 @@ def _is_furniture(tag: str, attributes: dict[str, str], in_article: object) -> b
     for name in f"{attributes.get('class', '')} {attributes.get('id', '')}".split():
         words = [word.lower() for word in _NAME_WORDS.findall(name)]
         is_page_header = words in (["header"], ["site", "header"]) and not in_article
-        if is_page_header or (FURNITURE_WORDS.intersection(words) and words[0] not in STATE_WORDS):
+        if (is_page_header or FURNITURE_WORDS & set(words)) and STATE_WORDS.isdisjoint(words):
             return True
     return False

@@ -85,15 +85,16 @@ def _is_usable(line: Line, wrapper: Element | None) -> bool:
 
 
 def _furniture_around_everything(lines: list[Line]) -> Element | None:
-    """A form or oddly named element that wraps the page: it has the headline and most text."""
+    """A form or oddly named element with the headline and far more text than is left free."""
     n_chars: Counter[Element | None] = Counter()
     for line in lines:
         n_chars[line.element.furniture] += len(line.text)
     headed = {line.element.furniture for line in lines if line.element.tag == "h1"}
-    for element, size in n_chars.most_common(1):
-        if element in headed and None not in headed and element.tag not in ("header", "nav"):
-            return element if size > 2 * n_chars[None] else None
-    return None
+    if None in headed:
+        return None
+    wrappers = (element for element in headed if element.tag not in ("header", "nav"))
+    widest = max(wrappers, key=lambda element: (n_chars[element], -element.first), default=None)
+    return widest if n_chars[widest] > 2 * n_chars[None] else None
 
 
 def _snap_to_elements(lines: list[Line], dense: np.ndarray, n_chars: np.ndarray) -> np.ndarray:

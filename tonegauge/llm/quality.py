@@ -156,7 +156,10 @@ def _with_features(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 
 def _within_bytes(sample: DataFrame, bytes_per_class: int) -> DataFrame:
-    """Of each class, the documents in order of their draw for as long as their texts fit."""
+    """Of each class, the documents in order of their draw for as long as their texts fit.
+
+    One that would take over an eighth of the room is passed over.
+    """
     sample = sample.where(F.octet_length("text") <= bytes_per_class // 8)
     room, last_draw = [bytes_per_class] * 2, [None, None]
     sizes = sample.select("draw", "label", F.octet_length("text"))
