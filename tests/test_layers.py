@@ -201,6 +201,8 @@ def test_a_stopped_refresh_is_completed_and_a_refused_one_changes_nothing(
     log = refresh_after(WEDNESDAY, "NULL").select("replaced", "visible_load_date")
     assert tuples(log) == [(False, TUESDAY), (True, MONDAY), (True, TUESDAY)]
     assert tuples(spark.table(GOLD).select("comment_text")) == [("second",)]
+    with pytest.raises(TonegaugeError, match="came after"):
+        refresh_after(WEDNESDAY, "from a second file")
 
 
 def test_a_managed_table_of_the_same_name_is_not_destroyed(spark, lake):

@@ -90,23 +90,26 @@ def refresh_layers(lake: Lakehouse, bronze: DataFrame) -> bool:
 def refresh_from_deliveries(lake: Lakehouse, csv_path: str) -> DataFrame:
     """``refresh_layers`` from each dated delivery in turn, and return the log of all refreshes.
 
-    It says what readers saw after each. A rerun continues with the first delivery not yet logged;
-    one that is older than a logged one is an error, as it would turn the tables back.
+    It says what readers saw after each. A rerun continues with the first delivery not yet logged.
+    It is an error if that is older than a logged one, or if a logged one has gained a file.
     """
-    refreshes = BatchTable(lake.spark, lake.path(REFRESH_LOG), REFRESHES)
-    logged, last = refreshes.batch_ids(), refreshes.read_newest().first()
-    visible = last and last.visible_load_date
-    paths = sorted(list_csv_files(lake.spark, csv_path), key=load_date_of)
-    for day, own_paths in groupby(paths, load_date_of):
-        if day.toordinal() in logged:
+    schema = f"{REFRESHES}, n_files int"
+    refreshes = BatchTable(lake.spark, lake.path(REFRESH_LOG), schema)
+    logged = {row.load_date: row for row in refreshes.read().collect()}
+    latest = max(logged, default=date.min)
+    visible = logged[latest].visible_load_date if logged else None
+    delivered = sorted(list_csv_files(lake.spark, csv_path), key=load_date_of)
+    for day, group in groupby(delivered, load_date_of):
+        paths = list(group)
+        if day in logged and len(paths) <= logged[day].n_files:
             continue
-        if last and day < last.load_date:
-            raise TonegaugeError(f"the load of {day} comes after that of {last.load_date}")
-        replaced = refresh_layers(lake, read_csv_files(lake.spark, list(own_paths)))
+        if day <= latest:
+            raise TonegaugeError(f"files of {day} came after the refresh of {latest}")
+        replaced = refresh_layers(lake, read_csv_files(lake.spark, paths))
         visible = day if replaced else visible
-        entry = (day, replaced, visible, *_visible_layers(lake))
-        refreshes.write(day.toordinal(), literal_frame(lake.spark, [entry], REFRESHES))
-    return refreshes.read()
+        entry = (day, replaced, visible, *_visible_layers(lake), len(paths))
+        refreshes.write(day.toordinal(), literal_frame(lake.spark, [entry], schema))
+    return refreshes.read().drop("n_files")
 
 
 def merge_into_gold(lake: Lakehouse, deliveries: DataFrame) -> list[date]:
