@@ -4,8 +4,6 @@ No step pairs every request with every event of its id: a reused id would make t
 Requests for one id at one moment ask the same question, which is answered once for all of them.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
