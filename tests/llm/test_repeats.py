@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 
 from tests.helpers import frame, tuples
 from tests.llm.corpora import DOCS, ODD_TEXTS, awkward_frame, edited, numbered, prose
-from tonegauge.llm.repeats import RepeatIndex
+from tonegauge.llm.repeats import RepeatIndex, _anchor_postings
 from tonegauge.llm.suffix_array import SuffixArray
 
 
@@ -59,6 +59,7 @@ def test_removal_is_exact_even_where_crowded_homes_are_divided(spark):
     words = [edited(rng, hot, rng.choice([0, 0, 1, 3])) for _ in range(60)]
     words += [prose(rng, 5) + passage + prose(rng, 5) for _ in range(200)]
     words += [very_long + very_long[500:900], very_long[16_000:], ["echo"] * 500]
+    words += [prose(rng, 3) + ["tick", "tock."] * rng.randrange(60) + ["x"] for _ in range(60)]
     exact = "".join(rng.choices("ABCDEFG", k=100))
     texts = [*map(" ".join, words), "a" * 5000, "a" * 101, "b" * 100, "é" * 80, *ODD_TEXTS]
     docs = numbered(rng, texts + [exact, f"1{exact}2", exact[:99], exact[:50], exact[50:]])
@@ -78,3 +79,20 @@ def test_groups_list_every_occurrence_not_only_neighbours(spark):
     for string, places in groups.items():
         assert len(places) == sum(text.count(string) for text in docs.values()) > 1
     assert outcome(index) == kept_bytes(docs, 4)
+
+
+@settings(max_examples=300, deadline=None, database=None, derandomize=True)
+@given(st.lists(st.text("ab", max_size=60), min_size=1, max_size=4), st.integers(1, 12), st.data())
+def test_equal_windows_get_equal_anchors_in_different_postings(texts, window, data):
+    contents = pa.array(texts).cast(pa.binary())
+    rows = {"doc_id": range(len(texts)), "origin": [0] * len(texts), "content": contents}
+    anchor_bytes, postings = data.draw(st.sampled_from([window, (window + 1) // 2])), []
+    for part in _anchor_postings(window, anchor_bytes, [pa.record_batch(rows)]):
+        postings += zip(part["key"], part["doc_id"], part["start"], part["n_windows"])
+    holders = defaultdict(list)
+    for key, doc_id, first, count in postings:
+        for start in range(first, first + count):
+            holders[texts[doc_id][start : start + window]].append((key, doc_id, first))
+    assert sum(map(len, holders.values())) == sum(max(len(t) - window + 1, 0) for t in texts)
+    for found in holders.values():
+        assert len({key for key, *_ in found}) == 1 and len(set(found)) == len(found)

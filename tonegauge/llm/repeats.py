@@ -161,7 +161,7 @@ class RepeatIndex:
 
     def _per_shard(self, scan: Callable[[int, pa.Table], pa.Table], schema: str) -> DataFrame:
         n_tasks = task_count(self._distinct.sparkSession)
-        n_shards = max(parts_needed(self._n_bytes, SHARD_BYTES), n_tasks)
+        n_shards = max(parts_needed(self._n_bytes, SHARD_BYTES), 4 * n_tasks)
         shards = self._distinct.withColumn("shard", F.pmod("home", F.lit(n_shards)))
         min_bytes = self._min_bytes
         return shards.groupBy("shard").applyInArrow(lambda shard: scan(min_bytes, shard), schema)
@@ -193,14 +193,15 @@ def _anchor_postings(
         block = TextBlock(batch["content"])
         if len(block.data) <= window:
             continue
-        loaded = min(anchor_bytes, 8)
-        hashes = block.eight_bytes() << np.uint64(64 - 8 * loaded)
-        hashes = _scramble(_widen(hashes, loaded, anchor_bytes, lambda a, b: _scramble(a) + b))
-        least = _widen(hashes, 1, window - anchor_bytes + 1, np.minimum)
+        least, is_leaving = _anchors(block, anchor_bytes, window)
+        if anchor_bytes == window:
+            # All phases of a periodic text must share an anchor, or it falls into single windows.
+            is_periodic = _has_period(block.data, window, window // 2)
+            shorter, leaves = _anchors(block, ceil(window / 2), window)
+            least, is_leaving = np.where(is_periodic, shorter, least), leaves | ~is_periodic
 
         opens = np.ones(len(block.data), bool)
-        leaves_window = hashes[: len(least) - 1] == least[:-1]
-        opens[1 : len(least)] = leaves_window | (least[1:] != least[:-1])
+        opens[1 : len(least)] = is_leaving[:-1] | (least[1:] != least[:-1])
         past_last = np.maximum(block.offsets[1:] - window, block.offsets[:-1])
         opens[block.offsets[:-1]] = opens[past_last] = True
         edges = np.flatnonzero(opens)
@@ -216,6 +217,24 @@ def _anchor_postings(
         }
 
 
+def _anchors(block: TextBlock, anchor_bytes: int, window: int) -> tuple[np.ndarray, np.ndarray]:
+    """For each window, the hash of its anchor and whether it begins with that anchor."""
+    loaded = min(anchor_bytes, 8)
+    hashes = block.eight_bytes() << np.uint64(64 - 8 * loaded)
+    hashes = _scramble(_widen(hashes, loaded, anchor_bytes, lambda a, b: _scramble(a) + b))
+    least = _widen(hashes, 1, window - anchor_bytes + 1, np.minimum)
+    least = least[: len(block.data) - window + 1]
+    return least, hashes[: len(least)] == least
+
+
+def _has_period(data: np.ndarray, window: int, longest: int) -> np.ndarray:
+    """For each window, whether it repeats itself after at most ``longest`` bytes."""
+    found = np.zeros(len(data) - window + 1, bool)
+    for period in range(1, longest + 1):
+        found |= _widen(data[:-period] == data[period:], 1, window - period, np.logical_and)
+    return found
+
+
 def _in_pieces(batches: Iterable[pa.RecordBatch], overlap: int) -> Iterator[pa.RecordBatch]:
     """Long contents as overlapping pieces with their ``start``; each window is in exactly one."""
     for batch in small_batches(batches, "content"):
