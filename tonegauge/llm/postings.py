@@ -4,10 +4,10 @@ A posting is a 64-bit key and a place: a few integer columns, the first being ``
 rows they would weigh several times the corpus, so each task sorts them in chunks and shuffles one
 packed row per chunk and key range.
 
-A key that is crowded within a chunk sends a single weighted posting to its range. Its other
+A key that is crowded within a chunk sends one weighted posting to its range. Its other
 postings go to an arbitrary range with a ticket, by which they get that one's outcome afterwards.
 So however frequent a key is, its range receives only a few of its postings per chunk, and a ticket
-never gathers more than one chunk's.
+gathers a bounded number.
 
 Only the range and 32 further bits of a key travel. About one key in two thousand is therefore
 taken for another; callers use the outcome to bring texts together, never to decide equality.
@@ -27,6 +27,9 @@ from tonegauge.operators.frames import task_count
 # What one task sorts at a time, on either side of the shuffle.
 CHUNK_POSTINGS = 1 << 20
 CROWDED = 16
+MAX_CROWD = 2048
+
+_WORTH_A_TASK = 1 << 13
 
 Columns = dict[str, np.ndarray]
 
@@ -44,7 +47,8 @@ def repeated_keys(
     that sizes the ranges. Besides the place, a result row has the key's ``n_postings``, its least
     place as ``first_<column>``, and ``n_keys``, the number of keys for which all this is equal.
     """
-    n_ranges = max(parts_needed(n_postings, CHUNK_POSTINGS), 4 * task_count(rows.sparkSession))
+    n_tasks = min(task_count(rows.sparkSession), parts_needed(n_postings, _WORTH_A_TASK))
+    n_ranges = n_tasks * parts_needed(n_postings / n_tasks, CHUNK_POSTINGS)
     outcome = ["n_postings", *(f"first_{name}" for name in place)]
     schema = ", ".join(f"{name} bigint" for name in (*place, "ticket", *outcome, "n_keys"))
 
@@ -55,7 +59,9 @@ def repeated_keys(
     def settle(packed: pa.Table) -> pa.Table:
         return pa.table(_settle_range(packed["postings"].to_pylist(), place))
 
-    packed = rows.mapInArrow(scatter, "key_range bigint, postings binary")
+    packed = rows.mapInArrow(scatter, "key_range int, postings binary")
+    # Dealt out in turn; hashing so few, large ranges would load the tasks unevenly.
+    packed = packed.repartitionById(n_tasks, "key_range")
     settled = store(packed.groupBy("key_range").applyInArrow(settle, schema), "postings")
     crowd = Window.partitionBy("ticket")
     handed_out = {name: F.max(F.when(F.col("n_postings") > 0, F.col(name))) for name in outcome}
@@ -86,7 +92,7 @@ def _pack_by_range(chunk: Columns, place: Sequence[str], n_ranges: int) -> pa.Re
     ranges = ((keys >> 32) * np.uint64(n_ranges)) >> 32
     weights, tickets = np.ones(len(keys), np.int64), np.zeros(len(keys), np.uint64)
 
-    starts, lengths = runs(keys)
+    starts, lengths = runs(keys, np.arange(len(keys)) // MAX_CROWD)
     crowded = lengths >= CROWDED
     in_crowd, leaders, sizes = np.repeat(crowded, lengths), starts[crowded], lengths[crowded]
     # Each crowd is led by its least place, so that the key's least place is among the leaders.
@@ -113,7 +119,7 @@ def _pack_by_range(chunk: Columns, place: Sequence[str], n_ranges: int) -> pa.Re
     # Byte by byte across the records, so that the shuffle compresses the constant high bytes.
     parts = np.split(records.view(np.uint8).reshape(len(records), -1), starts[1:])
     packed = pa.array([part.tobytes("F") for part in parts], pa.binary())
-    return pa.record_batch({"key_range": ranges[starts].astype(np.int64), "postings": packed})
+    return pa.record_batch({"key_range": ranges[starts].astype(np.int32), "postings": packed})
 
 
 def _settle_range(packed: list[bytes], place: Sequence[str]) -> Columns:
