@@ -63,3 +63,15 @@ def test_windows_keep_the_budget_and_teach_each_answer_once(spark):
         assert window.n_tokens == sum(len(encode(turn)) for turn in shown) <= 150
     assert {window.n_context for window in later} <= {2, 3} and len(later) > 40
     assert tuples(windows.where("n_tokens > 150").select("conv_id", "n_new")) == [(3, 1)]
+
+
+def test_a_conversation_gets_the_same_windows_whether_or_not_it_is_hot(spark):
+    roles = ["system", *["user", "assistant"] * 6]
+    own = frame(spark, [(-7, n, role, f"turn {n}") for n, role in enumerate(roles[:12])], TURNS)
+    others = spark.range(3000).selectExpr("id", "0", "'user'", "'hello'")
+    vocabulary = Vocabulary.read("piece_bpe_32k.model")
+    alone, among_many = (
+        format_conversations(turns, vocabulary, Budget(50, 1, 20), block_turns=4)
+        for turns in (own, own.union(others))
+    )
+    assert tuples(among_many.where("conv_id = -7")) == tuples(alone)

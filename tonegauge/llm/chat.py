@@ -4,12 +4,15 @@ Prefix sums of the turns' tokens choose spans of whole turns. Every window repea
 and a little history for context, and its loss mask covers only assistant texts that no earlier
 window had, so each is learned exactly once.
 
-A conversation of any length is cut into blocks of turns that are formatted independently; each
-block is sent the system turn and the last turns of the block before it.
+A conversation is formatted in blocks of turns, each with the system turn and the last turns of the
+block before it. Its texts are shuffled once; the blocks of a conversation that is too large for one
+task go to different tasks.
 """
 
 import hashlib
+import math
 from bisect import bisect_left, bisect_right
+from collections import Counter
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -17,28 +20,29 @@ from itertools import accumulate, chain, groupby, islice
 from operator import itemgetter
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tonegauge.llm.chat_template import parse_turns, render_turn, unescape
-from tonegauge.llm.corpus import store, text_or_empty
+from tonegauge.llm.corpus import text_or_empty
 from tonegauge.llm.vocabularies import Vocabulary
-from tonegauge.operators.ordering import hot_key_slices, running
+from tonegauge.operators.ordering import range_slices, running
+from tonegauge.operators.skew import HotKeys
 
 BLOCK_TURNS = 256
 
 WINDOW_SCHEMA = (
-    "conv_id bigint, first_turn bigint, n_context int, n_new int, n_tokens bigint, "
-    "formatted string, loss_spans array<struct<start: bigint, end: bigint>>"
+    "conv_id bigint, first_turn bigint, n_context int, n_new int, is_whole boolean, "
+    "n_tokens bigint, formatted string, loss_spans array<struct<start: bigint, end: bigint>>"
 )
-DIGEST_SCHEMA = (
-    "conv_id bigint, n_turns bigint, turns_sha256 string, loss_chars bigint, loss_sha256 string, "
+_DIGEST_FIELDS = (
+    "n_turns bigint, turns_sha256 string, loss_chars bigint, loss_sha256 string, "
     "formatted_chars bigint, n_windows bigint, max_window_tokens bigint"
 )
-
 _ROWS_PER_STEP = 256
+_REMEMBERED_PRE_TOKENS = 1 << 19
 
 
 @dataclass(frozen=True)
@@ -60,7 +64,8 @@ def format_conversations(
 
     A window is ``formatted`` from ``n_context`` repeated turns and ``n_new`` new ones, the first
     of which is number ``first_turn`` of its conversation, counting from 0. ``loss_spans`` are the
-    code point ranges of the new assistant texts, and ``n_tokens`` sums the turns' tokens.
+    code point ranges of the new assistant texts, ``n_tokens`` sums the turns' tokens, and
+    ``is_whole`` promises that the conversation has no other window.
 
     Turns are never cut: one that does not fit beside the system turn gets a window that exceeds
     the budget. A null text or role is empty. Turns are ordered by ``turn``, nulls last, then by
@@ -69,26 +74,40 @@ def format_conversations(
     """
     if budget.history_turns >= block_turns:
         raise ValueError("a block must have more turns than the history")
-    placed = _placed(_with_tokens(turns, vocabulary))
-    place, n_turns = F.col("place"), F.col("n_turns")
-    own, last = F.floor(place / block_turns), F.floor((n_turns - 1) / block_turns)
-    is_system = (place == 0) & (F.col("role") == "system")
-    reach = F.least(last, F.floor((place + budget.history_turns) / block_turns))
-    blocks = F.sequence(own, F.when(is_system, last).otherwise(reach))
-    sent = placed.select("conv_id", F.explode(blocks).alias("block"), "place", "role", "text", "n")
-    ordered = sent.repartition("conv_id", "block").sortWithinPartitions("conv_id", "block", "place")
-    return _map_rows(ordered, partial(_format_blocks, budget, block_turns), WINDOW_SCHEMA)
+    turns = turns.select(
+        F.col("conv_id").cast("bigint"),
+        F.col("turn").cast("bigint"),
+        text_or_empty("role").alias("role"),
+        text_or_empty().alias("text"),
+    )
+    hot, unknown = HotKeys(turns, ["conv_id"]), F.lit(None).cast("bigint")
+    sent = turns.where(~hot.is_hot()).withColumns({"place": unknown, "block": unknown})
+    if hot.n_rows:
+        sent = sent.unionByName(_dealt_into_blocks(turns.where(hot.is_hot()), budget, block_turns))
+    ordered = sent.repartition("conv_id", "block")
+    ordered = ordered.sortWithinPartitions("conv_id", "block", "place", *_turn_order())
+    return _map_rows(ordered, partial(_format, vocabulary, budget, block_turns), WINDOW_SCHEMA)
 
 
 def read_back(windows: DataFrame) -> DataFrame:
     """Per conversation, digests of what its formatted windows say, to audit a formatting run.
 
     ``turns_sha256`` covers role, line break, text and line break of each turn, and ``loss_sha256``
-    the unescaped text under the loss mask. A SHA-256 cannot be put together from parts, so one
-    task streams through a conversation's windows in order, holding only a few at a time.
+    the unescaped text under the loss mask. A window that is a whole conversation is digested where
+    it lies. A SHA-256 cannot be put together from parts, so for the others one task streams through
+    a conversation's windows in order, holding only a few at a time.
     """
-    ordered = windows.repartition("conv_id").sortWithinPartitions("conv_id", "first_turn")
-    return _map_rows(ordered, _digest_conversations, DIGEST_SCHEMA)
+
+    def digest_in_place(rows: Iterable[dict]) -> Iterator[dict]:
+        return (_digest([row]) if row["is_whole"] else row for row in rows)
+
+    def digest_the_rest(rows: Iterable[dict]) -> Iterator[dict]:
+        for (_, n_turns), group in groupby(rows, itemgetter("conv_id", "n_turns")):
+            yield _digest(group) if n_turns is None else next(group)
+
+    partly = _map_rows(windows, digest_in_place, f"{WINDOW_SCHEMA}, {_DIGEST_FIELDS}")
+    ordered = partly.repartition("conv_id").sortWithinPartitions("conv_id", "first_turn")
+    return _map_rows(ordered, digest_the_rest, f"conv_id bigint, {_DIGEST_FIELDS}")
 
 
 def choose_spans(
@@ -109,66 +128,85 @@ def choose_spans(
         start = end
 
 
-def _with_tokens(turns: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """The turns, stored, with the number ``n`` of tokens of each as it will be formatted."""
+def _turn_order() -> list[Column]:
+    return [F.asc_nulls_last("turn"), F.col("role"), F.col("text")]
 
-    @F.arrow_udf("bigint")
-    def count(columns: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        splitter = None
-        for roles, texts in columns:
-            splitter = splitter or vocabulary.load()
-            n_pieces, counts = {}, []
-            for role, text in zip(roles, texts):
-                pre_tokens = splitter.pre_tokens(render_turn(role.as_py(), text.as_py()).formatted)
-                new = list(set(pre_tokens).difference(n_pieces))
-                n_pieces.update(zip(new, splitter.count_pieces(new)))
-                counts.append(sum(map(n_pieces.get, pre_tokens)))
-            yield pa.array(counts, pa.int64())
 
-    turns = turns.select(
-        F.col("conv_id").cast("bigint"),
-        F.col("turn").cast("bigint"),
-        text_or_empty("role").alias("role"),
-        text_or_empty().alias("text"),
-    )
-    return store(turns.withColumn("n", count("role", "text")), "turns")
-
-
-def _placed(turns: DataFrame) -> DataFrame:
-    """Add each turn's ``place`` from 0 and its conversation's ``n_turns``."""
-    turn = F.coalesce(F.col("turn").cast("double"), F.lit(float("inf")))
-    return running(
+def _dealt_into_blocks(turns: DataFrame, budget: Budget, block_turns: int) -> DataFrame:
+    """Each turn with its ``place`` from 0, once for every ``block`` that needs it."""
+    placed = running(
         turns,
         by=["conv_id"],
-        order=[F.asc_nulls_last("turn"), "role", "text"],
-        slices=hot_key_slices(turns, ["conv_id"], turn),
+        order=_turn_order(),
+        slices=range_slices(turns, F.coalesce(F.col("turn").cast("double"), F.lit(math.inf))),
         sums={"place": F.lit(1)},
         exclusive=True,
-    ).withColumnRenamed("place_total", "n_turns")
-
-
-def _format_blocks(budget: Budget, block_turns: int, rows: Iterable[dict]) -> Iterator[dict]:
-    for (conv_id, block), group in groupby(rows, itemgetter("conv_id", "block")):
-        turns, first_place = list(group), block * block_turns
-        has_system = turns[0]["place"] == 0 and turns[0]["role"] == "system"
-        system, turns = turns[:has_system], turns[has_system:]
-        first_new = sum(turn["place"] < first_place for turn in turns)
+    )
+    place = F.col("place")
+    own, last = F.floor(place / block_turns), F.floor((F.col("place_total") - 1) / block_turns)
+    is_system = (place == 0) & (F.col("role") == "system")
+    reach = F.least(last, F.floor((place + budget.history_turns) / block_turns))
+    blocks = F.sequence(own, F.when(is_system, last).otherwise(reach))
+    return placed.withColumn("block", F.explode(blocks)).drop("place_total")
+
+
+def _blocks(rows: Iterable[dict], n_history: int, block_turns: int) -> Iterator[tuple[int, list]]:
+    """Each block's first place and the turns it needs, whether it was dealt out or is cut here."""
+    for (_, block), group in groupby(rows, itemgetter("conv_id", "block")):
+        if block is not None:
+            yield block * block_turns, list(group)
+            continue
+        placed, carried = (turn | {"place": place} for place, turn in enumerate(group)), []
+        while own := list(islice(placed, block_turns)):
+            turns = carried + own
+            yield own[0]["place"], turns
+            recent = own[-1]["place"] - n_history
+            carried = [turn for turn in turns if _is_system(turn) or turn["place"] > recent]
+
+
+def _is_system(turn: dict) -> bool:
+    return turn["place"] == 0 and turn["role"] == "system"
+
+
+def _format(
+    vocabulary: Vocabulary, budget: Budget, block_turns: int, rows: Iterable[dict]
+) -> Iterator[dict]:
+    rendered = _rendered(vocabulary, rows)
+    for first_place, turns in _blocks(rendered, budget.history_turns, block_turns):
+        n_system = int(_is_system(turns[0]))
+        system, said = turns[:n_system], turns[n_system:]
+        first_new = sum(turn["place"] < first_place for turn in said)
         room = budget.max_tokens - sum(turn["n"] for turn in system)
-        spans = list(choose_spans([turn["n"] for turn in turns], first_new, room, budget))
+        spans = list(choose_spans([turn["n"] for turn in said], first_new, room, budget))
+        is_whole = first_place == 0 and len(turns) < block_turns and len(spans) <= 1
         for history, start, end in spans or [(0, 0, 0)]:
-            context, new = system + turns[history:start], turns[start:end]
-            if block == 0 and start == 0:
+            context, new = system + said[history:start], said[start:end]
+            if first_place == 0 and start == 0:
                 context, new = [], system + new
-            yield _window(conv_id, context, new)
+            yield _window(context, new) | {"is_whole": is_whole}
+
+
+def _rendered(vocabulary: Vocabulary, turns: Iterable[dict]) -> Iterator[dict]:
+    """Add each turn's ``form`` under the template and the number ``n`` of its tokens."""
+    splitter, n_pieces = None, {}
+    for turn in turns:
+        splitter = splitter or vocabulary.load()
+        if len(n_pieces) > _REMEMBERED_PRE_TOKENS:
+            n_pieces.clear()
+        form = render_turn(turn["role"], turn["text"])
+        pre_tokens = splitter.pre_tokens(form.formatted)
+        new = list(set(pre_tokens).difference(n_pieces))
+        n_pieces.update(zip(new, splitter.count_pieces(new)))
+        yield turn | {"form": form, "n": sum(map(n_pieces.get, pre_tokens))}
 
 
-def _window(conv_id: int | None, context: list[dict], new: list[dict]) -> dict:
+def _window(context: list[dict], new: list[dict]) -> dict:
     turns = context + new
-    rendered = [render_turn(turn["role"], turn["text"]) for turn in turns]
+    rendered = [turn["form"] for turn in turns]
     offsets = accumulate((len(turn.formatted) for turn in rendered), initial=0)
     placed = islice(zip(turns, rendered, offsets), len(context), None)
     return {
-        "conv_id": conv_id,
+        "conv_id": new[0]["conv_id"],
         "first_turn": new[0]["place"],
         "n_context": len(context),
         "n_new": len(new),
@@ -182,25 +220,22 @@ def _window(conv_id: int | None, context: list[dict], new: list[dict]) -> dict:
     }
 
 
-def _digest_conversations(windows: Iterable[dict]) -> Iterator[dict]:
-    for conv_id, group in groupby(windows, itemgetter("conv_id")):
-        turns, loss = hashlib.sha256(), hashlib.sha256()
-        counts = dict.fromkeys(("n_turns", "loss_chars", "formatted_chars", "n_windows"), 0)
-        most_tokens = 0
-        for window in group:
-            formatted = window["formatted"]
-            for role, text in islice(parse_turns(formatted), window["n_context"], None):
-                turns.update(f"{role}\n{text}\n".encode())
-                counts["n_turns"] += 1
-            for span in window["loss_spans"]:
-                learned = unescape(formatted[span["start"] : span["end"]])
-                loss.update(learned.encode())
-                counts["loss_chars"] += len(learned)
-            counts["formatted_chars"] += len(formatted)
-            counts["n_windows"] += 1
-            most_tokens = max(most_tokens, window["n_tokens"])
-        digests = {"turns_sha256": turns.hexdigest(), "loss_sha256": loss.hexdigest()}
-        yield {"conv_id": conv_id, "max_window_tokens": most_tokens, **counts, **digests}
+def _digest(windows: Iterable[dict]) -> dict:
+    """Of the windows of one conversation, in order."""
+    turns, loss, totals = hashlib.sha256(), hashlib.sha256(), Counter(loss_chars=0)
+    for window in windows:
+        formatted = window["formatted"]
+        for role, text in islice(parse_turns(formatted), window["n_context"], None):
+            turns.update(f"{role}\n{text}\n".encode())
+            totals["n_turns"] += 1
+        for span in window["loss_spans"]:
+            learned = unescape(formatted[span["start"] : span["end"]])
+            loss.update(learned.encode())
+            totals["loss_chars"] += len(learned)
+        totals.update(formatted_chars=len(formatted), n_windows=1)
+        totals["max_window_tokens"] = max(totals["max_window_tokens"], window["n_tokens"])
+    digests = {"turns_sha256": turns.hexdigest(), "loss_sha256": loss.hexdigest()}
+    return {"conv_id": window["conv_id"], **totals, **digests}
 
 
 def _map_rows(
