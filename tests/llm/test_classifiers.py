@@ -15,6 +15,7 @@ from tonegauge.llm.labelled import is_held_out, labelled_sample, training_labels
 from tonegauge.llm.linear_svm import fit_hinge
 from tonegauge.llm.quality import QualityClassifier
 from tonegauge.llm.string_kernel import SubsequenceKernel, nystroem_map
+from tonegauge.llm.toxic_cues import respellings
 from tonegauge.llm.toxicity import ToxicityClassifier
 
 LABELS = "doc_id bigint, label int"
@@ -87,7 +88,20 @@ def test_quality_recognises_junk_in_unseen_words_and_scores_odd_texts(spark):
     assert min(scores(spark, one_class, texts)) > 0.5
 
 
-def test_toxicity_sees_through_gaps_and_inserted_characters(spark):
+@pytest.mark.parametrize(
+    "chunk, expected",
+    [
+        ("he11o", {"heiio", "hello"}),
+        ("gooood", {"god", "good"}),
+        ("n!ce!!", {"nice"}),
+        *((chunk, set()) for chunk in ("plain", "wow!", "1000", "a1375", "!!!")),
+    ],
+)
+def test_only_disguised_words_are_respelled(chunk, expected):
+    assert respellings(chunk) == expected
+
+
+def test_toxicity_sees_through_gaps_and_inserted_or_replaced_characters(spark):
     rng = random.Random(1)
     # Made-up sentences; every fourth has an insult.
     insults = ["idiot", "stupid", "worthless"]
@@ -98,8 +112,10 @@ def test_toxicity_sees_through_gaps_and_inserted_characters(spark):
     sentences += [(None, 1), ("", 0), ("unlabelled", None)]
     classifier = ToxicityClassifier.fit(frame(spark, sentences, "text string, label int"))
     toxic = ["you IDIOT!", "i.d.i.o.t", "so s t u p i d", "stuupid", "worthxless", "a,idiot,b"]
+    toxic += ["id1ot", "$tup!d!!", "w0rth1e$s", "stuuuuupid", "worthlessssss", "iiiidi0t"]
     toxic.append(" ".join(prose(rng, 80_000) + ["idiot"]))
     clean = ["a studio", "an idiom worth less", " ".join(prose(rng, 80_000)), "x" * 50_000]
+    clean += ["stud10 54", "call 101 07", "sooooo good!!!", "info@idiom.example costs $5"]
     found = scores(spark, classifier, toxic + clean + ODD_TEXTS)
     assert [score >= 0.7 for score in found] == [i < len(toxic) for i in range(len(found))]
 

@@ -22,6 +22,11 @@ CONCLUSIVE_TEXTS = 10
 _SENTENCE_END = r"(?<=[.!?])\s+|\n"
 _LETTERS = re.compile(r"[^\W_]+")
 _SPELLED_OUT = re.compile(r" [^\W_](?: [^\W_]){3,}(?![^\W_])")
+_STRETCHED = re.compile(r"([^\W\d_])\1{2,}")
+# Digits and signs that are written for the letters they resemble.
+_STAND_INS = {"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t"}
+_STAND_INS |= {"!": "i", "$": "s", "@": "a"}
+_SPELLINGS = (str.maketrans(_STAND_INS), str.maketrans(_STAND_INS | {"1": "l"}))
 
 
 class Cue(NamedTuple):
@@ -55,6 +60,22 @@ def readings(chunk: str) -> list[str]:
     ]
 
 
+def respellings(chunk: str) -> set[str]:
+    """What else a chunk may spell, with "stuuupid" shortened and letters put back in "id1ot".
+
+    Stand-ins are read as letters only where real letters are at least as many, which leaves
+    numbers and codes alone. Exclamation marks at the end are punctuation.
+    """
+    forms = {chunk}
+    if _STRETCHED.search(chunk):
+        forms |= {_STRETCHED.sub(kept, chunk) for kept in (r"\1", r"\1\1")}
+    word = chunk.rstrip("!")
+    if len(word) <= WINDOW and not _STAND_INS.keys().isdisjoint(word):
+        if 2 * sum(map(str.isalpha, word)) >= len(word):
+            forms |= {form.rstrip("!").translate(table) for form in forms for table in _SPELLINGS}
+    return forms - {chunk}
+
+
 def words_of(text: str) -> set[str]:
     """Every reading of every chunk of a text."""
     return {word for chunk in chunks_of(text) for word in readings(chunk)}

@@ -7,6 +7,7 @@ must fall on the clean side.
 
 The kernel is evaluated against a few hundred Nystroem landmarks only: the insults, and the clean
 words that most resemble them. Gapped and padded spellings keep most of an insult's subsequences.
+Stretched letters and digits that stand for letters do not, so such words are also read respelled.
 """
 
 import math
@@ -29,6 +30,7 @@ from tonegauge.llm.toxic_cues import (
     label_sentences,
     most_telling,
     readings,
+    respellings,
     word_counts,
 )
 
@@ -147,7 +149,7 @@ class ToxicityClassifier:
             remembered.clear()
         documents = [chunks_of(text) for text in texts.to_pylist()]
         new = list(set().union(*(chunks.difference(remembered) for chunks in documents)))
-        groups = [readings(chunk) for chunk in new]
+        groups = [sum(map(readings, respellings(chunk)), readings(chunk)) for chunk in new]
         words = pa.array([word for group in groups for word in group], pa.string())
         words = words.dictionary_encode()
         probabilities = self.word_probabilities(words.dictionary.to_pylist())
