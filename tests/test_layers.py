@@ -28,7 +28,7 @@ from tonegauge.plans.training import training_scan
 from tonegauge.schemas import CSV_RECORDS, RAW_COMMENTS, SCORES
 from tonegauge.sources.batch_tables import KeyedTable
 from tonegauge.sources.csv_files import MISSING_MARKERS, csv_scan, unpack_deliveries
-from tonegauge.sources.lakehouse import GOLD, SILVER, Lakehouse
+from tonegauge.sources.lakehouse import BRONZE, GOLD, SILVER, Lakehouse, published_scan
 
 HEADER = ",".join(["row_id", "comment_text", *SCORES, "annotator_count"])
 CSV_ALPHABET = 'ab ,"\\\r\n\t#\'é😀\x00\ufeff'
@@ -185,6 +185,30 @@ def test_a_failed_replace_leaves_the_old_table_readable(spark, lake):
     assert silver.first().comment_text == "old" and len(lake.superseded_folders(SILVER)) == 2
 
 
+def test_a_failed_ingest_leaves_the_last_load_in_bronze(spark, lake):
+    first = lake.bronze_write(frame(spark, [rating("old")], RAW_COMMENTS))
+    failing = spark.range(1).selectExpr("string(raise_error('staged failure')) AS comment_text")
+    with pytest.raises(Exception, match="staged failure"):
+        lake.bronze_write(failing)
+    assert tuples(lake.bronze_scan().select("comment_text")) == [("old",)]
+    lake.bronze_write(first.replace("old", "new"))
+    assert tuples(lake.bronze_scan().select("comment_text")) == [("new",)]
+    assert tuples(first.select("comment_text")) == [("old",)]
+
+
+def test_a_table_named_by_its_folder_shows_only_the_published_version(spark, lake, tmp_path):
+    rows = frame(spark, [rating("old")], RAW_COMMENTS)
+    with pytest.raises(TonegaugeError, match="has not been built"):
+        lake.bronze_scan()
+    lake.bronze_write(rows)
+    current = lake.bronze_write(rows.replace("old", "current"))
+    lake.stage(BRONZE, rows.replace("old", "unpublished"))
+    assert tuples(published_scan(spark, lake.path(BRONZE))) == tuples(current)
+    rows.coalesce(1).write.parquet(str(tmp_path / "plain"))
+    for path in (tmp_path / "plain", *tmp_path.glob("plain/*.parquet")):
+        assert tuples(published_scan(spark, str(path))) == tuples(rows)
+
+
 def test_a_stopped_refresh_is_completed_and_a_refused_one_changes_nothing(
     spark, lake, tmp_path, monkeypatch
 ):

@@ -17,7 +17,7 @@ from tonegauge.queries import all_queries
 from tonegauge.schemas import API_REQUESTS, COMMENT_EVENTS
 from tonegauge.sources.csv_files import csv_scan, csv_stream
 from tonegauge.sources.event_log import open_log
-from tonegauge.sources.lakehouse import GOLD, Lakehouse
+from tonegauge.sources.lakehouse import GOLD, Lakehouse, published_scan
 from tonegauge.sources.registry import ModelRegistry
 from tonegauge.sources.run_log import RunLog
 from tonegauge.sources.tables import parquet_scan, parquet_stream
@@ -170,7 +170,7 @@ def score(
 ):
     """Score every distinct comment_text of a table."""
     model = ModelRegistry.at(spark, registry).model_read(stage)
-    _deliver(serving.score_comments(parquet_scan(spark, bronze), model), output)
+    _deliver(serving.score_comments(published_scan(spark, bronze), model), output)
 
 
 @command
@@ -366,12 +366,12 @@ def retrain(
 ):
     """Stream: retrain after each dated delivery and promote what beats production."""
     job = Retrainer(spark, root, ModelRegistry.at(spark, registry))
-    job.seed(rated_corpus(parquet_scan(spark, bronze)))
+    job.seed(rated_corpus(published_scan(spark, bronze)))
     _run(job, every, csv_stream(spark, csv))
 
 
 def _bronze(layers: Lakehouse, path: str | None) -> DataFrame:
-    return parquet_scan(layers.spark, path) if path else layers.bronze_scan()
+    return published_scan(layers.spark, path) if path else layers.bronze_scan()
 
 
 def _records(spark: SparkSession, location: str, start: Start, root: str) -> DataFrame:

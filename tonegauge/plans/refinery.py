@@ -16,7 +16,8 @@ from tonegauge.operators.layers import gold_features, score_rejects, silver_comm
 from tonegauge.operators.quality import BRONZE_SUITE, SILVER_SUITE, raise_on_failure, validate_suite
 from tonegauge.sources.csv_files import csv_scan
 from tonegauge.sources.lakehouse import GOLD, SILVER, Lakehouse
-from tonegauge.sources.tables import write_table
+
+SCORE_REJECTS = "quarantine.score_rejects"
 
 log = logging.getLogger(__name__)
 
@@ -33,7 +34,7 @@ def validate_bronze(lake: Lakehouse, bronze: DataFrame) -> DataFrame:
 
 def quarantine_rejects(lake: Lakehouse, bronze: DataFrame) -> DataFrame:
     """Replace the table of bronze rows that silver drops for their scores and return it."""
-    return write_table(score_rejects(bronze), lake.path("quarantine.score_rejects"), "overwrite")
+    return lake.files_replace(SCORE_REJECTS, score_rejects(bronze))
 
 
 def build_silver(lake: Lakehouse, bronze: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ from tonegauge.errors import TonegaugeError
 from tonegauge.sources import files
 from tonegauge.sources.tables import parquet_scan, write_table
 
+BRONZE = "bronze.comments"
 SILVER = "silver.comments"
 GOLD = "gold.comment_features"
 
@@ -29,9 +30,15 @@ class StagedTable(NamedTuple):
     rows: DataFrame
 
 
+def published_scan(spark: SparkSession, path: str) -> DataFrame:
+    """The current version of a lakehouse table, by its folder; any other Parquet table as it is."""
+    published = files.numbered(spark, path, "version", _PUBLISHED)
+    return parquet_scan(spark, f"{path}/version={published[-1]}" if published else path)
+
+
 @dataclass(frozen=True)
 class Lakehouse:
-    """Bronze is plain Parquet; silver and gold are catalog tables.
+    """Bronze is Parquet outside any catalog; silver and gold are catalog tables.
 
     By default each replacement is written to a new ``version=N`` folder below ``root`` and takes
     effect only when it is published, so readers see the old rows or the new ones and a failed write
@@ -49,11 +56,23 @@ class Lakehouse:
 
     def bronze_write(self, rows: DataFrame) -> DataFrame:
         """Replace the last load and return bronze as stored."""
-        return write_table(rows, self.path("bronze.comments"), "overwrite")
+        return self.files_replace(BRONZE, rows)
 
     def bronze_scan(self) -> DataFrame:
         """The last load."""
-        return parquet_scan(self.spark, self.path("bronze.comments"))
+        return self.files_scan(BRONZE)
+
+    def files_replace(self, name: str, rows: DataFrame) -> DataFrame:
+        """Create or wholly replace a table that no catalog lists, and return it as stored."""
+        staged = self.stage(name, rows)
+        self._mark_published(staged)
+        return staged.rows
+
+    def files_scan(self, name: str) -> DataFrame:
+        """The newest published version of a table below ``root``."""
+        if (version := self.current_version(name)) is None:
+            raise TonegaugeError(f"{name} has not been built in {self.root}")
+        return parquet_scan(self.spark, self._folder(name, version))
 
     def table_replace(self, name: str, rows: DataFrame) -> DataFrame:
         """Create or wholly replace ``namespace.table`` and return it as stored."""
@@ -77,7 +96,7 @@ class Lakehouse:
             return
         with _CATALOG_LOCK:
             self._point_at(staged.name, staged.version, staged.rows.schema)
-        files.make_folder(self.spark, f"{self._folder(staged.name, staged.version)}/{_PUBLISHED}")
+        self._mark_published(staged)
 
     def current_version(self, name: str) -> int | None:
         """The newest published version of a table, if any."""
@@ -91,11 +110,7 @@ class Lakehouse:
 
     def table_scan(self, name: str) -> DataFrame:
         """The current rows of a table, also one that another application wrote."""
-        if self.catalog:
-            return self.spark.table(self._qualified(name))
-        if (version := self.current_version(name)) is None:
-            raise TonegaugeError(f"{name} has not been built in {self.root}")
-        return parquet_scan(self.spark, self._folder(name, version))
+        return self.spark.table(self._qualified(name)) if self.catalog else self.files_scan(name)
 
     def layer_sql(self, statement: str) -> DataFrame:
         """Run SQL in which ``silver.comments`` and ``gold.comment_features`` are these layers."""
@@ -139,6 +154,9 @@ class Lakehouse:
         self._create_namespace(name)
         self.spark.catalog.createTable(name, location, "parquet", schema)
 
+    def _mark_published(self, staged: StagedTable) -> None:
+        files.make_folder(self.spark, f"{self._folder(staged.name, staged.version)}/{_PUBLISHED}")
+
     def _folder(self, name: str, version: int) -> str:
         return f"{self.path(name)}/version={version}"
 
