@@ -27,6 +27,7 @@ _STRETCHED = re.compile(r"([^\W\d_])\1{2,}")
 _STAND_INS = {"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t"}
 _STAND_INS |= {"!": "i", "$": "s", "@": "a"}
 _SPELLINGS = (str.maketrans(_STAND_INS), str.maketrans(_STAND_INS | {"1": "l"}))
+_MAYBE_DISGUISED = re.compile(rf"[{''.join(_STAND_INS)}]|(.)\1\1")
 
 
 class Cue(NamedTuple):
@@ -66,6 +67,8 @@ def respellings(chunk: str) -> set[str]:
     Stand-ins are read as letters only where real letters are at least as many, which leaves
     numbers and codes alone. Exclamation marks at the end are punctuation.
     """
+    if not _MAYBE_DISGUISED.search(chunk):
+        return set()
     forms = {chunk}
     if _STRETCHED.search(chunk):
         forms |= {_STRETCHED.sub(kept, chunk) for kept in (r"\1", r"\1\1")}
