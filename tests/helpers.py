@@ -91,7 +91,7 @@ class Work:
 @contextmanager
 def recorded_work(spark: SparkSession):
     """From the event log, so it includes the work behind stored tables and within streams."""
-    (log,) = Path(spark.conf.get("spark.eventLog.dir")).glob("local-*")
+    (log,) = Path(spark.sparkContext.getConf().get("spark.eventLog.dir")).glob("local-*")
     listeners = spark.sparkContext._jsc.sc().listenerBus()
     listeners.waitUntilEmpty(120_000)
     start, work = log.stat().st_size, Work()
