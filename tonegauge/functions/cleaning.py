@@ -1,14 +1,21 @@
 """How the classifier reads a text, the same in training and in serving."""
 
+import string
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+MIN_TERM_LENGTH = 2
+
 # Java's \d, \s and \w know ASCII only, so the Unicode classes are spelled out.
 # \p{Punct} is the 32 ASCII marks, underscore included.
 _PUNCTUATION = r"\p{Punct}"
 _DIGIT = r"\p{Nd}"
 _WHITESPACE = r"\p{IsWhite_Space}\x1c-\x1f"
-_TOKEN = r"[\p{L}\p{N}]{2,}"
+_LETTER = r"\p{L}\p{N}"
+_TOKEN = f"[{_LETTER}]{{{MIN_TERM_LENGTH},}}"
+_ASCII_DELETED = (string.punctuation + string.digits).encode()
+_ASCII_CONTROLS_TO_SPACES = bytes.maketrans(bytes([*range(32), 127]), b" " * 33)
 
 
 def cast_text(value: Column | str) -> Column:
@@ -49,3 +56,14 @@ def tokenize(cleaned: Column | str) -> Column:
 def terms(text: Column | str) -> Column:
     """``tokenize(clean_text(text))`` in fewer passes over the text."""
     return tokenize(F.regexp_replace(lowercase(text), f"[{_PUNCTUATION}{_DIGIT}]+", ""))
+
+
+def clean_beyond_ascii(lowered: Column) -> Column:
+    """Outside ASCII, delete the digits and turn all that belongs to no term into spaces."""
+    spaced = F.regexp_replace(strip_digits(lowered), rf"[^\x00-\x7f{_LETTER}]+", " ")
+    return F.when(F.octet_length(lowered) > F.length(lowered), spaced).otherwise(lowered)
+
+
+def clean_ascii(text: bytes) -> bytes:
+    """Finish ``clean_beyond_ascii``: the words of ``MIN_TERM_LENGTH`` or more are the ``terms``."""
+    return text.translate(_ASCII_CONTROLS_TO_SPACES, _ASCII_DELETED)

@@ -5,19 +5,22 @@ the priors empirical and everything that has a row per term in tables.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tonegauge.errors import SingleClassError
 from tonegauge.functions.metrics import total
 from tonegauge.operators.frames import numbered
-from tonegauge.operators.joins import TermIndex
 from tonegauge.operators.models import NaiveBayesModel
 from tonegauge.operators.scoring import Scorer
-from tonegauge.operators.tfidf import BAG, smoothed_idf, term_counts, with_lengths
+from tonegauge.operators.term_blocks import Block, TermBlocks, pack_documents
+from tonegauge.operators.tfidf import BAG, smoothed_idf, term_counts
 from tonegauge.session import materialize
 
 ALPHA = 1.0
@@ -90,39 +93,34 @@ def joint_scorer(fits: Sequence[tuple[ClassStatistics, float]]) -> Scorer:
     return Scorer(fits[0][0].table.select("term", *columns), intercepts)
 
 
-def class_statistics(
-    documents: DataFrame, labels: Sequence[Column], key: str = "row_no"
-) -> list[ClassStatistics]:
+def class_statistics(documents: DataFrame, labels: Sequence[Column]) -> list[ClassStatistics]:
     """Learn vocabulary, IDF and class masses for several training sets in the same passes.
 
     Each of ``labels`` defines one training set: 0 or 1 for its documents and null for the others.
-    A further set adds columns, not rows or shuffles. ``documents`` should be stored, as it is read
-    four times; its term rows are never shuffled unaggregated.
+    A further set adds columns, not rows or shuffles. ``documents`` is read once.
     """
+    names = [f"label_{i}" for i in range(len(labels))]
+    tagged = documents.select(BAG, *(label.alias(name) for label, name in zip(labels, names)))
+    return block_statistics(pack_documents(tagged.where(F.coalesce(*names).isNotNull())), names)
+
+
+def block_statistics(blocks: TermBlocks, labels: Sequence[str]) -> list[ClassStatistics]:
+    """``class_statistics`` of packed documents, whose columns ``labels`` define the sets."""
     sets = range(len(labels))
-    label = [F.col(f"label_{i}") for i in sets]
-    tagged = documents.select(key, BAG, *(labels[i].alias(f"label_{i}") for i in sets))
-    tagged = tagged.where(F.coalesce(*label).isNotNull())
-    sizes = tagged.agg(*(F.array(*(F.count_if(y == c) for c in CLASSES)) for y in label)).first()
-
-    idfs = [smoothed_idf(F.count(label[i]), sum(sizes[i])).alias(f"idf_{i}") for i in sets]
-    vocabulary = materialize(term_counts(tagged).groupBy("term").agg(*idfs))
-    index = TermIndex(vocabulary, idf=F.coalesce(*(f"idf_{i}" for i in sets)))
-    measured = with_lengths(tagged, index, key, {f"length_{i}": f"idf_{i}" for i in sets})
-
-    # A weight is tf * idf / length, and idf is the same in every summand of a term.
-    scales = {
-        f"mass_{c}_{i}": F.expr(f"if(label_{i} = {c}, 1 / length_{i}, 0)")
-        for i in sets
-        for c in CLASSES
-    }
-    sums = [F.expr(f"sum(tf * {name}) AS {name}") for name in scales]
-    masses = [f"mass_{c}_{i} * idf_{i} AS mass_{c}_{i}" for i in sets for c in CLASSES]
+    counted = [f"n_{c}_{i}" for i in sets for c in CLASSES]
+    per_block = blocks.map(partial(_class_sizes, labels), _fields(counted, "bigint"))
+    sizes = per_block.agg(*(F.array(*(total(f"n_{c}_{i}") for c in CLASSES)) for i in sets)).first()
+
+    frequencies = "term string, " + _fields([f"doc_freq_{i}" for i in sets], "bigint")
+    idfs = [smoothed_idf(F.sum(f"doc_freq_{i}"), sum(sizes[i])).alias(f"idf_{i}") for i in sets]
+    vocabulary = blocks.map(partial(_term_sums, labels), frequencies).groupBy("term").agg(*idfs)
+
+    masses = [f"mass_{c}_{i}" for i in sets for c in CLASSES]
+    schema = f"{frequencies}, {_fields(masses, 'double')}"
     table = materialize(
-        term_counts(measured.withColumns(scales))
+        blocks.map_with(vocabulary, partial(_term_masses, labels), schema)
         .groupBy("term")
-        .agg(*sums, *idfs)
-        .selectExpr(*vocabulary.columns, *masses)
+        .agg(*idfs, *(F.sum(name).alias(name) for name in masses))
     )
 
     totals = table.agg(
@@ -131,11 +129,9 @@ def class_statistics(
     return [ClassStatistics(table, totals[i][0], totals[i][1:], sizes[i], f"_{i}") for i in sets]
 
 
-def fit_classifier(
-    documents: DataFrame, label: Column, key: str = "row_no", alpha: float = ALPHA
-) -> NaiveBayesModel:
+def fit_classifier(documents: DataFrame, label: Column, alpha: float = ALPHA) -> NaiveBayesModel:
     """Fit vocabulary, IDF and model on the documents whose ``label`` is not null."""
-    return nb_fit(class_statistics(documents, [label], key)[0], alpha)
+    return nb_fit(class_statistics(documents, [label])[0], alpha)
 
 
 def add_examples(table: DataFrame, documents: DataFrame) -> DataFrame:
@@ -176,3 +172,33 @@ def self_train(
         n_docs = [rated.n_docs[c] + added[c] for c in CLASSES]
         model = nb_fit(ClassStatistics.measure(table, n_docs))
     return model
+
+
+def _fields(names: Sequence[str], kind: str) -> str:
+    return ", ".join(f"{name} {kind}" for name in names)
+
+
+def _class_sizes(labels: Sequence[str], block: Block) -> pa.Table:
+    classes = [block.documents[name].to_numpy() for name in labels]
+    sizes = {f"n_{c}_{i}": [np.sum(y == c)] for i, y in enumerate(classes) for c in CLASSES}
+    return pa.table(sizes)
+
+
+def _term_sums(labels: Sequence[str], block: Block, **sums: np.ndarray) -> pa.Table:
+    """A block's terms that are in a training set, with their document frequencies and ``sums``."""
+    members = [block.documents[name].is_valid().to_numpy() for name in labels]
+    counts = [block.per_term(member[block.rows]).astype(np.int64) for member in members]
+    frequencies = {f"doc_freq_{i}": count for i, count in enumerate(counts)}
+    return pa.table({"term": block.terms, **frequencies, **sums}).filter(np.any(counts, axis=0))
+
+
+def _term_masses(labels: Sequence[str], block: Block, idfs: Mapping[str, np.ndarray]) -> pa.Table:
+    masses = {}
+    for i, name in enumerate(labels):
+        weights = block.tf * idfs[f"idf_{i}"][block.places]
+        lengths = np.sqrt(block.per_document(weights * weights))
+        for c in CLASSES:
+            counts = (block.documents[name].to_numpy() == c) & (lengths > 0)
+            scales = np.divide(1, lengths, out=np.zeros_like(lengths), where=counts)
+            masses[f"mass_{c}_{i}"] = block.per_term(weights * scales[block.rows])
+    return _term_sums(labels, block, **masses)

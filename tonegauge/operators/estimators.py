@@ -54,8 +54,8 @@ class ToxicityClassifier(
 
     def _fit(self, dataset: DataFrame) -> "ToxicityClassifierModel":
         text, label = self.getInputCol(), self.getLabelCol()
-        documents = numbered(as_documents(dataset, text, label), _ROW)
-        model = fit_classifier(documents, F.col(label), _ROW, self.getOrDefault(self.alpha))
+        documents = as_documents(dataset, text, label)
+        model = fit_classifier(documents, F.col(label), self.getOrDefault(self.alpha))
         return ToxicityClassifierModel(model, text)
 
 

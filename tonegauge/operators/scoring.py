@@ -4,15 +4,20 @@ A document's terms are looked up and summed in the task that read it, so the shu
 narrow row per document, and a text that occurs very often makes no task larger than the others.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import partial
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from tonegauge.functions.metrics import is_flagged, predict_label, predict_proba
 from tonegauge.operators.frames import union_all
 from tonegauge.operators.joins import TermIndex
 from tonegauge.operators.models import TextModel
+from tonegauge.operators.term_blocks import Block, TermBlocks
 from tonegauge.operators.tfidf import as_documents, document_keys, squared_weight, term_rows
 from tonegauge.session import materialize
 
@@ -63,6 +68,15 @@ class Scorer:
         sums = self._index.sums(term_rows(documents), values)
         return sums.select(*document_keys(documents), scores.alias("probabilities"))
 
+    def score_blocks(self, blocks: TermBlocks, *keys: str) -> DataFrame:
+        """``score_all`` for a packed corpus, of which only the columns ``keys`` are kept."""
+        models = {f"_{i}": intercept for i, intercept in enumerate(self._intercepts)}
+        added = [StructField(name, DoubleType()) for model in models for name in summands(model)]
+        schema = StructType([*(blocks.keys[name] for name in keys), *added])
+        sums = blocks.map_with(self._index.table, partial(_block_sums, keys, list(models)), schema)
+        scores = F.array(*(probability_from(models[model], model) for model in models))
+        return sums.select(*keys, scores.alias("probabilities"))
+
     def score(self, documents: DataFrame, details: bool = False) -> DataFrame:
         """Replace each bag by the first model's ``probability`` and ``prediction``.
 
@@ -107,3 +121,17 @@ class Scorer:
 def predict(rows: DataFrame, model: TextModel, text: str, *keys: Column | str) -> DataFrame:
     """Score the ``text`` of each row. ``keys`` identify the row and are all that is kept of it."""
     return Scorer.of(model).score(as_documents(rows, text, *keys))
+
+
+def _block_sums(
+    keys: Sequence[str], models: Sequence[str], block: Block, weights: Mapping[str, np.ndarray]
+) -> pa.Table:
+    """A block's documents with their summed ``summands``; null where a model knows no term."""
+    documents = block.documents.select(keys)
+    for model in models:
+        unscaled = block.tf * weights[f"idf{model}"][block.places]
+        pull = block.per_document(unscaled * weights[f"coefficient{model}"][block.places])
+        square = block.per_document(unscaled * unscaled)
+        for name, values in (("pull", pull), ("square", square)):
+            documents = documents.append_column(name + model, pa.array(values, mask=square == 0))
+    return documents
