@@ -82,10 +82,11 @@ def plan_of(rows: DataFrame) -> str:
 
 @dataclass
 class Work:
-    """What Spark executed: the names of all plan nodes, and the rows shuffled in each stage."""
+    """What Spark executed: all plan nodes, the rows each made, and the rows each stage shuffled."""
 
     nodes: set[str] = field(default_factory=set)
     shuffled_rows: list[int] = field(default_factory=list)
+    output_rows: list[int] = field(default_factory=list)
 
 
 @contextmanager
@@ -105,6 +106,8 @@ def recorded_work(spark: SparkSession):
                 metrics = json.loads(line)["Stage Info"]["Accumulables"]
                 written = "internal.metrics.shuffle.write.recordsWritten"
                 work.shuffled_rows += [m["Value"] for m in metrics if m.get("Name") == written]
+                made = "number of output rows"
+                work.output_rows += [int(m["Value"]) for m in metrics if m.get("Name") == made]
 
 
 @contextmanager

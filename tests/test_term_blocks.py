@@ -2,6 +2,7 @@
 
 import pyarrow as pa
 import pytest
+from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from tests.helpers import assert_rows, frame, recorded_work
@@ -9,8 +10,12 @@ from tonegauge.operators.models import NaiveBayesModel
 from tonegauge.operators.scoring import Scorer
 from tonegauge.operators.term_blocks import BLOCK_BYTES_SETTING, KeyedBlocks, pack_texts
 from tonegauge.operators.tfidf import as_documents, term_counts
+from tonegauge.plans import refinery
+from tonegauge.plans.training import train_and_register
 from tonegauge.schemas import SCORES
+from tonegauge.sources.lakehouse import Lakehouse
 from tonegauge.sources.registry import ModelRegistry
+from tonegauge.sources.run_log import RunLog
 from tonegauge.streaming.retraining import Retrainer
 
 TEXTS = "i bigint, t string"
@@ -86,3 +91,18 @@ def test_retraining_shuffles_no_row_per_training_text(spark, configure, tmp_path
     first, second = sorted(job.result().select("n_train", "candidate_f1").collect())
     assert 2000 < first.n_train < second.n_train and second.candidate_f1 == 1
     assert max(work.shuffled_rows) < 200
+
+
+def test_a_training_session_and_its_saved_unit_make_no_row_per_text_and_term(spark, tmp_path):
+    padding = " ".join(f"w{letter}" for letter in "abcdefghijklmnopqrst")
+    padded = F.concat_ws(" ", "comment_text", F.lit(padding))
+    rows = rated(spark, 0, 2000).withColumn("comment_text", padded)
+    lake = Lakehouse(spark, str(tmp_path / "lake"))
+    registry = ModelRegistry.at(spark, str(tmp_path / "models"))
+    refinery.build_silver(lake, rows)
+    refinery.build_gold(lake)
+    with recorded_work(spark) as work:
+        train_and_register(lake, registry, RunLog(spark, str(tmp_path / "runs")), save_unit=True)
+        scored = PipelineModel.load(registry.versions().first().artifact).transform(rows)
+        assert scored.where("prediction = toxicity").count() == 2000
+    assert max(work.output_rows) == 2000

@@ -17,10 +17,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tonegauge.functions.cleaning import clean_text
+from tonegauge.functions.metrics import predict_label
 from tonegauge.operators.bayes import ALPHA, fit_classifier
 from tonegauge.operators.frames import numbered
 from tonegauge.operators.models import NaiveBayesModel
-from tonegauge.operators.scoring import predict
+from tonegauge.operators.scoring import Scorer
+from tonegauge.operators.term_blocks import pack_texts
 from tonegauge.operators.tfidf import as_documents
 
 _ROW = "_row_no"
@@ -79,8 +81,10 @@ class ToxicityClassifierModel(Model, HasInputCol, MLReadable, MLWritable):
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         rows = numbered(dataset, _ROW)
-        scores = predict(rows, self.model, self.getInputCol(), _ROW)
-        return rows.join(scores, _ROW).drop(_ROW)
+        blocks = pack_texts(rows.select(_ROW, F.col(self.getInputCol()).alias("text")), "text")
+        scored = Scorer.of(self.model).score_blocks(blocks, _ROW)
+        scores = scored.select(_ROW, F.col("probabilities")[0].alias("probability"))
+        return rows.join(scores.withColumn("prediction", predict_label()), _ROW).drop(_ROW)
 
 
 class _ModelWriter(MLWriter):

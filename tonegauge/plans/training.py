@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 from tonegauge.errors import NoWinningRun
 from tonegauge.functions.ratings import LABEL_THRESHOLD
 from tonegauge.operators import evaluation
-from tonegauge.operators.bayes import class_statistics, nb_fit
+from tonegauge.operators.bayes import block_statistics, nb_fit
 from tonegauge.operators.estimators import ToxicityClassifierModel
 from tonegauge.operators.layers import training_clean
 from tonegauge.operators.profiling import dataset_fingerprint, dataset_shape
 from tonegauge.operators.splits import TEST, VALIDATION
+from tonegauge.operators.term_blocks import pack_texts
 from tonegauge.plans import trials
 from tonegauge.session import materialize
 from tonegauge.sources.lakehouse import GOLD, Lakehouse
@@ -29,14 +30,20 @@ class ThresholdSweep:
     The threshold decides which comments count as toxic; it is not the decision cut-off. The runs
     share every pass over the data. ``runs`` holds their validation metrics, and ``winner`` is the
     row with the greatest recall, or ``None``. Only ``with_test`` are the test splits scored too.
+    The corpus is read once, and ``texts`` holds its texts as stored.
     """
 
     def __init__(self, corpus: DataFrame, thresholds: Sequence[float], with_test: bool = False):
         self.thresholds = [float(threshold) for threshold in thresholds]
         self.run_names = [f"threshold_{threshold}" for threshold in self.thresholds]
         numbers = range(len(thresholds))
-        documents = trials.prepare_documents(corpus, self.thresholds)
-        statistics = class_statistics(documents, [trials.train_label(i) for i in numbers])
+        texts = trials.split_texts(corpus, self.thresholds)
+        self.texts = texts.select("comment_text")
+        labels = {f"train_label_{i}": trials.train_label(i) for i in numbers}
+        truths = [column(i) for i in numbers for column in (trials.label_of, trials.split_of)]
+        examples = texts.withColumns(labels).select("comment_text", *truths, *labels)
+        documents = pack_texts(examples, "comment_text")
+        statistics = block_statistics(documents, list(labels))
         splits = (VALIDATION, TEST) if with_test else (VALIDATION,)
         self.trials = [
             trials.Trial(statistics[i], trials.label_of(i), trials.split_if(*splits, labelling=i))
@@ -92,8 +99,7 @@ def train_and_register(
     """
     gold = lake.table_scan(GOLD)
     run_log.log_table("gold_shape", dataset_shape(gold))
-    corpus = materialize(training_clean(gold))
-    sweep = ThresholdSweep(corpus, thresholds, with_test=True)
+    sweep = ThresholdSweep(training_clean(gold), thresholds, with_test=True)
     sweep.log_runs(run_log)
     run_name = trials.trial_setting(sweep.run_names)
     validation = sweep.validation_cutoffs().withColumn("run_name", run_name)
@@ -103,7 +109,7 @@ def train_and_register(
 
     holdout = sweep.holdout_cutoffs().withColumn("run_name", F.lit(REGISTRATION_RUN))
     _log_curves(run_log, validation.unionByName(holdout))
-    dataset = dataset_fingerprint(corpus).first()
+    dataset = dataset_fingerprint(sweep.texts).first()
     entries = {
         "best_threshold": sweep.winner.label_threshold,
         "dataset_row_count": dataset.n_rows,

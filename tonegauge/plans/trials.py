@@ -20,6 +20,7 @@ from tonegauge.operators.splits import (
     stratify,
     stratum,
 )
+from tonegauge.operators.term_blocks import TermBlocks, pack_documents
 from tonegauge.operators.tfidf import BAG, as_documents
 from tonegauge.session import materialize, scratch_folder
 from tonegauge.sources.tables import write_table
@@ -50,10 +51,14 @@ def prepare_documents(
     keyed = with_comment_id(corpus).withColumns(
         {"row_no": F.monotonically_increasing_id(), "shuffle_key": shuffle_key("comment_id")}
     )
-    documents = _stored_documents(keyed)
-    labels = [binarize_label(threshold=threshold) for threshold in thresholds]
-    splits = split_columns(documents, labels, "shuffle_key")
-    return _with_splits(documents, labels, splits).drop("shuffle_key")
+    return _with_threshold_splits(_stored_documents(keyed), thresholds)
+
+
+def split_texts(corpus: DataFrame, thresholds: Sequence[float]) -> DataFrame:
+    """``prepare_documents`` with the texts instead of bags and ids, for a corpus to be packed."""
+    keyed = with_comment_id(corpus).withColumn("shuffle_key", shuffle_key("comment_id"))
+    texts = write_table(keyed.drop("comment_id"), scratch_folder(corpus.sparkSession, "texts"))
+    return _with_threshold_splits(texts, thresholds)
 
 
 def ranked_documents(corpus: DataFrame) -> DataFrame:
@@ -94,30 +99,18 @@ def score_trials(documents: DataFrame, trials: Sequence[Trial], key: str = "row_
     Gives ``key``, ``trial`` (its position), ``split_name``, ``label``, ``probability`` and
     ``prediction``. The last two are null for a trial whose training set lacks a class.
     """
-    numbers = range(len(trials))
-    held_out = documents.select(
-        key,
-        BAG,
-        *(trials[i].label.alias(f"label_{i}") for i in numbers),
-        *(trials[i].split.alias(f"split_{i}") for i in numbers),
-    ).dropna(how="all", subset=[f"split_{i}" for i in numbers])
-
-    fitted = [i for i in numbers if trials[i].statistics.has_both_classes]
-    if fitted:
-        scorer = joint_scorer([(trials[i].statistics, trials[i].alpha) for i in fitted])
-        held_out = scorer.score_all(held_out)
-    probabilities = {i: f"probabilities[{place}]" for place, i in enumerate(fitted)}
-    outcomes = ", ".join(
-        f"{i}, split_{i}, label_{i}, double({probabilities.get(i, 'NULL')})" for i in numbers
-    )
-    stacked = f"stack({len(trials)}, {outcomes}) AS (trial, split_name, label, probability)"
-    scored = held_out.selectExpr(key, stacked).where(F.col("split_name").isNotNull())
-    return scored.withColumn("prediction", predict_label())
+    truths = _truths(trials)
+    splits = [f"split_{i}" for i in range(len(trials))]
+    held_out = documents.select(key, BAG, *truths).dropna(how="all", subset=splits)
+    return _outcomes(_scored(pack_documents(held_out), trials), trials, key)
 
 
-def trial_cutoffs(documents: DataFrame, trials: Sequence[Trial]) -> DataFrame:
+def trial_cutoffs(documents: DataFrame | TermBlocks, trials: Sequence[Trial]) -> DataFrame:
     """The ``cutoff_table`` per trial and split. Without a model only the counts are valid."""
-    scored = score_trials(documents, trials).drop("row_no")
+    if isinstance(documents, TermBlocks):
+        scored = _outcomes(_scored(documents, trials).select("*", *_truths(trials)), trials)
+    else:
+        scored = score_trials(documents, trials).drop("row_no")
     scored = scored.withColumn("probability", settled_probability())
     return cutoff_table(materialize(scored.fillna(0)), ["trial", "split_name"])
 
@@ -154,12 +147,43 @@ def trial_setting(values: Sequence) -> Column:
     return F.lit(list(values))[F.col("trial")]
 
 
+def _truths(trials: Sequence[Trial]) -> list[Column]:
+    labels = [trial.label.alias(f"label_{i}") for i, trial in enumerate(trials)]
+    return labels + [trial.split.alias(f"split_{i}") for i, trial in enumerate(trials)]
+
+
+def _scored(blocks: TermBlocks, trials: Sequence[Trial]) -> DataFrame:
+    """The documents with the ``probabilities`` of the trials that have a model, if any has."""
+    fits = [(t.statistics, t.alpha) for t in trials if t.statistics.has_both_classes]
+    if not fits:
+        return blocks.map(lambda block: block.documents, blocks.keys)
+    return joint_scorer(fits).score_blocks(blocks, *blocks.keys.names)
+
+
+def _outcomes(scored: DataFrame, trials: Sequence[Trial], *keys: str) -> DataFrame:
+    numbers = range(len(trials))
+    fitted = [i for i in numbers if trials[i].statistics.has_both_classes]
+    probabilities = {i: f"probabilities[{place}]" for place, i in enumerate(fitted)}
+    outcomes = ", ".join(
+        f"{i}, split_{i}, label_{i}, double({probabilities.get(i, 'NULL')})" for i in numbers
+    )
+    stacked = f"stack({len(trials)}, {outcomes}) AS (trial, split_name, label, probability)"
+    held_out = scored.selectExpr(*keys, stacked).where(F.col("split_name").isNotNull())
+    return held_out.withColumn("prediction", predict_label())
+
+
 def _stored_documents(rows: DataFrame) -> DataFrame:
     """As Parquet, so that a pass which needs only labels does not read the bags."""
     documents = as_documents(rows, "comment_text", *rows.drop("comment_text").columns)
     return write_table(documents, scratch_folder(rows.sparkSession, "documents"))
 
 
+def _with_threshold_splits(stored: DataFrame, thresholds: Sequence[float]) -> DataFrame:
+    labels = [binarize_label(threshold=threshold) for threshold in thresholds]
+    splits = split_columns(stored, labels, "shuffle_key")
+    return _with_splits(stored, labels, splits).drop("shuffle_key")
+
+
 def _with_splits(documents: DataFrame, labels: list[Column], splits: list[Column]) -> DataFrame:
     classes = {f"class_{i}": label for i, label in enumerate(labels)}
     return documents.withColumns(classes | {f"part_{i}": split for i, split in enumerate(splits)})
